@@ -16,11 +16,10 @@ PREDICTION = "is_relevant_pred"
 
 def encode(value: Column, codes: Mapping, keep_unlisted: bool = False) -> Column:
     """The integer code of a value. An unlisted value gives null, or itself if ``keep_unlisted``."""
-    unlisted = value.try_cast("int") if keep_unlisted else F.lit(None).cast("int")
-    if not codes:
-        return unlisted
-    table = F.create_map(*[F.lit(item) for entry in codes.items() for item in entry])
-    return F.coalesce(table[value].cast("int"), unlisted)
+    code = F.when(F.lit(False), None)
+    for listed, number in codes.items():
+        code = code.when(value.eqNullSafe(listed), number)
+    return code.otherwise(value if keep_unlisted else None).try_cast("int")
 
 
 def fold_of(key: Column, folds: int) -> Column:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitsieve.concurrency import run_side_by_side
+from hitsieve.functions.labels import uniform_of
 from hitsieve.operators.cells import EUCLIDEAN
 from hitsieve.operators.components import connected_components, minimum_spanning_forest
 from hitsieve.operators.hierarchy import choose_by_excess_of_mass, condense
@@ -15,15 +19,38 @@ from hitsieve.sources.scratch import materialize
 
 NOISE = -1
 NEIGHBORS_PER_SAMPLE = 3
+FIRST_SAMPLE_SHARE, NEXT_SAMPLE_SHARE = 1 / 4, 1 / 8
 
 
 def local_density(points: DataFrame, min_samples: int, neighbors: int) -> DataFrame:
     """Each point's ``neighbors``, and the ``core_id`` and ``core_distance`` of the one at rank ``min_samples``."""
+    return _with_cores(neighbor_lists(points, max(neighbors, min_samples), EUCLIDEAN), min_samples)
+
+
+def _with_cores(lists: DataFrame, min_samples: int) -> DataFrame:
     core = F.get("neighbors", min_samples - 1)
-    lists = neighbor_lists(points, max(neighbors, min_samples), EUCLIDEAN)
     return lists.withColumns({"core_id": core["id"], "core_distance": core["distance"]})
 
 
+def _neighbors_at_all_scales(points: DataFrame, point_count: int, k: int) -> DataFrame:
+    """Every point's ``k`` nearest, and in addition its nearest within ever thinner samples that it belongs to.
+
+    A cluster of more than ``k`` points lists no neighbour outside itself. In some sample it is small
+    enough to do so, which supplies the long edges that say at what level it meets other clusters.
+    """
+    searches, share, reached = [(1.0, k)], FIRST_SAMPLE_SHARE, k
+    while reached < point_count:
+        searches.append((share, 2 * k))
+        share, reached = share * NEXT_SAMPLE_SHARE, 2 * k / share
+
+    def search(share: float, count: int) -> DataFrame:
+        return neighbor_lists(points.where(uniform_of(F.col("id"), F.lit("scale")) < share), count, EUCLIDEAN)
+
+    lists = reduce(DataFrame.union, run_side_by_side(points.sparkSession, search, searches))
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbors"))))
+    return lists.groupBy("id").agg(merged.alias("neighbors"))
+
+
 def reachability_graph(density: DataFrame) -> DataFrame:
     """A row per pair of neighbours in a stored :func:`local_density` table.
 
@@ -64,12 +91,14 @@ def clusters_over_all_levels(points: DataFrame, min_samples: int, min_size: int)
 
     Columns are ``id``, ``vector``, ``core_distance``, ``cluster_id`` (from 0 by falling size, or
     noise) and ``max_reach``, the level above which the cluster no longer exists. The hierarchy is
-    that of the neighbour graph, which holds nearly all edges of the complete graph's spanning tree.
+    that of a neighbour graph, whose spanning tree is very close to that of the complete graph.
     """
     distinct = materialize(points.groupBy("vector").agg(F.min("id").alias("id")), "distinct-points")
-    density = materialize(local_density(distinct, min_samples, NEIGHBORS_PER_SAMPLE * min_samples), "density")
+    point_count = distinct.count()
+    lists = _neighbors_at_all_scales(distinct, point_count, NEIGHBORS_PER_SAMPLE * min_samples)
+    density = materialize(_with_cores(lists, min_samples), "density")
     clusters, members = condense(minimum_spanning_forest(reachability_graph(density), "reach"), min_size)
-    choices = choose_by_excess_of_mass(clusters, distinct.count())
+    choices = choose_by_excess_of_mass(clusters, point_count)
 
     chosen = clusters.join(choices.where("cluster = chosen"), "cluster")
     chosen = chosen.select("chosen", F.coalesce("birth_reach", "first_reach").alias("max_reach"))

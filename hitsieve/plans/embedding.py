@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,15 @@ def attach_sentence_vectors(spark: SparkSession, data_dir: str, prefix: str = "v
     return VectorColumns(prefix=prefix, count=count).transform(attached).drop("embedding")
 
 
+def encode_live_posts(
+    spark: SparkSession, data_dir: str, model: Transformer, output_dir: str | None = None
+) -> DataFrame:
+    """Store every untagged row's cleaned text with what a stage of :mod:`hitsieve.stages.pretrained` makes of it."""
+    inputs = Inputs(spark, data_dir)
+    posts = inputs.cleaned(inputs.posts("live")).select("source_id", "topic", "fetched_at", "message_norm")
+    return write_table(model.transform(posts), output_dir or new_folder(spark, "encoded-posts"))
+
+
 def token_statistics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and save the training vocabulary: each token's counts and inverse document frequency."""
     inputs = Inputs(spark, data_dir)

@@ -10,6 +10,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +20,8 @@ from hitsieve.sources.tables import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCOPE_PROPERTY = "hitsieve.scratchScope"
 _lock = threading.Lock()
-_run_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,14 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hitsieve-"))
-        return folder or context.getCheckpointDir()
+        return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this run's own part of the shared folder."""
-    shared = shared_folder(spark).rstrip("/")
-    run = _run_folders.setdefault((spark.sparkContext.applicationId, shared), f"{shared}/run-{uuid.uuid4().hex}")
-    return f"{run}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -46,8 +47,18 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return write_table(frame, new_folder(frame.sparkSession, purpose))
 
 
-def release(spark: SparkSession) -> None:
-    """Delete the folders that :func:`new_folder` made in this run. Frames that read them stop working."""
-    for key in [key for key in _run_folders if key[0] == spark.sparkContext.applicationId]:
-        file_system, own_folder = hadoop_path(spark, _run_folders.pop(key))
-        file_system.delete(own_folder, True)
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Gather this thread's new folders in one folder made here, and delete that one at the end.
+
+    Frames that read from it stop working then, so write what is to be kept before leaving.
+    """
+    context, own_folder = spark.sparkContext, new_folder(spark, "run")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, own_folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        file_system, location = hadoop_path(spark, own_folder)
+        file_system.delete(location, True)

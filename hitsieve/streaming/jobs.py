@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hitsieve.functions.fields import post_day, utc_hour
+from hitsieve.sources import scratch
 from hitsieve.sources.json_lines import bad_lines, good_posts, parse_lines
 from hitsieve.sources.keyed_table import KeyedTable
 from hitsieve.sources.tables import write_table
@@ -69,15 +70,26 @@ class CleanPosts(StreamJob):
 
 
 class ScorePosts(StreamJob):
-    """Appends the chosen columns of every row as a saved model scores it. It keeps no state."""
+    """Appends the chosen columns of every row as a saved model scores it. It keeps no state.
+
+    Each batch is scored as a batch job would score it, so the model may be of any size, and goes
+    to a folder of its own, which a replay overwrites.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model: Transformer, columns: list[str]):
         super().__init__(spark, folder)
         self.model, self.columns = model, columns
 
+    def result(self) -> DataFrame:
+        return super().result().select(*self.columns)
+
+    def _score_batch(self, posts: DataFrame, batch_id: int) -> None:
+        with scratch.scope(self.spark):
+            scored = self.model.transform(posts.withColumnRenamed("source_id", "_unit_id"))
+            write_table(scored.select(*self.columns), f"{self.table_path}/batch={batch_id}")
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        scored = self.model.transform(stream.withColumnRenamed("source_id", "_unit_id")).select(*self.columns)
-        return scored.writeStream.format("parquet").option("path", self.table_path)
+        return stream.writeStream.foreachBatch(self._score_batch)
 
 
 class _RunningTotals(StreamJob):
@@ -157,7 +169,7 @@ class CurrentTags(StreamJob):
         """The bad lines with their id, file name and ``batch``."""
         return self.spark.read.parquet(f"{self.folder}/quarantine")
 
-    def merge_batch(self, lines: DataFrame, batch_id: int) -> None:
+    def _merge_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Both writes are tied to the batch's number, so that a replayed batch counts nothing twice."""
         parsed = parse_lines(lines)
         write_table(bad_lines(parsed), f"{self.folder}/quarantine/batch={batch_id}")
@@ -173,4 +185,4 @@ class CurrentTags(StreamJob):
         return per_post.select("_unit_id", "last.*", "deliveries")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.merge_batch)
+        return stream.writeStream.foreachBatch(self._merge_batch)
