@@ -1,4 +1,4 @@
-"""Tags as numbers, and repeatable choices that depend on a key alone."""
+"""Tags as numbers."""
 
 from __future__ import annotations
 
@@ -20,13 +20,3 @@ def encode(value: Column, codes: Mapping, keep_unlisted: bool = False) -> Column
     for listed, number in codes.items():
         code = code.when(value.eqNullSafe(listed), number)
     return code.otherwise(value if keep_unlisted else None).try_cast("int")
-
-
-def fold_of(key: Column, folds: int) -> Column:
-    """A fold from 0 to ``folds - 1``, evenly spread even over keys that follow a pattern."""
-    return F.pmod(F.xxhash64(key, F.lit("fold")), F.lit(folds)).cast("int")
-
-
-def uniform_of(*keys: Column) -> Column:
-    """A number in [0, 1) that looks random but is the same on every run and retry."""
-    return F.shiftrightunsigned(F.xxhash64(*keys, F.lit("uniform")), 11) / float(2**53)

@@ -26,6 +26,12 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
 
 
+def with_nulls_of(inputs: pa.Array, results: pa.Array) -> pa.Array:
+    """Line the results for the non-null inputs up with all inputs, giving null for null."""
+    is_present = inputs.is_valid().to_numpy(zero_copy_only=False)
+    return results.take(pa.array(np.cumsum(is_present) - 1, mask=~is_present))
+
+
 def row_dots(rows: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """``rows @ directions.T``, but a row's result never depends on its place in the batch, as with BLAS it may."""
     return np.einsum("ij,kj->ik", rows, directions)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitsieve.functions.matrices import from_matrix, to_matrix
+from hitsieve.functions.matrices import from_matrix, to_matrix, with_nulls_of
 
 MAX_NEWTON_STEPS = 200
 
@@ -36,18 +36,17 @@ def weighted_position(neighbors: Column, snap: bool = False) -> Column:
 
     @F.arrow_udf("array<double>")
     def mean_position(lists: pa.Array) -> pa.Array:
-        is_present = lists.is_valid().to_numpy(zero_copy_only=False)
-        if not is_present.any():
+        if lists.null_count == len(lists):
             return pa.nulls(len(lists), pa.list_(pa.float64()))
         found = lists.flatten()
-        distances = found.field("distance").to_numpy().reshape(is_present.sum(), -1)
+        distances = found.field("distance").to_numpy().reshape(len(lists) - lists.null_count, -1)
         positions = to_matrix(found.field("position")).reshape(*distances.shape, -1)
         _, weights = _solve_weights(distances)
         if snap:
             weights[distances[:, 0] == 0, 1:] = 0.0
         means = (weights[:, :, None] * positions).sum(axis=1) / weights.sum(axis=1)[:, None]
         means = np.clip(means, positions.min(axis=1), positions.max(axis=1))
-        return from_matrix(means).take(pa.array(np.cumsum(is_present) - 1, mask=~is_present))
+        return with_nulls_of(lists, from_matrix(means))
 
     return mean_position(neighbors)
 

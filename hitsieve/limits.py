@@ -1,18 +1,25 @@
-"""Size limits that decide how work is divided. They change plans and speed, never which rows come out."""
+"""Size limits that decide how work is divided, and the measurements that are held against them.
+
+The limits are session settings. They choose between plans that cover the same rows; none drops any.
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, NumericType, StringType, StructType
 
 BROADCAST_BYTES = "spark.hitsieve.broadcastBytes"
 TASK_ROWS = "spark.hitsieve.taskRows"
 BLOCK_POINTS = "spark.hitsieve.blockPoints"
 
+_ROW_OVERHEAD_BYTES = 48
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest model table that is sent to every task; larger ones are joined instead."""
+    """The largest table, as measured in memory, that is sent to every task; larger ones are joined instead."""
     return int(spark.conf.get(BROADCAST_BYTES, str(128 * 1024 * 1024)))
 
 
@@ -40,3 +47,28 @@ def is_auto_broadcast(frame: DataFrame) -> bool:
     """Whether a frame is under ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return planned_bytes(frame) <= threshold
+
+
+def total_bytes(frame: DataFrame) -> Column:
+    """Aggregate: about how much memory the frame's rows take."""
+    row_bytes = sum((_value_bytes(frame[index], field.dataType) for index, field in enumerate(frame.schema)), F.lit(0))
+    return F.coalesce(F.sum(row_bytes + _ROW_OVERHEAD_BYTES), F.lit(0))
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """Run a job that adds up :func:`total_bytes`."""
+    return frame.agg(total_bytes(frame)).first()[0]
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(8))
+    if isinstance(data_type, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif not isinstance(data_type, ArrayType):
+        content = F.lit(0)
+    elif isinstance(data_type.elementType, NumericType):
+        content = F.array_size(value) * (4 if isinstance(data_type.elementType, FloatType) else 8)
+    else:
+        content = F.aggregate(value, F.lit(0), lambda total, each: total + _value_bytes(each, data_type.elementType))
+    return 8 + F.coalesce(content, F.lit(0))

@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitsieve.concurrency import run_side_by_side
-from hitsieve.functions.labels import LABEL, PREDICTION, fold_of
+from hitsieve.functions.keys import fold_of
+from hitsieve.functions.labels import LABEL, PREDICTION
 from hitsieve.functions.vectors import element_names
 from hitsieve.operators.frames import stack, with_empty_groups
 from hitsieve.operators.metrics import area_under_roc, confusion
@@ -94,35 +96,39 @@ def fit_context_model(train_posts: DataFrame, cleaner: MessageCleaner, words: Wo
     return PipelineModel([*fixed, *Pipeline(stages=learned).fit(examples).stages])
 
 
-def cross_validate(
-    learners: dict[int, RelevanceClassifier], examples: DataFrame, key: str, folds: int = FOLDS
-) -> DataFrame:
-    """Score each ``candidate`` learner on each ``fold`` by the area under the ROC curve of its 0/1 predictions.
+def predict_out_of_fold(learners: dict[int, RelevanceClassifier], examples: DataFrame, key: str) -> DataFrame:
+    """The stored examples once per ``candidate`` learner, as predicted by a model fitted to the other ``fold``s.
 
-    Every example needs a label and all features. The fits run side by side. The candidate with the
-    best ``mean_auc`` is ``chosen``, and of equally good ones the smallest.
+    All the fits run side by side.
     """
-    spark = examples.sparkSession
-    examples = examples.withColumn("fold", fold_of(F.col(key), folds))
+    examples = examples.withColumn("fold", fold_of(F.col(key), FOLDS))
 
-    def evaluate(candidate: int, fold: int) -> DataFrame:
+    def predict(candidate: int, fold: int) -> DataFrame:
         model = learners[candidate].fit(examples.where(F.col("fold") != fold))
-        counts = confusion(model.transform(examples.where(F.col("fold") == fold)), LABEL, PREDICTION)
-        held_out = F.expr("true_positives + false_positives + true_negatives + false_negatives")
-        result = counts.select(F.lit(candidate), F.lit(fold), held_out, "auc")
-        return materialize(result.toDF("candidate", "fold", "held_out", "auc_hard"), "fold-score")
+        held_out = examples.where(F.col("fold") == fold).withColumn("candidate", F.lit(candidate))
+        return materialize(model.transform(held_out), "held-out")
+
+    fits = list(itertools.product(learners, range(FOLDS)))
+    return reduce(DataFrame.union, run_side_by_side(examples.sparkSession, predict, fits))
+
 
-    scores = run_side_by_side(spark, evaluate, [(candidate, fold) for candidate in learners for fold in range(folds)])
+def cross_validate(learners: dict[int, RelevanceClassifier], examples: DataFrame, key: str) -> DataFrame:
+    """Score each ``candidate`` learner on each ``fold`` by the area under the ROC curve of its 0/1 predictions.
+
+    The candidate with the best ``mean_auc`` is ``chosen``, and of equally good ones the smallest.
+    """
+    predicted = with_empty_groups(predict_out_of_fold(learners, examples, key), candidate=learners, fold=range(FOLDS))
     # The windows see one row per candidate and fold.
-    per_candidate = Window.partitionBy("candidate")
-    best_first = Window.orderBy(F.desc("mean_auc"), "candidate")
-    return (
-        reduce(DataFrame.union, scores)
+    per_candidate, best_first = Window.partitionBy("candidate"), Window.orderBy(F.desc("mean_auc"), "candidate")
+    scores = (
+        confusion(predicted, LABEL, PREDICTION, by=["candidate", "fold"])
+        .withColumn("held_out", F.expr("true_positives + false_positives + true_negatives + false_negatives"))
         .withColumn("total_rows", F.sum("held_out").over(per_candidate))
-        .withColumn("mean_auc", F.avg("auc_hard").over(per_candidate))
+        .withColumn("mean_auc", F.avg("auc").over(per_candidate))
         .withColumn("chosen", F.col("candidate") == F.first("candidate").over(best_first))
-        .select("candidate", "fold", "held_out", "total_rows", "auc_hard", "mean_auc", "chosen")
+        .select("candidate", "fold", "held_out", "total_rows", F.col("auc").alias("auc_hard"), "mean_auc", "chosen")
     )
+    return materialize(scores, "fold-scores")
 
 
 def evaluate_models(models: dict[str, Transformer], splits: dict[str, DataFrame]) -> DataFrame:

@@ -10,19 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitsieve import limits
-from hitsieve.functions.labels import uniform_of
+from hitsieve.functions.keys import uniform_of
 from hitsieve.functions.lookups import constant
-from hitsieve.functions.matrices import to_matrix, unit_rows
+from hitsieve.functions.matrices import from_matrix, to_lists, to_matrix, unit_rows
 
 COSINE, EUCLIDEAN = "cosine", "euclidean"
 
-MAX_CELLS = 16_384
-MAX_SAMPLE_ELEMENTS = 32_000_000
+MAX_REGIONS = 512
+MAX_PIVOT_ELEMENTS = 16_000_000
 SAMPLES_PER_CELL = 32
 FEWEST_POINTS_PER_CELL = 128
 PAIRS_AT_ONCE = 4_000_000
 ROUNDING_MARGIN = 1e-12
 
+# The centres of the regions, the number of each region's first cell, and the centres of all cells.
+Atlas = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def embed(vectors: pa.Array | pa.ChunkedArray, metric: str) -> np.ndarray:
     """Vectors as points whose Euclidean distances are ordered like their distances under the metric."""
@@ -36,46 +39,75 @@ def squared_lengths(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)
 
 
-def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """By one matrix product, and so only right to within ``ROUNDING_MARGIN`` of the squared lengths."""
-    distances = (-2.0 * rows) @ columns.T
-    distances += squared_lengths(rows)[:, None]
-    distances += squared_lengths(columns)
-    return distances
+def relative_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Squared distances less the row's squared length; right to within ``ROUNDING_MARGIN`` of the squared lengths."""
+    return np.column_stack([rows, np.ones(len(rows))]) @ np.column_stack([-2.0 * columns, squared_lengths(columns)]).T
+
+
+def in_chunks(row_count: int, column_count: int) -> list[slice]:
+    """Runs of rows that keep a table of rows by columns small."""
+    step = max(1, PAIRS_AT_ONCE // column_count)
+    return [slice(start, start + step) for start in range(0, row_count, step)]
 
 
 def nearest_pivot(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The cell of each point."""
-    step = max(1, PAIRS_AT_ONCE // len(pivots))
-    chunks = np.split(points, range(step, len(points), step))
-    return np.concatenate([squared_distances(chunk, pivots).argmin(axis=1) for chunk in chunks])
+    """The Voronoi cell of each point."""
+    chunks = in_chunks(len(points), len(pivots))
+    return np.concatenate([relative_distances(points[chunk], pivots).argmin(axis=1) for chunk in chunks])
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` cell centres, by a few k-means steps, so that borders tend to run between clusters."""
+    """Up to ``count`` centres, fullest first, by a few k-means steps so that borders tend to run between clusters."""
     pivots = np.random.default_rng(0).permutation(sample)[: max(count, 1)]
     for _ in range(4):
         cell = nearest_pivot(sample, pivots)
         sizes = np.bincount(cell)
-        sums = np.stack([np.bincount(cell, values) for values in sample.T], axis=1)
-        pivots = sums[sizes > 0] / sizes[sizes > 0, None]
+        order = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
+        pivots = np.stack([np.bincount(cell, values) for values in sample.T], axis=1)[order] / sizes[order, None]
     return pivots
 
 
-def cells_in_reach(points: np.ndarray, squared_radii: np.ndarray, home: int, pivots: np.ndarray) -> np.ndarray:
-    """For points of one cell, a mask of the cells whose border with that cell lies within their radius."""
-    pivot_margins = ROUNDING_MARGIN * (squared_lengths(pivots) + pivots[home] @ pivots[home])
-    separations = np.linalg.norm(pivots - pivots[home], axis=1) + np.finfo(float).tiny
-    to_pivots = squared_distances(points, pivots)
-    beyond_home = to_pivots - to_pivots[:, [home]] - pivot_margins - ROUNDING_MARGIN * squared_lengths(points)[:, None]
-    return beyond_home <= 2.0 * np.sqrt(squared_radii)[:, None] * separations
+def pivots_in_reach(points: np.ndarray, squared_radii: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Per point, a mask of its own cell and of the cells whose border with that one lies within its radius."""
+    excess, squares = relative_distances(points, pivots), squared_lengths(pivots)
+    homes, home_of = np.unique(excess.argmin(axis=1), return_inverse=True)
+    excess -= (excess.min(axis=1) + ROUNDING_MARGIN * (squared_lengths(points) + squares[homes][home_of]))[:, None]
+    margins = ROUNDING_MARGIN * (squares + squares[homes, None]) + np.finfo(float).tiny
+    separations = np.sqrt(relative_distances(pivots[homes], pivots) + squares[homes, None] + margins)
+    return excess - ROUNDING_MARGIN * squares <= 2.0 * np.sqrt(squared_radii)[:, None] * separations[home_of]
+
+
+def home_cells(points: np.ndarray, atlas: Atlas) -> np.ndarray:
+    """The nearest cell within each point's nearest region."""
+    regions, starts, pivots = atlas
+    region = nearest_pivot(points, regions)
+    cells = starts[region]
+    for number in np.unique(region):
+        rows = region == number
+        cells[rows] += nearest_pivot(points[rows], pivots[starts[number] : starts[number + 1]])
+    return cells
+
+
+def reached_cells(points: np.ndarray, squared_radii: np.ndarray, atlas: Atlas) -> pa.ListArray:
+    """Per point, all cells that may hold something within its radius."""
+    regions, starts, pivots = atlas
+    pairs = []
+    for chunk in in_chunks(len(points), max(len(regions), *np.diff(starts))):
+        is_near = pivots_in_reach(points[chunk], squared_radii[chunk], regions)
+        for number in np.flatnonzero(is_near.any(axis=0)):
+            rows, (first, end) = chunk.start + np.flatnonzero(is_near[:, number]), starts[number : number + 2]
+            row, cell = np.nonzero(pivots_in_reach(points[rows], squared_radii[rows], pivots[first:end]))
+            pairs.append(np.stack([rows[row], first + cell]))
+    point, cell = np.concatenate(pairs, axis=1)
+    return to_lists(pa.array(cell[np.argsort(point)], pa.int32()), np.bincount(point, minlength=len(points)))
 
 
 class CellGrid:
     """Assigns the rows of a table to blocks of bounded size: a ``cell``, and a ``shard`` of crowded cells.
 
-    The cells are fitted to a sample of ``(id, vector)`` points whose size is capped by constants.
-    The sample only decides where work is done.
+    Up to ``MAX_REGIONS`` regions are fitted to a sample of the ``(id, vector)`` points, with
+    ``SAMPLES_PER_CELL`` points for each. A table that needs more cells than that has each region
+    subdivided by a task of its own. Samples only decide where work is done, never its result.
     """
 
     def __init__(self, points: DataFrame, metric: str):
@@ -86,28 +118,66 @@ class CellGrid:
             return
         block_points = limits.block_points(spark)
         for_all_cores = min(2 * spark.sparkContext.defaultParallelism, self.point_count // FEWEST_POINTS_PER_CELL)
-        wanted = max(for_all_cores, math.ceil(2 * self.point_count / block_points))
-        cell_count = min(wanted, MAX_CELLS, MAX_SAMPLE_ELEMENTS // (SAMPLES_PER_CELL * width))
-
-        fraction = min(1.0, SAMPLES_PER_CELL * cell_count / self.point_count)
-        drawn = points.where(uniform_of(F.col("id")) < fraction).select("vector").toArrow()
-        sample = np.unique(embed(drawn["vector"], metric), axis=0)
-        pivots = choose_pivots(sample, cell_count)
-        sizes = np.bincount(nearest_pivot(sample, pivots), minlength=len(pivots)) / fraction
-        self.shard_counts = np.maximum(np.ceil(sizes / block_points), 1).astype(int)
-        self.pivots = spark.sparkContext.broadcast(pivots)
+        wanted = max(for_all_cores, math.ceil(4 * self.point_count / block_points))
+        cell_count = min(wanted, MAX_PIVOT_ELEMENTS // width)
+
+        region_count = min(cell_count, MAX_REGIONS)
+        sample, share = self._sample(points, region_count)
+        regions, sizes = _fit_cells(sample.toArrow()["vector"], metric, region_count)
+        atlas = (regions, np.arange(len(regions) + 1), regions)
+        if cell_count > region_count:
+            sample, share = self._sample(points, cell_count)
+            atlas, sizes = _subdivide(sample, metric, regions, cell_count / (share * self.point_count))
+        self.shard_counts = np.ceil(sizes / share / block_points).astype(int)
+        self.atlas = spark.sparkContext.broadcast(atlas)
+
+    def _sample(self, points: DataFrame, cell_count: int) -> tuple[DataFrame, float]:
+        share = min(1.0, SAMPLES_PER_CELL * cell_count / self.point_count)
+        return points.where(uniform_of(F.col("id")) < share).select("vector"), share
 
     def shards_of(self, cell: Column) -> Column:
         """The number of shards of a cell."""
-        return constant(self.shard_counts.tolist(), "array<int>")[cell]
+        return per_cell(self.shard_counts, cell)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``cell`` and ``shard`` to rows with an ``id`` and a ``vector``."""
-        pivots, metric = self.pivots, self.metric
+        atlas, metric = self.atlas, self.metric
 
         @F.arrow_udf("int")
         def home_cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(nearest_pivot(embed(vectors, metric), pivots.value), pa.int32())
+            return pa.array(home_cells(embed(vectors, metric), atlas.value), pa.int32())
 
         placed = rows.withColumn("cell", home_cell("vector"))
         return placed.withColumn("shard", F.pmod(F.hash("id", F.lit("shard")), self.shards_of(F.col("cell"))))
+
+
+def per_cell(values: np.ndarray, cell: Column) -> Column:
+    """A cell's entry in a list of integers."""
+    return constant(values.tolist(), "array<int>")[cell]
+
+
+def _fit_cells(sample: pa.ChunkedArray, metric: str, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres, and the number of distinct sample points nearest to each, which is never zero."""
+    distinct = np.unique(embed(sample, metric), axis=0)
+    pivots = choose_pivots(distinct, count)
+    used, sizes = np.unique(nearest_pivot(distinct, pivots), return_counts=True)
+    return pivots[used], sizes
+
+
+def _subdivide(sample: DataFrame, metric: str, regions: np.ndarray, cells_per_row: float) -> tuple[Atlas, np.ndarray]:
+    """The cells of all regions, and the number of sample points in each."""
+
+    @F.arrow_udf("long")
+    def region_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(nearest_pivot(embed(vectors, metric), regions))
+
+    def fit_region(rows: pa.Table) -> pa.Table:
+        pivots, sizes = _fit_cells(rows["vector"], metric, round(cells_per_row * len(rows)))
+        columns = [rows["region"][: len(sizes)], np.arange(len(sizes)), from_matrix(pivots), sizes]
+        return pa.table(columns, ["region", "number", "pivot", "size"])
+
+    by_region = sample.distinct().withColumn("region", region_of("vector")).groupBy("region")
+    cells = by_region.applyInArrow(fit_region, "region long, number long, pivot array<double>, size long").toArrow()
+    cells = cells.sort_by([("region", "ascending"), ("number", "ascending")])
+    used, starts = np.unique(cells["region"], return_index=True)
+    return (regions[used], np.append(starts, len(cells)), to_matrix(cells["pivot"])), cells["size"].to_numpy()

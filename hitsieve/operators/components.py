@@ -43,9 +43,10 @@ def iterate_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _as_values(column: pa.Array) -> list:
-    if not pa.types.is_struct(column.type):
-        return column.to_pylist()
-    return [None if value is None else tuple(value.values()) for value in column.to_pylist()]
+    if pa.types.is_struct(column.type):
+        values = zip(*map(_as_values, column.flatten()))
+        return [value if is_valid else None for value, is_valid in zip(values, _as_values(column.is_valid()))]
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
 
 
 def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

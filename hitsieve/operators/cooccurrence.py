@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitsieve.functions.keys import random_vector
 from hitsieve.functions.vectors import dot_products
 from hitsieve.operators.joins import find_hot_keys, lookup_join
-from hitsieve.operators.linalg import gram, leading_basis, orthonormalizer, random_vector, sparse_product
+from hitsieve.operators.linalg import gram, leading_basis, orthonormalizer, sparse_product
 from hitsieve.sources.scratch import materialize
 
 ITEMS_PER_CHUNK = 64

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitsieve.concurrency import run_side_by_side
-from hitsieve.functions.labels import uniform_of
+from hitsieve.functions.keys import uniform_of
 from hitsieve.operators.cells import EUCLIDEAN
 from hitsieve.operators.components import connected_components, minimum_spanning_forest
 from hitsieve.operators.hierarchy import choose_by_excess_of_mass, condense
@@ -44,7 +44,8 @@ def _neighbors_at_all_scales(points: DataFrame, point_count: int, k: int) -> Dat
         share, reached = share * NEXT_SAMPLE_SHARE, 2 * k / share
 
     def search(share: float, count: int) -> DataFrame:
-        return neighbor_lists(points.where(uniform_of(F.col("id"), F.lit("scale")) < share), count, EUCLIDEAN)
+        sample = points.where(uniform_of(F.col("id"), F.lit("scale")) < share)
+        return neighbor_lists(sample, count, EUCLIDEAN, are_distinct=True)
 
     lists = reduce(DataFrame.union, run_side_by_side(points.sparkSession, search, searches))
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbors"))))

@@ -97,9 +97,9 @@ def _replay_merges(forest: DataFrame, min_size: int) -> DataFrame:
     """``piece``, ``whole``, ``reach`` and ``role`` for the merges of all bands."""
     starts, tied_bands = _plan_bands(forest)
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("int")
     def band_of(reach: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(starts, reach.to_numpy(), side="right"))
+        return pa.array(np.searchsorted(starts, reach.to_numpy(), side="right"), pa.int32())
 
     def point(column: str) -> Column:
         return F.struct(F.lit(1), column).cast(_PIECE)
@@ -116,7 +116,7 @@ def _replay_merges(forest: DataFrame, min_size: int) -> DataFrame:
         edges = lower.union(upper) if bit == 0 and not tied_bands else materialize(lower.union(upper), "bands")
 
     is_tied = F.col("band").isin(tied_bands)
-    bands = edges.where(~is_tied).repartition(len(starts) + 1, "band").groupBy("band")
+    bands = edges.where(~is_tied).repartitionById(len(starts) + 1, "band").groupBy("band")
     merges = bands.applyInArrow(
         lambda band: _merge_in_order(band, min_size), f"piece {_PIECE}, whole {_PIECE}, reach double, role string"
     )
@@ -159,7 +159,7 @@ def _merge_ties(edges: DataFrame, starts: np.ndarray, min_size: int) -> DataFram
         .when(F.col("large_pieces") == 1, CARRIES_ON)
         .otherwise(IS_BORN)
     )
-    reach = F.element_at(F.lit(starts), F.col("vertex.scope").cast("int"))
+    reach = F.element_at(F.lit(starts), F.col("vertex.scope"))
     wholes = _merge_at_once(_scoped(edges, F.col("band")), min_size)
     return wholes.select(F.col("vertex").dropFields("scope"), "whole", reach, role)
 

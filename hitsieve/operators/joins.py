@@ -32,18 +32,22 @@ def lookup_join(
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    Spark broadcasts a table under its size threshold, and then skew does not matter. Otherwise the
-    rows of each hot key are spread over ``SALTS`` tasks, each with a copy of the table's row.
+    A table that is under Spark's own threshold, or is measured to be under the broadcast limit, is
+    broadcast, and then skew does not matter. Otherwise the rows of each hot key are spread over
+    ``SALTS`` tasks, each with a copy of the table's row.
     Pass ``hot_keys`` when joining the same rows repeatedly, to find them only once.
     """
     if limits.is_auto_broadcast(table):
         return rows.join(table, key, how)
+    limit = limits.broadcast_bytes(rows.sparkSession)
+    if limits.planned_bytes(table) <= limit and limits.measured_bytes(table) <= limit:
+        return rows.join(F.broadcast(table), key, how)
     hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
     if not hot_keys:
         return rows.join(table, key, how)
     salts = F.when(F.xxhash64(key).isin(list(hot_keys)), SALTS).otherwise(1)
     # Exact copies of a row hash alike, so the input partition is part of the salt.
-    plain_columns = [rows[name] for name, data_type in rows.dtypes if data_type in ("int", "bigint", "string")]
+    plain_columns = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if kind in ("int", "bigint", "string")]
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *plain_columns), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitsieve import limits
-from hitsieve.functions.labels import uniform_of
+from hitsieve.functions.keys import random_vector, uniform_of
 from hitsieve.functions.matrices import from_matrix, to_matrix
 from hitsieve.functions.vectors import dot_products, unit_vector
-from hitsieve.operators.cells import EUCLIDEAN, CellGrid, squared_lengths
+from hitsieve.operators.cells import EUCLIDEAN, CellGrid, per_cell, squared_lengths
 from hitsieve.operators.joins import lookup_join
-from hitsieve.operators.linalg import gram, leading_basis, random_vector
+from hitsieve.operators.linalg import gram, leading_basis
+from hitsieve.operators.spectral import spectral_embedding
 from hitsieve.sources.scratch import materialize
 
 SWEEPS = 4
@@ -42,7 +43,18 @@ def principal_layout(points: DataFrame, width: int, size: int) -> DataFrame:
     mean = moments[0, 1:]
     spreads, axes = leading_basis(moments[1:, 1:] - np.outer(mean, mean), size)
     axes *= START_SPREAD / max(spreads[0], 1e-6)
-    position = dot_products(with_constant, np.column_stack([-axes @ mean, axes]))
+    return _shaken_apart(points, dot_products(with_constant, np.column_stack([-axes @ mean, axes])), size)
+
+
+def spectral_layout(graph: DataFrame, size: int, guess: DataFrame) -> DataFrame:
+    """A first layout along the graph's leading eigenvectors, which also unrolls curved shapes."""
+    axes = spectral_embedding(graph, size, guess)
+    scale = START_SPREAD * axes.count() ** 0.5
+    return _shaken_apart(axes, F.transform("vector", lambda value: scale * value), size)
+
+
+def _shaken_apart(points: DataFrame, position: Column, size: int) -> DataFrame:
+    """Points in exactly the same place would feel no force from each other."""
     apart = F.zip_with(position, random_vector(F.col("id"), size), lambda value, noise: value + START_NOISE * noise)
     return points.select("id", apart.alias("vector"))
 
@@ -54,11 +66,11 @@ def optimize_layout(graph: DataFrame, start: DataFrame, min_dist: float, seed: i
     grid = CellGrid(start, EUCLIDEAN)
     if grid.point_count < 2:
         return start
-    block = (F.col("cell").cast("long") * int(grid.shard_counts.max()) + F.col("shard")).alias("block")
-    positions = materialize(grid.assign(start).select("id", block, "vector"), "layout")
+    block = per_cell(np.cumsum(grid.shard_counts) - grid.shard_counts, F.col("cell")) + F.col("shard")
+    positions = materialize(grid.assign(start).select("id", block.alias("block"), "vector"), "layout")
     arcs = materialize(_listed_arcs(graph).join(positions.select("id", "block"), "id"), "layout-arcs")
 
-    by_size = grid.point_count // limits.block_points(spark) * 2
+    by_size = 8 * grid.point_count // limits.block_points(spark)
     tasks = min(int(grid.shard_counts.sum()), max(spark.sparkContext.defaultParallelism, by_size))
     relax = partial(_relax_block, curve=_fit_curve(min_dist), point_count=grid.point_count)
     all_steps = np.linspace(FIRST_STEP, 0.0, SWEEPS * EPOCHS_PER_SWEEP, endpoint=False)
@@ -66,7 +78,7 @@ def optimize_layout(graph: DataFrame, start: DataFrame, min_dist: float, seed: i
         landmarks = positions.where(uniform_of(F.col("id"), F.lit(sweep)) < LANDMARKS / grid.point_count).toArrow()
         move = partial(relax, landmarks=landmarks.sort_by("id"), steps=steps, seed=[seed, sweep])
         ends = lookup_join(arcs, positions.select(F.col("id").alias("other"), F.col("vector").alias("end")), "other")
-        own, pulling = (side.repartition(tasks, "block").groupBy("block") for side in (positions, ends))
+        own, pulling = (side.repartitionById(tasks, "block").groupBy("block") for side in (positions, ends))
         moved = own.cogroup(pulling).applyInArrow(lambda points, edges: move(points, edges), positions.schema)
         positions = materialize(moved, "layout")
     return positions.select("id", "vector")
@@ -86,7 +98,7 @@ def _fit_curve(min_dist: float) -> tuple[float, float]:
     target = np.exp(-np.maximum(distances - min_dist, 0.0))
     a, b = (axis.reshape(-1, 1) for axis in np.meshgrid(np.linspace(0.05, 2.0, 79), np.linspace(0.7, 2.0, 131)))
     best = np.square(1.0 / (1.0 + a * distances ** (2 * b)) - target).sum(axis=1).argmin()
-    return a[best, 0], b[best, 0]
+    return float(a[best, 0]), float(b[best, 0])
 
 
 def _relax_block(
@@ -104,7 +116,8 @@ def _relax_block(
     own, block = len(points), points["block"][0]
     random = np.random.default_rng([*seed, block.as_py()])
     landmarks = landmarks.filter(pc.not_equal(landmarks["block"], block))
-    place = np.vstack([to_matrix(part) for part in (points["vector"], landmarks["vector"], arcs["end"]) if len(part)])
+    parts = [to_matrix(part) for part in (points["vector"], landmarks["vector"], arcs["end"]) if len(part)]
+    place = np.ascontiguousarray(np.vstack(parts).T, dtype=np.float32)
 
     head, tail = (pc.index_in(arcs[end], points["id"]).fill_null(-1).to_numpy() for end in ("id", "other"))
     mirrored = (tail >= 0) & ~arcs["is_mutual"].to_numpy()
@@ -114,12 +127,12 @@ def _relax_block(
     own_share = own / point_count if len(landmarks) else 1.0
 
     def total_force(moving: np.ndarray, acting: np.ndarray, attracts: bool) -> np.ndarray:
-        offsets = place[moving] - place[acting]
-        squares = squared_lengths(offsets) + 1e-12
+        offsets = place.take(moving, axis=1) - place.take(acting, axis=1)
+        squares = squared_lengths(offsets.T) + 1e-12
         bent = a * squares**b
         strength = 2 * b / (1 + bent) * (-bent / squares if attracts else 1 / (squares + 1e-3))
-        forces = np.clip(strength[:, None] * offsets, -MAX_FORCE, MAX_FORCE)
-        return np.stack([np.bincount(moving, axis, minlength=own) for axis in forces.T], axis=1)
+        forces = np.clip(strength * offsets, -MAX_FORCE, MAX_FORCE)
+        return np.stack([np.bincount(moving, axis, minlength=own) for axis in forces])
 
     for step in steps:
         is_drawn = random.random(len(weight)) < weight
@@ -127,5 +140,5 @@ def _relax_block(
         strangers = np.interp(random.random(len(pushed)), [0, own_share, 1], [0, own, own + len(landmarks)]).astype(int)
         # The objective counts an edge from both of its ends, hence the double pull.
         pull = 2 * total_force(head[is_drawn], tail[is_drawn], attracts=True)
-        place[:own] += step * (pull + total_force(pushed, strangers, attracts=False))
-    return pa.table([points["id"], points["block"], from_matrix(place[:own])], schema=points.schema)
+        place[:, :own] += step * (pull + total_force(pushed, strangers, attracts=False))
+    return pa.table([points["id"], points["block"], from_matrix(place[:, :own].T.astype(float))], schema=points.schema)

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitsieve.functions.labels import uniform_of
 from hitsieve.functions.matrices import to_matrix
 from hitsieve.functions.vectors import vector_sum
 from hitsieve.operators.joins import lookup_join
@@ -75,11 +74,6 @@ def orthonormalizer(gram_matrix: np.ndarray) -> np.ndarray:
     return components[values > 0] / values[values > 0, None]
 
 
-def random_vector(key: Column, size: int) -> Column:
-    """A repeatable vector of noise between -1 and 1 for each key."""
-    return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda index: 2 * uniform_of(key, index) - 1)
-
-
 def sparse_product(entries: DataFrame, vectors: DataFrame, size: int, hot_keys: Sequence | None = None) -> DataFrame:
     """Multiply a sparse matrix ``(id, other, weight)`` by a tall one ``(id, vector)``."""
     joined = lookup_join(entries, vectors.select(F.col("id").alias("other"), "vector"), "other", hot_keys=hot_keys)

@@ -26,26 +26,32 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from hitsieve import limits
-from hitsieve.functions.lookups import constant
-from hitsieve.functions.matrices import to_lists
-from hitsieve.operators.cells import PAIRS_AT_ONCE, CellGrid, cells_in_reach, embed
+from hitsieve.functions.keys import digest_of
+from hitsieve.functions.matrices import with_nulls_of
+from hitsieve.operators.cells import CellGrid, embed, per_cell, reached_cells
 from hitsieve.operators.joins import lookup_join
 from hitsieve.operators.point_block import PointBlock
 from hitsieve.sources.scratch import materialize
 
 EXACT, APPROXIMATE = 1.0, 0.35
 
-_TILE = ["cell", "shard", "slice"]
+_PLACE = ("cell", "shard")
 
 
-def neighbor_lists(points: DataFrame, k: int, metric: str, thoroughness: float = EXACT) -> DataFrame:
-    """Each point's ``id`` and its ``k`` nearest other points as ``neighbors``. Ids must be unique."""
+def neighbor_lists(
+    points: DataFrame, k: int, metric: str, thoroughness: float = EXACT, are_distinct: bool = False
+) -> DataFrame:
+    """Each point's unique ``id`` and its ``k`` nearest other points as ``neighbors``.
+
+    Saying that the vectors ``are_distinct`` saves the step that looks for crowds of copies.
+    """
     points = points.select("id", "vector")
     grid = CellGrid(points, metric)
     if not grid.point_count:
         return points.select("id", F.array().cast(_neighbors_type(points)).alias("neighbors"))
     placed = materialize(grid.assign(points), "placed-points")
-    found = _search_cells(placed, _without_surplus_copies(placed, k + 1), grid, k + 1, thoroughness)
+    candidates = placed if are_distinct else materialize(_without_surplus_copies(placed, k + 1), "candidates")
+    found = _search_cells(placed, candidates, grid, k + 1, thoroughness)
     others = F.filter("neighbors", lambda neighbor: neighbor["id"] != F.col("id"))
     return found.select("id", F.slice(others, 1, k).alias("neighbors"))
 
@@ -62,24 +68,18 @@ def ranked_neighbors(lists: DataFrame) -> DataFrame:
 
 
 class FittedPoints:
-    """The points of a fitted model, among which the neighbours of unseen rows are looked up exactly.
+    """The points of a fitted model, among which the neighbours of unseen rows are looked up.
 
     Points that are measured to be under the broadcast limit go to every task, so that any number of
     rows is searched without a shuffle. Otherwise the rows' distinct vectors are joined by cell.
     """
 
-    def __init__(self, points: DataFrame, k: int, metric: str):
-        self.points, self.k, self.metric = points, k, metric
+    def __init__(self, points: DataFrame, k: int, metric: str, thoroughness: float = EXACT):
+        self.points, self.k, self.metric, self.thoroughness = points, k, metric, thoroughness
 
     @cached_property
     def _total_bytes(self) -> int:
-        def size_of(name: str, data_type: str) -> Column:
-            if data_type.startswith("array"):
-                return 8 * F.array_size(name)
-            return F.octet_length(name) if data_type == "string" else F.lit(8)
-
-        sizes = self.points.agg(*[F.sum(size_of(*column)) for column in self.points.dtypes]).first()
-        return sum(size or 0 for size in sizes)
+        return limits.measured_bytes(self.points)
 
     @cached_property
     def _shipped(self) -> Broadcast:
@@ -94,7 +94,8 @@ class FittedPoints:
         return self._search_by_join(rows, vector_col, output_col)
 
     def _search_shipped(self, vector: Column) -> Column:
-        shipped, k, metric, result_type = self._shipped, self.k, self.metric, _neighbors_type(self.points)
+        shipped, k, metric, thoroughness = self._shipped, self.k, self.metric, self.thoroughness
+        result_type = _neighbors_type(self.points)
 
         @F.arrow_udf(result_type)
         def nearest_points(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -102,60 +103,49 @@ class FittedPoints:
             for vectors in batches:
                 if vectors.null_count == len(vectors):
                     yield pa.nulls(len(vectors), to_arrow_type(result_type))
-                    continue
-                is_present = vectors.is_valid().to_numpy(zero_copy_only=False)
-                found, _ = block.nearest(embed(vectors.drop_null(), metric), k)
-                yield found.take(pa.array(np.cumsum(is_present) - 1, mask=~is_present))
+                else:
+                    yield with_nulls_of(vectors, block.nearest(embed(vectors.drop_null(), metric), k, thoroughness)[0])
 
         return nearest_points(vector)
 
     def _search_by_join(self, rows: DataFrame, vector_col: str, output_col: str) -> DataFrame:
         grid = CellGrid(self.points, self.metric)
         points = materialize(grid.assign(_without_surplus_copies(self.points, self.k)), "placed-points")
-        digest = F.struct(F.xxhash64(F.lit(1), vector_col).alias("high"), F.xxhash64(F.lit(2), vector_col).alias("low"))
-        keyed = materialize(rows.withColumn("_digest", digest), "rows-to-place")
-        vectors = keyed.select(F.col("_digest").alias("id"), F.col(vector_col).alias("vector")).dropna().distinct()
-        found = _search_cells(materialize(grid.assign(vectors), "placed-queries"), points, grid, self.k, EXACT)
+        keyed = materialize(rows.withColumn("_digest", digest_of(F.col(vector_col))), "rows-to-place")
+        vectors = keyed.select("_digest", vector_col).toDF("id", "vector").dropna().distinct()
+        queries = materialize(grid.assign(vectors), "placed-queries")
+        found = _search_cells(queries, points, grid, self.k, self.thoroughness)
         return lookup_join(keyed, found.toDF("_digest", output_col), "_digest", "left").drop("_digest")
 
 
 def _neighbors_type(points: DataFrame) -> ArrayType:
-    details = [field for field in points.schema.toNullable() if field.name not in ("vector", *_TILE)]
+    details = [field for field in points.schema.toNullable() if field.name not in ("vector", *_PLACE)]
     return ArrayType(StructType([StructField("distance", DoubleType()), *details]))
 
 
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     """Of equal vectors only the ``k`` smallest ids can ever be chosen. Spark applies this limit map-side too."""
-    copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    digest = digest_of(F.col("vector"))
+    copy_number = F.row_number().over(Window.partitionBy(digest["high"], digest["low"]).orderBy("id"))
     return points.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy")
 
 
 def _search_cells(queries: DataFrame, points: DataFrame, grid: CellGrid, k: int, thoroughness: float) -> DataFrame:
     """``id`` and ``neighbors`` of each query; both tables have been assigned to the grid."""
-    pivots, metric = grid.pivots, grid.metric
+    atlas, metric = grid.atlas, grid.metric
     neighbors = StructField("neighbors", _neighbors_type(points))
-    at_home = StructType(
-        [
-            *queries.schema.toNullable(),
-            neighbors,
-            StructField("squared_radius", DoubleType()),
-            StructField("reached", ArrayType(IntegerType())),
-        ]
-    )
+    onward = [StructField("squared_radius", DoubleType()), StructField("reached", ArrayType(IntegerType()))]
+    at_home = StructType([*queries.schema.toNullable(), neighbors, *onward])
     abroad = StructType([at_home["id"], neighbors])
 
     def search_home(asking: pa.Table, block: pa.Table) -> pa.Table:
-        vectors, cell = embed(asking["vector"], metric), asking["cell"][0].as_py()
+        vectors = embed(asking["vector"], metric)
         if len(block):
             found, radii = PointBlock(block, metric).nearest(vectors, k, thoroughness)
         else:
             found, radii = pa.array([[]] * len(asking), to_arrow_type(neighbors.dataType)), np.full(len(asking), np.inf)
-        reached, step = [], max(1, PAIRS_AT_ONCE // len(pivots.value))
-        for start in range(0, len(vectors), step):
-            rows = slice(start, start + step)
-            mask = cells_in_reach(vectors[rows], thoroughness**2 * radii[rows], cell, pivots.value)
-            reached.append(to_lists(pa.array(np.nonzero(mask)[1], pa.int32()), mask.sum(axis=1)))
-        return pa.table([*asking.drop_columns("slice").columns, found, radii, pa.chunked_array(reached)], at_home.names)
+        reached = reached_cells(vectors, thoroughness**2 * radii, atlas.value)
+        return pa.table([*asking.columns, found, radii, reached], at_home.names)
 
     def search_abroad(asking: pa.Table, block: pa.Table) -> pa.Table | None:
         if not len(block):
@@ -170,7 +160,7 @@ def _search_cells(queries: DataFrame, points: DataFrame, grid: CellGrid, k: int,
         .withColumn("cell", F.explode("reached"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), grid.shards_of(F.col("cell")) - 1)))
         .where((F.col("cell") != F.col("home_cell")) | (F.col("shard") != F.col("home_shard")))
-        .select("id", "vector", "squared_radius", "cell", "shard")
+        .select("id", "vector", "squared_radius", *_PLACE)
     )
     partial_lists = first.select("id", "neighbors").union(_meet_in_tiles(visits, points, grid, search_abroad, abroad))
     best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)
@@ -187,19 +177,22 @@ def _meet_in_tiles(
     """Run ``search`` on each block's queries and points. Crowds of queries are sliced, and the block copied."""
     spark = queries.sparkSession
     block_points = limits.block_points(spark)
-    demand = np.zeros(len(grid.shard_counts))
-    for cell, count in queries.groupBy("cell").count().collect():
-        demand[cell] = count
+    counts = queries.groupBy("cell").count().toArrow()
+    demand = np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), minlength=len(grid.shard_counts))
     slice_counts = np.ceil(demand / grid.shard_counts / block_points).astype(int)
-    slices = constant(slice_counts.tolist(), "array<int>")[F.col("cell")]
-    sliced = queries.withColumn("slice", F.pmod(F.hash("id", F.lit("slice")), slices))
-    copied = points.where(slices > 0).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    tile_counts = slice_counts * grid.shard_counts
+
+    slices = per_cell(slice_counts, F.col("cell"))
+    first_tile = per_cell(np.cumsum(tile_counts) - tile_counts, F.col("cell")) + F.col("shard") * slices
+    sliced = queries.withColumn("tile", first_tile + F.pmod(F.hash("id", F.lit("slice")), slices))
+    copied = points.where(slices > 0).withColumn("tile", F.explode(F.sequence(first_tile, first_tile + slices - 1)))
 
     def search_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
-        found = search(asking, block.drop_columns(_TILE)) if len(asking) else None
+        found = search(asking.drop_columns("tile"), block.drop_columns([*_PLACE, "tile"])) if len(asking) else None
         return to_arrow_schema(schema).empty_table() if found is None else found.cast(to_arrow_schema(schema))
 
-    tile_count = int(slice_counts @ grid.shard_counts)
-    tasks = max(1, min(tile_count, max(spark.sparkContext.defaultParallelism, math.ceil(demand.sum() / block_points))))
-    asking, blocks = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (sliced, copied.toDF(*copied.columns)))
-    return asking.cogroup(blocks).applyInArrow(search_tile, schema)
+    by_size = math.ceil(8 * demand.sum() / block_points)
+    tasks = max(1, min(int(tile_counts.sum()), max(spark.sparkContext.defaultParallelism, by_size)))
+    # Renaming gives the points columns of their own, which a cogroup of a table with itself needs.
+    sides = [side.repartitionById(tasks, "tile").groupBy("tile") for side in (sliced, copied.toDF(*copied.columns))]
+    return sides[0].cogroup(sides[1]).applyInArrow(search_tile, schema)

@@ -8,20 +8,20 @@ import pyarrow as pa
 from hitsieve.functions.matrices import to_lists
 from hitsieve.operators.cells import (
     COSINE,
-    PAIRS_AT_ONCE,
     ROUNDING_MARGIN,
     SAMPLES_PER_CELL,
-    cells_in_reach,
     choose_pivots,
     embed,
+    in_chunks,
     nearest_pivot,
-    squared_distances,
+    pivots_in_reach,
+    relative_distances,
     squared_lengths,
 )
 
 COSINE_DECIMALS = 9
-POINTS_PER_LEAF = 512
-EXACT_PAIRS_AT_ONCE = 16_384
+POINTS_PER_LEAF = 256
+EXACT_PAIRS_AT_ONCE = 4096
 
 
 class PointBlock:
@@ -36,7 +36,8 @@ class PointBlock:
         self.metric = metric
         self.details = points.drop_columns("vector")
         self.points = embed(points["vector"], metric)
-        self.pivots = choose_pivots(self.points[:: POINTS_PER_LEAF // SAMPLES_PER_CELL], len(points) // POINTS_PER_LEAF)
+        leaf_size = max(POINTS_PER_LEAF, int(1.5 * len(points) ** 0.5))
+        self.pivots = choose_pivots(self.points[:: leaf_size // SAMPLES_PER_CELL], len(points) // leaf_size)
         leaf = nearest_pivot(self.points, self.pivots)
         self.leaves = [np.flatnonzero(leaf == number) for number in range(len(self.pivots))]
 
@@ -45,23 +46,22 @@ class PointBlock:
     ) -> tuple[pa.ListArray, np.ndarray]:
         """Per query its ``k`` nearest points, ties by id, and a squared radius that holds them and their ties."""
         radii = np.full(len(queries), np.inf) if squared_radii is None else squared_radii.copy()
-        step = max(1, PAIRS_AT_ONCE // max(len(self.leaves), *map(len, self.leaves)))
-        chunks = [slice(start, start + step) for start in range(0, len(queries), step)]
+        chunks = in_chunks(len(queries), max(len(self.leaves), max(map(len, self.leaves)) // 4))
         matches = [self._best(queries[chunk], k, thoroughness, radii[chunk]) for chunk in chunks]
         counts, point, distance = map(np.concatenate, zip(*matches))
 
         is_full = counts == k
         last = self.points[point[np.cumsum(counts)[is_full] - 1]]
-        radii[is_full] = self._widen(squared_lengths(queries[is_full] - last), queries[is_full])
+        radii[is_full] = self._widen(squared_lengths(queries[is_full] - last), squared_lengths(queries[is_full]))
         found = self.details.take(point).add_column(0, "distance", pa.array(distance))
         fields = [column.combine_chunks() for column in found.columns]
         return to_lists(pa.StructArray.from_arrays(fields, found.column_names), counts), radii
 
-    def _widen(self, squared_radii: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    def _widen(self, squared_radii: np.ndarray, query_squares: np.ndarray) -> np.ndarray:
         """Leave room for floating-point error and for cosine distances that tie once they are rounded."""
         room_for_ties = 4 * 10.0**-COSINE_DECIMALS if self.metric == COSINE else 0.0
         squared_radii = np.maximum(squared_radii, 0.0)
-        return squared_radii + ROUNDING_MARGIN * (squared_radii + squared_lengths(queries)) + room_for_ties
+        return squared_radii + ROUNDING_MARGIN * (squared_radii + query_squares) + room_for_ties
 
     def _best(self, queries: np.ndarray, k: int, thoroughness: float, radii: np.ndarray) -> tuple[np.ndarray, ...]:
         """The number of matches per query, and the point and distance of each match in order."""
@@ -77,26 +77,26 @@ class PointBlock:
 
     def _distances(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         if self.metric == COSINE:
-            return np.round(np.abs(1.0 - (first * second).sum(axis=1)), COSINE_DECIMALS)
+            return np.round(np.abs(1.0 - np.einsum("ij,ij->i", first, second)), COSINE_DECIMALS)
         return np.sqrt(np.square(first - second).sum(axis=1))
 
     def _shortlist(self, queries: np.ndarray, k: int, thoroughness: float, radii: np.ndarray) -> np.ndarray:
         """Query and point numbers of the pairs within a radius that the query's own leaf proves enough."""
-        home = nearest_pivot(queries, self.pivots)
-        visits = np.empty((len(queries), len(self.leaves)), dtype=bool)
+        home, squares = nearest_pivot(queries, self.pivots), squared_lengths(queries)
+        scale = np.full(len(queries), thoroughness**2)
         for leaf in np.unique(home):
             rows, members = np.flatnonzero(home == leaf), self.leaves[leaf]
             if len(members) < k:
-                members = np.union1d(members, np.arange(min(len(self.points), max(k, POINTS_PER_LEAF))))
+                members, scale[rows] = np.arange(min(len(self.points), max(k, POINTS_PER_LEAF))), 1.0
             if len(members) >= k:
-                kth = np.partition(squared_distances(queries[rows], self.points[members]), k - 1)[:, k - 1]
-                radii[rows] = np.minimum(radii[rows], self._widen(kth, queries[rows]))
-            scale = thoroughness**2 if len(self.leaves[leaf]) >= k else 1.0
-            visits[rows] = cells_in_reach(queries[rows], scale * radii[rows], leaf, self.pivots)
+                kth = np.partition(relative_distances(queries[rows], self.points[members]), k - 1)[:, k - 1]
+                radii[rows] = np.minimum(radii[rows], self._widen(kth + squares[rows], squares[rows]))
 
-        pairs = []
-        for leaf in np.flatnonzero(visits.any(axis=0)):
-            rows, members = np.flatnonzero(visits[:, leaf]), self.leaves[leaf]
-            row, member = np.nonzero(squared_distances(queries[rows], self.points[members]) <= radii[rows, None])
+        visits = np.ascontiguousarray(pivots_in_reach(queries, scale * radii, self.pivots).T)
+        pairs, allowed = [], radii - squares
+        for leaf in np.flatnonzero(visits.any(axis=1)):
+            rows, members = np.flatnonzero(visits[leaf]), self.leaves[leaf]
+            is_near = relative_distances(queries[rows], self.points[members]) <= allowed[rows, None]
+            row, member = np.divmod(np.flatnonzero(is_near), max(len(members), 1))
             pairs.append(np.stack([rows[row], members[member]]))
         return np.concatenate(pairs, axis=1)

@@ -31,9 +31,7 @@ class WordModel:
 
     @cached_property
     def _measures(self) -> tuple[int, int]:
-        size, total_bytes = self.table.agg(
-            F.max(F.array_size("embedding")), F.sum(F.octet_length("word") + 4 * F.array_size("embedding") + 4)
-        ).first()
+        size, total_bytes = self.table.agg(F.max(F.array_size("embedding")), limits.total_bytes(self.table)).first()
         if not size:
             raise ValueError("The table of word vectors is empty.")
         return size, total_bytes
@@ -95,16 +93,17 @@ class WordModel:
         if rows.isStreaming:
             raise ValueError(f"Word vectors above {limits.BROADCAST_BYTES} must be applied inside foreachBatch.")
         keyed = materialize(rows.withColumn("_text", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)), "texts")
-        words = keyed.select("_text", text_col).distinct().select("_text", F.explode(tokens(F.col(text_col))).alias("word"))
+        texts = keyed.select("_text", text_col).distinct()
         means = (
-            lookup_join(words, self.table, "word")
+            lookup_join(texts.select("_text", F.explode(tokens(F.col(text_col))).alias("word")), self.table, "word")
             .groupBy("_text")
             .agg(vector_mean("embedding", self.size).alias("_mean"), F.count("*").cast("int").alias("_known"))
         )
-        return lookup_join(keyed, means, "_text", "left").select(
-            *rows.columns,
-            F.coalesce("_mean", F.array_repeat(F.lit(0.0), self.size)).alias("_mean"),
-            F.coalesce("_known", F.lit(0)).alias("_known"),
+        return (
+            lookup_join(keyed, means, "_text", "left")
+            .withColumn("_mean", F.coalesce("_mean", F.array_repeat(F.lit(0.0), self.size)))
+            .withColumn("_known", F.coalesce("_known", F.lit(0)))
+            .drop("_text")
         )
 
 

@@ -38,6 +38,7 @@ UNKNOWN_WORDS = f"""
 
 GRAM_MATRIX = f"""
     WITH {embedded("live_posts")}
-    SELECT a::INT AS dimension_a, b::INT AS dimension_b, sum(vector[a] * vector[b]) AS total, count(*) AS row_count
-    FROM (SELECT *, unnest(range(a, 33)) AS b FROM (SELECT vector, unnest(range(1, 33)) AS a FROM embedded))
+    SELECT a::INT AS dimension_a, b::INT AS dimension_b, coalesce(sum(vector[a] * vector[b]), 0) AS total,
+        count(vector) AS row_count
+    FROM range(1, 33) AS down(a) JOIN range(1, 33) AS across(b) ON a <= b LEFT JOIN embedded ON true
     GROUP BY a, b"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitsieve.functions.labels import LABEL, PREDICTION, fold_of
+from hitsieve.functions.keys import fold_of
+from hitsieve.functions.labels import LABEL, PREDICTION
 from hitsieve.models import FOLDS
 from hitsieve.operators.frames import stack, with_empty_groups
 from hitsieve.operators.metrics import area_under_roc, confusion, threshold_curve
@@ -16,7 +17,7 @@ from hitsieve.stages.words import NEUTRAL_SCORE, SCORE_DECIMALS, TOPIC_SCORE
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fold of each labelled training post. It follows from the id, so it survives any change to the table."""
-    posts = _labelled(Inputs(spark, data_dir).table("train_posts"))
+    posts = DictionaryEncoder().transform(Inputs(spark, data_dir).table("train_posts")).dropna(subset=[LABEL])
     return posts.select("_unit_id", LABEL, fold_of(F.col("_unit_id"), FOLDS).alias("fold"))
 
 
@@ -34,23 +35,19 @@ def auc_of_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same area per market and keyword of the test posts, to see where the score can be trusted."""
     inputs, by = Inputs(spark, data_dir), ["category", "topic"]
-    scored = inputs.scored(_labelled(inputs.posts("test")).dropna(subset=by))
+    scored = inputs.scored(inputs.labelled_posts("test").dropna(subset=by))
     return area_under_roc(_at_report_precision(scored), LABEL, TOPIC_SCORE, by)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve and precision on the test posts for every whole percentage, to choose where to cut."""
     inputs = Inputs(spark, data_dir)
-    return threshold_curve(inputs.scored(_labelled(inputs.posts("test"))), LABEL, TOPIC_SCORE)
-
-
-def _labelled(posts: DataFrame) -> DataFrame:
-    return DictionaryEncoder().transform(posts).where(F.col(LABEL).isNotNull())
+    return threshold_curve(inputs.scored(inputs.labelled_posts("test")), LABEL, TOPIC_SCORE)
 
 
 def _scored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    scored = inputs.scored(_labelled(stack({split: inputs.posts(split) for split in SPLITS}, "split")))
+    scored = inputs.scored(stack({split: inputs.labelled_posts(split) for split in SPLITS}, "split"))
     return with_empty_groups(scored.select("split", LABEL, TOPIC_SCORE), split=SPLITS)
 
 

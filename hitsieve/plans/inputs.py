@@ -7,13 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitsieve.functions.labels import RELEVANCE_CODES
 from hitsieve.functions.vectors import is_usable
 from hitsieve.operators.joins import attach_vectors, usable_vectors
 from hitsieve.operators.versions import latest_versions
 from hitsieve.operators.word_model import WordModel
 from hitsieve.sources.characters import read_emoji, read_folds
 from hitsieve.sources.tables import read_table, spread
-from hitsieve.stages import MessageCleaner, TopicScorer
+from hitsieve.stages import DictionaryEncoder, MessageCleaner, TopicScorer
 
 SPLITS = ("train", "test")
 
@@ -37,6 +38,10 @@ class Inputs:
         key = "source_id" if dataset == "live" else "_unit_id"
         return attach_vectors(self.posts(dataset), self.table(f"{dataset}_vectors"), key)
 
+    def labelled_posts(self, split: str) -> DataFrame:
+        """The train or test posts whose tag gives a label, with that label."""
+        return DictionaryEncoder().transform(self.posts(split).where(F.col("is_relevant").isin(*RELEVANCE_CODES)))
+
     def latest_live_posts(self) -> DataFrame:
         """The last fetched message of each untagged post."""
         return latest_versions(self.table("live_posts"))

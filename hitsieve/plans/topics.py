@@ -12,6 +12,7 @@ from hitsieve.functions.fields import post_day
 from hitsieve.functions.text import tokens
 from hitsieve.functions.vectors import affinities, vector_sum
 from hitsieve.operators.frames import stack, with_empty_groups
+from hitsieve.operators.metrics import score_bin
 from hitsieve.operators.ranking import top_per_group
 from hitsieve.plans.inputs import Inputs
 from hitsieve.sources.scratch import materialize
@@ -118,11 +119,10 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the training and untagged posts' scores. A wide cumulative gap warns against trusting a model."""
     inputs = Inputs(spark, data_dir)
     posts = stack({name: inputs.posts(name).select("message") for name in ("train", "live")}, "dataset")
-    score_bin = F.least(F.floor(F.col(TOPIC_SCORE) * SCORE_BINS), F.lit(SCORE_BINS - 1))
-    binned = inputs.scored(posts).select("dataset", score_bin.alias("score_bin"))
+    binned = inputs.scored(posts).select("dataset", score_bin(F.col(TOPIC_SCORE), SCORE_BINS).alias("score_bin"))
     bins = (
         with_empty_groups(binned, score_bin=range(SCORE_BINS))
-        .groupBy(F.col("score_bin").cast("int").alias("score_bin"))
+        .groupBy("score_bin")
         .agg(*[F.count_if(F.col("dataset") == name).alias(f"{name}_rows") for name in ("train", "live")])
     )
     # These windows see the ten bins, not the posts.

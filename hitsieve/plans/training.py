@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from hitsieve import models
 from hitsieve.concurrency import run_side_by_side
 from hitsieve.functions.labels import LABEL, PREDICTION
-from hitsieve.functions.vectors import is_usable
 from hitsieve.operators.frames import stack
+from hitsieve.operators.joins import lookup_join
 from hitsieve.plans.inputs import SPLITS, Inputs
 from hitsieve.sources.scratch import materialize, new_folder
 from hitsieve.sources.tables import write_table
@@ -49,10 +49,10 @@ def both_saved_models(inputs: Inputs, model_dir: str | None = None) -> dict[str,
 
 def fit_manifold_clusters(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and save the neighbour layout of the training vectors and its density clusters."""
-    vectors = Inputs(spark, data_dir).table("train_vectors").where(is_usable(F.col("embedding")))
+    vectors = Inputs(spark, data_dir).table("train_vectors")
     model = ManifoldClusterer().fit(vectors)
     save_model(spark, model, model_path or new_folder(spark, "manifold-model"))
-    return model.transform(vectors).drop("embedding")
+    return lookup_join(vectors, model.fitted_places(), "embedding").drop("embedding")
 
 
 def manifold_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -10,7 +11,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitsieve import limits
 from hitsieve.functions.labels import LABEL, PREDICTION
 from hitsieve.sources.scratch import materialize
 from hitsieve.stages.base import Setting, Stage
@@ -60,10 +60,9 @@ class RelevanceClassifier(_ClassifierStage, Estimator):
         examples = materialize(dataset.select(*columns), "examples").dropna()
         if not (count := examples.count()):
             raise ValueError("No row has both a label and all features.")
-        # Tree learners run a job per level and sample by position, so the partitions are sized to
-        # the data and put in an order that does not depend on how the input was stored.
-        tasks = limits.task_count(dataset.sparkSession, count)
-        arranged = examples.repartition(tasks).sortWithinPartitions(F.xxhash64(*columns))
+        # Tree learners run a job per level, so a partition costs a task launch hundreds of times over.
+        # They also track rows by position, so a partition that is lost must come back in the same order.
+        arranged = examples.repartition(math.ceil(math.sqrt(count) / 32)).sortWithinPartitions(F.xxhash64(*columns))
         classifier = self.classifier.copy().setFeaturesCol("_features").setLabelCol(self["labelCol"])
         fitted = classifier.fit(self._assemble(arranged, missing="error"))
         fitted.setProbabilityCol("_classes").setRawPredictionCol("").setPredictionCol("")

@@ -40,15 +40,15 @@ class TokenHashingModel(_HashingStage, Model):
     def embed(self, texts: DataFrame, key: str) -> DataFrame:
         """Per unique ``key``, the vector and the ``buckets`` that its tokens fall in."""
         occurrences = texts.select(key, F.explode_outer(tokens(F.col(self["inputCol"]))).alias("token"))
-        digest = F.md5("token")
-        bucket = (F.conv(digest.substr(1, 8), 16, 10).cast("long") % self["size"]).cast("int")
-        sign = F.when(digest.substr(9, 1) < "8", 1.0).otherwise(-1.0)
-        idf = F.coalesce("idf", F.lit(math.log(self["postCount"] + 1)))
+        bucket = (F.conv(F.md5("token").substr(1, 8), 16, 10).cast("long") % self["size"]).cast("int")
+        sign = F.when(F.md5("token").substr(9, 1) < "8", 1.0).otherwise(-1.0)
+        # Known tokens are hashed once, in the vocabulary, and only unseen ones at each occurrence.
+        known = self.vocabulary.select("token", bucket.alias("known_bucket"), (sign * F.col("idf")).alias("signed_idf"))
         entry = F.when(F.col("bucket").isNotNull(), F.struct("bucket", "total"))
         totals = (
-            lookup_join(occurrences, self.vocabulary.select("token", "idf"), "token", "left")
-            .groupBy(key, bucket.alias("bucket"))
-            .agg(F.sum(sign * idf).alias("total"))
+            lookup_join(occurrences, known, "token", "left")
+            .groupBy(key, F.coalesce("known_bucket", bucket).alias("bucket"))
+            .agg(F.sum(F.coalesce("signed_idf", sign * math.log(self["postCount"] + 1))).alias("total"))
             .groupBy(key)
             .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("totals"))
             .withColumn("length", euclidean_length(F.map_values("totals")))
@@ -65,7 +65,7 @@ class TokenHashingModel(_HashingStage, Model):
         text = F.coalesce(self["inputCol"], F.lit(""))
         keyed = dataset.withColumn("_text", F.sha2(text, 256))
         vectors = self.embed(keyed.select("_text", text.alias(self["inputCol"])).distinct(), "_text")
-        return lookup_join(keyed, vectors, "_text").select(*dataset.columns, self["outputCol"])
+        return lookup_join(keyed.drop(self["outputCol"]), vectors.drop("buckets"), "_text").drop("_text")
 
 
 class TokenHasher(_HashingStage, Estimator):

@@ -13,8 +13,8 @@ from hitsieve.functions.vectors import SENTENCE_VECTOR_SIZE, element_columns, is
 from hitsieve.operators.cells import COSINE, EUCLIDEAN
 from hitsieve.operators.density import NOISE, best_anchor, clusters_over_all_levels
 from hitsieve.operators.fuzzy import directed_weights, fuzzy_union
-from hitsieve.operators.layout import optimize_layout, principal_layout
-from hitsieve.operators.neighbors import APPROXIMATE, FittedPoints, neighbor_lists
+from hitsieve.operators.layout import optimize_layout, principal_layout, spectral_layout
+from hitsieve.operators.neighbors import APPROXIMATE, EXACT, FittedPoints, neighbor_lists
 from hitsieve.sources.scratch import materialize
 from hitsieve.stages.base import Setting, Stage
 
@@ -38,21 +38,30 @@ class ManifoldModel(_ManifoldStage, Model):
     A result depends on the row's vector alone, and a fitted vector gets its fitted place and cluster back.
     """
 
+    thoroughness = Setting("1 to find a vector's neighbours exactly; less is faster among very many points", EXACT)
+
     def __init__(self, points: DataFrame, **settings: Any):
         super().__init__(**settings)
         self.points = points
-        self._searches: dict[tuple[str, int], FittedPoints] = {}
+        self._searches: dict[tuple, FittedPoints] = {}
 
     def parts(self) -> dict:
         return {"points": self.points}
 
-    def _search(self, metric: str, k: int, *columns: Column | str) -> FittedPoints:
-        return self._searches.setdefault((metric, k), FittedPoints(self.points.select("id", *columns), k, metric))
+    def fitted_places(self) -> DataFrame:
+        """Each distinct vector that the model was fitted on, with its coordinates and cluster."""
+        coordinates = element_columns(F.col("position"), self["prefix"], self["count"])
+        places = self.points.withColumns(coordinates).select("vector", *coordinates, "cluster_id")
+        return places.withColumnsRenamed({"vector": self["inputCol"], "cluster_id": self["clusterCol"]})
+
+    def _search(self, columns: list[Column | str], *how: Any) -> FittedPoints:
+        """Kept between calls, so that the points are measured and broadcast only once."""
+        return self._searches.setdefault(how, FittedPoints(self.points.select("id", *columns), *how))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        by_vector = self._search(COSINE, self["neighbors"], "vector", "position")
-        cluster_columns = F.col("position").alias("vector"), "core_distance", "cluster_id", "max_reach"
-        by_position = self._search(EUCLIDEAN, 2 * self["minSamples"], *cluster_columns)
+        by_vector = self._search(["vector", "position"], self["neighbors"], COSINE, self["thoroughness"])
+        cluster_columns = [F.col("position").alias("vector"), "core_distance", "cluster_id", "max_reach"]
+        by_position = self._search(cluster_columns, 2 * self["minSamples"], EUCLIDEAN)
 
         vector = F.col(self["inputCol"])
         rows = dataset.withColumn("_vector", F.when(is_usable(vector, self["inputSize"]), vector))
@@ -74,14 +83,19 @@ class ManifoldClusterer(_ManifoldStage, Estimator):
     """Lays the distinct usable vectors out by their cosine neighbours, and clusters the layout by density."""
 
     keyCol = Setting("unique integer id, which breaks ties", "_unit_id")
+    spectralStart = Setting("start from the graph's eigenvectors, not principal components; slower", False)
 
     def _fit(self, dataset: DataFrame) -> ManifoldModel:
         vector = F.col(self["inputCol"])
         copies = dataset.where(is_usable(vector, self["inputSize"])).groupBy(vector.alias("vector"))
         points = materialize(copies.agg(F.min(self["keyCol"]).cast("long").alias("id")), "points")
 
-        graph = fuzzy_union(directed_weights(neighbor_lists(points, self["neighbors"], COSINE, APPROXIMATE)))
+        lists = neighbor_lists(points, self["neighbors"], COSINE, APPROXIMATE, are_distinct=True)
+        graph = fuzzy_union(directed_weights(lists))
         start = principal_layout(points, self["inputSize"], self["count"])
+        if self["spectralStart"]:
+            graph = materialize(graph, "graph")
+            start = spectral_layout(graph, self["count"], guess=start)
         layout = optimize_layout(graph, start, self["minDist"], self["seed"])
         clusters = clusters_over_all_levels(layout, self["minSamples"], self["minClusterSize"])
         placed = layout.join(clusters.drop("id"), "vector").withColumnRenamed("vector", "position")

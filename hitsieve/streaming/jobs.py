@@ -7,7 +7,9 @@ watermark. What the jobs remember is therefore kept narrow, and on disk in Rocks
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +66,8 @@ class CleanPosts(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         fetches = stream.select(F.col("source_id").alias("_unit_id"), "topic", "fetched_at", "message")
         digest = F.unhex(F.sha2(F.to_json(F.struct("topic", "message")), 256))
-        first_seen = fetches.withColumn("digest", digest).dropDuplicates(["_unit_id", "fetched_at", "digest"])
-        cleaned = self.cleaner.transform(first_seen.drop("digest"))
+        digested = _without_nearby_repeats(fetches).withColumn("digest", digest)
+        cleaned = self.cleaner.transform(digested.dropDuplicates(["_unit_id", "fetched_at", "digest"]).drop("digest"))
         return cleaned.writeStream.format("parquet").option("path", self.table_path)
 
 
@@ -129,9 +131,9 @@ class TopicTrends(_RunningTotals):
         dated = stream.withColumn("post_day", post_day(F.col("date"))).dropna(subset=list(self.keys))
         # A post is counted when first seen, and as likely when first seen with a high score, which may be later.
         claims = F.when(F.col(TOPIC_SCORE) > NEUTRAL_SCORE, F.lit(list(self.totals))).otherwise(F.lit(["posts"]))
+        sightings = self.scorer.transform(dated).select(*self.keys, "source_id", F.explode(claims).alias("counts_as"))
         return (
-            self.scorer.transform(dated)
-            .select(*self.keys, "source_id", F.explode(claims).alias("counts_as"))
+            _without_nearby_repeats(sightings)
             .dropDuplicates()
             .groupBy(*self.keys)
             .agg(*[F.count_if(F.col("counts_as") == name).alias(name) for name in self.totals])
@@ -186,3 +188,13 @@ class CurrentTags(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._merge_batch)
+
+
+def _without_nearby_repeats(stream: DataFrame) -> DataFrame:
+    """The map-side step that streaming deduplication lacks; without it all copies of a row go to one task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema.toNullable())

@@ -5,9 +5,10 @@ import os
 import pytest
 
 from hitsieve import limits
+from hitsieve.operators import cells
 from hitsieve.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
+from tests.support import copy_tables, settings
 
 
 @pytest.fixture(scope="session")
@@ -45,9 +46,16 @@ def odd_dir(tiny_dir, tmp_path_factory):
     return write_odd_tables(tiny_dir, tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tiny_dir, tmp_path_factory):
+    emptied = {f"{name}_{kind}": [] for name in ("train", "test", "live") for kind in ("posts", "vectors")}
+    return copy_tables(tiny_dir, tmp_path_factory.mktemp("empty"), tagged_lines=[], **emptied)
+
+
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Limits so small that a few hundred rows take the paths meant for billions."""
+    monkeypatch.setattr(cells, "MAX_REGIONS", 4)
     small = {
         limits.BROADCAST_BYTES: 0,
         limits.TASK_ROWS: 60,

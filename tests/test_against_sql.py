@@ -1,20 +1,19 @@
 """Every job that has a statement in SQL gives that statement's rows, on ordinary and on awkward tables."""
 
-import importlib
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from hitsieve.cli import find_jobs
 from tests.support import assert_same_rows, run_sql
 
-MODULES = ["intake", "cleaning", "embedding", "geometry", "clustering", "topics", "evaluation", "keywords", "scoring"]
-
 
 def jobs_with_sql():
-    for name in MODULES:
-        jobs, statements = (importlib.import_module(f"hitsieve.plans.{each}") for each in (name, f"{name}_sql"))
-        for constant, sql in vars(statements).items():
-            if constant.isupper() and getattr(getattr(jobs, constant.lower(), None), "__module__", "") == jobs.__name__:
-                yield pytest.param(getattr(jobs, constant.lower()), sql, id=constant.lower())
+    for name, job in find_jobs().items():
+        statements = f"{job.__module__}_sql"
+        if find_spec(statements) and (sql := getattr(import_module(statements), name.upper(), None)):
+            yield pytest.param(job, sql, id=name)
 
 
 CASES = list(jobs_with_sql())
@@ -44,6 +43,11 @@ def test_awkward_tables(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), run_sql(sql, odd_dir))
 
 
+@pytest.mark.parametrize(("job", "sql"), CASES)
+def test_empty_tables(spark, empty_dir, job, sql):
+    assert_same_rows(job(spark, empty_dir), run_sql(sql, empty_dir))
+
+
 @pytest.mark.parametrize(("job", "sql"), [case for case in CASES if case.id in JOINS_AT_SCALE])
 def test_nothing_changes_when_nothing_may_be_broadcast(spark, odd_dir, as_if_large, job, sql):
     assert_same_rows(job(spark, odd_dir), run_sql(sql, odd_dir))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hitsieve.functions.labels import fold_of
+from hitsieve.functions.keys import fold_of
 from hitsieve.operators.metrics import area_under_roc, threshold_curve
 from hitsieve.operators.ranking import number_rows
 from hitsieve.plans import evaluation, keywords, topics

@@ -8,7 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from hitsieve import models
-from hitsieve.plans import scoring, training
+from hitsieve.plans import diagnostics, scoring, training
 from hitsieve.plans.inputs import Inputs
 from hitsieve.plans.topics_sql import TOPIC_PROBABILITY
 from hitsieve.sources.daily_results import ModelChangedError
@@ -63,6 +63,12 @@ def test_layout_keeps_neighbors_and_places_unseen_posts(spark, data_dir, tmp_pat
     np.testing.assert_array_equal(joined[fitted.columns], unseen[fitted.columns])
 
 
+def test_layout_from_a_spectral_start(spark, data_dir):
+    vectors = Inputs(spark, data_dir).table("train_vectors")
+    places = ManifoldClusterer(spectralStart=True).fit(vectors).fitted_places().toPandas()
+    assert_good_layout(places, np.stack(places["embedding"]).astype(float))
+
+
 def test_feature_table_has_nulls_exactly_where_a_vector_is_missing(spark, odd_dir):
     table = training.manifold_training_table(spark, odd_dir).toPandas()
     placed = [*models.LAYOUT_COLUMNS, "cluster_label"]
@@ -182,6 +188,25 @@ def test_context_model_is_accurate_and_takes_any_post(spark, data_dir, odd_dir,
     assert odd.notna().all(axis=None)
 
 
+def test_flipped_tags_are_the_most_doubted(spark, data_dir, tmp_path):
+    posts, opposite = read_rows(data_dir, "train_posts"), {"relevant": "irrelevant", "irrelevant": "relevant"}
+    for post in posts[:40]:
+        post["is_relevant"] = opposite.get(post["is_relevant"])
+    found = diagnostics.suspect_tags(spark, copy_tables(data_dir, tmp_path, train_posts=posts)).toPandas()
+    was_flipped = found["_unit_id"].isin([post["_unit_id"] for post in posts[:40]])
+    assert len(found) == sum(post["is_relevant"] in opposite for post in posts)
+    assert brute_force.area_under_roc(was_flipped, found["doubt"]) > 0.85
+
+
+def test_calibration_sums_up_the_test_predictions(spark, data_dir, model_dir, forest):
+    test = forest[forest["split"] == "test"].dropna()
+    bins = test.groupby((10 * test["probability"]).astype(int).clip(upper=9))
+    expected = pd.concat([bins.size(), bins[["probability", "is_relevant_label"]].mean()], axis=1)
+    found = diagnostics.probability_calibration(spark, data_dir, f"{model_dir}/forest").toPandas()
+    assert sorted(found["score_bin"]) == list(range(10))
+    np.testing.assert_allclose(found.set_index("score_bin").sort_index().dropna(), expected)
+
+
 def test_cross_validation_prefers_the_better_and_then_the_smaller_candidate(spark):
     x, y = F.col("id") % 2, F.shiftright("id", 1) % 2
     examples = spark.range(200).withColumns({"x": x, "y": y, "is_relevant_label": (x != y).cast("int")})
