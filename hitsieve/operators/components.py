@@ -90,7 +90,8 @@ def _contract_locally(edges: DataFrame, salt: int) -> DataFrame:
                     sets.union(row[:2], row[2:])
                 yield to_batch([(member[1], *sets.find(member)) for member in sets.parents], schema)
 
-    hashed = edges.select(F.xxhash64(F.lit(salt), "a").alias("a_hash"), "a", F.xxhash64(F.lit(salt), "b").alias("b_hash"), "b")
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(salt), end) for end in "ab"}
+    hashed = edges.withColumns(hashes).select("a_hash", "a", "b_hash", "b")
     return hashed.mapInArrow(contract, f"vertex {vertex_type}, hash long, centre {vertex_type}")
 
 

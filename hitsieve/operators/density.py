@@ -124,7 +124,9 @@ def best_anchor(neighbors: Column, min_samples: int) -> Column:
     def offer(neighbor: Column, rank: Column) -> Column:
         reach = F.greatest(neighbor["distance"], neighbor["core_distance"], own_core)
         cluster = F.when(reach <= neighbor["max_reach"], neighbor["cluster_id"]).otherwise(NOISE)
-        fields = reach.alias("reach"), rank.alias("rank"), neighbor["id"].alias("anchor_id"), cluster.alias("cluster_id")
-        return F.when(neighbor["core_distance"].isNotNull(), F.struct(*fields))
+        anchor = F.struct(
+            reach.alias("reach"), rank.alias("rank"), neighbor["id"].alias("anchor_id"), cluster.alias("cluster_id")
+        )
+        return F.when(neighbor["core_distance"].isNotNull(), anchor)
 
     return F.array_min(F.transform(neighbors, offer))

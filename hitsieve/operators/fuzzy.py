@@ -11,7 +11,8 @@ from hitsieve.operators.neighbors import ranked_neighbors
 
 def directed_weights(lists: DataFrame) -> DataFrame:
     """A row per listed neighbour with the point's nearest distance ``rho``, its ``sigma`` and the ``weight``."""
-    scaled = lists.withColumns({"rho": F.get("neighbors.distance", 0), "local": membership(F.col("neighbors.distance"))})
+    distances = F.col("neighbors.distance")
+    scaled = lists.withColumns({"rho": F.get(distances, 0), "local": membership(distances)})
     weight = F.element_at("local.weights", F.col("neighbor_rank"))
     return ranked_neighbors(scaled).select(
         "id", "neighbor_rank", "neighbor_id", "distance", "rho", "local.sigma", weight.alias("weight")

@@ -52,7 +52,7 @@ def condense(forest: DataFrame, min_size: int) -> ClusterTree:
         raise ValueError("A cluster needs at least two points.")
     merges = materialize(_replay_merges(materialize(forest, "forest"), min_size), "merges")
     onward = merges.where((F.col("role") != IS_BORN) & (F.col("piece.size") > 1))
-    tops = climb(onward.select(F.col("piece").alias("node"), F.col("whole").alias("parent"), F.lit(False).alias("mark")))
+    tops = climb(onward.select(F.col("piece").alias("node"), F.col("whole").alias("parent")))
     placed = relabel(merges, "whole", tops.select("node", "top"))
 
     is_born = F.col("role") == IS_BORN
@@ -73,7 +73,7 @@ def condense(forest: DataFrame, min_size: int) -> ClusterTree:
 
 def with_depths(clusters: DataFrame) -> DataFrame:
     """Add each cluster's ``depth``, which is 0 for roots."""
-    paths = climb(clusters.select(F.col("cluster").alias("node"), "parent", F.lit(False).alias("mark")))
+    paths = climb(clusters.select(F.col("cluster").alias("node"), "parent"))
     return clusters.join(paths.select(F.col("node").alias("cluster"), (F.col("hops") - 1).alias("depth")), "cluster")
 
 
@@ -85,7 +85,7 @@ def choose_by_excess_of_mass(clusters: DataFrame, point_count: int) -> DataFrame
     """
     nodes = clusters.select(F.col("cluster").alias("node"), "parent", "children", F.col("stability").alias("value"))
     wins = (F.col("value") >= F.col("below")) & (F.col("node.size") < point_count)
-    paths = climb(best_totals_below(nodes).select("node", "parent", F.when(wins, F.col("node")).alias("mark")))
+    paths = climb(best_totals_below(nodes), mark=F.when(wins, F.col("node")))
     return paths.select(F.col("node").alias("cluster"), F.col("mark").alias("chosen")).dropna()
 
 
@@ -104,8 +104,8 @@ def _replay_merges(forest: DataFrame, min_size: int) -> DataFrame:
     def point(column: str) -> Column:
         return F.struct(F.lit(1), column).cast(_PIECE)
 
-    edges = forest.select(band_of("reach").alias("band"), "reach", point("low_id").alias("a"), point("high_id").alias("b"))
-    edges = materialize(edges, "bands")
+    edges = forest.select(band_of("reach"), "reach", point("low_id"), point("high_id"))
+    edges = materialize(edges.toDF("band", "reach", "a", "b"), "bands")
     for bit in reversed(range(len(starts).bit_length())):
         scope, is_upper = F.shiftright("band", bit + 1), F.getbit("band", F.lit(bit)) == 1
         lower, upper = edges.where(~is_upper), _scoped(edges.where(is_upper), scope)

@@ -28,7 +28,9 @@ START_NOISE = 0.01
 logger = logging.getLogger(__name__)
 
 
-def spectral_embedding(graph: DataFrame, size: int, guess: DataFrame | None = None, tolerance: float = 0.005) -> DataFrame:
+def spectral_embedding(
+    graph: DataFrame, size: int, guess: DataFrame | None = None, tolerance: float = 0.005
+) -> DataFrame:
     """``(id, vector)`` whose ``size`` columns are the orthonormal non-trivial leading eigenvectors.
 
     ``graph`` has ``low_id``, ``high_id`` and ``weight``. A ``guess`` of ``(id, vector)`` on which
@@ -36,9 +38,7 @@ def spectral_embedding(graph: DataFrame, size: int, guess: DataFrame | None = No
     than ``tolerance``, or cannot gain that much any more.
     """
     edges = graph.where(F.col("weight") > 0)
-    arcs = edges.select(
-        F.expr("stack(2, low_id, high_id, high_id, low_id)").alias("id", "other"), "weight"
-    )
+    arcs = edges.select(F.expr("stack(2, low_id, high_id, high_id, low_id)").alias("id", "other"), "weight")
     degrees = materialize(arcs.groupBy("id").agg(F.sum("weight").alias("degree")), "degrees")
     steps = lookup_join(arcs, degrees, "id").select("id", "other", (F.col("weight") / F.col("degree")).alias("weight"))
     # The null weights stand on the diagonal, where each multiplication puts its own shift.

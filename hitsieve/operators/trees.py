@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -20,13 +20,14 @@ from hitsieve.operators.joins import lookup_join
 from hitsieve.sources.scratch import materialize
 
 
-def climb(links: DataFrame) -> DataFrame:
-    """Follow ``(node, parent, mark)`` links to their end, doubling the stride in each pass.
+def climb(links: DataFrame, mark: Column | None = None) -> DataFrame:
+    """Follow ``(node, parent)`` links to their end, doubling the stride in each pass.
 
     Returns per ``node`` the ``top`` that has no link of its own, the ``hops`` to it, and the last
     non-null ``mark`` on the way.
     """
-    paths = links.select("node", F.col("parent").alias("top"), F.lit(1).alias("hops"), "mark")
+    mark = F.lit(None).cast("boolean") if mark is None else mark
+    paths = links.select("node", F.col("parent").alias("top"), F.lit(1).alias("hops"), mark.alias("mark"))
     schema = paths.schema.toNullable()
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

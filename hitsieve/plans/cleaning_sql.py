@@ -5,7 +5,7 @@ from functools import reduce
 from hitsieve.plans.common_sql import LABEL, MARKUP_RULES, cleaning_steps, folded, named, repaired, texts_of, tokenized
 
 _LIVE_TEXTS = texts_of("live_posts")
-_STRIPPED = reduce(lambda texts, rule: f"(SELECT raw, {rule} AS text FROM {texts})", MARKUP_RULES, _LIVE_TEXTS)
+_STRIPPED = reduce(lambda texts, rule: rule(texts), MARKUP_RULES, _LIVE_TEXTS)
 
 NORMALIZE_MESSAGES = f"""
     WITH {tokenized("train_posts")}

@@ -70,8 +70,8 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_live_clusters(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Save the clustered training points, and attach each untagged post to the one it reaches most easily."""
     clusters = density.clusters_at_level(_train_density(spark, data_dir), LEVEL, MIN_CLUSTER_SIZE)
-    fitted = _train_points(spark, data_dir).join(clusters, "id").drop("cluster_size").withColumn("max_reach", F.lit(LEVEL))
-    saved = write_table(fitted, model_path or new_folder(spark, "clustered-points"))
+    fitted = _train_points(spark, data_dir).join(clusters, "id").withColumn("max_reach", F.lit(LEVEL))
+    saved = write_table(fitted.drop("cluster_size"), model_path or new_folder(spark, "clustered-points"))
 
     live = _leading_elements(Inputs(spark, data_dir).live_points())
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 LABEL = "CASE is_relevant WHEN 'relevant' THEN 1 WHEN 'irrelevant' THEN 0 END"
 POST_DAY = """
     CASE WHEN regexp_matches("date", '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AND "date" NOT LIKE '0000%'
@@ -57,7 +59,8 @@ def repaired(texts: str) -> str:
     """Decodes whatever looks like a UTF-8 sequence by arithmetic, and checks the code point afterwards."""
     sequence = r"[\xc0-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf7][\x80-\xbf]{3}"
     code = """list_sum(list_transform(range(1, length(piece) + 1),
-        lambda i: (unicode(piece[i]) & CASE i WHEN 1 THEN 127 >> length(piece) ELSE 63 END) << (6 * (length(piece) - i))))"""
+        lambda i: (unicode(piece[i]) & CASE i WHEN 1 THEN 127 >> length(piece) ELSE 63 END)
+            << (6 * (length(piece) - i))))"""
     bytewise = f"""array_to_string(list_transform(string_split(piece, ''),
         lambda c: CASE WHEN unicode(c) < 160 THEN chr({_WINDOWS_1252}[unicode(c) - 127]) ELSE c END), '')"""
     replacement = f"""CASE WHEN unicode(piece) < 128 THEN NULL
@@ -82,20 +85,24 @@ def named(texts: str) -> str:
     return _rewritten(texts, pattern, "(SELECT emoji_name FROM emoji_names WHERE emoji = piece)")
 
 
+def _plain_rule(expression: str) -> Callable[[str], str]:
+    return lambda texts: f"(SELECT raw, {expression} AS text FROM {texts})"
+
+
+# The patterns of social-media markup, in the order in which it is removed.
 MARKUP_RULES = [
-    r"regexp_replace(text, '\bRT\b', '', 'g')",
-    r"regexp_replace(text, '@\w+:', '', 'g')",
-    r"regexp_replace(text, '(http|www[^\n])[^\t-\r\x1c-\x20]+', '', 'g')",
-    r"replace(text, '[URL]', '')",
-    r"trim(regexp_replace(text, '[\t-\r\x1c-\x20]+', ' ', 'g'), ' ')",
-    r"regexp_replace(text, '@\w+', '@USER', 'g')",
+    _plain_rule(r"regexp_replace(text, '\bRT\b', '', 'g')"),
+    _plain_rule(r"regexp_replace(text, '@\w+:', '', 'g')"),
+    _plain_rule(r"regexp_replace(text, '(http|www[^\n])[^\t-\r\x1c-\x20]+', '', 'g')"),
+    _plain_rule(r"replace(text, '[URL]', '')"),
+    _plain_rule(r"trim(regexp_replace(text, '[\t-\r\x1c-\x20]+', ' ', 'g'), ' ')"),
+    _plain_rule(r"regexp_replace(text, '@\w+', '@USER', 'g')"),
 ]
 
 
 def cleaning_steps(table: str, column: str = "message") -> str:
     """Defines ``step0`` to ``step10``, the texts after each rule, and ``cleaned(raw, message_norm)``."""
-    plain = [lambda texts, rule=rule: f"(SELECT raw, {rule} AS text FROM {texts})" for rule in MARKUP_RULES]
-    rules = [repaired, folded, *plain, named, lambda texts: f"(SELECT raw, replace(text, '#', '') AS text FROM {texts})"]
+    rules = [repaired, folded, *MARKUP_RULES, named, _plain_rule("replace(text, '#', '')")]
     steps = [f"step{number + 1} AS MATERIALIZED {rule(f'step{number}')}" for number, rule in enumerate(rules)]
     return f"""step0 AS MATERIALIZED {texts_of(table, column)}, {", ".join(steps)},
         cleaned AS (SELECT raw, text AS message_norm FROM step10)"""
@@ -119,7 +126,8 @@ def embedded(table: str) -> str:
             SELECT raw, dimension, avg(element) AS element, count(*) AS known
             FROM (SELECT raw, unnest(regexp_extract_all(lower(message_norm), '[a-z0-9]+')) AS word FROM cleaned)
             JOIN word_elements USING (word) GROUP BY ALL),
-        means AS (SELECT raw, list(element ORDER BY dimension) AS mean, max(known) AS known FROM mean_elements GROUP BY raw),
+        means AS (
+            SELECT raw, list(element ORDER BY dimension) AS mean, max(known) AS known FROM mean_elements GROUP BY raw),
         embedded AS MATERIALIZED (
             SELECT tokenized.*, coalesce(known, 0)::INT AS known_tokens,
                 coalesce(mean, list_resize([]::DOUBLE[], 32, 0)) AS vector
@@ -139,7 +147,8 @@ def affinity(target: str, background: str) -> str:
 
 def mean_of(rows: str) -> str:
     """A subquery for the mean vector of ``(dimension, element)`` rows."""
-    return f"(SELECT list(mean ORDER BY dimension) FROM (SELECT dimension, avg(element) AS mean FROM {rows} GROUP BY 1))"
+    means = f"(SELECT dimension, avg(element) AS mean FROM {rows} GROUP BY dimension)"
+    return f"(SELECT list(mean ORDER BY dimension) FROM {means})"
 
 
 def scored(table: str) -> str:

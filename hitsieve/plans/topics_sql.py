@@ -3,7 +3,8 @@
 from hitsieve.plans.common_sql import LATEST_POSTS, POST_DAY, affinity, embedded, mean_of, scored
 
 _THEMES = ["beverages", "finance", "music", "snacking", "sport", "technology"]
-_TRAIN_AND_LIVE = "(SELECT 'train' AS dataset, message FROM train_posts UNION ALL SELECT 'live', message FROM live_posts)"
+_TRAIN_AND_LIVE = """(
+    SELECT 'train' AS dataset, message FROM train_posts UNION ALL SELECT 'live', message FROM live_posts)"""
 
 TOPIC_PROBABILITY = f"WITH {scored('live_posts')} SELECT source_id, message_norm, mnli_proba FROM scored"
 
@@ -35,7 +36,8 @@ BEST_THEME_LABEL = f"""
 
 TOP_POSTS_PER_TOPIC = f"""
     WITH {scored("live_posts")}
-    SELECT topic, (row_number() OVER (PARTITION BY topic ORDER BY score DESC, source_id))::INT AS place, source_id, score
+    SELECT topic, (row_number() OVER (PARTITION BY topic ORDER BY score DESC, source_id))::INT AS place,
+        source_id, score
     FROM (SELECT topic, source_id, round(max(mnli_proba), 6) AS score FROM scored WHERE topic IS NOT NULL GROUP BY ALL)
     QUALIFY place <= 10"""
 

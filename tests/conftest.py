@@ -4,11 +4,9 @@ import os
 
 import pytest
 
-from hitsieve import limits
-from hitsieve.operators import cells
 from hitsieve.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import copy_tables, settings
+from tests.support import copy_tables, tiny_limits
 
 
 @pytest.fixture(scope="session")
@@ -53,16 +51,8 @@ def empty_dir(tiny_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Limits so small that a few hundred rows take the paths meant for billions."""
-    monkeypatch.setattr(cells, "MAX_REGIONS", 4)
-    small = {
-        limits.BROADCAST_BYTES: 0,
-        limits.TASK_ROWS: 60,
-        limits.BLOCK_POINTS: 40,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, small):
+def as_if_large(spark):
+    with tiny_limits(spark):
         yield
 
 

@@ -13,13 +13,13 @@ MESSAGES = [
     " \t\n ",
     "RT @someone: snack time http://example.invalid/a #crunchy",
     "caf\xc3\xa9 and caf\xe9 and caf\xc3\x83\xc2\xa9, it\x92s \x81 \xed\xa0\x80 \xc0\xaf \xf0\x9f\x98\x80",
-    "@someone\U0001f600 ❤️‍\U0001f525❤️‍ \U0001f44d\U0001f3fd\U0001f3fd \U0001f9ff",
+    "@someone\U0001f600 ❤\ufe0f\u200d\U0001f525❤\ufe0f\u200d \U0001f44d\U0001f3fd\U0001f3fd \U0001f9ff",
     "ＲＴ ＠someone： ＃snacks\xa0 www x 中文",
     "zzqx qqzx",
     "a\x00b\x1cc\x85d awww yes",
     "hot hot cookies cookie cookies " * 400,
 ]
-DATES = [None, "", "2024-02-29", "2023-02-29", " 2024-03-05", "2024-3-5 00:00:00", "2024-03-051", "1970-01-01T00:00:00Z"]
+DATES = [None, "", "2024-02-29", "2023-02-29", " 2024-03-05", "2024-3-5 00:00:00", "2024-03-051", "1970-01-01T00:00Z"]
 LENSES = [None, "[]", "nan", "['a',]", " [ 'a' , \"b'c\",'' ] ", "['a, b', 'a, b']", "['a']\n", "['a' 'b']", "['a\nb']"]
 CATEGORIES = [None, "", "Snacking", "snacking", "Beverages", "Snacking ", "a/b=c"]
 TOPICS = [None, "", "cookies", "Cookies", "～", "\U0001f600", "cookies "]

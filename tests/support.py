@@ -2,8 +2,10 @@
 
 import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -11,6 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hitsieve import limits
+from hitsieve.operators import cells
+
 
 @contextmanager
 def settings(spark, values):
@@ -24,6 +29,29 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def tiny_limits(spark):
+    """Limits so small that a few hundred rows take the paths meant for billions."""
+    small = {
+        limits.BROADCAST_BYTES: 0,
+        limits.TASK_ROWS: 60,
+        limits.BLOCK_POINTS: 40,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with settings(spark, small), patch.object(cells, "MAX_REGIONS", 4):
+        yield
+
+
+@contextmanager
+def in_background(calls):
+    """Futures by name. Small jobs mostly wait for Spark's scheduler, so running them together saves minutes."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(call) for name, call in calls.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def utc(*fields):
     return datetime(*fields, tzinfo=timezone.utc)
 

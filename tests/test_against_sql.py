@@ -1,53 +1,49 @@
-"""Every job that has a statement in SQL gives that statement's rows, on ordinary and on awkward tables."""
+"""Every job that has a statement in SQL gives that statement's rows, on ordinary, awkward and empty tables."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from hitsieve.cli import find_jobs
-from tests.support import assert_same_rows, run_sql
-
-
-def jobs_with_sql():
-    for name, job in find_jobs().items():
-        statements = f"{job.__module__}_sql"
-        if find_spec(statements) and (sql := getattr(import_module(statements), name.upper(), None)):
-            yield pytest.param(job, sql, id=name)
-
-
-CASES = list(jobs_with_sql())
-JOINS_AT_SCALE = {
-    "assign_live_clusters",
-    "attach_sentence_vectors",
-    "audit_tagged_deliveries",
-    "gather_keyword_hits",
-    "hashed_message_vectors",
-    "topic_co_mentions",
-    "topic_probability",
-    "topic_similarity",
-    "unknown_words",
-    "word_mean_vectors",
+from tests.support import assert_same_rows, in_background, run_sql, tiny_limits
+
+JOBS = find_jobs()
+STATEMENTS = {
+    name: sql
+    for name, job in JOBS.items()
+    if find_spec(f"{job.__module__}_sql")
+    if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
 
-@pytest.mark.parametrize(("job", "sql"), CASES)
-def test_ordinary_tables(spark, data_dir, job, sql):
-    expected = run_sql(sql, data_dir)
-    assert len(expected)
-    assert_same_rows(job(spark, data_dir), expected)
+def start_jobs(session, folder):
+    def run(name):
+        return JOBS[name](session, folder).toArrow(), run_sql(STATEMENTS[name], folder)
 
+    return in_background({name: partial(run, name) for name in STATEMENTS})
 
-@pytest.mark.parametrize(("job", "sql"), CASES)
-def test_awkward_tables(spark, odd_dir, job, sql):
-    assert_same_rows(job(spark, odd_dir), run_sql(sql, odd_dir))
 
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def results(request, spark):
+    with start_jobs(spark, request.getfixturevalue(request.param)) as futures:
+        yield futures
 
-@pytest.mark.parametrize(("job", "sql"), CASES)
-def test_empty_tables(spark, empty_dir, job, sql):
-    assert_same_rows(job(spark, empty_dir), run_sql(sql, empty_dir))
 
+@pytest.fixture(scope="module")
+def results_as_if_large(spark, odd_dir):
+    with tiny_limits(spark), start_jobs(spark, odd_dir) as futures:
+        yield futures
 
-@pytest.mark.parametrize(("job", "sql"), [case for case in CASES if case.id in JOINS_AT_SCALE])
-def test_nothing_changes_when_nothing_may_be_broadcast(spark, odd_dir, as_if_large, job, sql):
-    assert_same_rows(job(spark, odd_dir), run_sql(sql, odd_dir))
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_equals_its_statement(request, results, name):
+    actual, expected = results[name].result()
+    assert len(expected) or request.node.callspec.params["results"] != "data_dir"
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_nothing_changes_when_nothing_may_be_broadcast(results_as_if_large, name):
+    assert_same_rows(*results_as_if_large[name].result())

@@ -53,7 +53,8 @@ def knotty_forest():
         edges += [(draw.uniform(0.3, 2.5), 3 * step, 3 * step + offset) for offset in (1, 2)]
         edges.append((1.0 + step / 10, 3 * step, 3 * step + 3))
     for vertex in range(1001, 1120):
-        edges.append((draw.choice([0.5, draw.uniform(0.0, 2.0)]), draw.randrange(max(1000, vertex - 4), vertex), vertex))
+        reach = draw.choice([0.5, draw.uniform(0.0, 2.0)])
+        edges.append((reach, draw.randrange(max(1000, vertex - 4), vertex), vertex))
     return edges + [(0.0, 1050, vertex) for vertex in range(2000, 2130)] + [(0.7, -2, -1)]
 
 
@@ -65,7 +66,8 @@ def test_cluster_tree_and_choice_of_clusters(spark, either_scale):
     assert_same_hierarchy(with_depths(clusters).select(*columns).collect(), roots)
 
     labels = members.join(choose_by_excess_of_mass(clusters, point_count=1000), "cluster").select("id", "chosen")
-    assert groups_of(labels.collect()) == sorted(sorted(each["members"]) for each in brute_force.most_stable(roots, 1000))
+    chosen = brute_force.most_stable(roots, point_count=1000)
+    assert groups_of(labels.collect()) == sorted(sorted(cluster["members"]) for cluster in chosen)
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])

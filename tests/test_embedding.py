@@ -39,7 +39,8 @@ def test_one_training_basis_serves_both_splits(spark, request, tmp_path, folder)
 
 
 def test_refit_on_the_untagged_posts(spark, odd_dir):
-    posts = run_sql(f"WITH {embedded(LATEST_POSTS)} SELECT vector, known_tokens FROM embedded ORDER BY source_id", odd_dir)
+    sql = f"WITH {embedded(LATEST_POSTS)} SELECT vector, known_tokens FROM embedded ORDER BY source_id"
+    posts = run_sql(sql, odd_dir)
     vectors = np.array(posts["vector"].to_pylist())
     found = embedding.svd_refit_live(spark, odd_dir).toPandas().sort_values("source_id")
     assert found["known_tokens"].tolist() == posts["known_tokens"].to_pylist()

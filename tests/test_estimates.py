@@ -56,7 +56,8 @@ def test_folds_are_even_for_regular_ids(spark, step):
 def test_a_post_keeps_its_fold_when_others_are_added(spark, tiny_dir, odd_dir):
     before, after = (set(evaluation.assign_folds(spark, folder).collect()) for folder in (tiny_dir, odd_dir))
     assert before < after
-    assert len(after) == sum(post["is_relevant"] in ("relevant", "irrelevant") for post in read_rows(odd_dir, "train_posts"))
+    tags = [post["is_relevant"] for post in read_rows(odd_dir, "train_posts")]
+    assert len(after) == tags.count("relevant") + tags.count("irrelevant")
 
 
 def test_topic_reach(spark, data_dir):
@@ -74,8 +75,8 @@ def test_topic_reach(spark, data_dir):
 
 def test_sketches_of_overlapping_loads_combine(spark):
     def load(start, end, second):
-        posts = spark.range(start, end).toDF("source_id")
-        return keywords.weekly_sketches(posts.withColumns({"topic": F.lit("t"), "fetched_at": F.timestamp_seconds(F.lit(second))}))
+        posts = spark.range(start, end).toDF("source_id").withColumn("topic", F.lit("jam"))
+        return keywords.weekly_sketches(posts.withColumn("fetched_at", F.timestamp_seconds(F.lit(second))))
 
     reach = keywords.estimate_reach(load(0, 200_000, 0).union(load(100_000, 300_000, 10**6)))
     assert dict(reach.select("period", "posts_estimate").collect()) == pytest.approx(

@@ -1,5 +1,7 @@
 """Training, saving and scoring, judged by held-out accuracy and by what must hold for any model."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,14 +9,24 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from hitsieve import models
+from hitsieve import limits, models
 from hitsieve.plans import diagnostics, scoring, training
 from hitsieve.plans.inputs import Inputs
 from hitsieve.plans.topics_sql import TOPIC_PROBABILITY
 from hitsieve.sources.daily_results import ModelChangedError
 from hitsieve.stages import ManifoldClusterer, RelevanceClassifier, load_model
 from tests import brute_force
-from tests.support import assert_same_rows, copy_tables, file_stamps, physical_plan, read_rows, run_sql, settings, utc
+from tests.support import (
+    assert_same_rows,
+    copy_tables,
+    file_stamps,
+    in_background,
+    physical_plan,
+    read_rows,
+    run_sql,
+    settings,
+    utc,
+)
 
 
 @pytest.fixture(scope="module")
@@ -23,13 +35,41 @@ def model_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def boosted(spark, data_dir, model_dir):
-    return training.train_boosted_trees(spark, data_dir, f"{model_dir}/boosted").toPandas()
+def trained(spark, data_dir, tiny_dir, odd_dir, model_dir):
+    """The rows of each slow fit by name. A session of their own keeps other tests' settings away from them."""
+    session = spark.newSession()
+
+    def fit_from_spectral_start(session, folder, _):
+        vectors = Inputs(session, folder).table("train_vectors")
+        return ManifoldClusterer(spectralStart=True).fit(vectors).fitted_places()
+
+    fits = {
+        "tuned": (training.tune_boosted_depth, tiny_dir),
+        "layout": (training.fit_manifold_clusters, data_dir),
+        "spectral": (fit_from_spectral_start, data_dir),
+        "features": (training.manifold_training_table, odd_dir),
+        "boosted": (training.train_boosted_trees, data_dir),
+        "forest": (training.train_random_forest, data_dir),
+        "context": (training.train_context_model, data_dir),
+        "reloaded": (lambda session, folder, _: training.reload_saved_model(session, folder), odd_dir),
+    }
+
+    def run(name):
+        job, folder = fits[name]
+        return job(session, folder, f"{model_dir}/{name}").toPandas()
+
+    with in_background({name: partial(run, name) for name in fits}) as futures:
+        yield lambda name: futures[name].result()
 
 
 @pytest.fixture(scope="module")
-def forest(spark, data_dir, model_dir):
-    return training.train_random_forest(spark, data_dir, f"{model_dir}/forest").toPandas()
+def boosted(trained):
+    return trained("boosted")
+
+
+@pytest.fixture(scope="module")
+def forest(trained):
+    return trained("forest")
 
 
 def assert_sound_predictions(rows):
@@ -49,28 +89,30 @@ def assert_good_layout(rows, vectors):
     assert (labels[nearest] == labels).mean() > 0.98
 
 
-def test_layout_keeps_neighbors_and_places_unseen_posts(spark, data_dir, tmp_path):
+def test_layout_keeps_neighbors_and_places_unseen_posts(spark, data_dir, model_dir, trained):
     ids, vectors = brute_force.read_points(data_dir, "train_vectors")
-    fitted = training.fit_manifold_clusters(spark, data_dir, str(tmp_path)).toPandas().sort_values("_unit_id")
+    fitted = trained("layout").sort_values("_unit_id")
     assert fitted["_unit_id"].tolist() == ids.tolist()
     assert_good_layout(fitted, vectors)
 
-    test_vectors = Inputs(spark, data_dir).table("test_vectors")
-    unseen = load_model(spark, str(tmp_path)).transform(test_vectors).toPandas().dropna().sort_values("_unit_id")
-    assert_good_layout(pd.concat([fitted, unseen]), np.vstack([vectors, brute_force.read_points(data_dir, "test_vectors")[1]]))
-    with settings(spark, {"spark.hitsieve.broadcastBytes": 0}):
-        joined = load_model(spark, str(tmp_path)).transform(test_vectors).toPandas().dropna().sort_values("_unit_id")
-    np.testing.assert_array_equal(joined[fitted.columns], unseen[fitted.columns])
+    def place(table):
+        placed = load_model(spark, f"{model_dir}/layout").transform(Inputs(spark, data_dir).table(table))
+        return placed.drop("embedding").toPandas().dropna().sort_values("_unit_id")
+
+    np.testing.assert_array_equal(place("train_vectors"), fitted)
+    unseen, (_, unseen_vectors) = place("test_vectors"), brute_force.read_points(data_dir, "test_vectors")
+    assert_good_layout(pd.concat([fitted, unseen]), np.vstack([vectors, unseen_vectors]))
+    with settings(spark, {limits.BROADCAST_BYTES: 0}):
+        np.testing.assert_array_equal(place("test_vectors"), unseen)
 
 
-def test_layout_from_a_spectral_start(spark, data_dir):
-    vectors = Inputs(spark, data_dir).table("train_vectors")
-    places = ManifoldClusterer(spectralStart=True).fit(vectors).fitted_places().toPandas()
+def test_layout_from_a_spectral_start(trained):
+    places = trained("spectral")
     assert_good_layout(places, np.stack(places["embedding"]).astype(float))
 
 
-def test_feature_table_has_nulls_exactly_where_a_vector_is_missing(spark, odd_dir):
-    table = training.manifold_training_table(spark, odd_dir).toPandas()
+def test_feature_table_has_nulls_exactly_where_a_vector_is_missing(odd_dir, trained):
+    table = trained("features")
     placed = [*models.LAYOUT_COLUMNS, "cluster_label"]
     for split, rows in table.sort_values("_unit_id").groupby("split"):
         ids, vectors = brute_force.read_points(odd_dir, f"{split}_vectors")
@@ -104,18 +146,19 @@ def test_saved_models_evaluate_as_they_predicted(spark, data_dir, model_dir, boo
     report = training.evaluate_saved_models(spark, data_dir, model_dir).collect()
     assert len(report) == 4
     for model, split, *figures in report:
-        rows = {"boosted": boosted, "forest": forest}[model].dropna()
-        label, predicted, probability = rows[rows["split"] == split][["is_relevant_label", "is_relevant_pred", "probability"]].to_numpy().T
+        rows = {"boosted": boosted, "forest": forest}[model].dropna().set_index("split").loc[split]
+        label, predicted = rows["is_relevant_label"], rows["is_relevant_pred"]
         counts = [label.sum(), (1 - label).sum(), (label * predicted).sum(), ((1 - label) * (1 - predicted)).sum()]
-        assert figures == pytest.approx([*counts, *[brute_force.area_under_roc(label, each) for each in (predicted, probability)]])
+        areas = [brute_force.area_under_roc(label, scores) for scores in (predicted, rows["probability"])]
+        assert figures == pytest.approx(counts + areas)
 
 
 def test_every_untagged_row_is_scored_and_the_models_are_compared(spark, odd_dir, model_dir, boosted, forest):
     scores = scoring.score_live_boosted(spark, odd_dir, model_path=f"{model_dir}/boosted")
     texts = scores.select(F.col("_unit_id").alias("source_id"), "message_norm", "mnli_proba")
     assert_same_rows(texts, run_sql(TOPIC_PROBABILITY, odd_dir))
-    first = scores.orderBy("_unit_id", "message").toPandas()
-    second = scoring.score_live_forest(spark, odd_dir, model_path=f"{model_dir}/forest").orderBy("_unit_id", "message").toPandas()
+    forest_scores = scoring.score_live_forest(spark, odd_dir, model_path=f"{model_dir}/forest")
+    first, second = (rows.orderBy("_unit_id", "message").toPandas() for rows in (scores, forest_scores))
 
     has_vector = first["_unit_id"].isin(brute_force.read_points(odd_dir, "live_vectors")[0])
     assert (first["probability"].notna() == has_vector).all() and second["probability"].notna().all()
@@ -172,17 +215,18 @@ def test_rerunning_a_month_replaces_only_that_month(spark, tiny_dir, model_dir,
         ]
         folder = copy_tables(tiny_dir, tmp_path / name, live_posts=posts)
         report = scoring.monthly_market_databases(spark, folder, f"{tmp_path}/out", f"{model_dir}/forest", months)
-        return sorted(report.collect()), sorted(spark.read.parquet(f"{tmp_path}/out").select("source_id", "fetch_month").collect())
+        stored = spark.read.parquet(f"{tmp_path}/out").select("source_id", "fetch_month")
+        return sorted(report.collect()), sorted(stored.collect())
 
     march, april = ("Snacking", "2024-03", 2, 1, 0.5), ("Snacking", "2024-04", 1, 1, 0.0)
     assert build("first", "crunchy snack") == ([march, april], [(1, "2024-03"), (3, "2024-04")])
     assert build("second", "laptop browser", ["2024-04"]) == ([("Snacking", "2024-04", 1, 0, 1.0)], [(1, "2024-03")])
 
 
-def test_context_model_is_accurate_and_takes_any_post(spark, data_dir, odd_dir, tmp_path):
-    rows = training.train_context_model(spark, data_dir, str(tmp_path)).toPandas()
+def test_context_model_is_accurate_and_takes_any_post(spark, odd_dir, model_dir, trained):
+    rows = trained("context")
     assert brute_force.area_under_roc(rows["is_relevant_label"], rows["probability"]) > 0.9
-    odd = load_model(spark, str(tmp_path)).transform(Inputs(spark, odd_dir).table("test_posts"))
+    odd = load_model(spark, f"{model_dir}/context").transform(Inputs(spark, odd_dir).table("test_posts"))
     odd = odd.select("probability", "is_relevant_pred").toPandas()
     assert_sound_predictions(odd)
     assert odd.notna().all(axis=None)
@@ -210,20 +254,21 @@ def test_calibration_sums_up_the_test_predictions(spark, data_dir, model_dir, fo
 def test_cross_validation_prefers_the_better_and_then_the_smaller_candidate(spark):
     x, y = F.col("id") % 2, F.shiftright("id", 1) % 2
     examples = spark.range(200).withColumns({"x": x, "y": y, "is_relevant_label": (x != y).cast("int")})
-    learners = {depth: RelevanceClassifier(DecisionTreeClassifier(maxDepth=depth), featureCols=["x", "y"]) for depth in (3, 2, 1)}
+    trees = {depth: DecisionTreeClassifier(maxDepth=depth) for depth in (3, 2, 1)}
+    learners = {depth: RelevanceClassifier(tree, featureCols=["x", "y"]) for depth, tree in trees.items()}
     report = models.cross_validate(learners, examples, "id").toPandas()
     assert report.loc[report["chosen"], ["candidate", "mean_auc"]].to_numpy().tolist() == [[2, 1.0]] * 3
     assert set(report.groupby("candidate")["held_out"].sum()) == set(report["total_rows"]) == {200}
 
 
-def test_tuning_saves_the_chosen_depth(spark, tiny_dir, tmp_path):
-    report = training.tune_boosted_depth(spark, tiny_dir, str(tmp_path)).toPandas()
+def test_tuning_saves_the_chosen_depth(spark, model_dir, trained):
+    report = trained("tuned")
     assert sorted(zip(report["max_depth"], report["fold"])) == [(depth, fold) for depth in (6, 10) for fold in range(3)]
-    trees = load_model(spark, str(tmp_path)).stages[-1].classifier
+    trees = load_model(spark, f"{model_dir}/tuned").stages[-1].classifier
     assert {trees.getMaxDepth()} == set(report.loc[report["chosen"], "max_depth"]) and trees.getNumTrees == 100
 
 
-def test_a_reloaded_model_predicts_the_same(spark, odd_dir):
-    rows = training.reload_saved_model(spark, odd_dir).toPandas()
+def test_a_reloaded_model_predicts_the_same(odd_dir, trained):
+    rows = trained("reloaded")
     assert len(rows) == len(read_rows(odd_dir, "test_posts")) and rows["same_prediction"].all()
     np.testing.assert_array_equal(rows["probability_fitted"], rows["probability_loaded"])

@@ -15,8 +15,8 @@ from tests.support import copy_tables, physical_plan
 DISTANCES = {COSINE: brute_force.cosine_distances, EUCLIDEAN: brute_force.euclidean_distances}
 
 
-def as_points(spark, vectors, partitions=3):
-    return spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>").repartition(partitions)
+def as_points(spark, vectors):
+    return spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>").repartition(3)
 
 
 def hard_vectors():
@@ -25,8 +25,8 @@ def hard_vectors():
     clusters = random.normal(size=(6, 4))[random.integers(6, size=250)] + 0.05 * random.normal(size=(250, 4))
     lattice = random.integers(1, 4, size=(110, 4))
     multiples = np.arange(1, 31)[:, None] * clusters[0]
-    vectors = np.vstack([clusters, lattice, 1e12 * random.normal(size=(10, 4)), multiples, np.tile(clusters[1], (200, 1))])
-    return random.permutation(vectors)
+    outliers, copies = 1e12 * random.normal(size=(10, 4)), np.tile(clusters[1], (200, 1))
+    return random.permutation(np.vstack([clusters, lattice, outliers, multiples, copies]))
 
 
 @pytest.mark.parametrize("metric", [COSINE, EUCLIDEAN])
@@ -34,7 +34,8 @@ def test_neighbor_lists_are_exact(spark, either_scale, metric):
     vectors = hard_vectors()
     distances = DISTANCES[metric](vectors, vectors)
     expected = brute_force.nearest_others(distances, 10)
-    found = np.array([neighbors for _, neighbors in sorted(neighbor_lists(as_points(spark, vectors), 10, metric).collect())])
+    lists = neighbor_lists(as_points(spark, vectors), 10, metric).collect()
+    found = np.array([neighbors for _, neighbors in sorted(lists)])
     np.testing.assert_array_equal(found[:, :, 1], expected)
     np.testing.assert_allclose(found[:, :, 0], np.take_along_axis(distances, expected, axis=1), rtol=1e-12)
 
@@ -52,11 +53,11 @@ def test_fitted_points_keep_every_row_and_hand_out_their_columns(spark, either_s
     fitted, queries = vectors[:300], vectors[300:] + 0.25
     points = as_points(spark, fitted).withColumn("name", F.concat(F.lit("p"), "id"))
     rows = as_points(spark, queries).union(spark.createDataFrame([(-1, None)] * 2, "id long, vector array<double>"))
-    found = FittedPoints(points, 4, EUCLIDEAN).with_neighbors(rows, "vector", "near").select("id", "near.name").collect()
+    found = FittedPoints(points, 4, EUCLIDEAN).with_neighbors(rows, "vector", "near").select("id", "near.name")
 
     nearest = np.argsort(brute_force.euclidean_distances(queries, fitted), axis=1, kind="stable")[:, :4]
     expected = [(-1, None)] * 2 + [(key, [f"p{other}" for other in others]) for key, others in enumerate(nearest)]
-    assert sorted(found, key=lambda row: row["id"]) == expected
+    assert sorted(found.collect(), key=lambda row: row["id"]) == expected
 
 
 def test_small_fitted_points_are_searched_without_a_shuffle(spark):
@@ -72,7 +73,8 @@ def test_approximate_neighbors_are_nearly_all_right(spark, request, folder):
     distances = brute_force.cosine_distances(vectors, vectors)
     last = np.take_along_axis(distances, brute_force.nearest_others(distances, 10), axis=1)[:, -1]
 
-    found = geometry.nearest_neighbors_approx(spark, data_dir).toPandas().sort_values(["source_id", "distance", "neighbor_id"])
+    found = geometry.nearest_neighbors_approx(spark, data_dir).toPandas()
+    found = found.sort_values(["source_id", "distance", "neighbor_id"])
     row, column = np.searchsorted(ids, found["source_id"]), np.searchsorted(ids, found["neighbor_id"])
     assert found["neighbor_rank"].tolist() == list(range(1, 11)) * len(ids)
     assert (row != column).all() and not found.duplicated(["source_id", "neighbor_id"]).any()

@@ -52,7 +52,8 @@ def test_selector_keeps_the_given_order_and_names_an_unknown_column(spark):
 
 def test_encoder_drops_unlisted_strings(spark):
     tags = texts(spark, "relevant", "irrelevant", "Relevant", "7", None)
-    assert column(DictionaryEncoder(inputCol="message_norm", outputCol="y").transform(tags), "y") == [1, 0, None, None, None]
+    encoded = DictionaryEncoder(inputCol="message_norm", outputCol="y").transform(tags)
+    assert column(encoded, "y") == [1, 0, None, None, None]
 
 
 def test_encoder_keeps_unlisted_integers_also_after_loading(spark, tmp_path):
@@ -131,7 +132,10 @@ def test_saving_refuses_to_destroy_other_files_or_the_model_itself(spark, words,
 
 
 def test_any_python_model_keeps_its_results_with_their_rows(spark):
-    length = apply_text_model(F.col("message_norm"), lambda: lambda batch: [len(text) for text in batch], IntegerType(), 2)
+    def load_model():
+        return lambda batch: [len(text) for text in batch]
+
+    length = apply_text_model(F.col("message_norm"), load_model, IntegerType(), batch_size=2)
     rows = texts(spark, "ccc", None, "a", "ccc", "", "bb").coalesce(1)
     assert column(rows.withColumn("n", length), "n") == [3, None, 1, 3, 0, 2]
 

@@ -87,5 +87,6 @@ def test_an_earlier_line_never_replaces_a_later_one(spark, tmp_path):
         [line(1, '{"_unit_id": 1, "is_relevant": "relevant"}'), line(7, '{"_unit_id": 2, "topic": "b"}'), line(8, " ")],
     ]
     job = CurrentTags(spark, f"{tmp_path}/job")
-    assert deliver(job, tmp_path / "inbox", batches, TAGGED_LINES, line_stream) == [(1, 5, "jam", None, 2), (2, 7, "b", None, 2)]
+    tags = deliver(job, tmp_path / "inbox", batches, TAGGED_LINES, line_stream)
+    assert tags == [(1, 5, "jam", None, 2), (2, 7, "b", None, 2)]
     assert job.quarantine().collect() == [(6, "tags.json", "{broken", 0)]

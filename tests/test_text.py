@@ -12,7 +12,7 @@ from hitsieve.stages import MessageCleaner
 from tests.support import physical_plan
 
 FOLDS = {"\xe9": "e", "\xdf": "ss", "’": "'", "\xa0": " ", "＃": "#", "❤": "<3", "\xad": ""}
-EMOJI = {"\U0001f600": "grinning_face", "❤": "heart", "❤️": "red_heart", "❤️‍\U0001f525": "ablaze"}
+EMOJI = {"\U0001f600": "grinning_face", "❤": "heart", "❤\ufe0f": "red_heart", "❤\ufe0f\u200d\U0001f525": "ablaze"}
 
 EXAMPLES = {
     "RT @bob: love chips http://t.invalid/x #snack": "love chips snack",
@@ -46,17 +46,21 @@ EXAMPLES = {
     "a\xa0\xa0＃b 中文": "a b",
     "@ab\U0001f600": "@USERgrinning_face",
     "RT\U0001f600": "grinning_face",
-    "❤❤️❤️‍❤️‍\U0001f525": "heartred_heartred_heartablaze",
+    "❤❤\ufe0f❤\ufe0f\u200d❤\ufe0f\u200d\U0001f525": "heartred_heartred_heartablaze",
 }
 
 
+def normalize(column):
+    return text.normalize(column, FOLDS, EMOJI)
+
+
 def apply(spark, rule, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "number int, text string")
     return [value for _, value in sorted(rows.select("number", rule(F.col("text"))).collect())]
 
 
 def test_whole_chain(spark):
-    cleaned = apply(spark, lambda column: text.normalize(column, FOLDS, EMOJI), EXAMPLES)
+    cleaned = apply(spark, normalize, EXAMPLES)
     assert dict(zip(EXAMPLES, cleaned)) == EXAMPLES
 
 
@@ -88,7 +92,7 @@ def test_folding_twice_equals_folding_once(spark):
 
 
 def test_very_long_inputs_are_processed_whole(spark):
-    [cleaned] = apply(spark, lambda column: text.normalize(column, FOLDS, EMOJI), ["\xc3\xa9\U0001f600 " * 100_000 + "end"])
+    [cleaned] = apply(spark, normalize, ["\xc3\xa9\U0001f600 " * 100_000 + "end"])
     assert cleaned == "egrinning_face " * 100_000 + "end"
     assert apply(spark, quoted_list_items, [str(["a"] * 50_000)]) == [["a"] * 50_000]
 
