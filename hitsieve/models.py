@@ -84,7 +84,7 @@ def fit_context_model(train_posts: DataFrame, cleaner: MessageCleaner, words: Wo
     """Fit the context model. Its market interaction lets the same text be relevant to one market and not another."""
     labelled = DictionaryEncoder().transform(train_posts).where(F.col(LABEL).isNotNull())
     fixed = [cleaner, WordMeanEmbedder(words), ContextTerms(vectorSize=words.size)]
-    columns = ["market_terms", "context_terms", "text_direction", LABEL]
+    columns = ["_unit_id", "market_terms", "context_terms", "text_direction", LABEL]
     examples = materialize(PipelineModel(fixed).transform(labelled).select(*columns), "context-examples")
     regression = LogisticRegression(regParam=1.0 / max(examples.count(), 1), standardization=False, tol=1e-4)
     learned = [

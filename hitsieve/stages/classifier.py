@@ -54,15 +54,17 @@ class RelevanceClassifier(_ClassifierStage, Estimator):
     """Fits the given MLlib classifier to all rows that have a label and every feature."""
 
     labelCol = Setting("0 or 1", LABEL)
+    keyCol = Setting("unique id; if the input has it, the fit does not depend on how the input is stored", "_unit_id")
 
     def _fit(self, dataset: DataFrame) -> RelevanceModel:
         columns = [*self["featureCols"], self["labelCol"]]
-        examples = materialize(dataset.select(*columns), "examples").dropna()
+        key = F.col(self["keyCol"]) if self["keyCol"] in dataset.columns else F.monotonically_increasing_id()
+        examples = materialize(dataset.select(key.alias("_key"), *columns), "examples").dropna(subset=columns)
         if not (count := examples.count()):
             raise ValueError("No row has both a label and all features.")
         # Tree learners run a job per level, so a partition costs a task launch hundreds of times over.
         # They also track rows by position, so a partition that is lost must come back in the same order.
-        arranged = examples.repartition(math.ceil(math.sqrt(count) / 32)).sortWithinPartitions(F.xxhash64(*columns))
+        arranged = examples.repartition(math.ceil(math.sqrt(count) / 32), "_key").sortWithinPartitions("_key")
         classifier = self.classifier.copy().setFeaturesCol("_features").setLabelCol(self["labelCol"])
         fitted = classifier.fit(self._assemble(arranged, missing="error"))
         fitted.setProbabilityCol("_classes").setRawPredictionCol("").setPredictionCol("")

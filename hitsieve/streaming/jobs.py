@@ -95,7 +95,11 @@ class ScorePosts(StreamJob):
 
 
 class _RunningTotals(StreamJob):
-    """Publishes the groups that each batch changed. Counts only grow, so a group's greatest row is its newest."""
+    """Publishes the groups that each batch changed. Counts only grow, so a group's greatest row is its newest.
+
+    ``scorer`` adds the cleaned text and topic score. If its word vectors are too large to broadcast,
+    let :class:`ScorePosts` apply it, and stream that job's table here with an empty chain as scorer.
+    """
 
     keys: dict[str, str]
     totals: dict[str, str]

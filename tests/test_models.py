@@ -142,6 +142,13 @@ def test_held_out_accuracy(request, data_dir, name):
     assert brute_force.area_under_roc(test["is_relevant_label"], test["is_relevant_pred"]) > 0.82
 
 
+def test_training_ignores_row_order_and_test_data(spark, data_dir, forest, tmp_path):
+    posts = read_rows(data_dir, "train_posts")[::-1]
+    again = training.train_random_forest(spark, copy_tables(data_dir, tmp_path, train_posts=posts, test_posts=[]))
+    before = forest[forest["split"] == "train"].sort_values("_unit_id")
+    np.testing.assert_allclose(again.orderBy("_unit_id").toPandas()["probability"], before["probability"], atol=1e-9)
+
+
 def test_saved_models_evaluate_as_they_predicted(spark, data_dir, model_dir, boosted, forest):
     report = training.evaluate_saved_models(spark, data_dir, model_dir).collect()
     assert len(report) == 4
