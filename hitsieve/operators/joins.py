@@ -12,7 +12,7 @@ from hitsieve.functions.vectors import SENTENCE_VECTOR_SIZE, is_usable
 
 MAX_HOT_KEYS = 1000
 SIGHTINGS_OF_A_HOT_KEY = 100
-SALTS = 512
+MIN_SALTS = 256
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
@@ -28,38 +28,49 @@ def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot_keys: Sequence[int] | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_keys: Sequence[int] | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``table`` that has one row, or a few, per key.
 
     A table that is under Spark's own threshold, or is measured to be under the broadcast limit, is
-    broadcast, and then skew does not matter. Otherwise the rows of each hot key are spread over
-    ``SALTS`` tasks, each with a copy of the table's row.
-    Pass ``hot_keys`` when joining the same rows repeatedly, to find them only once.
+    broadcast, and then skew does not matter. Otherwise each input partition sends its rows of a hot
+    key to a task of its own choosing, and the table's row is copied to all those tasks.
+
+    Pass ``hot_keys`` when joining the same rows repeatedly, to find them only once. With
+    ``drop_repeats`` the table is cut to one row per key by the shuffle that the join needs anyway.
     """
+
+    def once_per(frame: DataFrame, *columns: str) -> DataFrame:
+        return frame.dropDuplicates(list(columns)) if drop_repeats else frame
+
     if limits.is_auto_broadcast(table):
-        return rows.join(table, key, how)
+        return rows.join(once_per(table, key), key, how)
     limit = limits.broadcast_bytes(rows.sparkSession)
     if limits.planned_bytes(table) <= limit and limits.measured_bytes(table) <= limit:
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(once_per(table, key)), key, how)
     hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
     if not hot_keys:
-        return rows.join(table, key, how)
-    salts = F.when(F.xxhash64(key).isin(list(hot_keys)), SALTS).otherwise(1)
-    # Exact copies of a row hash alike, so the input partition is part of the salt.
-    plain_columns = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if kind in ("int", "bigint", "string")]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *plain_columns), salts))
+        return rows.join(once_per(table, key), key, how)
+
+    salt_count = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = F.when(F.xxhash64(key).isin(list(hot_keys)), salt_count).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(once_per(copies, key, "_salt"), [key, "_salt"], how).drop("_salt")
 
 
 def usable_vectors(vectors: DataFrame, key: str, size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
-    """The key and ``embedding`` of each post that has a usable vector, once however often its row repeats."""
-    return vectors.where(is_usable(F.col("embedding"), size)).select(key, "embedding").dropDuplicates([key])
+    """The key and ``embedding`` of the rows that have a usable vector."""
+    return vectors.where(is_usable(F.col("embedding"), size)).select(key, "embedding")
 
 
 def attach_vectors(
     posts: DataFrame, vectors: DataFrame, key: str, how: str = "left", size: int = SENTENCE_VECTOR_SIZE
 ) -> DataFrame:
     """Give each post its own ``embedding`` by key, never by row position. Unusable vectors count as missing."""
-    return lookup_join(posts, usable_vectors(vectors, key, size), key, how)
+    return lookup_join(posts, usable_vectors(vectors, key, size), key, how, drop_repeats=True)

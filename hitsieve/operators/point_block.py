@@ -44,8 +44,14 @@ class PointBlock:
     def nearest(
         self, queries: np.ndarray, k: int, thoroughness: float = 1.0, squared_radii: np.ndarray | None = None
     ) -> tuple[pa.ListArray, np.ndarray]:
-        """Per query its ``k`` nearest points, ties by id, and a squared radius that holds them and their ties."""
-        radii = np.full(len(queries), np.inf) if squared_radii is None else squared_radii.copy()
+        """Per query its ``k`` nearest points, ties by id, and a squared radius that holds them and their ties.
+
+        Copies of a query are searched once.
+        """
+        whole_rows = np.ascontiguousarray(queries).view(f"V{queries[0].nbytes}").ravel()
+        _, originals, original_of = np.unique(whole_rows, return_index=True, return_inverse=True)
+        queries = queries[originals]
+        radii = np.full(len(queries), np.inf) if squared_radii is None else squared_radii[originals]
         chunks = in_chunks(len(queries), max(len(self.leaves), max(map(len, self.leaves)) // 4))
         matches = [self._best(queries[chunk], k, thoroughness, radii[chunk]) for chunk in chunks]
         counts, point, distance = map(np.concatenate, zip(*matches))
@@ -55,7 +61,8 @@ class PointBlock:
         radii[is_full] = self._widen(squared_lengths(queries[is_full] - last), squared_lengths(queries[is_full]))
         found = self.details.take(point).add_column(0, "distance", pa.array(distance))
         fields = [column.combine_chunks() for column in found.columns]
-        return to_lists(pa.StructArray.from_arrays(fields, found.column_names), counts), radii
+        lists = to_lists(pa.StructArray.from_arrays(fields, found.column_names), counts)
+        return lists.take(original_of), radii[original_of]
 
     def _widen(self, squared_radii: np.ndarray, query_squares: np.ndarray) -> np.ndarray:
         """Leave room for floating-point error and for cosine distances that tie once they are rounded."""

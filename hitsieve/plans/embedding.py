@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hitsieve.functions.text import tokens
 from hitsieve.models import FOREST_FEATURES, fit_svd_features
 from hitsieve.operators.cooccurrence import learn_embeddings
-from hitsieve.operators.joins import attach_vectors, lookup_join
+from hitsieve.operators.joins import lookup_join, usable_vectors
 from hitsieve.operators.linalg import second_moments
 from hitsieve.plans.inputs import Inputs
 from hitsieve.sources.scratch import materialize, new_folder
@@ -24,8 +24,9 @@ def attach_sentence_vectors(spark: SparkSession, data_dir: str, prefix: str = "v
     """The untagged posts that have a usable sentence vector, with its leading elements as feature columns."""
     inputs = Inputs(spark, data_dir)
     posts = inputs.table("live_posts").select("source_id", "topic", "message")
-    attached = attach_vectors(posts, inputs.table("live_vectors"), "source_id", "inner")
-    return VectorColumns(prefix=prefix, count=count).transform(attached).drop("embedding")
+    vectors = usable_vectors(inputs.table("live_vectors"), "source_id")
+    features = VectorColumns(prefix=prefix, count=count).transform(vectors).drop("embedding")
+    return lookup_join(posts, features, "source_id", drop_repeats=True)
 
 
 def encode_live_posts(

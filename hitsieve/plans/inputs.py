@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitsieve.functions.labels import RELEVANCE_CODES
-from hitsieve.functions.vectors import is_usable
 from hitsieve.operators.joins import attach_vectors, usable_vectors
 from hitsieve.operators.versions import latest_versions
 from hitsieve.operators.word_model import WordModel
@@ -48,11 +47,11 @@ class Inputs:
 
     def train_points(self) -> DataFrame:
         """``(id, vector)`` of the training posts that have a usable vector."""
-        return self.table("train_vectors").where(is_usable(F.col("embedding"))).toDF("id", "vector")
+        return usable_vectors(self.table("train_vectors"), "_unit_id").toDF("id", "vector")
 
     def live_points(self) -> DataFrame:
         """``(id, vector)`` of the untagged posts that have a usable vector, once each."""
-        return usable_vectors(self.table("live_vectors"), "source_id").toDF("id", "vector")
+        return usable_vectors(self.table("live_vectors"), "source_id").toDF("id", "vector").dropDuplicates(["id"])
 
     @cached_property
     def folds(self) -> dict[str, str]:

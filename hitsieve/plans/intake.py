@@ -73,7 +73,7 @@ def validate_post_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profile(spark: SparkSession, data_dir: str, dataset: str, key: str) -> DataFrame:
     posts = read_checked_table(spark, data_dir, f"{dataset}_posts")
-    vectors = usable_vectors(read_checked_table(spark, data_dir, f"{dataset}_vectors"), key)
+    vectors = usable_vectors(read_checked_table(spark, data_dir, f"{dataset}_vectors"), key).select(key).distinct()
     is_tagged = dataset != "live"
     per_post = posts.groupBy(key).agg(
         F.count("*").alias("rows"),
@@ -86,7 +86,7 @@ def _profile(spark: SparkSession, data_dir: str, dataset: str, key: str) -> Data
     def total(value: Column | str) -> Column:
         return F.coalesce(F.sum(value), F.lit(0))
 
-    return per_post.join(vectors.select(key, F.lit(True).alias("has_vector")), key, "left").agg(
+    return per_post.join(vectors.withColumn("has_vector", F.lit(True)), key, "left").agg(
         total("rows").alias("row_count"),
         F.count("*").alias("distinct_ids"),
         *[total(name).alias(name) for name in ("null_messages", "odd_categories", "odd_dates")],
