@@ -19,6 +19,7 @@ from hitsieve.plans.scoring import SCORED_COLUMNS, score_unfinished_days
 from hitsieve.plans.study import run_study
 from hitsieve.session import build_session
 from hitsieve.sources import scratch
+from hitsieve.sources.json_lines import ingest_json_lines
 from hitsieve.sources.tables import read_checked_table, write_table
 from hitsieve.stages import TopicScorer, load_model
 from hitsieve.streaming import jobs as streams
@@ -63,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_command(name: str, command: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
-        added.add_argument("--input", required=True, help="folder of input tables")
+        added.add_argument("--input", required=True, help="folder to read")
         added.add_argument("--master", help="Spark master, unless spark-submit sets it")
         return added
 
@@ -72,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--output", required=True, help="folder for metrics and scored posts")
     study.add_argument("--json", help="folder with train_posts.json and test_posts.json, if not the input folder")
 
+    ingest = add_command("ingest", _ingest)
+    ingest.add_argument("--output", required=True, help="Parquet folder for the good lines")
+    ingest.add_argument("--quarantine", required=True, help="Parquet folder for the bad lines")
+
     run = add_command("run", _run)
     run.add_argument("job", choices=find_jobs(), metavar="job", help="a name that the list command shows")
     run.add_argument("--result", help="Parquet folder for the returned rows, which are otherwise previewed")
@@ -114,6 +119,11 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     run_study(spark, options.input, options.models, options.output, options.json).show()
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a folder of tagged JSON-lines files into a table."""
+    ingest_json_lines(spark, options.input, options.output, options.quarantine)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a single job."""
     result = find_jobs()[options.job](spark, options.input, **dict(options.settings))

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitsieve import limits
@@ -116,10 +116,12 @@ def _relax_block(
     own, block = len(points), points["block"][0]
     random = np.random.default_rng([*seed, block.as_py()])
     landmarks = landmarks.filter(pc.not_equal(landmarks["block"], block))
+    # A column per point: first the block's own, which move, then the landmarks, then the far end of each arc.
     parts = [to_matrix(part) for part in (points["vector"], landmarks["vector"], arcs["end"]) if len(part)]
     place = np.ascontiguousarray(np.vstack(parts).T, dtype=np.float32)
 
     head, tail = (pc.index_in(arcs[end], points["id"]).fill_null(-1).to_numpy() for end in ("id", "other"))
+    # An arc inside the block pulls on both ends, also if only one of them listed it.
     mirrored = (tail >= 0) & ~arcs["is_mutual"].to_numpy()
     tail = np.where(tail >= 0, tail, own + len(landmarks) + np.arange(len(arcs)))
     head, tail = np.append(head, tail[mirrored]), np.append(tail, head[mirrored])

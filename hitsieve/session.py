@@ -11,14 +11,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Only ASCII text is ever lower-cased, so the slow-loading ICU tables are not needed.
+    # Iterative jobs run the same few plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Messages are ASCII by the time they are lower-cased, so the slow-loading ICU tables are not needed.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Results never depend on these settings; only speed does."""
+    """Start or reuse a session. The jobs also run in any session of your own; these settings only add speed."""
     builder = SparkSession.builder.appName("hitsieve").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "6g",
+            # Some tests lose shuffle output far more often than any cluster would.
+            "spark.stage.maxConsecutiveAttempts": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             # Half an hour off any whole hour, to show that no result depends on the session's zone.

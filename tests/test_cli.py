@@ -53,6 +53,13 @@ def test_study_checks_its_input_before_training(spark, tiny_dir, tmp_path):
     assert not (tmp_path / "models").exists()
 
 
+def test_ingested_json_equals_the_table_it_was_made_from(odd_dir, tmp_path):
+    folder = study_input(odd_dir, tmp_path / "input")
+    outputs = ["--output", f"{tmp_path}/posts.parquet", "--quarantine", f"{tmp_path}/broken"]
+    cli.main(["ingest", "--input", f"{folder}/train_posts.json", *outputs])
+    assert read_rows(tmp_path, "posts") == read_rows(odd_dir, "train_posts")
+
+
 def test_a_single_job_takes_arguments_and_stores_its_result(spark, tiny_dir, tmp_path):
     cli.main(["run", "preview_scored_posts", "--input", tiny_dir, "--set", "rows=3", "--result", f"{tmp_path}/preview"])
     assert spark.read.parquet(f"{tmp_path}/preview").count() == 3

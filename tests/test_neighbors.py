@@ -1,12 +1,15 @@
 """Neighbour search, neighbour graphs and layouts, against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hitsieve.functions.matrices import from_matrix
 from hitsieve.functions.membership import membership
-from hitsieve.operators.cells import COSINE, EUCLIDEAN
+from hitsieve.operators.cells import COSINE, EUCLIDEAN, embed
 from hitsieve.operators.neighbors import FittedPoints, neighbor_lists
+from hitsieve.operators.point_block import PointBlock
 from hitsieve.operators.spectral import spectral_embedding
 from hitsieve.plans import geometry
 from tests import brute_force
@@ -19,9 +22,9 @@ def as_points(spark, vectors):
     return spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>").repartition(3)
 
 
-def hard_vectors():
+def hard_vectors(seed=3):
     """Clusters, a lattice full of ties, far outliers, multiples of one vector, and a third of copies."""
-    random = np.random.default_rng(3)
+    random = np.random.default_rng(seed)
     clusters = random.normal(size=(6, 4))[random.integers(6, size=250)] + 0.05 * random.normal(size=(250, 4))
     lattice = random.integers(1, 4, size=(110, 4))
     multiples = np.arange(1, 31)[:, None] * clusters[0]
@@ -40,6 +43,16 @@ def test_neighbor_lists_are_exact(spark, either_scale, metric):
     np.testing.assert_allclose(found[:, :, 0], np.take_along_axis(distances, expected, axis=1), rtol=1e-12)
 
 
+@pytest.mark.parametrize("metric", [COSINE, EUCLIDEAN])
+@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (1e-30, 0), (1e25, 0), (1, 1e7)])
+def test_a_block_of_many_leaves_is_searched_exactly_at_any_magnitude(metric, scale, shift):
+    vectors = scale * np.vstack([hard_vectors(seed) for seed in range(5)]) + shift
+    block = PointBlock(pa.table({"id": np.arange(len(vectors)), "vector": from_matrix(vectors)}), metric)
+    found, _ = block.nearest(embed(from_matrix(vectors), metric), 10)
+    expected = np.argsort(DISTANCES[metric](vectors, vectors), axis=1, kind="stable")[:, :10]
+    np.testing.assert_array_equal(found.flatten().field("id"), expected.ravel())
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 7])
 def test_fewer_points_than_neighbors(spark, count):
     lists = neighbor_lists(as_points(spark, np.eye(8)[:count]), 10, COSINE).collect()

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from hitsieve.functions import text
 from hitsieve.functions.fields import quoted_list_items
+from hitsieve.plans.cleaning import normalize_messages
+from hitsieve.plans.cleaning_sql import NORMALIZE_MESSAGES
 from hitsieve.stages import MessageCleaner
-from tests.support import physical_plan
+from tests.support import assert_same_rows, copy_tables, physical_plan, run_sql
 
 FOLDS = {"\xe9": "e", "\xdf": "ss", "’": "'", "\xa0": " ", "＃": "#", "❤": "<3", "\xad": ""}
 EMOJI = {"\U0001f600": "grinning_face", "❤": "heart", "❤\ufe0f": "red_heart", "❤\ufe0f\u200d\U0001f525": "ablaze"}
@@ -64,6 +66,15 @@ def test_whole_chain(spark):
     assert dict(zip(EXAMPLES, cleaned)) == EXAMPLES
 
 
+def test_random_mixtures_of_markup_are_cleaned_as_in_sql(spark, tiny_dir, tmp_path):
+    fragments = ["RT", "http", "www", "[URL]", "[", "URL]", "ＲＴ", "\xc3\xa9", *EMOJI, *FOLDS]
+    fragments += "@@::##_ab1.   \n\r\t\x1f\x85\x92\xe2\x80\u200d\u2028\U0001f44d\U0001f3fd中"
+    draw = random.Random(2)
+    posts = [{"_unit_id": key, "message": "".join(draw.choices(fragments, k=key % 14))} for key in range(10_000)]
+    folder = copy_tables(tiny_dir, tmp_path, train_posts=posts)
+    assert_same_rows(normalize_messages(spark, folder), run_sql(NORMALIZE_MESSAGES, folder))
+
+
 def test_empty_lists_delete_all_that_is_not_ascii(spark):
     assert apply(spark, lambda column: text.normalize(column, {}, {}), ["caf\xe9 \U0001f600!"]) == ["caf !"]
 
