@@ -21,12 +21,15 @@ CALIBRATION_BINS = 10
 SUSPECT_DOUBT = 0.8
 
 
-def keyword_exclusion_terms(spark: SparkSession, data_dir: str, count: int = 5, min_posts: int = 2) -> DataFrame:
+def keyword_exclusion_terms(
+    spark: SparkSession, data_dir: str, count: int = 5, min_posts: int = 3, max_loss: float = 0.05
+) -> DataFrame:
     """For each market's keyword, the words that best tell its irrelevant hits from its relevant ones.
 
     These are the words to exclude in the search that gathers the hits, as "poker" is for "chips".
     A word's ``gain`` is the share of irrelevant training hits that excluding it would remove, less
-    the share of relevant ones. It must be positive and rest on ``min_posts`` irrelevant hits.
+    the share of relevant ones. A listed word has a positive gain, removes at least ``min_posts``
+    irrelevant hits, and removes at most the share ``max_loss`` of the relevant ones.
     """
     inputs = Inputs(spark, data_dir)
     posts = inputs.cleaned(inputs.labelled_posts("train").dropna(subset=["category", "topic"]))
@@ -47,7 +50,7 @@ def keyword_exclusion_terms(spark: SparkSession, data_dir: str, count: int = 5,
     gains = (
         lookup_join(frequent, totals.where("all_irrelevant > 0 AND all_relevant > 0"), "keyword")
         .withColumn("gain", F.round(share("irrelevant") - share("relevant"), SCORE_DECIMALS))
-        .where(F.col("gain") > 0)
+        .where((F.col("gain") > 0) & (share("relevant") <= max_loss))
     )
     best = top_per_group(gains, "keyword", [F.desc("gain"), F.asc("token")], count)
     return best.select("keyword.*", "place", "token", "irrelevant", "relevant", "gain")

@@ -15,4 +15,4 @@ KEYWORD_EXCLUSION_TERMS = f"""
     gains AS (SELECT *, round(irrelevant / bad - relevant / good, 6) AS gain FROM counts NATURAL JOIN totals)
     SELECT category, topic, (row_number() OVER (PARTITION BY category, topic ORDER BY gain DESC, token))::INT AS place,
         token, irrelevant, relevant, gain
-    FROM gains WHERE gain > 0 AND irrelevant >= 2 QUALIFY place <= 5"""
+    FROM gains WHERE gain > 0 AND irrelevant >= 3 AND 20 * relevant <= good QUALIFY place <= 5"""

@@ -25,7 +25,8 @@ class DailyResults:
     """Rows partitioned by ``fetch_day`` under ``rows``, and a ledger of finished days under ``finished``.
 
     A day enters the ledger only after its rows are committed. Whatever a stopped run left of
-    other days is never returned, and is overwritten by the next run.
+    other days is never returned, and is overwritten by the next run. A finished day is never
+    reopened, so give it only days on which fetching has ended.
     """
 
     spark: SparkSession
@@ -61,8 +62,7 @@ class DailyResults:
         for start in range(0, len(pending), self.days_per_commit):
             days = pending[start : start + self.days_per_commit]
             replace_partitions(results(_fetched_on(posts, days)), f"{self.path}/rows", ["fetch_day"])
-            entries = self.spark.createDataFrame([(day, model_id, attempt) for day in days], _LEDGER_SCHEMA)
-            entries.repartition(1).write.mode("append").parquet(f"{self.path}/finished")
+            self._record(days, model_id, attempt)
 
         nothing = results(posts.limit(0))
         if not done + pending:
@@ -70,6 +70,11 @@ class DailyResults:
         stored = self.spark.read.schema(nothing.schema).parquet(f"{self.path}/rows")
         return stored.where(F.col("fetch_day").isin(done + pending)).select(*nothing.columns)
 
+    def _record(self, days: list[date], model_id: str, attempt: int) -> None:
+        """One file, so that the days appear in the ledger all at once."""
+        entries = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(days)), F.lit(model_id), F.lit(attempt))
+        entries.toDF("fetch_day", "model_id", "attempt").write.mode("append").parquet(f"{self.path}/finished")
+
 
 def fetch_days(posts: DataFrame) -> list[date]:
     """The UTC days on which posts were fetched; the calendar bounds their number."""

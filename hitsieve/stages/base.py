@@ -9,6 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitsieve.sources import files
 
@@ -60,7 +61,9 @@ class _StageWriter(MLWriter):
                 part.write.parquet(f"{path}/tables/{name}")
             else:
                 part.write().session(self.sparkSession).save(f"{path}/inner/{name}")
-        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession)
+        # saveMetadata would start a Python worker per core of the cluster, one after another, for this one line.
+        metadata = DefaultParamsWriter._get_metadata_to_save(self.stage, self.sparkSession)
+        self.sparkSession.range(1, numPartitions=1).select(F.lit(metadata)).write.text(f"{path}/metadata")
 
 
 class _StageReader(MLReader):

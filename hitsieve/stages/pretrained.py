@@ -1,23 +1,23 @@
 """Pretrained transformer models that the user has exported to ONNX.
 
 A model is a folder, on storage that the cluster shares, with ``model.onnx`` and ``tokenizer.json``.
-Spark copies it to each executor once. A text longer than the model's window is read in as many
-windows as it takes. Needs the optional packages ``onnxruntime`` and ``tokenizers`` on the executors.
+A text longer than the model's window is read in as many windows as it takes. Needs the optional
+packages ``onnxruntime`` and ``tokenizers`` on the executors.
 """
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark import SparkFiles
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType
 
 from hitsieve.functions.inference import TextModel, apply_text_model
+from hitsieve.sources.files import hadoop_path
 from hitsieve.stages.base import Setting, Stage
 from hitsieve.stages.words import TOPIC_SCORE
 
@@ -38,12 +38,11 @@ class _OnnxStage(Stage, Transformer):
         result_type: DataType,
         second_text: str | None = None,
     ) -> DataFrame:
-        folder = self["modelDir"].rstrip("/")
-        dataset.sparkSession.sparkContext.addFile(folder, recursive=True)
-        name, window_tokens, batch_size = posixpath.basename(folder), self["windowTokens"], self["batchSize"]
+        local_folder = _reachable_from_tasks(dataset.sparkSession, self["modelDir"])
+        window_tokens, batch_size = self["windowTokens"], self["batchSize"]
 
         def load() -> TextModel:
-            run = _load_runner(SparkFiles.get(name), window_tokens, batch_size, second_text)
+            run = _load_runner(local_folder(), window_tokens, batch_size, second_text)
             return lambda texts: pool(run(texts), len(texts))
 
         result = apply_text_model(F.col(self["inputCol"]), load, result_type, batch_size)
@@ -88,6 +87,16 @@ class EntailmentScorer(_OnnxStage):
         return self._apply(dataset, best_window, DoubleType(), self["hypothesis"].format(self["label"]))
 
 
+def _reachable_from_tasks(spark: SparkSession, folder: str) -> Callable[[], str]:
+    """A mounted folder is read where it is. Spark copies any other to each executor once."""
+    _, location = hadoop_path(spark, folder)
+    path, name = location.toUri().getPath(), location.getName()
+    if location.toUri().getScheme() == "file":
+        return lambda: path
+    spark.sparkContext.addFile(location.toString(), recursive=True)
+    return lambda: SparkFiles.get(name)
+
+
 def _load_runner(
     folder: str, window_tokens: int, batch_size: int, second_text: str | None
 ) -> Callable[[list[str]], Windows]:
