@@ -14,7 +14,7 @@ from hitsieve.operators.joins import lookup_join, usable_vectors
 from hitsieve.operators.versions import apply_deliveries
 from hitsieve.sources.json_lines import BAD, BLANK, GOOD, bad_lines, good_posts, parse_lines
 from hitsieve.sources.scratch import materialize, new_folder
-from hitsieve.sources.tables import read_checked_table, read_live_posts, read_table, table_path, write_table
+from hitsieve.sources.tables import read_checked_table, read_live_posts, read_table, spread, table_path, write_table
 
 
 def ingest_live_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def merge_tagged_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     The result says of each post whether it was kept, replaced or inserted.
     """
     output_dir = output_dir or new_folder(spark, "merged-deliveries")
-    lines = parse_lines(read_table(spark, data_dir, "tagged_lines"))
+    lines = parse_lines(spread(read_table(spark, data_dir, "tagged_lines")))
     write_table(bad_lines(lines), table_path(output_dir, "quarantine"))
     merged = apply_deliveries(read_table(spark, data_dir, "train_posts"), good_posts(lines, "line_id"))
     merged = materialize(merged, "merged-posts")
@@ -49,7 +49,7 @@ def audit_tagged_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         "unlabelled_lines": F.count_if(is_good & _is_none_of("post.is_relevant", RELEVANCE_CODES)),
     }
     per_post = (
-        parse_lines(read_table(spark, data_dir, "tagged_lines"))
+        parse_lines(spread(read_table(spark, data_dir, "tagged_lines")))
         .groupBy("file_name", F.when(is_good, F.col("post._unit_id")).alias("_unit_id"))
         .agg(*[count.alias(name) for name, count in counts.items()])
     )

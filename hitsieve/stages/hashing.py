@@ -44,22 +44,23 @@ class TokenHashingModel(_HashingStage, Model):
         sign = F.when(F.md5("token").substr(9, 1) < "8", 1.0).otherwise(-1.0)
         # Known tokens are hashed once, in the vocabulary, and only unseen ones at each occurrence.
         known = self.vocabulary.select("token", bucket.alias("known_bucket"), (sign * F.col("idf")).alias("signed_idf"))
-        entry = F.when(F.col("bucket").isNotNull(), F.struct("bucket", "total"))
-        totals = (
+        # A bucket that no token falls in has a null total.
+        totals = F.array(*[F.expr(f"sum(term) FILTER (WHERE bucket = {index})") for index in range(self["size"])])
+        summed = (
             lookup_join(occurrences, known, "token", "left")
-            .groupBy(key, F.coalesce("known_bucket", bucket).alias("bucket"))
-            .agg(F.sum(F.coalesce("signed_idf", sign * math.log(self["postCount"] + 1))).alias("total"))
+            .withColumn("bucket", F.coalesce("known_bucket", bucket))
+            .withColumn("term", F.coalesce("signed_idf", sign * math.log(self["postCount"] + 1)))
             .groupBy(key)
-            .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("totals"))
-            .withColumn("length", euclidean_length(F.map_values("totals")))
+            .agg(totals.alias("totals"))
+            .withColumn("length", euclidean_length(F.array_compact("totals")))
         )
 
-        def weight(index: Column) -> Column:
-            scaled = F.when(F.col("length") >= NEGLIGIBLE_LENGTH, F.col("totals")[index] / F.col("length"))
+        def weight(total: Column) -> Column:
+            scaled = F.when(F.col("length") >= NEGLIGIBLE_LENGTH, total / F.col("length"))
             return F.coalesce(F.round(scaled, WEIGHT_DECIMALS), F.lit(0.0))
 
-        vector = F.transform(F.sequence(F.lit(0), F.lit(self["size"] - 1)), weight)
-        return totals.select(key, vector.alias(self["outputCol"]), F.map_keys("totals").alias("buckets"))
+        touched = F.array_compact(F.transform("totals", lambda total, index: F.when(total.isNotNull(), index)))
+        return summed.select(key, F.transform("totals", weight).alias(self["outputCol"]), touched.alias("buckets"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         text = F.coalesce(self["inputCol"], F.lit(""))

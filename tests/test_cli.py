@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from hitsieve import cli
@@ -65,6 +66,13 @@ def test_a_single_job_takes_arguments_and_stores_its_result(spark, tiny_dir, tmp
     assert spark.read.parquet(f"{tmp_path}/preview").count() == 3
 
 
+@pytest.mark.parametrize("job", ["clean", "trends", "monitor", "tags"])
+def test_each_stream_job_works_off_its_inbox(tiny_dir, tmp_path, job):
+    inbox = f"{tiny_dir}/{'tagged_lines' if job == 'tags' else 'live_posts'}.*"
+    cli.main(["stream", job, "--input", tiny_dir, "--inbox", inbox, "--output", str(tmp_path)])
+    assert sum(pq.read_metadata(path).num_rows for path in (tmp_path / "table").rglob("*.parquet")) > 20
+
+
 def test_an_unknown_argument_is_named(tiny_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "class_balance", "--input", tiny_dir, "--set", "colour=red"])

@@ -15,6 +15,7 @@ from hitsieve.stages import (
     ColumnSelector,
     DictionaryEncoder,
     EntailmentScorer,
+    ManifoldClusterer,
     MessageCleaner,
     NewColumns,
     SentenceEncoder,
@@ -152,3 +153,20 @@ def test_entailment_takes_the_best_window_and_each_sees_the_hypothesis(spark, tm
     scorer = EntailmentScorer(modelDir=write_model(tmp_path / "entailment", logits, summed=True), windowTokens=8)
     scores = column(scorer.transform(texts(spark, "laptop", "laptop " * 10 + "chips", "")), "mnli_proba")
     assert scores == pytest.approx([1 / (1 + math.exp(-margin)) for margin in (-2, 3, 1)])
+
+
+def test_raw_text_goes_through_a_pretrained_encoder_into_clusters(spark, tmp_path):
+    axes = dict(zip(["chips", "salty", "laptop", "fast"], np.eye(4).tolist()))
+    themes = [("chips ", "salty "), ("laptop ", "fast ")]
+    messages = ["RT #" + 20 * main + count * other for main, other in themes for count in range(1, 13)]
+    posts = spark.createDataFrame(list(enumerate([*messages, None])), "id long, message string")
+    chain = StageChain(
+        [
+            MessageCleaner(folds={}, emoji={}),
+            SentenceEncoder(modelDir=write_model(tmp_path / "encoder", axes)),
+            ManifoldClusterer(inputSize=4, count=2, keyCol="id"),
+        ]
+    )
+    loaded = load_model(spark, save_model(spark, chain.fit(posts), f"{tmp_path}/model"))
+    labels = column(loaded.transform(posts), "cluster_label")
+    assert labels in ([0] * 12 + [1] * 12 + [None], [1] * 12 + [0] * 12 + [None])

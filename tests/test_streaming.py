@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hitsieve.sources.schemas import LIVE_POSTS, TAGGED_LINES
-from hitsieve.stages import MessageCleaner, TopicScorer
+from hitsieve.stages import MessageCleaner, StageChain, TopicScorer
 from hitsieve.streaming.folders import line_stream, post_stream
 from hitsieve.streaming.jobs import CleanPosts, CurrentTags, ScoreMonitor, ScorePosts, TopicTrends
 from tests.support import utc
@@ -71,6 +71,15 @@ def test_a_post_counts_once_and_may_become_likely_later(spark, scorer, tmp_path)
     ]
 
 
+def test_totals_can_follow_the_table_of_a_scoring_job(spark, scorer, tmp_path):
+    scoring = ScorePosts(spark, f"{tmp_path}/scores", scorer, ["_unit_id", "topic", "date", "mnli_proba"])
+    deliver(scoring, tmp_path / "inbox")
+    scored = spark.readStream.schema(scoring.result().schema).parquet(scoring.table_path)
+    trends = TopicTrends(spark, f"{tmp_path}/trends", StageChain())
+    trends.catch_up(scored.withColumnRenamed("_unit_id", "source_id"))
+    assert sorted(trends.result().select("posts", "likely_posts").collect()) == [(1, 0), (2, 2)]
+
+
 def test_late_rows_count_in_their_own_hour(spark, scorer, tmp_path):
     assert deliver(ScoreMonitor(spark, f"{tmp_path}/job", scorer), tmp_path / "inbox") == [
         (utc(2019, 1, 1, 0), 1, 1, 0, 0.5),
