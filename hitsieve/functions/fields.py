@@ -1,4 +1,4 @@
-"""The fields of a post other than its text: dates, lens lists and topic mentions."""
+"""The fields of a post other than its text: dates and lens lists."""
 
 from __future__ import annotations
 
@@ -46,23 +46,3 @@ def quoted_list_items(text: Column) -> Column:
     """The items of a Python-style list of strings; null unless the whole text is such a list."""
     items = F.regexp_extract_all(text, F.lit(_QUOTED_ITEM), 0)
     return F.when(text.rlike(_QUOTED_LIST), F.transform(items, lambda item: item.substr(F.lit(2), F.length(item) - 2)))
-
-
-def mention_in_range(message: Column, mention: Column) -> Column:
-    """Whether a mention's offsets mark a non-empty stretch of the message; never null."""
-    start, end = mention["start_index"], mention["end_index"]
-    return F.coalesce((start >= 0) & (start < end) & (end <= F.length(message)), F.lit(False))
-
-
-def mention_window(message: Column, mention: Column, width: int) -> Column:
-    """A mention's text with up to ``width`` characters on either side; null if it is out of range."""
-    start, end = mention["start_index"], mention["end_index"]
-    before = F.least(start, F.lit(width))
-    return F.when(
-        mention_in_range(message, mention),
-        F.struct(
-            message.substr(start + 1, end - start).alias("mention_text"),
-            message.substr(start - before + 1, before).alias("left_context"),
-            message.substr(end + 1, F.lit(width)).alias("right_context"),
-        ),
-    )

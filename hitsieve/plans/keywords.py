@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitsieve.functions.fields import mention_in_range, mention_window, quoted_list_items, utc_week
+from hitsieve.functions.fields import quoted_list_items, utc_week
 from hitsieve.functions.text import tokens
 from hitsieve.operators.cooccurrence import pair_counts
 from hitsieve.operators.joins import lookup_join
@@ -37,19 +37,26 @@ def gather_keyword_hits(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def mention_contexts(spark: SparkSession, data_dir: str, width: int = CONTEXT_CHARACTERS) -> DataFrame:
     """A row per topic mention with the text around it, where its offsets really lie inside the message."""
-    message, mention = F.col("message"), F.col("mention")
+    start, end = F.col("mention.start_index"), F.col("mention.end_index")
+    in_range = (start >= 0) & (start < end) & (end <= F.col("length"))
+    before, size = F.when(in_range, F.least(start, F.lit(width))), F.when(in_range, F.try_subtract(end, start))
+    excerpt = F.col("excerpt")
+    # Finding a character means scanning the text, so it is measured once per post and cut once per mention.
     return (
         Inputs(spark, data_dir)
         .table("live_posts")
-        .select("source_id", "message", F.posexplode("taxonomies").alias("index", "mention"))
-        .withColumn("window", mention_window(message, mention, width))
+        .withColumn("length", F.length("message"))
+        .select("source_id", "message", "length", F.posexplode("taxonomies").alias("index", "mention"))
+        .withColumn("excerpt", F.col("message").substr(start - before + 1, before + size + width))
         .select(
             "source_id",
             (F.col("index") + 1).alias("mention_number"),
             F.col("mention.topic").alias("mention_topic"),
             "mention.lens",
-            mention_in_range(message, mention).alias("in_range"),
-            "window.*",
+            excerpt.isNotNull().alias("in_range"),
+            excerpt.substr(before + 1, size).alias("mention_text"),
+            excerpt.substr(F.lit(1), before).alias("left_context"),
+            excerpt.substr(before + size + 1, F.lit(width)).alias("right_context"),
         )
     )
 
