@@ -133,10 +133,10 @@ def test_saving_refuses_to_destroy_other_files_or_the_model_itself(spark, words,
 
 
 def test_any_python_model_keeps_its_results_with_their_rows(spark):
-    def load_model():
+    def load_counter():
         return lambda batch: [len(text) for text in batch]
 
-    length = apply_text_model(F.col("message_norm"), load_model, IntegerType(), batch_size=2)
+    length = apply_text_model(F.col("message_norm"), load_counter, IntegerType(), batch_size=2)
     rows = texts(spark, "ccc", None, "a", "ccc", "", "bb").coalesce(1)
     assert column(rows.withColumn("n", length), "n") == [3, None, 1, 3, 0, 2]
 
