@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitsieve.llm import quality, sharding
+from hitsieve.llm import pii, quality, sharding
 from hitsieve.llm.corpus import read_corpus_table
 from hitsieve.llm.expressions import text_or_empty
+from hitsieve.llm.near_duplicates import JaccardJoin
 from hitsieve.sources.scratch import materialize
 
 SHARD_COUNT = 16
@@ -33,3 +34,26 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     grown = sharding.shard_of(F.col("doc_id"), SHARD_COUNT + 1).alias("grown_shard")
     placed = sharding.assign_shards(manifest, SHARD_COUNT)
     return placed.select(*manifest.columns, F.lit("key").alias("law"), "shard", "slot", grown)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the number of base spans of each kind, their SHA-256, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.array_size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, base = read_corpus_table(spark, sf_dir, "documents"), F.filter("spans", lambda span: span["is_base"])
+    return pii.find_spans(docs, pii.fit_span_classifier(docs)).select(
+        "doc_id",
+        *map(count_of, ["email", "ip", "card", "phone"]),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles, and the least id that a Jaccard similarity of 0.75 reaches."""
+    return JaccardJoin().components(read_corpus_table(spark, sf_dir, "documents"))
