@@ -1,4 +1,4 @@
-"""The tables of a corpus folder, and the split between training and held-out documents."""
+"""The tables of a corpus folder, and repeatable choices of rows to learn from."""
 
 from __future__ import annotations
 
@@ -16,3 +16,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def is_held_out(folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text is divisible by ``folds``. Rows without an id are held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
+
+
+def bounded_sample(rows: DataFrame, limit: int, key: Column) -> DataFrame:
+    """At most ``limit`` rows to fit a model on: one for each of the distinct keys that have the least hashes.
+
+    Only hashes are sorted, so the rows themselves never meet in one task.
+    """
+    ticket = F.xxhash64(key, F.lit("sample"))
+    tickets = rows.select(ticket.alias("ticket")).distinct().orderBy("ticket").limit(limit)
+    chosen = rows.where(ticket <= tickets.agg(F.max("ticket")).first()[0])
+    return chosen.groupBy(ticket).agg(F.min(F.struct("*")).alias("row")).select("row.*")

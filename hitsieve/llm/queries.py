@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitsieve.llm import pii, quality, sharding
-from hitsieve.llm.corpus import read_corpus_table
+from hitsieve.llm import html_text, pii, quality, sharding, steps, toxicity
+from hitsieve.llm.corpus import is_held_out, read_corpus_table
 from hitsieve.llm.expressions import text_or_empty
+from hitsieve.llm.language_model import NgramScorer
 from hitsieve.llm.near_duplicates import JaccardJoin
+from hitsieve.llm.permutation_index import build_index
 from hitsieve.sources.scratch import materialize
 
 SHARD_COUNT = 16
+MAX_EPOCHS = 4.0
+NEIGHBOR_COUNT = 20
+QUERY_SPACING = 20
+LANGUAGE_MODEL_FOLDS = 10
+TOXICITY_FOLDS = 5
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,3 +64,40 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of five-word shingles, and the least id that a Jaccard similarity of 0.75 reaches."""
     return JaccardJoin().components(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its likeliest language, and the rate and copies that mix the corpus to the target weights."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return steps.language_mixture(docs, MAX_EPOCHS).plan(docs)
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a tokenized document: its place in the document, its checksum, and its place in a sequence."""
+    return steps.packing_manifest(read_corpus_table(spark, sf_dir, "documents"), tokenizer_dir)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product that the index finds."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOR_COUNT)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its log10 probability by single words and by a trigram model of nine tenths of the corpus."""
+    return NgramScorer().score(read_corpus_table(spark, sf_dir, "documents"), ~is_held_out(LANGUAGE_MODEL_FOLDS))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page: its article as plain text, and how many code points that has."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    texts = html_text.extract_text(pages, html_text.infer_wrappers(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, learned from the labels of four fifths of the ids."""
+    held_out = is_held_out(TOXICITY_FOLDS)
+    docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    scores = toxicity.score_toxicity(docs, labels.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_hits")
