@@ -37,9 +37,30 @@ def lookup_join(
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    A table that is under Spark's own threshold, or is measured to be under the broadcast limit, is
-    broadcast, and then skew does not matter. Otherwise each input partition sends its rows of a hot
-    key to a task of its own choosing, and the table's row is copied to all those tasks.
+    A table that is measured to be under the broadcast limit, or that is under Spark's own threshold, is
+    broadcast, and then skew does not matter. Any other is joined by :func:`salted_join`.
+    """
+    unique = table.dropDuplicates([key]) if drop_repeats else table
+    if limits.is_auto_broadcast(table):
+        return rows.join(unique, key, how)
+    limit = limits.broadcast_bytes(rows.sparkSession)
+    if limits.planned_bytes(table) <= limit and limits.measured_bytes(table) <= limit:
+        return rows.join(F.broadcast(unique), key, how)
+    return salted_join(rows, table, key, how, hot_keys, drop_repeats)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_keys: Sequence[int] | None = None,
+    drop_repeats: bool = False,
+) -> DataFrame:
+    """The shuffled form of :func:`lookup_join`, for a table that is known to be large.
+
+    Each input partition sends its rows of a hot key to a task of its own choosing, and the table's
+    row is copied to all those tasks.
 
     Pass ``hot_keys`` when joining the same rows repeatedly, to find them only once. With
     ``drop_repeats`` the table is cut to one row per key by the shuffle that the join needs anyway.
@@ -48,11 +69,6 @@ def lookup_join(
     def once_per(frame: DataFrame, *columns: str) -> DataFrame:
         return frame.dropDuplicates(list(columns)) if drop_repeats else frame
 
-    if limits.is_auto_broadcast(table):
-        return rows.join(once_per(table, key), key, how)
-    limit = limits.broadcast_bytes(rows.sparkSession)
-    if limits.planned_bytes(table) <= limit and limits.measured_bytes(table) <= limit:
-        return rows.join(F.broadcast(once_per(table, key)), key, how)
     hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
     if not hot_keys:
         return rows.join(once_per(table, key), key, how)
