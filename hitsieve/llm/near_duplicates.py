@@ -140,7 +140,8 @@ class JaccardJoin:
         keyed = texts.select(F.col("digest.high").alias("key"), "digest", "text")
         wanted = lookup_join(keyed, tiles.select("key").distinct(), "key").distinct()
         placed = lookup_join(wanted, tiles, "key", hot_keys=[]).withColumn("known", F.coalesce("known", "digest"))
-        return placed.groupBy("cell", "tile").applyInArrow(join_tile, f"a {DIGEST}, b {DIGEST}")
+        # Stored, so that the Python workers of the next step do not run beside these and double the memory.
+        return materialize(placed.groupBy("cell", "tile").applyInArrow(join_tile, f"a {DIGEST}, b {DIGEST}"), "links")
 
 
 def _no_digest() -> Column:
