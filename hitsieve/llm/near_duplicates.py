@@ -104,11 +104,9 @@ class JaccardJoin:
         text = text_or_empty()
         texts = docs.select(F.col("doc_id").cast("long"), digest_of(text).alias("digest"), text.alias("text"))
         sketches = sketch(texts, self.threshold, self.width)
-        weight = (F.max("n_shingles") + TEXT_WEIGHT).alias("weight")
-        weights = sketches.groupBy(F.col("digest.high").alias("key")).agg(weight)
-        members = materialize(cell_members(sketches).join(weights, "key"), "cells")
-        tile_counts = members.groupBy("cell").agg(self._tile_count().alias("tiles"))
-        return texts, sketches, materialize(lookup_join(members, tile_counts, "cell"), "tiled")
+        members = materialize(cell_members(sketches).withColumn("weight", F.col("n_shingles") + TEXT_WEIGHT), "cells")
+        cells = members.groupBy("cell").agg(self._tile_count().alias("tiles"), F.count("*").alias("texts"))
+        return texts, sketches, materialize(lookup_join(members, cells.where("texts > 1"), "cell"), "tiled")
 
     def _tile_count(self) -> Column:
         return F.least(F.ceil(F.sum("weight") / self.tile_shingles), F.count("*"))
@@ -138,7 +136,7 @@ class JaccardJoin:
 
         tiles = materialize(tiles, "tiles")
         keyed = texts.select(F.col("digest.high").alias("key"), "digest", "text")
-        wanted = lookup_join(keyed, tiles.select("key").distinct(), "key").distinct()
+        wanted = lookup_join(keyed, materialize(tiles.select("key").distinct(), "wanted"), "key").distinct()
         placed = lookup_join(wanted, tiles, "key", hot_keys=[]).withColumn("known", F.coalesce("known", "digest"))
         # Stored, so that the Python workers of the next step do not run beside these and double the memory.
         return materialize(placed.groupBy("cell", "tile").applyInArrow(join_tile, f"a {DIGEST}, b {DIGEST}"), "links")

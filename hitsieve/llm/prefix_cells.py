@@ -4,6 +4,9 @@ With all shingles in one order, two sets that reach a Jaccard threshold ``t`` sh
 the first ``1 - t`` of both (their prefixes), and among the first ``(1 - t) / (1 + t)`` of the smaller one (its
 head). Each shingle elects a leader among the texts that have it in their head, and texts join the cells of
 their prefix's leaders. Frequent shingles come last in the order, so boilerplate gathers nobody.
+
+Prefixes that are longer by a margin share as many shingles more (Wang, Li and Feng, 2012). A text that meets
+others less often than that has met them by chance, and is left out before any text is fetched.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hitsieve.functions.matrices import to_lists
 from hitsieve.llm.words import in_blocks, shingle_sets
-from hitsieve.operators.joins import lookup_join
+from hitsieve.operators.joins import lookup_join, salted_join
 from hitsieve.sources.scratch import materialize
 
 DIGEST = "struct<high long, low long>"
@@ -27,39 +30,46 @@ BLOCK_BYTES = 4 * 1024 * 1024
 # The order of shingles is a table of this many bytes. It affects the work alone, never which pairs are found.
 ORDER_SLOTS = 1 << 24
 LARGEST_DEMOTED_SHARE = 0.25
+SHINGLES_PER_MARGIN = 25
 
 
 def sketch(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Per row of ``doc_id``, ``digest`` and ``text``: id, digest, ``n_shingles``, ``prefix`` and ``head_size``.
+    """Per row of ``doc_id``, ``digest`` and ``text``: id, digest, ``n_shingles``, ``prefix``, ``head_size``, and the
+    ``least_shared`` shingles that its prefix has in common with a similar text's.
 
     Of the copies of a text in one block only the first has a prefix.
     """
     levels = texts.sparkSession.sparkContext.broadcast(_frequency_levels(texts, width))
     head_overlap = 2 * threshold / (1 + threshold)
 
-    def prefix_of(shingles: np.ndarray) -> np.ndarray:
-        length = len(shingles) - math.ceil(threshold * len(shingles)) + 1
-        return shingles[np.argsort(levels.value[_slots(shingles)], kind="stable")[:length]]
+    def sizes_for(count: int) -> tuple[int, int, int, int]:
+        overlap, margin = math.ceil(threshold * count), 2 + count // SHINGLES_PER_MARGIN
+        least_shared = min(overlap, 2 + overlap // SHINGLES_PER_MARGIN)
+        return count, min(count, count - overlap + margin), count - math.ceil(head_overlap * count) + margin, least_shared
+
+    def in_order(shingles: np.ndarray) -> np.ndarray:
+        return shingles[np.argsort(levels.value[_slots(shingles)], kind="stable")]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, BLOCK_BYTES):
             distinct = block["text"].dictionary_encode()
             sets, text_of_row = shingle_sets(distinct.dictionary, width), distinct.indices.to_numpy()
-            prefixes = [prefix_of(shingles) for shingles in sets]
+            counts, prefix_sizes, head_sizes, least_shared = np.array([sizes_for(len(each)) for each in sets]).T
+            prefixes = [in_order(shingles)[:size] for shingles, size in zip(sets, prefix_sizes)]
             lengths = np.zeros(len(block), np.int64)
-            lengths[np.unique(text_of_row, return_index=True)[1]] = [len(prefix) for prefix in prefixes]
-            sizes = np.array([(len(each), len(each) - math.ceil(head_overlap * len(each)) + 1) for each in sets])
+            lengths[np.unique(text_of_row, return_index=True)[1]] = prefix_sizes
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
                     "digest": block["digest"],
-                    "n_shingles": sizes[text_of_row, 0],
+                    "n_shingles": counts[text_of_row],
                     "prefix": to_lists(pa.array(np.concatenate(prefixes).view(np.int64)), lengths),
-                    "head_size": sizes[text_of_row, 1].astype(np.int32),
+                    "head_size": head_sizes[text_of_row].astype(np.int32),
+                    "least_shared": least_shared[text_of_row],
                 }
             )
 
-    schema = f"doc_id long, digest {DIGEST}, n_shingles long, prefix array<long>, head_size int"
+    schema = f"doc_id long, digest {DIGEST}, n_shingles long, prefix array<long>, head_size int, least_shared long"
     sketches = materialize(texts.mapInArrow(describe, schema), "sketches")
     levels.unpersist()
     return sketches
@@ -90,16 +100,21 @@ def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def cell_members(sketches: DataFrame) -> DataFrame:
-    """The distinct pairs of ``cell`` and text ``key``. A text that shares no cell with another is in none.
+    """The distinct pairs of ``cell`` and text ``key``, with the text's ``n_shingles``.
 
     Keys are half digests. They only route texts, so a collision brings one text too many to a cell.
     """
-    texts = sketches.select(F.col("digest.high").alias("key"), "prefix", "head_size")
+    texts = sketches.withColumn("key", F.col("digest.high"))
     heads = texts.select(F.explode(F.slice("prefix", 1, F.col("head_size"))).alias("shingle"), "key")
     leaders = heads.groupBy("shingle").agg(F.min("key").alias("leader"))
-    followers = lookup_join(texts.select(F.explode("prefix").alias("shingle"), "key"), leaders, "shingle")
-    pairs = followers.where("key != leader").select("leader", F.explode(F.array("key", "leader")).alias("key"))
-    members = materialize(pairs.distinct(), "members")
+    followers = salted_join(texts.select(F.explode("prefix").alias("shingle"), "key"), leaders, "shingle")
+    both_ends = followers.where("key != leader").select("leader", F.explode(F.array("key", "leader")).alias("key"))
+    meetings = materialize(both_ends.groupBy("leader", "key").count(), "meetings")
+
+    per_text = meetings.groupBy("key").agg(F.sum("count").alias("shared"), F.min("leader").alias("cell"))
+    demands = texts.groupBy("key").agg(F.min("least_shared").alias("least"), F.max("n_shingles").alias("n_shingles"))
+    eligible = per_text.join(demands, "key").where("shared >= least").select("key", "n_shingles")
     # Near copies elect several leaders. Merging each cell into its leader's first spares them repeated meetings.
-    first_cells = members.groupBy(F.col("key").alias("leader")).agg(F.min(members["leader"]).alias("cell"))
-    return lookup_join(members, first_cells, "leader").select("cell", "key").distinct()
+    first_cells = per_text.select(F.col("key").alias("leader"), "cell")
+    members = lookup_join(meetings, first_cells, "leader").select("cell", "key").distinct()
+    return members.join(eligible, "key")
