@@ -22,7 +22,8 @@ def pack(numbers: np.ndarray) -> bytes:
     """Numbers that are not negative, compressed one byte plane at a time, so that unused bits cost nothing."""
     compressor = zstandard.ZstdCompressor(level=1).compressobj(size=8 * len(numbers))
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    parts = [compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    parts = [compressor.compress(plane.tobytes()) + compressor.flush(end_block) for plane in planes]
     return b"".join(parts) + compressor.flush()
 
 

@@ -34,9 +34,9 @@ def total(values: Column) -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums, maxima or the like of an array, by doubling, so that long arrays are not copied per element."""
 
-    def widen(partial: Column, step: Column) -> Column:
+    def widen(so_far: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)))
+        return F.transform(so_far, lambda own, at: F.when(at < reach, own).otherwise(combine(so_far[at - reach], own)))
 
     def scan(bound: Column) -> Column:
         last_step = F.log2(F.greatest(F.array_size(bound), F.lit(1))).cast("int")

@@ -67,7 +67,8 @@ class Island:
         packing, fills, loose = packing.copy(), self._fills(packing), np.flatnonzero(packing == LOOSE)
         loose = loose[np.argsort(-self.sizes[loose] * self.random.lognormal(0, noise, len(loose)), kind="stable")]
         unfilled = np.flatnonzero((fills > 0) & (fills < self.capacity))
-        rooms, bin_count, chosen = sorted(zip((self.capacity - fills[unfilled]).tolist(), unfilled.tolist())), len(fills), []
+        rooms = sorted(zip((self.capacity - fills[unfilled]).tolist(), unfilled.tolist()))
+        bin_count, chosen = len(fills), []
         for size in self.sizes[loose].tolist():
             at = bisect_left(rooms, (size, 0))
             room, number = rooms.pop(at) if at < len(rooms) else (self.capacity, bin_count)

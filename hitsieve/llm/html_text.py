@@ -50,7 +50,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 page, _ = read_page(source)
                 key = host, shape_of(page)
                 shapes[key] = align(shapes[key], page) if key in shapes else page
-            yield _partials((host, xxhash.xxh64_intdigest(repr(shape)) >> 1, each) for (host, shape), each in shapes.items())
+            yield _partials((host, _number_of(shape), term) for (host, shape), term in shapes.items())
 
     def align_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def aligned(rows: Iterable[tuple]) -> Term:
@@ -91,6 +91,10 @@ def _host() -> Column:
     return F.lower(F.regexp_extract("url", authority, 1)).alias("host")
 
 
+def _number_of(shape: tuple) -> int:
+    return xxhash.xxh64_intdigest(repr(shape)) >> 1
+
+
 def _partials(rows: Iterable[tuple[str, int, Term]]) -> pa.RecordBatch:
     records = [(host, part, to_json(wrapper)) for host, part, wrapper in rows]
     return pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(_PARTIAL)))

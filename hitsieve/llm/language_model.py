@@ -34,7 +34,8 @@ SPARE_BITS = 20
 BLOCKS_PER_BUCKET = 2
 
 _END_HASH = np.uint64(0x5851F42D4C957F2D)
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
+    base_score double, score double"""
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class NgramScorer:
         """Learn from the rows where ``is_training`` holds, and score all.
 
         Per row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` of them seen in training, the corpus's
-        ``train_tokens``, and the text's log10 probability by single words (``base_score``) and by the model (``score``).
+        ``train_tokens``, and the text's log10 probability by single words, ``base_score``, and by the model, ``score``.
         """
         blocks, smoothing, order = self._blocks(docs, is_training), self.smoothing, self.order
         all_tokens, train_tokens = (each or 0 for each in blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
@@ -62,6 +63,7 @@ class NgramScorer:
             tokens, lengths, levels = _open(block, order)
             totals = [totals_of(_keys(levels, length, key_bits), answers, length) for length in range(1, order + 1)]
             word_probabilities = smoothing.word_probabilities(totals[0], train_tokens, train_types)
+            weights = Automaton(levels, totals, word_probabilities, smoothing).walk(tokens)
             starts = np.cumsum(lengths) - lengths
             return pa.table(
                 {
@@ -71,7 +73,7 @@ class NgramScorer:
                     "n_known": np.add.reduceat(totals[0][tokens] > 0, starts, dtype=np.int64),
                     "train_tokens": np.full(len(lengths), train_tokens),
                     "base_score": np.add.reduceat(np.log10(word_probabilities)[tokens], starts),
-                    "score": np.add.reduceat(Automaton(levels, totals, word_probabilities, smoothing).walk(tokens), starts),
+                    "score": np.add.reduceat(weights, starts),
                 }
             )
 
@@ -97,7 +99,8 @@ class NgramScorer:
                     }
                 )
 
-        texts = docs.select(F.col("doc_id").cast("long"), (~F.coalesce(is_training, F.lit(False))).alias("held_out"), "text")
+        held_out = ~F.coalesce(is_training, F.lit(False))
+        texts = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
         schema = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, word_hashes binary, tokens binary"
         blocks = texts.mapInArrow(tokenize, f"{schema}, n_tokens long, train_tokens long")
         block_count = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes

@@ -29,7 +29,8 @@ class Part(NamedTuple):
 
 def main_blocks(wrapper: Term) -> list[int]:
     """The numbers of the article's blocks, in page order, from a wrapper that the page was aligned into last."""
-    parts = _parts_of(wrapper)
+    # Where nothing varies, as when a host has only copies of one page, a fixed text is no sign of a template.
+    parts = _parts_of(wrapper, has_template=_varies(wrapper))
     page = _without_furniture(_part(wrapper, parts), sum(part.weight for part in parts), in_article=False)
     main = max(_outermost(page, MAIN), key=lambda part: part.weight, default=page)
     article = max(_outermost(main, ARTICLE), key=lambda part: (part.has_title, part.weight), default=None)
@@ -37,8 +38,6 @@ def main_blocks(wrapper: Term) -> list[int]:
         blocks = list(_blocks(article, is_marked=True))
     else:
         blocks = list(_blocks(_narrowed(main), is_marked=False))
-        # Where nothing varies, as when a host has only copies of one page, the wrapper has nothing to tell.
-        blocks = blocks or list(_blocks(main, is_marked=True)) * _never_varies(wrapper)
     titles = [block for part in _outermost(main, TITLE) if part.weight for block in _blocks(part, is_marked=True)]
     if blocks and titles and max(titles) < min(blocks):
         blocks.append(max(titles))
@@ -54,17 +53,20 @@ def _is_links(slot: Term) -> bool:
     return 2 * slot.link_chars > slot.chars
 
 
-def _never_varies(wrapper: Term) -> bool:
-    return not any(term.optional and term.pages < wrapper.pages for term in wrapper.terms())
+def _varies(term: Term) -> bool:
+    if term.label == TEXT:
+        return term.checksum is None
+    is_aside = term.label.role == FURNITURE and all(each.label.role != TITLE for each in term.terms())
+    return not is_aside and any(map(_varies, term.children))
 
 
-def _parts_of(term: Term) -> list[Part]:
+def _parts_of(term: Term, has_template: bool) -> list[Part]:
     parts = []
     for child in term.children:
         if child.blocks:
-            weight = 0.0 if _is_fixed(child) or _is_links(child) else child.chars / child.pages
+            weight = 0.0 if has_template and _is_fixed(child) or _is_links(child) else child.chars / child.pages
             parts.append(Part(child, (), weight, False, False))
-        elif inner := _parts_of(child):
+        elif inner := _parts_of(child, has_template):
             parts += inner if child.label == GROUP else [_part(child, inner)]
     return parts
 
@@ -115,7 +117,8 @@ def _narrowed(region: Part) -> Part:
 def _blocks(whole: Part, is_marked: bool) -> Iterator[int]:
     """The blocks that are neither fixed nor links. In a marked article, paragraphs and cells count regardless."""
     label = whole.term.label
-    is_trusted = label.role == TITLE and whole.weight or is_marked and (label.role != PLAIN or label.tag in ("td", "th"))
+    holds_prose = label.role != PLAIN or label.tag in ("td", "th")
+    is_trusted = (label.role == TITLE and whole.weight > 0) or (is_marked and holds_prose)
     for part in whole.parts:
         if part.term.label != TEXT:
             yield from _blocks(part, is_marked)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections.abc import Container
 
 from hitsieve.llm.wrappers import ARTICLE, FURNITURE, MAIN, PLAIN, PROSE, TEXT, TITLE, Label, Term, element
 
@@ -17,14 +18,14 @@ _CONTAINER_TAGS = frozenset("div section table tbody thead tfoot tr td th center
 _BLOCK_TAGS = _PROSE_TAGS | _CONTAINER_TAGS | {"h1", "article", "main"} | (_FURNITURE_TAGS - {"button", "label"})
 _BREAK_TAGS = frozenset({"br", "hr", "body"})
 _VOID_TAGS = frozenset("area base col embed head html img input link meta source track wbr".split())
-# The open elements that a start tag closes; any block-level tag closes a paragraph.
+# The open elements that a start tag closes, and those that shield outer ones from it.
 _IMPLIED_ENDS = {
-    "li": {"p", "li"},
-    "dt": {"p", "dt", "dd"},
-    "dd": {"p", "dt", "dd"},
-    "td": {"p", "td", "th"},
-    "th": {"p", "td", "th"},
-    "tr": {"p", "td", "th", "tr"},
+    "li": ({"li"}, {"ul", "ol", "menu", "table"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"table"}),
+    "th": ({"td", "th"}, {"table"}),
+    "tr": ({"tr"}, {"table"}),
 }
 # Words by which classes, ids and roles commonly name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
@@ -77,8 +78,10 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
-            while self.labels[-1].tag in _IMPLIED_ENDS.get(tag, ("p",)):
+            if self.labels[-1].tag == "p":
                 self._close()
+            if tag in _IMPLIED_ENDS:
+                self._close_innermost(*_IMPLIED_ENDS[tag])
             if len(self.labels) < MAX_DEPTH:
                 self.labels.append(_label(tag, attributes))
                 self.children.append([])
@@ -92,9 +95,7 @@ class _Reader:
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
-            if any(label.tag == tag for label in reversed(self.labels)):
-                while self._close() != tag:
-                    continue
+            self._close_innermost((tag,))
         elif tag in self.muted_tags[-1:]:
             self.muted_tags.pop()
         self.in_link &= tag != "a" and tag not in _CONTAINER_TAGS
@@ -117,11 +118,20 @@ class _Reader:
             self.blocks.append(text)
         self.pieces, self.link_chars, self.muted_tags = [], 0, []
 
-    def _close(self) -> str:
+    def _close_innermost(self, tags: Container[str], shields: Container[str] = ()) -> None:
+        """Close the innermost open element with one of the tags, and with it all that were left open inside."""
+        for depth in range(len(self.labels) - 1, 0, -1):
+            if self.labels[depth].tag in shields:
+                return
+            if self.labels[depth].tag in tags:
+                while len(self.labels) > depth:
+                    self._close()
+                return
+
+    def _close(self) -> None:
         label, children = self.labels.pop(), self.children.pop()
         if children:
             self.children[-1].append(element(label, children))
-        return label.tag
 
 
 def _decoded(text: str) -> str:

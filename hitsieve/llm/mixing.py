@@ -45,7 +45,8 @@ class Mixture:
         names, membership = F.array(*map(F.lit, self.targets)).cast("array<string>"), F.array_max("posterior")
         domain = F.get(names, (F.array_position("posterior", membership) - 1).cast("int"))
         rated = lookup_join(docs.select("doc_id", text_key().alias("key")), self.rates, "key")
-        return rated.select("doc_id", "n_tokens", domain.alias("domain"), membership.alias("membership"), "rate", _copies())
+        likeliest = domain.alias("domain"), membership.alias("membership")
+        return rated.select("doc_id", "n_tokens", *likeliest, "rate", _copies())
 
     def draw(self, docs: DataFrame) -> DataFrame:
         """Each row, with all its columns, as many times as its ``copies`` say."""
@@ -74,7 +75,8 @@ def fit_mixture(
     if min(weights.values(), default=0) < 0 or max_rate <= 0:
         raise ValueError("Weights must not be negative, and max_rate must be positive.")
     texts = materialize(classifier.memberships(docs), "memberships")
-    supplies = [each or 0.0 for each in texts.agg(F.count("*"), *_totals(F.lit(1), len(classifier.domains))).first()[1:]]
+    _, *sums = texts.agg(F.count("*"), *_totals(F.lit(1), len(classifier.domains))).first()
+    supplies = [each or 0.0 for each in sums]
     shares = [weights.get(domain, 0.0) * (supply > 0) for domain, supply in zip(classifier.domains, supplies)]
     if not any(shares):
         unchanged = dict(zip(classifier.domains, supplies))

@@ -51,7 +51,8 @@ class Packer:
         bins = self._best_packings(items).select("pool", F.posexplode("packing").alias("seat", "bin"))
         offset = F.sum("length").over(Window.partitionBy("pool", "bin").orderBy(F.desc("seat"))) - F.col("length")
         sequence_id = F.col("pool") * self.pool_size + F.col("bin")
-        places = items.join(bins, ["pool", "seat"]).select("item", sequence_id.alias("sequence"), offset.alias("offset"))
+        place = sequence_id.alias("sequence"), offset.alias("offset")
+        places = items.join(bins, ["pool", "seat"]).select("item", *place)
         placed = F.col("row").withField("sequence_id", F.col("sequence")).withField("offset", F.col("offset"))
         return stored.join(places, "item").select(placed.alias("row")).select("row.*")
 

@@ -15,7 +15,7 @@ _CHUNK_ROWS = 1024
 def spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Unit pivots from sampled vectors, topped up with random ones.
 
-    Pivots that point the same way tell the same, so they are made orthogonal, as many at a time as there are dimensions.
+    Pivots that point the same way tell the same, so they are made orthogonal, as many at a time as can be.
     """
     size = sample.shape[1]
     pivots = np.random.default_rng(0).normal(size=(count, size)) / (10 * size**0.5)

@@ -50,7 +50,8 @@ class SpanClassifier:
 
         def graded(candidate: Column) -> Column:
             fields = [candidate[name].alias(name) for name in ("start", "end", "is_base")]
-            return F.struct(names[candidate["kind"]].alias("kind"), *fields, self._grade(candidate).alias("probability"))
+            probability = self._grade(candidate).alias("probability")
+            return F.struct(names[candidate["kind"]].alias("kind"), *fields, probability)
 
         def outermost(spans: Column) -> Column:
             def reaching(ends: Column) -> Column:

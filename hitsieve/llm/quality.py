@@ -151,7 +151,8 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(REPEAT_WINDOW))))
+        gaps = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
+        return total(gaps)
 
     places = F.sequence(F.lit(0), F.array_size(words) - REPEAT_WINDOW)
     keys = F.transform(places, lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)

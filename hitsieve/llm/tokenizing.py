@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -95,7 +97,7 @@ class BlockEncoder:
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         calls = (texts[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
-        encodings = chain.from_iterable(self.tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        encodings = chain.from_iterable(map(partial(self.tokenizer.encode_batch_fast, add_special_tokens=False), calls))
         ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate([np.empty(0, np.uint32), *ids]), np.array([len(each) for each in ids], np.int64)
 
@@ -104,7 +106,7 @@ def _splits_at_white_space(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     added = settings["added_tokens"]
-    spans_space = any(each["lstrip"] or each["rstrip"] or each["content"].split() != [each["content"]] for each in added)
+    spans_space = any(each["lstrip"] or each["rstrip"] or re.search(r"\s", each["content"]) for each in added)
     return is_byte_level and not (splitter["add_prefix_space"] or settings["normalizer"] or spans_space)
 
 

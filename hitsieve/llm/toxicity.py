@@ -12,39 +12,42 @@ labels is toxic if any says so. Without toxic examples no text is predicted toxi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitsieve.functions.matrices import from_matrix
 from hitsieve.llm.corpus import bounded_sample
-from hitsieve.llm.expressions import text_or_empty
+from hitsieve.llm.expressions import let, text_or_empty
 from hitsieve.llm.logistic import fit_logistic
 from hitsieve.llm.words import in_blocks
 from hitsieve.operators.joins import lookup_join
 from hitsieve.operators.ranking import top_per_group
 from hitsieve.sources.scratch import materialize
 
-WINDOW = r"[\p{L}\p{M}\p{N}]{1,24}"
-DICTIONARY_BYTES = 64 * 1024
+WINDOW_PATTERN = r"[\p{L}\p{M}\p{N}]{1,24}"
+# A much larger ordinary dictionary can spell any word from pieces, and then tells nothing apart.
+DICTIONARY_BYTES = 8 * 1024
 DICTIONARY_WINDOWS = 20_000
 BLOCK_BYTES = 8 * 1024 * 1024
 # The shares of its ordinary length that a window may save, among which calibration picks the threshold.
-SAVINGS = np.arange(1, 32) / 40
+SAVINGS = np.arange(1, 20) / 20
 
 # A window is as telling as the most telling of itself and its first letters, so that rare forms of a word count.
 STEM_LENGTHS = (5, 7)
 TELLING_PER_DOCUMENT = 4
 LEAST_EVIDENCE_NATS = 7.0
+# A much stronger window explains the label, and leaves a weak one in the same document to chance.
+LEAST_SHARE_OF_BEST = 0.2
 
-# Marks make even a short word long enough to match, and padding makes a window worth compressing at all.
-_OPEN, _CLOSE, _PADDING = b"<<<", b">>>", bytes(12)
+# Marks make even a short word long enough to match, and Zstandard seeks no match in an input's last bytes.
+_OPEN, _CLOSE, _PADDING = b"<<<", b">", bytes(24)
 # The dictionary trainer refuses less than this, and so little text needs no choosing from.
 _LEAST_TRAINING_WINDOWS = 100
 
@@ -65,8 +68,8 @@ class Dictionaries:
             for block in in_blocks(batches, BLOCK_BYTES):
                 lists = pc.split_pattern(block["text"], " ")
                 windows = pc.list_flatten(lists).cast(pa.binary()).dictionary_encode()
-                framed = [_OPEN + each + _CLOSE + _PADDING for each in windows.dictionary.to_numpy(zero_copy_only=False)]
-                toxic, ordinary = (np.fromiter(map(len, map(each.compress, framed)), np.int64) for each in compressors)
+                distinct = windows.dictionary.to_numpy(zero_copy_only=False)
+                toxic, ordinary = (_compressed_lengths(distinct, compressor) for compressor in compressors)
                 reached = np.searchsorted(SAVINGS, 1 - toxic / ordinary, side="right")[windows.indices.to_numpy()]
                 cells = pc.list_parent_indices(lists).to_numpy() * (len(SAVINGS) + 1) + reached
                 counts = np.bincount(cells, minlength=len(block) * (len(SAVINGS) + 1)).reshape(len(block), -1)
@@ -74,7 +77,7 @@ class Dictionaries:
                 columns = {"doc_id": block["doc_id"], "n_windows": at_least[:, 0], "hits": from_matrix(at_least[:, 1:])}
                 yield pa.record_batch(columns)
 
-        spaced = F.transform(F.array(F.concat_ws(" ", _windows())), lambda text: F.when(text != "", text))[0]
+        spaced = let(F.concat_ws(" ", _windows()), lambda text: F.when(text != "", text))
         texts = docs.select(F.col("doc_id").cast("long"), spaced.alias("text"))
         return texts.mapInArrow(compress, "doc_id long, n_windows int, hits array<int>")
 
@@ -116,7 +119,9 @@ def train_dictionaries(examples: DataFrame) -> Dictionaries:
 
     marked = occurrences.where("is_toxic").withColumn("mark", F.explode(_marks(F.col("window"))))
     graded = marked.join(_evidence(texts), "mark").groupBy("example", "window").agg(F.max("nats").alias("nats"))
-    telling = top_per_group(graded, "example", [F.desc("nats"), F.col("window")], TELLING_PER_DOCUMENT)
+    best = top_per_group(graded, "example", [F.desc("nats"), F.col("window")], TELLING_PER_DOCUMENT)
+    share_of_best = F.col("nats") / F.max("nats").over(Window.partitionBy("example"))
+    telling = best.withColumn("share", share_of_best).where(F.col("share") >= LEAST_SHARE_OF_BEST)
     return Dictionaries(_train(telling), _train(occurrences.where("NOT is_toxic")))
 
 
@@ -144,7 +149,7 @@ def _features(hits: Column) -> list[Column]:
 
 
 def _windows() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WINDOW), 0)
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WINDOW_PATTERN), 0)
 
 
 def _marks(window: Column) -> Column:
@@ -156,8 +161,9 @@ def _evidence(texts: DataFrame) -> DataFrame:
     """The marks found mostly in toxic texts, with the log-likelihood ratio, ``nats``, against that being chance."""
     toxic_count, count = texts.agg(F.count_if("is_toxic"), F.count("*")).first()
     share, toxic, ordinary = (toxic_count + 1) / (count + 2), F.col("toxic"), F.col("ordinary")
-    marks = texts.select("is_toxic", F.explode(F.array_distinct(F.flatten(F.transform("windows", _marks)))).alias("mark"))
-    counts = marks.groupBy("mark").agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("ordinary"))
+    mark = F.explode(F.array_distinct(F.flatten(F.transform("windows", _marks)))).alias("mark")
+    by_label = F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("ordinary")
+    counts = texts.select("is_toxic", mark).groupBy("mark").agg(*by_label)
 
     def surprise(seen: Column, expected_share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (toxic + ordinary) / expected_share)).otherwise(0.0)
@@ -176,8 +182,14 @@ def _train(occurrences: DataFrame) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8, split_point=1.0).as_bytes()
 
 
+def _compressed_lengths(windows: Iterable[bytes], compressor: zstandard.ZstdCompressor) -> np.ndarray:
+    """Lengths beyond what every frame takes. A window that is in the dictionary whole takes about one byte."""
+    lengths = np.array([len(compressor.compress(_OPEN + window + _CLOSE + _PADDING)) for window in windows], np.int64)
+    return np.maximum(lengths - len(compressor.compress(_CLOSE + _PADDING)), 0) + 1
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """Both dictionaries get the same settings and no entropy tables, so that only their content sets them apart."""
+    """Both dictionaries get the same size and settings and no entropy tables, so that only content sets them apart."""
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         strategy=zstandard.STRATEGY_LAZY2,
@@ -188,6 +200,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         min_match=6,
         write_content_size=False,
     )
-    dictionary = zstandard.ZstdCompressionDict(content + _CLOSE + _PADDING * 2, zstandard.DICT_TYPE_RAWCONTENT)
+    filled = content.rjust(DICTIONARY_BYTES) + _CLOSE + 2 * _PADDING
+    dictionary = zstandard.ZstdCompressionDict(filled, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)

@@ -52,7 +52,7 @@ class Term(NamedTuple):
     optional: bool = False
 
     def pattern(self) -> str:
-        """The expression in the usual notation, with ``TEXT`` for a slot that varies and ``FIXED`` for one that does not."""
+        """The expression in the usual notation, with ``TEXT`` for a slot that varies and ``FIXED`` for any other."""
         inner, mark = "".join(child.pattern() for child in self.children), "?" * self.optional
         if self.label == GROUP:
             return f"({inner}){'*' if self.optional else '+'}"
