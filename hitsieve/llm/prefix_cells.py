@@ -6,7 +6,8 @@ head). Each shingle elects a leader among the texts that have it in their head,
 their prefix's leaders. Frequent shingles come last in the order, so boilerplate gathers nobody.
 
 Prefixes that are longer by a margin share as many shingles more (Wang, Li and Feng, 2012). A text that meets
-others less often than that has met them by chance, and is left out before any text is fetched.
+others less often than that is left out before any text is fetched. Any other may skip the cells that it has
+least to do with, up to just under half that many shingles: a similar pair still keeps one in common.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitsieve.functions.matrices import to_lists
 from hitsieve.llm.words import in_blocks, shingle_sets
-from hitsieve.operators.joins import lookup_join, salted_join
+from hitsieve.operators.components import relabel
+from hitsieve.operators.joins import salted_join
 from hitsieve.sources.scratch import materialize
 
 DIGEST = "struct<high long, low long>"
@@ -45,7 +47,8 @@ def sketch(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     def sizes_for(count: int) -> tuple[int, int, int, int]:
         overlap, margin = math.ceil(threshold * count), 2 + count // SHINGLES_PER_MARGIN
         least_shared = min(overlap, 2 + overlap // SHINGLES_PER_MARGIN)
-        return count, min(count, count - overlap + margin), count - math.ceil(head_overlap * count) + margin, least_shared
+        head_size = count - math.ceil(head_overlap * count) + margin
+        return count, min(count, count - overlap + margin), head_size, least_shared
 
     def in_order(shingles: np.ndarray) -> np.ndarray:
         return shingles[np.argsort(levels.value[_slots(shingles)], kind="stable")]
@@ -94,7 +97,8 @@ def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
     levels, room = np.zeros(ORDER_SLOTS, np.int8), LARGEST_DEMOTED_SHARE * ORDER_SLOTS
     histogram = sorted(slots.groupBy("level").count().collect(), reverse=True)
     fitting = np.cumsum([count for _, count in histogram]) <= room
-    demoted = slots.where(F.col("level").isin([row["level"] for row, fits in zip(histogram, fitting) if fits])).toArrow()
+    highest = [level for (level, _), fits in zip(histogram, fitting) if fits]
+    demoted = slots.where(F.col("level").isin(highest)).toArrow()
     levels[demoted["slot"].to_numpy()] = demoted["level"].to_numpy()
     return levels
 
@@ -111,10 +115,13 @@ def cell_members(sketches: DataFrame) -> DataFrame:
     both_ends = followers.where("key != leader").select("leader", F.explode(F.array("key", "leader")).alias("key"))
     meetings = materialize(both_ends.groupBy("leader", "key").count(), "meetings")
 
-    per_text = meetings.groupBy("key").agg(F.sum("count").alias("shared"), F.min("leader").alias("cell"))
     demands = texts.groupBy("key").agg(F.min("least_shared").alias("least"), F.max("n_shingles").alias("n_shingles"))
-    eligible = per_text.join(demands, "key").where("shared >= least").select("key", "n_shingles")
+    # A text has at most a row for each shingle of its prefix, so these windows are bounded.
+    per_text = Window.partitionBy("key")
+    weakest_first = per_text.orderBy("count", "leader")
+    sums = {"shared": F.sum("count").over(per_text), "weakest": F.sum("count").over(weakest_first)}
+    kept = meetings.withColumns(sums).join(demands, "key").where("shared >= least AND 2 * weakest >= least")
+    members = materialize(kept.select("leader", "key", "n_shingles"), "members")
     # Near copies elect several leaders. Merging each cell into its leader's first spares them repeated meetings.
-    first_cells = per_text.select(F.col("key").alias("leader"), "cell")
-    members = lookup_join(meetings, first_cells, "leader").select("cell", "key").distinct()
-    return members.join(eligible, "key")
+    first_cells = members.groupBy("key").agg(F.min("leader"))
+    return relabel(members, "leader", first_cells).withColumnRenamed("leader", "cell").distinct()
