@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from hitsieve.sources.scratch import materialize
 
 # Footrule distances are 16-bit numbers.
 MAX_ORDER_LENGTH = 180
-QUERY_BLOCK = 512
+QUERY_BLOCK = 4096
+QUERIES_AT_ONCE = 512
 
 # Given one query's footrule distances to a segment's members, the members whose true scores are wanted.
 Shortlist = Callable[[np.ndarray], np.ndarray]
@@ -46,7 +48,9 @@ class PermutationIndex:
     segments: DataFrame
     segment_count: int
 
-    def search(self, queries: DataFrame, k: int, target_recall: float = 0.98, calibration_queries: int = 200) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, target_recall: float = 0.98, calibration_queries: int = 200
+    ) -> DataFrame:
         """Per query its ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
         Ties go to the smaller id.
@@ -67,7 +71,7 @@ class PermutationIndex:
         return truth.agg(F.percentile("depth", recall)).first()[0] or 0.0
 
     def _nearest(self, queries: DataFrame, k: int, shortlist: Shortlist) -> DataFrame:
-        """The best ``k`` of the shortlisted, each with its ``depth``: the share of its segment that footrule puts first."""
+        """The best ``k`` of the shortlisted. ``depth`` is the share of its segment that footrule ranks before one."""
         pivots, order_length = self.pivots, self.order_length
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +79,9 @@ class PermutationIndex:
                 ids, query_ids = meeting["ids"].values.to_numpy(), meeting["query_ids"].values.to_numpy()
                 vectors, asking = (_padded(meeting[name].values, pivots.shape[1]) for name in ("vectors", "queries"))
                 lists = InvertedFile(*(meeting[name].values.to_numpy() for name in ("edges", "members", "ranks")))
-                footrule, found = lists.footrule(nearest_pivots(asking, pivots, order_length)), []
-                for query_id, query, distances in zip(query_ids, asking, footrule):
+                orders, found = nearest_pivots(asking, pivots, order_length), []
+                footrule = map(lists.footrule, np.split(orders, range(QUERIES_AT_ONCE, len(orders), QUERIES_AT_ONCE)))
+                for query_id, query, distances in zip(query_ids, asking, chain.from_iterable(footrule)):
                     members = shortlist(distances)
                     members = members[ids[members] != query_id]
                     # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
@@ -120,7 +125,8 @@ def build_index(
     def post(segment: pa.Table) -> pa.Table:
         embeddings = segment["embedding"].combine_chunks()
         lists = InvertedFile.of(nearest_pivots(_padded(embeddings, size), pivots, order_length), pivot_count)
-        columns = {"ids": segment["vec_id"].combine_chunks(), "vectors": embeddings.cast(pa.list_(embeddings.type.value_type))}
+        nullable = embeddings.cast(pa.list_(embeddings.type.value_type))
+        columns = {"ids": segment["vec_id"].combine_chunks(), "vectors": nullable}
         columns |= {name: pa.array(values) for name, values in vars(lists).items()}
         one_row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}
         return pa.table({"segment": segment["segment"][:1], **one_row})
