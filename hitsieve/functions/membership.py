@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hitsieve.functions.matrices import from_matrix, to_matrix, with_nulls_of
 
-MAX_NEWTON_STEPS = 200
+TOLERANCE = 1e-12
 
 
 def membership(distances: Column) -> Column:
@@ -58,12 +58,10 @@ def _solve_weights(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_solvable = (gaps == 0).sum(axis=1) < target
     rate = np.zeros(len(gaps))
     unsolved = np.flatnonzero(is_solvable)
-    for _ in range(MAX_NEWTON_STEPS):
-        if not len(unsolved):
-            break
+    while len(unsolved):
         weights = np.exp(-gaps[unsolved] * rate[unsolved, None])
         excess = weights.sum(axis=1) - target
         rate[unsolved] += excess / (gaps[unsolved] * weights).sum(axis=1)
-        unsolved = unsolved[excess > 1e-12]
+        unsolved = unsolved[excess > TOLERANCE]
     sigma = np.divide(1.0, rate, out=np.zeros(len(rate)), where=is_solvable)
     return sigma, np.where(is_solvable[:, None], np.exp(-gaps * rate[:, None]), gaps == 0)

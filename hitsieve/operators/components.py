@@ -114,7 +114,7 @@ def minimum_spanning_forest(edges: DataFrame, weight: str) -> DataFrame:
     edge = F.struct(weight, "low_id", "high_id").alias("edge")
     remaining = materialize(edges.select(edge, F.col("low_id").alias("a"), F.col("high_id").alias("b")), "edges")
     taken = []
-    while not taken or remaining.count() > limits.task_rows(edges.sparkSession):
+    while remaining.count() > limits.task_rows(edges.sparkSession):
         ends = remaining.select(F.explode(F.array("a", "b")).alias("end"), F.struct("edge", "a", "b").alias("choice"))
         lightest = materialize(ends.groupBy("end").agg(F.min("choice").alias("choice")).select("choice.*"), "lightest")
         taken.append(lightest)

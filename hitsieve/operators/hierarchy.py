@@ -83,7 +83,7 @@ def choose_by_excess_of_mass(clusters: DataFrame, point_count: int) -> DataFrame
     The highest clusters that are at least as stable as the best choice among their descendants are
     chosen, but never one that holds all ``point_count`` points.
     """
-    nodes = clusters.select(F.col("cluster").alias("node"), "parent", "children", F.col("stability").alias("value"))
+    nodes = clusters.select(F.col("cluster").alias("node"), "parent", F.col("stability").alias("value"))
     wins = (F.col("value") >= F.col("below")) & (F.col("node.size") < point_count)
     paths = climb(best_totals_below(nodes), mark=F.when(wins, F.col("node")))
     return paths.select(F.col("node").alias("cluster"), F.col("mark").alias("chosen")).dropna()
@@ -128,7 +128,7 @@ def _plan_bands(forest: DataFrame) -> tuple[np.ndarray, list[int]]:
 
     Equal reaches must stay together, so a reach that fills a whole quantile gets a band of its own.
     """
-    count = max(2, limits.task_count(forest.sparkSession, forest.count()))
+    count = limits.task_count(forest.sparkSession, forest.count())
     quantiles = forest.approxQuantile("reach", [index / count for index in range(count + 1)], 0.05 / count)
     values, repeats = np.unique(quantiles, return_counts=True)
     tied = values[repeats > 1]

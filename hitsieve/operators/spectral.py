@@ -8,8 +8,6 @@ random walk ``W / d``, whose trivial eigenvector is constant, and converts to th
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +20,8 @@ from hitsieve.sources.scratch import materialize
 
 SPARE_VECTORS = 5
 FILTER_DEGREE = 5
-MAX_FILTERS = 20
 START_NOISE = 0.01
 
-logger = logging.getLogger(__name__)
-
 
 def spectral_embedding(
     graph: DataFrame, size: int, guess: DataFrame | None = None, tolerance: float = 0.005
@@ -35,7 +30,7 @@ def spectral_embedding(
 
     ``graph`` has ``low_id``, ``high_id`` and ``weight``. A ``guess`` of ``(id, vector)`` on which
     neighbours roughly agree saves iterations. Iteration ends when the mean eigenvalue gains less
-    than ``tolerance``, or cannot gain that much any more.
+    than ``tolerance``, or cannot gain that much any more. Eigenvalues are at most 1, so it does end.
     """
     edges = graph.where(F.col("weight") > 0)
     arcs = edges.select(F.expr("stack(2, low_id, high_id, high_id, low_id)").alias("id", "other"), "weight")
@@ -47,7 +42,7 @@ def spectral_embedding(
 
     width = size + SPARE_VECTORS
     block, reached = _starting_block(degrees, guess, width), -np.inf
-    for _ in range(MAX_FILTERS):
+    while True:
         stored = materialize(block.join(degrees, "id"), "eigenvectors")
         stepped = sparse_product(walk.fillna({"weight": 0.0}), stored, width, hot_keys).toDF("id", "stepped")
         both = F.concat(F.array(F.lit(1.0)), "vector", "stepped")
@@ -60,8 +55,6 @@ def spectral_embedding(
         block, width = stored.select("id", _mixed(mixes).alias("vector")), len(values)
         for shift in _chebyshev_roots(-1.0, np.clip(values[-1], -0.5, 0.9)):
             block = sparse_product(walk.fillna({"weight": -shift}), block, width, hot_keys)
-    else:
-        logger.warning("The eigenvectors were still improving after %d filters.", MAX_FILTERS)
     return stored.select("id", _times_root_degree(_mixed(mixes[:size])).alias("vector"))
 
 

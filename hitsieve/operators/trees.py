@@ -6,6 +6,7 @@ stretches of a path together. Each task does all it can inside its range, and jo
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -57,38 +58,58 @@ def climb(links: DataFrame, mark: Column | None = None) -> DataFrame:
 
 
 def best_totals_below(nodes: DataFrame) -> DataFrame:
-    """For ``(node, parent, children, value)``, add ``below``: the best total of descendants, none above another.
+    """For ``(node, parent, value)``, add ``below``: the best total of descendants, none above another.
 
-    A node is settled once all its children are. Each pass settles at least its lowest range.
+    ``below`` is a sum of terms ``max(floor, below(target) + shift)``, at first one per child. Each pass of
+    this tree contraction (Miller and Reif, 1985) puts in the targets that are settled, and skips those
+    that have one open term left. That takes a logarithmic number of passes on a tree of any shape, and
+    they end early once the open terms fit one task.
     """
-    pending = nodes.select("node", "parent", F.col("children").alias("waiting"), "value", F.lit(0.0).alias("below"))
-    schema = pending.withColumn("owed", F.lit(0.0)).schema.toNullable()
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted(iterate_rows(batches), key=lambda row: row[0])
-        reports: dict[tuple, list[float]] = {row[0]: [] for row in rows}
-        for index, (node, parent, waiting, value, below) in enumerate(rows):
-            waiting, below = waiting - len(reports[node]), below + sum(reports[node])
-            owed = None if waiting else max(value, below)
-            if owed is not None and parent in reports:
-                reports[parent].append(owed)
-                owed = None
-            rows[index] = (node, parent, waiting, value, below, owed)
-        yield to_batch(rows, to_arrow_schema(schema))
-
+    no_target = F.lit(None).cast(nodes.schema["node"].dataType)
+    own_terms = nodes.select("node", no_target.alias("target"), F.lit(0.0).alias("floor"), F.lit(0.0).alias("shift"))
+    terms = own_terms.union(nodes.where("parent IS NOT NULL").select("parent", "node", "value", F.lit(0.0)))
     settled = []
-    while True:
-        tasks = limits.task_count(nodes.sparkSession, pending.count())
-        state = materialize(pending.repartitionByRange(tasks, "node").mapInArrow(settle, schema), "totals")
-        settled.append(state.where("waiting = 0").select("node", "parent", "value", "below"))
-        if tasks == 1:
-            return reduce(DataFrame.union, settled)
-        reports = state.dropna(subset=["parent", "owed"]).groupBy(F.col("parent").alias("node"))
-        reports = reports.agg(F.count("*").alias("reported"), F.sum("owed").alias("reported_total"))
-        pending = (
-            state.where("waiting > 0")
-            .join(reports, "node", "left")
-            .withColumn("waiting", F.col("waiting") - F.coalesce("reported", F.lit(0)))
-            .withColumn("below", F.col("below") + F.coalesce("reported_total", F.lit(0.0)))
-            .select(*pending.columns)
-        )
+    while terms.count() > limits.task_rows(nodes.sparkSession):
+        sums = materialize(_summed(terms), "sums")
+        settled.append(sums.where("open_terms = 0"))
+        substitutes = reduce(DataFrame.union, settled, sums.where("open_terms = 1"))
+        known = sums.where("open_terms > 0").select("node", no_target, "known", F.lit(0.0))
+        terms = materialize(_substituted(terms.where("target IS NOT NULL"), substitutes).union(known), "terms")
+    if settled:
+        terms = _substituted(terms, reduce(DataFrame.union, settled))
+    totals = reduce(DataFrame.union, (each.select("node", "known") for each in settled), _evaluated(terms))
+    return materialize(nodes.select("node", "parent", "value").join(totals, "node"), "totals")
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    is_open = F.col("target").isNotNull()
+    return terms.groupBy("node").agg(
+        F.sum(F.when(~is_open, F.col("floor"))).alias("known"),
+        F.count_if(is_open).alias("open_terms"),
+        F.max(F.when(is_open, F.struct("target", "floor", "shift"))).alias("last"),
+    )
+
+
+def _substituted(terms: DataFrame, sums: DataFrame) -> DataFrame:
+    """Replace each target that is among the sums by its known part and its last open term, if it has one."""
+    joined = lookup_join(terms, sums.withColumnRenamed("node", "target"), "target", "left")
+    gained = F.col("shift") + F.col("known")
+    return joined.select(
+        "node",
+        F.when(gained.isNull(), F.col("target")).otherwise(F.col("last.target")).alias("target"),
+        F.greatest("floor", gained + F.coalesce("last.floor", F.lit(0.0))).alias("floor"),
+        F.coalesce(gained + F.col("last.shift"), "shift").alias("shift"),
+    )
+
+
+def _evaluated(terms: DataFrame) -> DataFrame:
+    """``node`` and ``below`` for terms that are few enough for one task. Targets sort before their nodes."""
+    schema = terms.select("node", F.col("floor").alias("below")).schema.toNullable()
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        below: dict[tuple, float] = defaultdict(float)
+        for node, target, floor, shift in iterate_rows(batches):
+            below[node] += floor if target is None else max(floor, below[target] + shift)
+        yield to_batch(list(below.items()), to_arrow_schema(schema))
+
+    return terms.repartition(1).sortWithinPartitions("node", "floor").mapInArrow(evaluate, schema)
