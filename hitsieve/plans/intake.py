@@ -12,7 +12,7 @@ from hitsieve.functions.labels import MARKETS, RELEVANCE_CODES
 from hitsieve.operators.frames import stack
 from hitsieve.operators.joins import lookup_join, usable_vectors
 from hitsieve.operators.versions import apply_deliveries
-from hitsieve.sources.json_lines import BAD, BLANK, GOOD, bad_lines, good_posts, parse_lines
+from hitsieve.sources.json_lines import BAD, BLANK, GOOD, bad_lines, good_posts, parse_lines, parse_once
 from hitsieve.sources.scratch import materialize, new_folder
 from hitsieve.sources.tables import read_checked_table, read_live_posts, read_table, spread, table_path, write_table
 
@@ -30,7 +30,7 @@ def merge_tagged_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     The result says of each post whether it was kept, replaced or inserted.
     """
     output_dir = output_dir or new_folder(spark, "merged-deliveries")
-    lines = parse_lines(spread(read_table(spark, data_dir, "tagged_lines")))
+    lines = parse_once(spread(read_table(spark, data_dir, "tagged_lines")))
     write_table(bad_lines(lines), table_path(output_dir, "quarantine"))
     merged = apply_deliveries(read_table(spark, data_dir, "train_posts"), good_posts(lines, "line_id"))
     merged = materialize(merged, "merged-posts")

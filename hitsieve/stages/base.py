@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hitsieve.sources import files
 
 _REQUIRED = object()
+_COMPLETE = "metadata/_COMPLETE"
 
 
 class Setting(Param):
@@ -82,22 +83,43 @@ class _StageReader(MLReader):
         return stage
 
 
+class _Successor(MLWriter):
+    """Puts the complete model that waits beside a path in its place, under Spark's rules for overwriting."""
+
+    def saveImpl(self, path: str) -> None:
+        files.rename(self.sparkSession, _beside(path), path)
+
+
 def save_model(spark: SparkSession, model: MLWritable, path: str) -> str:
     """Save a stage or pipeline in place of any older one, and return the path.
 
+    The new model is written in full beside the older one, which is replaced only then. So wherever a run
+    stops, one of the two loads, provided that the file system renames a folder in one step.
+
     Refuses a folder that holds anything but a saved model, and the folder that the model still reads from.
     """
-    if not set(files.list_names(spark, path)) <= {"metadata", "stages", "tables", "inner"}:
-        raise FileExistsError(f"{path} holds something other than a saved model.")
-    if any(files.is_inside(spark, file, path) for table in _tables_of(model) for file in table.inputFiles()[:1]):
-        raise FileExistsError(f"The model was loaded from {path} and cannot be saved over itself.")
-    model.write().session(spark).overwrite().save(path)
+    waiting, sources = _beside(path), [file for table in _tables_of(model) for file in table.inputFiles()[:1]]
+    for folder in (path, waiting):
+        if not set(files.list_names(spark, folder)) <= {"metadata", "stages", "tables", "inner"}:
+            raise FileExistsError(f"{folder} holds something other than a saved model.")
+        if any(files.is_inside(spark, file, folder) for file in sources):
+            raise FileExistsError(f"The model was loaded from {path} and cannot be saved over itself.")
+    if files.exists(spark, f"{waiting}/{_COMPLETE}"):
+        _Successor().session(spark).overwrite().save(path)
+    model.write().session(spark).overwrite().save(waiting)
+    files.touch(spark, f"{waiting}/{_COMPLETE}")
+    _Successor().session(spark).overwrite().save(path)
     return path
 
 
 def load_model(spark: SparkSession, path: str) -> Any:
-    """Load whichever stage or pipeline was saved at a path."""
-    return DefaultParamsReader.loadParamsInstance(path, spark)
+    """Load whichever stage or pipeline was last saved in full at a path."""
+    was_stopped = files.exists(spark, f"{_beside(path)}/{_COMPLETE}")
+    return DefaultParamsReader.loadParamsInstance(_beside(path) if was_stopped else path, spark)
+
+
+def _beside(path: str) -> str:
+    return f"{path.rstrip('/')}.next"
 
 
 def _tables_of(part: Any) -> Iterator[DataFrame]:

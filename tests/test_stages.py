@@ -2,6 +2,8 @@
 
 import math
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from hitsieve.functions.inference import apply_text_model
+from hitsieve.sources import files
 from hitsieve.stages import (
     ColumnSelector,
     DictionaryEncoder,
@@ -124,6 +127,16 @@ def test_saving_leaves_nothing_of_an_older_model(spark, words, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["metadata"]
 
 
+@pytest.mark.parametrize(("stopped_at", "survivor"), [("touch", DictionaryEncoder), ("rename", TopicScorer)])
+def test_a_stopped_save_leaves_a_model_that_loads(spark, words, tmp_path, stopped_at, survivor):
+    path = save_model(spark, DictionaryEncoder(), f"{tmp_path}/model")
+    with patch.object(files, stopped_at, side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        save_model(spark, TopicScorer(words), path)
+    assert type(load_model(spark, path)) is survivor
+    assert load_model(spark, save_model(spark, TopicScorer(words, label="tea"), path))["label"] == "tea"
+    assert [each.name for each in tmp_path.iterdir()] == ["model"]
+
+
 def test_saving_refuses_to_destroy_other_files_or_the_model_itself(spark, words, tmp_path):
     loaded = load_model(spark, save_model(spark, PipelineModel([TopicScorer(words)]), f"{tmp_path}/model"))
     with pytest.raises(FileExistsError, match="over itself"):
