@@ -8,14 +8,17 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import date, datetime, timedelta, timezone
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from hitsieve import plans
+from hitsieve.models import DEFAULTS, ModelSettings, scored_columns
 from hitsieve.plans.inputs import Inputs
-from hitsieve.plans.scoring import SCORED_COLUMNS, score_unfinished_days
+from hitsieve.plans.scoring import score_unfinished_days
 from hitsieve.plans.study import run_study
 from hitsieve.session import build_session
 from hitsieve.sources import scratch
@@ -25,6 +28,9 @@ from hitsieve.stages import TopicScorer, load_model
 from hitsieve.streaming import jobs as streams
 from hitsieve.streaming.folders import line_stream, post_stream
 
+# Rows arrive up to three days out of order, so a day is taken to be complete after this long.
+SETTLING_TIME = timedelta(days=4)
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`hitsieve.plans` that need nothing but ``(spark, data_dir)``, by name."""
@@ -44,11 +50,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.command is _list:
         return _list()
-    if options.command is _run:
-        try:
-            inspect.signature(find_jobs()[options.job]).bind(None, options.input, **dict(options.settings))
-        except TypeError as error:
-            parser.error(f"{options.job}: {error}")
+    try:
+        if options.command is _run:
+            options.settings = _job_arguments(options.job, dict(options.settings), options.discard)
+        elif options.command is _study:
+            options.settings = ModelSettings(**dict(options.settings))
+    except TypeError as error:
+        parser.error(str(error))
     if options.command is _stream and options.job == "score" and not options.model:
         parser.error("scoring a stream needs --model")
     spark = build_session(options.master)
@@ -56,6 +64,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(spark, options)
 
 
+def _job_arguments(name: str, given: dict[str, Any], may_discard: bool) -> dict[str, Any]:
+    """A job's keyword arguments, with the model settings among them gathered. Raises TypeError if they do not fit."""
+    signature = inspect.signature(find_jobs()[name])
+    if "settings" in signature.parameters:
+        given["settings"] = ModelSettings(**{key: given.pop(key) for key in asdict(DEFAULTS) if key in given})
+    signature.bind(None, None, **given)
+    unset = [key for key in list(signature.parameters)[2:] if key.endswith(("_path", "_dir")) and key not in given]
+    if unset and not may_discard:
+        raise TypeError(f"{name} needs --set for {' and '.join(unset)}, or --discard to lose what it makes there")
+    return given
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hitsieve", description="Find the keyword hits that matter to a market.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -68,10 +88,15 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--master", help="Spark master, unless spark-submit sets it")
         return added
 
+    def add_settings(command: argparse.ArgumentParser, what: str) -> None:
+        repeated = {"action": "append", "default": [], "type": _setting}
+        command.add_argument("--set", dest="settings", metavar="NAME=VALUE", help=what, **repeated)
+
     study = add_command("study", _study)
     study.add_argument("--models", required=True, help="folder for the two models")
     study.add_argument("--output", required=True, help="folder for metrics and scored posts")
     study.add_argument("--json", help="folder with train_posts.json and test_posts.json, if not the input folder")
+    add_settings(study, f"model setting: {', '.join(asdict(DEFAULTS))}")
 
     ingest = add_command("ingest", _ingest)
     ingest.add_argument("--output", required=True, help="Parquet folder for the good lines")
@@ -80,14 +105,14 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", _run)
     run.add_argument("job", choices=find_jobs(), metavar="job", help="a name that the list command shows")
     run.add_argument("--result", help="Parquet folder for the returned rows, which are otherwise previewed")
-    run.add_argument(
-        "--set", dest="settings", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="job argument"
-    )
+    run.add_argument("--discard", action="store_true", help="let the job save into scratch, which is removed")
+    add_settings(run, "job argument or model setting")
 
     resume = add_command("resume", _resume)
     resume.add_argument("--model", required=True, help="saved forest or context model")
     resume.add_argument("--output", required=True, help="folder for the scores and the record of finished days")
     resume.add_argument("--max-days", type=int, help="stop after this many days")
+    resume.add_argument("--until", type=date.fromisoformat, help="last day to score; by default four days ago")
 
     stream = add_command("stream", _stream)
     stream.add_argument("job", choices=["clean", "score", "trends", "monitor", "tags"])
@@ -116,7 +141,7 @@ def _list() -> None:
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, evaluate and save both models, and score the untagged posts."""
-    run_study(spark, options.input, options.models, options.output, options.json).show()
+    run_study(spark, options.input, options.models, options.output, options.json, options.settings).show()
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,7 +151,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a single job."""
-    result = find_jobs()[options.job](spark, options.input, **dict(options.settings))
+    result = find_jobs()[options.job](spark, options.input, **options.settings)
     if options.result:
         write_table(result, options.result)
     else:
@@ -136,7 +161,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the fetch days that earlier runs have not finished."""
     posts = read_checked_table(spark, options.input, "live_posts")
-    score_unfinished_days(load_model(spark, options.model), posts, options.output, options.max_days)
+    until = options.until or datetime.now(timezone.utc).date() - SETTLING_TIME
+    score_unfinished_days(load_model(spark, options.model), posts, options.output, options.max_days, until)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -147,10 +173,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.job == "clean":
         job = streams.CleanPosts(spark, folder, inputs.cleaner())
     elif options.job == "score":
-        columns = [*SCORED_COLUMNS["forest"], "fetched_at"]
-        job = streams.ScorePosts(spark, folder, load_model(spark, options.model), columns)
+        model = load_model(spark, options.model)
+        job = streams.ScorePosts(spark, folder, model, [*scored_columns(model), "fetched_at"])
     else:
         totals = streams.TopicTrends if options.job == "trends" else streams.ScoreMonitor
         job = totals(spark, folder, PipelineModel([inputs.cleaner(), TopicScorer(inputs.words)]))
     arrivals = (line_stream if options.job == "tags" else post_stream)(spark, options.inbox)
-    job.start(arrivals, options.every).awaitTermination()
+    job.run(arrivals, options.every)

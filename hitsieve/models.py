@@ -2,26 +2,28 @@
 
 - boosted: layout coordinates and density cluster of the post's sentence vector, and the zero-shot
   topic score of its text, into gradient-boosted trees. Its input needs an ``embedding`` column.
-- forest: five singular-vector coordinates of the mean word vector, into a random forest.
+- forest: singular-vector coordinates of the mean word vector, into a random forest.
 - context: the mean word vector per market, the keyword and the mentions, into a logistic regression.
 """
 
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, Interaction
+from pyspark.ml.feature import Interaction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitsieve.concurrency import run_side_by_side
 from hitsieve.functions.keys import fold_of
 from hitsieve.functions.labels import LABEL, PREDICTION
-from hitsieve.functions.vectors import element_names
+from hitsieve.functions.vectors import SENTENCE_VECTOR_SIZE, element_names
 from hitsieve.operators.frames import stack, with_empty_groups
+from hitsieve.operators.joins import lookup_join, require_width, usable_vectors
 from hitsieve.operators.metrics import area_under_roc, confusion
 from hitsieve.operators.word_model import WordModel
 from hitsieve.sources.scratch import materialize
@@ -29,6 +31,7 @@ from hitsieve.stages import (
     ContextTerms,
     DictionaryEncoder,
     ManifoldClusterer,
+    ManifoldModel,
     MessageCleaner,
     RelevanceClassifier,
     TopicScorer,
@@ -37,10 +40,6 @@ from hitsieve.stages import (
 )
 from hitsieve.stages.words import TOPIC_SCORE
 
-LAYOUT_COLUMNS = element_names("umap", 5)
-BOOSTED_FEATURES = [*LAYOUT_COLUMNS, TOPIC_SCORE, "cluster_label"]
-FOREST_FEATURES = element_names("svd", 5)
-
 TREES = 100
 TREE_DEPTH = 5
 ROW_SHARE_PER_TREE = 0.75
@@ -50,28 +49,80 @@ FOLDS = 3
 SEED = 7
 
 
-def fit_manifold_features(train_vectors: DataFrame, cleaner: MessageCleaner, words: WordModel) -> PipelineModel:
-    """The stages that add ``BOOSTED_FEATURES``. They use no tags."""
-    return PipelineModel([ManifoldClusterer().fit(train_vectors), cleaner, TopicScorer(words)])
-
-
-def fit_svd_features(train_posts: DataFrame, cleaner: MessageCleaner, words: WordModel) -> PipelineModel:
-    """The stages that add ``FOREST_FEATURES``. They use no tags."""
-    return Pipeline(stages=[cleaner, WordMeanEmbedder(words), TruncatedSvd(inputSize=words.size)]).fit(train_posts)
+@dataclass(frozen=True)
+class ModelSettings:
+    """What a user chooses about the features. A saved model remembers all of it.
 
+    The boosted model takes sentence vectors of ``vector_size`` elements and scores texts against the word
+    ``topic``. Its layout has ``dimensions`` axes and keeps ``neighbors`` posts close, down to ``min_dist``. Its
+    clusters measure density at the ``min_samples``-th neighbour and have ``min_cluster_size`` posts or more.
+    The forest reads ``components`` singular-vector coordinates.
+    """
 
-def boosted_trees(max_depth: int = TREE_DEPTH) -> RelevanceClassifier:
+    vector_size: int = SENTENCE_VECTOR_SIZE
+    topic: str = "snacking"
+    dimensions: int = 5
+    neighbors: int = 10
+    min_dist: float = 0.1
+    min_samples: int = 5
+    min_cluster_size: int = 5
+    components: int = 5
+
+    @property
+    def boosted_features(self) -> list[str]:
+        """The columns that the boosted trees read."""
+        return [*element_names("umap", self.dimensions), TOPIC_SCORE, "cluster_label"]
+
+    @property
+    def forest_features(self) -> list[str]:
+        """The columns that the forest reads."""
+        return element_names("svd", self.components)
+
+    def clusterer(self) -> ManifoldClusterer:
+        """The stage that fits layout and clusters."""
+        return ManifoldClusterer(
+            inputSize=self.vector_size,
+            count=self.dimensions,
+            neighbors=self.neighbors,
+            minDist=self.min_dist,
+            minSamples=self.min_samples,
+            minClusterSize=self.min_cluster_size,
+        )
+
+
+DEFAULTS = ModelSettings()
+LAYOUT_COLUMNS = element_names("umap", DEFAULTS.dimensions)
+FOREST_FEATURES = DEFAULTS.forest_features
+
+
+def fit_manifold_features(
+    train_vectors: DataFrame, cleaner: MessageCleaner, words: WordModel, settings: ModelSettings = DEFAULTS
+) -> PipelineModel:
+    """The stages that add the boosted model's features. They use no tags."""
+    require_width(train_vectors, settings.vector_size)
+    return PipelineModel([settings.clusterer().fit(train_vectors), cleaner, TopicScorer(words, label=settings.topic)])
+
+
+def fit_svd_features(
+    train_posts: DataFrame, cleaner: MessageCleaner, words: WordModel, settings: ModelSettings = DEFAULTS
+) -> PipelineModel:
+    """The stages that add the forest's features. They use no tags."""
+    reduction = TruncatedSvd(inputSize=words.size, count=settings.components)
+    return Pipeline(stages=[cleaner, WordMeanEmbedder(words), reduction]).fit(train_posts)
+
+
+def boosted_trees(settings: ModelSettings = DEFAULTS, max_depth: int = TREE_DEPTH) -> RelevanceClassifier:
     """The boosted model's learner."""
     trees = GBTClassifier(
         maxIter=TREES, maxDepth=max_depth, stepSize=BOOSTING_STEP, subsamplingRate=ROW_SHARE_PER_TREE, seed=SEED
     )
-    return RelevanceClassifier(trees, featureCols=BOOSTED_FEATURES)
+    return RelevanceClassifier(trees, featureCols=settings.boosted_features)
 
 
-def random_forest() -> RelevanceClassifier:
+def random_forest(settings: ModelSettings = DEFAULTS) -> RelevanceClassifier:
     """The forest model's learner."""
     trees = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, subsamplingRate=ROW_SHARE_PER_TREE, seed=SEED)
-    return RelevanceClassifier(trees, featureCols=FOREST_FEATURES)
+    return RelevanceClassifier(trees, featureCols=settings.forest_features)
 
 
 def fit_model(features: PipelineModel, learner: RelevanceClassifier, train_posts: DataFrame) -> PipelineModel:
@@ -80,16 +131,34 @@ def fit_model(features: PipelineModel, learner: RelevanceClassifier, train_posts
     return PipelineModel([*features.stages, learner.fit(examples)])
 
 
+def predict(model: PipelineModel, posts: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
+    """The posts with all that a model adds. A boosted one takes each post's ``embedding`` from ``vectors`` by key.
+
+    Vectors are placed on their own, so that only a few coordinates are joined to the posts, and only once.
+    """
+    layout, *later_stages = model.stages
+    if not isinstance(layout, ManifoldModel):
+        return model.transform(posts)
+    require_width(vectors, layout["inputSize"])
+    places = layout.transform(usable_vectors(vectors, key, layout["inputSize"])).drop("embedding")
+    placed = lookup_join(posts, materialize(places, "places"), key, "left", drop_repeats=True)
+    return PipelineModel(later_stages).transform(placed)
+
+
+def scored_columns(model: PipelineModel) -> list[str]:
+    """What is stored of a post that the boosted model or the forest scored: its text, features and verdict."""
+    features = sorted(model.stages[-1]["featureCols"], key=lambda name: name == TOPIC_SCORE)
+    return ["_unit_id", "message", "message_norm", *features, "probability", PREDICTION]
+
+
 def fit_context_model(train_posts: DataFrame, cleaner: MessageCleaner, words: WordModel) -> PipelineModel:
     """Fit the context model. Its market interaction lets the same text be relevant to one market and not another."""
     labelled = DictionaryEncoder().transform(train_posts).where(F.col(LABEL).isNotNull())
     fixed = [cleaner, WordMeanEmbedder(words), ContextTerms(vectorSize=words.size)]
-    columns = ["_unit_id", "market_terms", "context_terms", "text_direction", LABEL]
+    columns = ["_unit_id", "market", "context", "text_direction", LABEL]
     examples = materialize(PipelineModel(fixed).transform(labelled).select(*columns), "context-examples")
     regression = LogisticRegression(regParam=1.0 / max(examples.count(), 1), standardization=False, tol=1e-4)
     learned = [
-        CountVectorizer(inputCol="market_terms", outputCol="market", vocabSize=32, binary=True),
-        CountVectorizer(inputCol="context_terms", outputCol="context", vocabSize=2**16, binary=True),
         Interaction(inputCols=["market", "text_direction"], outputCol="text_by_market"),
         RelevanceClassifier(regression, featureCols=["text_direction", "text_by_market", "market", "context"]),
     ]

@@ -1,31 +1,20 @@
-"""Dividing a vector space into Voronoi cells, so that near points meet in the same task."""
+"""The geometry of Voronoi cells, on the bounded arrays of points that one task holds."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from hitsieve import limits
-from hitsieve.functions.keys import uniform_of
-from hitsieve.functions.lookups import constant
-from hitsieve.functions.matrices import from_matrix, to_lists, to_matrix, unit_rows
+from hitsieve.functions.matrices import to_matrix, unit_rows
 
 COSINE, EUCLIDEAN = "cosine", "euclidean"
 
-MAX_REGIONS = 512
-MAX_PIVOT_ELEMENTS = 16_000_000
 SAMPLES_PER_CELL = 32
-FEWEST_POINTS_PER_CELL = 128
 PAIRS_AT_ONCE = 4_000_000
 ROUNDING_MARGIN = 1e-12
 
-# The centres of the regions, the number of each region's first cell, and the centres of all cells.
-Atlas = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 def embed(vectors: pa.Array | pa.ChunkedArray, metric: str) -> np.ndarray:
     """Vectors as points whose Euclidean distances are ordered like their distances under the metric."""
@@ -77,107 +66,39 @@ def pivots_in_reach(points: np.ndarray, squared_radii: np.ndarray, pivots: np.nd
     return excess - ROUNDING_MARGIN * squares <= 2.0 * np.sqrt(squared_radii)[:, None] * separations[home_of]
 
 
-def home_cells(points: np.ndarray, atlas: Atlas) -> np.ndarray:
-    """The nearest cell within each point's nearest region."""
-    regions, starts, pivots = atlas
-    region = nearest_pivot(points, regions)
-    cells = starts[region]
-    for number in np.unique(region):
-        rows = region == number
-        cells[rows] += nearest_pivot(points[rows], pivots[starts[number] : starts[number + 1]])
-    return cells
+def split_sample(sample: np.ndarray, count: int, least_points: int) -> np.ndarray | None:
+    """Two to ``count`` centres that each have ``least_points`` of the sample, or None if there are not two such."""
+    if squared_lengths(sample - sample[0]).max() <= ROUNDING_MARGIN * squared_lengths(sample).max():
+        return None
+    pivots = choose_pivots(sample, count)
+    pivots = pivots[np.bincount(nearest_pivot(sample, pivots), minlength=len(pivots)) >= least_points]
+    return pivots if len(pivots) > 1 else None
 
 
-def reached_cells(points: np.ndarray, squared_radii: np.ndarray, atlas: Atlas) -> pa.ListArray:
-    """Per point, all cells that may hold something within its radius."""
-    regions, starts, pivots = atlas
-    pairs = []
-    for chunk in in_chunks(len(points), max(len(regions), *np.diff(starts))):
-        is_near = pivots_in_reach(points[chunk], squared_radii[chunk], regions)
-        for number in np.flatnonzero(is_near.any(axis=0)):
-            rows, (first, end) = chunk.start + np.flatnonzero(is_near[:, number]), starts[number : number + 2]
-            row, cell = np.nonzero(pivots_in_reach(points[rows], squared_radii[rows], pivots[first:end]))
-            pairs.append(np.stack([rows[row], first + cell]))
-    point, cell = np.concatenate(pairs, axis=1)
-    return to_lists(pa.array(cell[np.argsort(point)], pa.int32()), np.bincount(point, minlength=len(points)))
-
-
-class CellGrid:
-    """Assigns the rows of a table to blocks of bounded size: a ``cell``, and a ``shard`` of crowded cells.
-
-    Up to ``MAX_REGIONS`` regions are fitted to a sample of the ``(id, vector)`` points, with
-    ``SAMPLES_PER_CELL`` points for each. A table that needs more cells than that has each region
-    subdivided by a task of its own. Samples only decide where work is done, never its result.
-    """
+def rows_by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell with the numbers of its rows."""
+    order = np.argsort(cells, kind="stable")
+    names, starts = np.unique(cells[order], return_index=True)
+    return zip(names.tolist(), np.split(order, starts[1:]))
+
 
-    def __init__(self, points: DataFrame, metric: str):
-        spark = points.sparkSession
-        self.metric = metric
-        self.point_count, width = points.agg(F.count("*"), F.max(F.array_size("vector"))).first()
-        if not self.point_count:
-            return
-        block_points = limits.block_points(spark)
-        for_all_cores = min(2 * spark.sparkContext.defaultParallelism, self.point_count // FEWEST_POINTS_PER_CELL)
-        wanted = max(for_all_cores, math.ceil(4 * self.point_count / block_points))
-        cell_count = min(wanted, MAX_PIVOT_ELEMENTS // width)
-
-        region_count = min(cell_count, MAX_REGIONS)
-        sample, share = self._sample(points, region_count)
-        regions, sizes = _fit_cells(sample.toArrow()["vector"], metric, region_count)
-        atlas = (regions, np.arange(len(regions) + 1), regions)
-        if cell_count > region_count:
-            sample, share = self._sample(points, cell_count)
-            atlas, sizes = _subdivide(sample, metric, regions, cell_count / (share * self.point_count))
-        self.shard_counts = np.ceil(sizes / share / block_points).astype(int)
-        self.atlas = spark.sparkContext.broadcast(atlas)
-
-    def _sample(self, points: DataFrame, cell_count: int) -> tuple[DataFrame, float]:
-        share = min(1.0, SAMPLES_PER_CELL * cell_count / self.point_count)
-        return points.where(uniform_of(F.col("id")) < share).select("vector"), share
-
-    def shards_of(self, cell: Column) -> Column:
-        """The number of shards of a cell."""
-        return per_cell(self.shard_counts, cell)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``cell`` and ``shard`` to rows with an ``id`` and a ``vector``."""
-        atlas, metric = self.atlas, self.metric
-
-        @F.arrow_udf("int")
-        def home_cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(home_cells(embed(vectors, metric), atlas.value), pa.int32())
-
-        placed = rows.withColumn("cell", home_cell("vector"))
-        return placed.withColumn("shard", F.pmod(F.hash("id", F.lit("shard")), self.shards_of(F.col("cell"))))
-
-
-def per_cell(values: np.ndarray, cell: Column) -> Column:
-    """A cell's entry in a list of integers."""
-    return constant(values.tolist(), "array<int>")[cell]
-
-
-def _fit_cells(sample: pa.ChunkedArray, metric: str, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centres, and the number of distinct sample points nearest to each, which is never zero."""
-    distinct = np.unique(embed(sample, metric), axis=0)
-    pivots = choose_pivots(distinct, count)
-    used, sizes = np.unique(nearest_pivot(distinct, pivots), return_counts=True)
-    return pivots[used], sizes
-
-
-def _subdivide(sample: DataFrame, metric: str, regions: np.ndarray, cells_per_row: float) -> tuple[Atlas, np.ndarray]:
-    """The cells of all regions, and the number of sample points in each."""
-
-    @F.arrow_udf("long")
-    def region_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(nearest_pivot(embed(vectors, metric), regions))
-
-    def fit_region(rows: pa.Table) -> pa.Table:
-        pivots, sizes = _fit_cells(rows["vector"], metric, round(cells_per_row * len(rows)))
-        columns = [rows["region"][: len(sizes)], np.arange(len(sizes)), from_matrix(pivots), sizes]
-        return pa.table(columns, ["region", "number", "pivot", "size"])
-
-    by_region = sample.distinct().withColumn("region", region_of("vector")).groupBy("region")
-    cells = by_region.applyInArrow(fit_region, "region long, number long, pivot array<double>, size long").toArrow()
-    cells = cells.sort_by([("region", "ascending"), ("number", "ascending")])
-    used, starts = np.unique(cells["region"], return_index=True)
-    return (regions[used], np.append(starts, len(cells)), to_matrix(cells["pivot"])), cells["size"].to_numpy()
+def step_down(
+    points: np.ndarray, cells: np.ndarray, centres: Mapping[int, np.ndarray], squared_radii: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point's number and a child of its cell: the nearest one, or all that its radius reaches.
+
+    A cell without ``centres`` is a leaf, and keeps its points. Children get random names that follow from the parent's.
+    """
+    pairs = []
+    for cell, rows in rows_by_cell(cells):
+        if (pivots := centres.get(cell)) is None:
+            pairs.append((rows, cells[rows]))
+            continue
+        children = np.random.default_rng(cell).integers(2**63, size=len(pivots))
+        if squared_radii is None:
+            pairs.append((rows, children[nearest_pivot(points[rows], pivots)]))
+            continue
+        for some in (rows[chunk] for chunk in in_chunks(len(rows), len(pivots))):
+            row, child = np.nonzero(pivots_in_reach(points[some], squared_radii[some], pivots))
+            pairs.append((some[row], children[child]))
+    return tuple(map(np.concatenate, zip(*pairs)))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from hitsieve import limits
 from hitsieve.functions.vectors import SENTENCE_VECTOR_SIZE, is_usable
+from hitsieve.sources.schemas import SchemaError
 
 MAX_HOT_KEYS = 1000
 SIGHTINGS_OF_A_HOT_KEY = 100
 MIN_SALTS = 256
+# Fewer vectors of another width than this may be damaged ones, which count as missing.
+VECTORS_OF_ANOTHER_ENCODER = 20
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
@@ -80,6 +83,15 @@ def salted_join(
     return salted.join(once_per(copies, key, "_salt"), [key, "_salt"], how).drop("_salt")
 
 
+def require_width(vectors: DataFrame, size: int) -> None:
+    """Refuse vectors of another encoder, all of which would count as unusable. The first that fits ends the check."""
+    widths = vectors.select(F.array_size("embedding").alias("width"))
+    if widths.where(F.col("width") == size).isEmpty():
+        counts = widths.where("width > 0").groupBy("width").count().where(F.col("count") >= VECTORS_OF_ANOTHER_ENCODER)
+        if commonest := counts.orderBy(F.desc("count")).first():
+            raise SchemaError(f"The vectors have {commonest['width']} elements, but the model's vector_size is {size}.")
+
+
 def usable_vectors(vectors: DataFrame, key: str, size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """The key and ``embedding`` of the rows that have a usable vector."""
     return vectors.where(is_usable(F.col("embedding"), size)).select(key, "embedding")

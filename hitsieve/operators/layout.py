@@ -2,7 +2,8 @@
 
 The objective is UMAP's cross-entropy (McInnes, Healy and Melville, 2018). Points are grouped into
 blocks of near points. In a sweep, every task moves its own block for some epochs while neighbours
-in other blocks stand still; a join then brings everyone up to date for the next sweep.
+in other blocks stand still; a join then brings everyone up to date for the next sweep. Blocks and
+seeds follow from the points and the arguments, so the layout is the same on a cluster of any size.
 """
 
 from __future__ import annotations
@@ -15,16 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitsieve import limits
 from hitsieve.functions.keys import random_vector, uniform_of
 from hitsieve.functions.matrices import from_matrix, to_matrix
 from hitsieve.functions.vectors import dot_products, unit_vector
-from hitsieve.operators.cells import EUCLIDEAN, CellGrid, per_cell, squared_lengths
+from hitsieve.operators.cell_trees import grow_trees
+from hitsieve.operators.cells import EUCLIDEAN, squared_lengths
 from hitsieve.operators.joins import lookup_join
 from hitsieve.operators.linalg import gram, leading_basis
 from hitsieve.operators.spectral import spectral_embedding
 from hitsieve.sources.scratch import materialize
 
+BLOCKS_PER_TASK = 4
 SWEEPS = 4
 EPOCHS_PER_SWEEP = 50
 FIRST_STEP = 0.5
@@ -33,6 +35,8 @@ MAX_FORCE = 4.0
 LANDMARKS = 512
 START_SPREAD = 5.0
 START_NOISE = 1e-3
+# Sums differ in their last bits with the number of tasks, and the descent would magnify that.
+START_DECIMALS = 6
 
 
 def principal_layout(points: DataFrame, width: int, size: int) -> DataFrame:
@@ -43,7 +47,8 @@ def principal_layout(points: DataFrame, width: int, size: int) -> DataFrame:
     mean = moments[0, 1:]
     spreads, axes = leading_basis(moments[1:, 1:] - np.outer(mean, mean), size)
     axes *= START_SPREAD / max(spreads[0], 1e-6)
-    return _shaken_apart(points, dot_products(with_constant, np.column_stack([-axes @ mean, axes])), size)
+    projection = np.column_stack([-axes @ mean, axes]).round(START_DECIMALS)
+    return _shaken_apart(points, dot_products(with_constant, projection), size)
 
 
 def spectral_layout(graph: DataFrame, size: int, guess: DataFrame) -> DataFrame:
@@ -59,26 +64,24 @@ def _shaken_apart(points: DataFrame, position: Column, size: int) -> DataFrame:
     return points.select("id", apart.alias("vector"))
 
 
-def optimize_layout(graph: DataFrame, start: DataFrame, min_dist: float, seed: int) -> DataFrame:
+def optimize_layout(graph: DataFrame, start: DataFrame, min_dist: float, block_size: int, seed: int) -> DataFrame:
     """Refine ``(id, vector)`` positions against a graph from :func:`hitsieve.operators.fuzzy.fuzzy_union`."""
-    spark = start.sparkSession
     start = materialize(start, "first-layout")
-    grid = CellGrid(start, EUCLIDEAN)
-    if grid.point_count < 2:
+    if (point_count := start.count()) < 2:
         return start
-    block = per_cell(np.cumsum(grid.shard_counts) - grid.shard_counts, F.col("cell")) + F.col("shard")
-    positions = materialize(grid.assign(start).select("id", block.alias("block"), "vector"), "layout")
+    blocks = grow_trees(start, point_count, EUCLIDEAN, block_size).assign(start)
+    positions = materialize(blocks.select("id", F.col("cell").alias("block"), "vector"), "layout")
     arcs = materialize(_listed_arcs(graph).join(positions.select("id", "block"), "id"), "layout-arcs")
 
-    by_size = 8 * grid.point_count // limits.block_points(spark)
-    tasks = min(int(grid.shard_counts.sum()), max(spark.sparkContext.defaultParallelism, by_size))
-    relax = partial(_relax_block, curve=_fit_curve(min_dist), point_count=grid.point_count)
+    # A block is little data and much work, so Spark must not merge these tasks by their size.
+    tasks = max(start.sparkSession.sparkContext.defaultParallelism, point_count // (BLOCKS_PER_TASK * block_size))
+    relax = partial(_relax_block, curve=_fit_curve(min_dist), point_count=point_count)
     all_steps = np.linspace(FIRST_STEP, 0.0, SWEEPS * EPOCHS_PER_SWEEP, endpoint=False)
     for sweep, steps in enumerate(np.split(all_steps, SWEEPS)):
-        landmarks = positions.where(uniform_of(F.col("id"), F.lit(sweep)) < LANDMARKS / grid.point_count).toArrow()
+        landmarks = positions.where(uniform_of(F.col("id"), F.lit(sweep)) < LANDMARKS / point_count).toArrow()
         move = partial(relax, landmarks=landmarks.sort_by("id"), steps=steps, seed=[seed, sweep])
         ends = lookup_join(arcs, positions.select(F.col("id").alias("other"), F.col("vector").alias("end")), "other")
-        own, pulling = (side.repartitionById(tasks, "block").groupBy("block") for side in (positions, ends))
+        own, pulling = (side.repartition(tasks, "block").groupBy("block") for side in (positions, ends))
         moved = own.cogroup(pulling).applyInArrow(lambda points, edges: move(points, edges), positions.schema)
         positions = materialize(moved, "layout")
     return positions.select("id", "vector")

@@ -1,59 +1,47 @@
-"""Nearest-neighbour joins between tables of ``(id, vector)`` points, without comparing all pairs.
+"""Exact nearest-neighbour joins between tables of ``(id, vector)`` points, without comparing all pairs.
 
 The join follows Lu, Shen, Chen and Ooi (2012). Points are grouped into Voronoi cells. A query first
 meets the points of its own cell, which gives a radius that its neighbours cannot lie beyond, and
 is then sent to just those other cells that the radius reaches into. Both meetings are cogroups of
 tiles with a bounded number of points and of queries.
 
-With ``thoroughness`` 1 the result is exact. A lower value skips the cells whose border is further
-away than that fraction of the radius; distances stay true, but a few neighbours may be missed.
-
 Neighbours come as an array of ``struct<distance, id, ...>``, nearest first and ties by id.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from hitsieve import limits
 from hitsieve.functions.keys import digest_of
-from hitsieve.functions.matrices import with_nulls_of
-from hitsieve.operators.cells import CellGrid, embed, per_cell, reached_cells
-from hitsieve.operators.joins import lookup_join
+from hitsieve.operators.cell_trees import grow_trees, meet_in_tiles
+from hitsieve.operators.cells import embed
 from hitsieve.operators.point_block import PointBlock
 from hitsieve.sources.scratch import materialize
 
-EXACT, APPROXIMATE = 1.0, 0.35
-
-_PLACE = ("cell", "shard")
+# Cells are made smaller to keep all cores busy, but not below this. An exact result does not depend on them.
+SMALLEST_CELL_LIMIT = 4096
 
 
-def neighbor_lists(
-    points: DataFrame, k: int, metric: str, thoroughness: float = EXACT, are_distinct: bool = False
-) -> DataFrame:
+def neighbor_lists(points: DataFrame, k: int, metric: str, are_distinct: bool = False) -> DataFrame:
     """Each point's unique ``id`` and its ``k`` nearest other points as ``neighbors``.
 
     Saying that the vectors ``are_distinct`` saves the step that looks for crowds of copies.
     """
     points = points.select("id", "vector")
-    grid = CellGrid(points, metric)
-    if not grid.point_count:
-        return points.select("id", F.array().cast(_neighbors_type(points)).alias("neighbors"))
-    placed = materialize(grid.assign(points), "placed-points")
-    candidates = placed if are_distinct else materialize(_without_surplus_copies(placed, k + 1), "candidates")
-    found = _search_cells(placed, candidates, grid, k + 1, thoroughness)
+    candidates = points if are_distinct else materialize(first_copies(points, k + 1), "candidates")
+    return without_self(search_exactly(points, candidates, k + 1, metric), k)
+
+
+def without_self(lists: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` neighbours other than the point itself."""
     others = F.filter("neighbors", lambda neighbor: neighbor["id"] != F.col("id"))
-    return found.select("id", F.slice(others, 1, k).alias("neighbors"))
+    return lists.select("id", F.slice(others, 1, k).alias("neighbors"))
 
 
 def ranked_neighbors(lists: DataFrame) -> DataFrame:
@@ -67,132 +55,60 @@ def ranked_neighbors(lists: DataFrame) -> DataFrame:
     )
 
 
-class FittedPoints:
-    """The points of a fitted model, among which the neighbours of unseen rows are looked up.
-
-    Points that are measured to be under the broadcast limit go to every task, so that any number of
-    rows is searched without a shuffle. Otherwise the rows' distinct vectors are joined by cell.
-    """
-
-    def __init__(self, points: DataFrame, k: int, metric: str, thoroughness: float = EXACT):
-        self.points, self.k, self.metric, self.thoroughness = points, k, metric, thoroughness
-
-    @cached_property
-    def _total_bytes(self) -> int:
-        return limits.measured_bytes(self.points)
-
-    @cached_property
-    def _shipped(self) -> Broadcast:
-        return self.points.sparkSession.sparkContext.broadcast(_without_surplus_copies(self.points, self.k).toArrow())
-
-    def with_neighbors(self, rows: DataFrame, vector_col: str, output_col: str) -> DataFrame:
-        """Add each row's neighbours, with all columns of the points; null without a vector or without points."""
-        if not self._total_bytes:
-            return rows.withColumn(output_col, F.lit(None).cast(_neighbors_type(self.points)))
-        if self._total_bytes <= limits.broadcast_bytes(rows.sparkSession):
-            return rows.withColumn(output_col, self._search_shipped(F.col(vector_col)))
-        return self._search_by_join(rows, vector_col, output_col)
-
-    def _search_shipped(self, vector: Column) -> Column:
-        shipped, k, metric, thoroughness = self._shipped, self.k, self.metric, self.thoroughness
-        result_type = _neighbors_type(self.points)
-
-        @F.arrow_udf(result_type)
-        def nearest_points(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            block = PointBlock(shipped.value, metric)
-            for vectors in batches:
-                if vectors.null_count == len(vectors):
-                    yield pa.nulls(len(vectors), to_arrow_type(result_type))
-                else:
-                    yield with_nulls_of(vectors, block.nearest(embed(vectors.drop_null(), metric), k, thoroughness)[0])
-
-        return nearest_points(vector)
-
-    def _search_by_join(self, rows: DataFrame, vector_col: str, output_col: str) -> DataFrame:
-        grid = CellGrid(self.points, self.metric)
-        points = materialize(grid.assign(_without_surplus_copies(self.points, self.k)), "placed-points")
-        keyed = materialize(rows.withColumn("_digest", digest_of(F.col(vector_col))), "rows-to-place")
-        vectors = keyed.select("_digest", vector_col).toDF("id", "vector").dropna().distinct()
-        queries = materialize(grid.assign(vectors), "placed-queries")
-        found = _search_cells(queries, points, grid, self.k, self.thoroughness)
-        return lookup_join(keyed, found.toDF("_digest", output_col), "_digest", "left").drop("_digest")
-
-
-def _neighbors_type(points: DataFrame) -> ArrayType:
-    details = [field for field in points.schema.toNullable() if field.name not in ("vector", *_PLACE)]
+def neighbors_type(points: DataFrame) -> ArrayType:
+    """The type of a list of neighbours among these points."""
+    details = [field for field in points.schema.toNullable() if field.name not in ("vector", "cell")]
     return ArrayType(StructType([StructField("distance", DoubleType()), *details]))
 
 
-def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+def first_copies(points: DataFrame, k: int, digest: Column | None = None) -> DataFrame:
     """Of equal vectors only the ``k`` smallest ids can ever be chosen. Spark applies this limit map-side too."""
-    digest = digest_of(F.col("vector"))
+    digest = digest_of(F.col("vector")) if digest is None else digest
     copy_number = F.row_number().over(Window.partitionBy(digest["high"], digest["low"]).orderBy("id"))
     return points.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy")
 
 
-def _search_cells(queries: DataFrame, points: DataFrame, grid: CellGrid, k: int, thoroughness: float) -> DataFrame:
-    """``id`` and ``neighbors`` of each query; both tables have been assigned to the grid."""
-    atlas, metric = grid.atlas, grid.metric
-    neighbors = StructField("neighbors", _neighbors_type(points))
-    onward = [StructField("squared_radius", DoubleType()), StructField("reached", ArrayType(IntegerType()))]
-    at_home = StructType([*queries.schema.toNullable(), neighbors, *onward])
-    abroad = StructType([at_home["id"], neighbors])
-
-    def search_home(asking: pa.Table, block: pa.Table) -> pa.Table:
-        vectors = embed(asking["vector"], metric)
-        if len(block):
-            found, radii = PointBlock(block, metric).nearest(vectors, k, thoroughness)
-        else:
-            found, radii = pa.array([[]] * len(asking), to_arrow_type(neighbors.dataType)), np.full(len(asking), np.inf)
-        reached = reached_cells(vectors, thoroughness**2 * radii, atlas.value)
-        return pa.table([*asking.columns, found, radii, reached], at_home.names)
-
-    def search_abroad(asking: pa.Table, block: pa.Table) -> pa.Table | None:
+def search_exactly(queries: DataFrame, points: DataFrame, k: int, metric: str) -> DataFrame:
+    """``id`` and ``neighbors`` of each ``(id, vector)`` query. The neighbours have all columns of the points."""
+    spark, point_count = points.sparkSession, points.count()
+    most_rows = point_count if queries is points else max(point_count, queries.count())
+    per_core = max(SMALLEST_CELL_LIMIT, point_count // spark.sparkContext.defaultParallelism)
+    tree = grow_trees(points, point_count, metric, min(per_core, limits.block_points(spark)))
+    if not tree.levels:
+        return merge_lists(search_cells(tree.assign(queries), tree.assign(points), k, metric, most_rows), k)
+
+    placed = materialize(tree.assign(points), "placed-points")
+    at_home = placed if queries is points else materialize(tree.assign(queries), "placed-queries")
+    first = materialize(search_cells(at_home, placed, k, metric, most_rows), "home-neighbors")
+    # In a crowded cell a query has met several tiles, and each radius is enough.
+    onward = first.groupBy("id", F.col("cell").alias("home")).agg(
+        F.first("vector").alias("vector"), F.min("squared_radius").alias("squared_radius")
+    )
+    visits = tree.assign(onward).where("cell != home").drop("home")
+    return merge_lists(first.unionByName(search_cells(visits, placed, k, metric, most_rows)), k)
+
+
+def search_cells(queries: DataFrame, points: DataFrame, k: int, metric: str, most_rows: float = math.inf) -> DataFrame:
+    """Add each query's ``neighbors`` among the points of its ``cell``, and a ``squared_radius`` that holds them.
+
+    A radius that the query brings limits the search. A crowded cell gives it a row for each of its tiles.
+    """
+    own = [field for field in queries.schema.toNullable() if field.name != "squared_radius"]
+    found = [StructField("neighbors", neighbors_type(points)), StructField("squared_radius", DoubleType())]
+    schema = StructType([*own, *found])
+
+    def search(asking: pa.Table, block: pa.Table) -> pa.Table | None:
         if not len(block):
             return None
-        radii = asking["squared_radius"].to_numpy()
-        found, _ = PointBlock(block, metric).nearest(embed(asking["vector"], metric), k, thoroughness, radii)
-        return pa.table([asking["id"], found], abroad.names).filter(found.value_lengths().to_numpy() > 0)
-
-    first = materialize(_meet_in_tiles(queries, points, grid, search_home, at_home), "home-neighbors")
-    visits = (
-        first.withColumnsRenamed({"cell": "home_cell", "shard": "home_shard"})
-        .withColumn("cell", F.explode("reached"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), grid.shards_of(F.col("cell")) - 1)))
-        .where((F.col("cell") != F.col("home_cell")) | (F.col("shard") != F.col("home_shard")))
-        .select("id", "vector", "squared_radius", *_PLACE)
-    )
-    partial_lists = first.select("id", "neighbors").union(_meet_in_tiles(visits, points, grid, search_abroad, abroad))
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)
-    return partial_lists.groupBy("id").agg(best.alias("neighbors"))
-
-
-def _meet_in_tiles(
-    queries: DataFrame,
-    points: DataFrame,
-    grid: CellGrid,
-    search: Callable[[pa.Table, pa.Table], pa.Table | None],
-    schema: StructType,
-) -> DataFrame:
-    """Run ``search`` on each block's queries and points. Crowds of queries are sliced, and the block copied."""
-    spark = queries.sparkSession
-    block_points = limits.block_points(spark)
-    counts = queries.groupBy("cell").count().toArrow()
-    demand = np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), minlength=len(grid.shard_counts))
-    slice_counts = np.ceil(demand / grid.shard_counts / block_points).astype(int)
-    tile_counts = slice_counts * grid.shard_counts
-
-    slices = per_cell(slice_counts, F.col("cell"))
-    first_tile = per_cell(np.cumsum(tile_counts) - tile_counts, F.col("cell")) + F.col("shard") * slices
-    sliced = queries.withColumn("tile", first_tile + F.pmod(F.hash("id", F.lit("slice")), slices))
-    copied = points.where(slices > 0).withColumn("tile", F.explode(F.sequence(first_tile, first_tile + slices - 1)))
-
-    def search_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
-        found = search(asking.drop_columns("tile"), block.drop_columns([*_PLACE, "tile"])) if len(asking) else None
-        return to_arrow_schema(schema).empty_table() if found is None else found.cast(to_arrow_schema(schema))
-
-    by_size = math.ceil(8 * demand.sum() / block_points)
-    tasks = max(1, min(int(tile_counts.sum()), max(spark.sparkContext.defaultParallelism, by_size)))
-    # Renaming gives the points columns of their own, which a cogroup of a table with itself needs.
-    sides = [side.repartitionById(tasks, "tile").groupBy("tile") for side in (sliced, copied.toDF(*copied.columns))]
-    return sides[0].cogroup(sides[1]).applyInArrow(search_tile, schema)
+        radii = asking["squared_radius"].to_numpy() if "squared_radius" in asking.column_names else None
+        lists, radii = PointBlock(block.drop_columns("cell"), metric).nearest(embed(asking["vector"], metric), k, radii)
+        return pa.table([*(asking[field.name] for field in own), lists, radii], schema.names)
+
+    return meet_in_tiles(queries, points, search, schema, most_rows)
+
+
+def merge_lists(partial_lists: DataFrame, k: int) -> DataFrame:
+    """Per ``id``, the ``k`` nearest of the distinct ``neighbors`` in its rows."""
+    found = F.sort_array(F.flatten(F.collect_list("neighbors"))).alias("found")
+    is_new = F.filter("found", lambda each, at: ~each["id"].eqNullSafe(F.get("found", at - 1)["id"]))
+    return partial_lists.groupBy("id").agg(found).select("id", F.slice(is_new, 1, k).alias("neighbors"))

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitsieve.operators.joins import lookup_join
 from hitsieve.sources.scratch import materialize
 
 
+def distinct_phrases(tokens: Column, longest: int) -> Column:
+    """The different runs of one to ``longest`` tokens, joined by spaces."""
+
+    def runs_of(length: int) -> Column:
+        starts = F.slice(tokens, 1, F.greatest(F.array_size(tokens) - length + 1, F.lit(0)))
+        return F.transform(starts, lambda _, at: F.concat_ws(" ", *(tokens[at + step] for step in range(length))))
+
+    return F.array_distinct(F.concat(*map(runs_of, range(1, longest + 1))))
+
+
 def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """A row per text, distinct phrase and ``position``, from 1, at which the phrase's tokens start.
 

@@ -1,9 +1,12 @@
-"""The in-task half of the neighbour search: a batch of queries against one bounded block of points."""
+"""The in-task half of the neighbour search: a batch of queries against bounded blocks of points."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hitsieve.functions.matrices import to_lists
 from hitsieve.operators.cells import (
@@ -16,7 +19,9 @@ from hitsieve.operators.cells import (
     nearest_pivot,
     pivots_in_reach,
     relative_distances,
+    rows_by_cell,
     squared_lengths,
+    step_down,
 )
 
 COSINE_DECIMALS = 9
@@ -42,7 +47,7 @@ class PointBlock:
         self.leaves = [np.flatnonzero(leaf == number) for number in range(len(self.pivots))]
 
     def nearest(
-        self, queries: np.ndarray, k: int, thoroughness: float = 1.0, squared_radii: np.ndarray | None = None
+        self, queries: np.ndarray, k: int, squared_radii: np.ndarray | None = None
     ) -> tuple[pa.ListArray, np.ndarray]:
         """Per query its ``k`` nearest points, ties by id, and a squared radius that holds them and their ties.
 
@@ -53,7 +58,7 @@ class PointBlock:
         queries = queries[originals]
         radii = np.full(len(queries), np.inf) if squared_radii is None else squared_radii[originals]
         chunks = in_chunks(len(queries), max(len(self.leaves), max(map(len, self.leaves)) // 4))
-        matches = [self._best(queries[chunk], k, thoroughness, radii[chunk]) for chunk in chunks]
+        matches = [self._best(queries[chunk], k, radii[chunk]) for chunk in chunks]
         counts, point, distance = map(np.concatenate, zip(*matches))
 
         is_full = counts == k
@@ -70,9 +75,9 @@ class PointBlock:
         squared_radii = np.maximum(squared_radii, 0.0)
         return squared_radii + ROUNDING_MARGIN * (squared_radii + query_squares) + room_for_ties
 
-    def _best(self, queries: np.ndarray, k: int, thoroughness: float, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _best(self, queries: np.ndarray, k: int, radii: np.ndarray) -> tuple[np.ndarray, ...]:
         """The number of matches per query, and the point and distance of each match in order."""
-        query, point = self._shortlist(queries, k, thoroughness, radii)
+        query, point = self._shortlist(queries, k, radii)
         distance = np.empty(len(query))
         for start in range(0, len(query), EXACT_PAIRS_AT_ONCE):
             pairs = slice(start, start + EXACT_PAIRS_AT_ONCE)
@@ -87,19 +92,18 @@ class PointBlock:
             return np.round(np.abs(1.0 - np.einsum("ij,ij->i", first, second)), COSINE_DECIMALS)
         return np.sqrt(np.square(first - second).sum(axis=1))
 
-    def _shortlist(self, queries: np.ndarray, k: int, thoroughness: float, radii: np.ndarray) -> np.ndarray:
+    def _shortlist(self, queries: np.ndarray, k: int, radii: np.ndarray) -> np.ndarray:
         """Query and point numbers of the pairs within a radius that the query's own leaf proves enough."""
         home, squares = nearest_pivot(queries, self.pivots), squared_lengths(queries)
-        scale = np.full(len(queries), thoroughness**2)
         for leaf in np.unique(home):
             rows, members = np.flatnonzero(home == leaf), self.leaves[leaf]
             if len(members) < k:
-                members, scale[rows] = np.arange(min(len(self.points), max(k, POINTS_PER_LEAF))), 1.0
+                members = np.arange(min(len(self.points), max(k, POINTS_PER_LEAF)))
             if len(members) >= k:
                 kth = np.partition(relative_distances(queries[rows], self.points[members]), k - 1)[:, k - 1]
                 radii[rows] = np.minimum(radii[rows], self._widen(kth + squares[rows], squares[rows]))
 
-        visits = np.ascontiguousarray(pivots_in_reach(queries, scale * radii, self.pivots).T)
+        visits = np.ascontiguousarray(pivots_in_reach(queries, radii, self.pivots).T)
         pairs, allowed = [], radii - squares
         for leaf in np.flatnonzero(visits.any(axis=1)):
             rows, members = np.flatnonzero(visits[leaf]), self.leaves[leaf]
@@ -107,3 +111,35 @@ class PointBlock:
             row, member = np.divmod(np.flatnonzero(is_near), max(len(members), 1))
             pairs.append(np.stack([rows[row], members[member]]))
         return np.concatenate(pairs, axis=1)
+
+
+class BlockForest:
+    """The leaves of cell trees as blocks, for points that are few enough to go to every task."""
+
+    def __init__(self, points: pa.Table, metric: str, roots: range, levels: Sequence[Mapping[int, np.ndarray]]):
+        self.roots, self.levels, members = roots, levels, points.drop_columns("cell")
+        self.blocks = {
+            cell: PointBlock(members.take(rows), metric) for cell, rows in rows_by_cell(points["cell"].to_numpy())
+        }
+
+    def nearest(self, queries: np.ndarray, k: int) -> pa.ListArray:
+        """Per query, the ``k`` nearest among the points that share one of its leaves."""
+        query, cells = np.tile(np.arange(len(queries)), len(self.roots)), np.repeat(self.roots, len(queries))
+        for centres in self.levels:
+            moved, cells = step_down(queries[query], cells, centres)
+            query = query[moved]
+        owners, matches = [], []
+        for cell, rows in rows_by_cell(cells):
+            lists, _ = self.blocks[cell].nearest(queries[query[rows]], k)
+            owners.append(np.repeat(query[rows], lists.value_lengths()))
+            matches.append(lists.flatten())
+        return _best_distinct(np.concatenate(owners), pa.concat_arrays(matches), k)
+
+
+def _best_distinct(owners: np.ndarray, matches: pa.StructArray, k: int) -> pa.ListArray:
+    ids = pc.rank(matches.field("id"), tiebreaker="dense").to_numpy()
+    order = np.lexsort((ids, matches.field("distance").to_numpy(), owners))
+    order = order[np.append(True, (np.diff(ids[order]) != 0) | (np.diff(owners[order]) != 0))]
+    counts = np.bincount(owners[order])
+    kept = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
+    return to_lists(matches.take(kept), np.minimum(counts, k))

@@ -23,7 +23,7 @@ class WordModel:
     """Averages the vectors of a ``(word, embedding)`` table, whose words are unique, over texts.
 
     A table that is measured to be under the broadcast limit is sent to every task, and averaging is
-    then a map without a shuffle that also works on streams. A larger one is joined.
+    then a map without a shuffle. A larger one is joined, so streams are scored batch by batch.
     """
 
     def __init__(self, table: DataFrame):
@@ -89,18 +89,16 @@ class WordModel:
         return rows.withColumns({"_mean": mean_word_vector(text_tokens), "_known": count_known(text_tokens)})
 
     def _join_means(self, rows: DataFrame, text_col: str) -> DataFrame:
-        """Average once per distinct text, so that reposts cost nothing, and join the means back."""
-        if rows.isStreaming:
-            raise ValueError(f"Word vectors above {limits.BROADCAST_BYTES} must be applied inside foreachBatch.")
-        keyed = materialize(rows.withColumn("_text", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)), "texts")
-        texts = keyed.select("_text", text_col).distinct()
+        """Average once per distinct text, so that reposts cost nothing. Only texts and means are ever stored."""
+        keyed = rows.withColumn("_text", F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)))
+        texts = materialize(keyed.select("_text", text_col).distinct(), "texts")
         means = (
             lookup_join(texts.select("_text", F.explode(tokens(F.col(text_col))).alias("word")), self.table, "word")
             .groupBy("_text")
             .agg(vector_mean("embedding", self.size).alias("_mean"), F.count("*").cast("int").alias("_known"))
         )
         return (
-            lookup_join(keyed, means, "_text", "left")
+            lookup_join(keyed, materialize(means, "means"), "_text", "left")
             .withColumn("_mean", F.coalesce("_mean", F.array_repeat(F.lit(0.0), self.size)))
             .withColumn("_known", F.coalesce("_known", F.lit(0)))
             .drop("_text")

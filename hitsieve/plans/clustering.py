@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitsieve.functions.text import tokens
+from hitsieve.functions.vectors import SENTENCE_VECTOR_SIZE
 from hitsieve.operators import density
 from hitsieve.operators.cells import EUCLIDEAN
 from hitsieve.operators.components import minimum_spanning_forest
+from hitsieve.operators.fitted_points import FittedPoints
 from hitsieve.operators.hierarchy import condense, with_depths
 from hitsieve.operators.joins import lookup_join
-from hitsieve.operators.neighbors import FittedPoints
+from hitsieve.operators.ranking import top_per_group
 from hitsieve.plans.inputs import Inputs
 from hitsieve.sources.scratch import materialize, new_folder
 from hitsieve.sources.tables import write_table
@@ -20,35 +23,41 @@ NEIGHBORS = 10
 MIN_SAMPLES = 5
 MIN_CLUSTER_SIZE = 5
 LEVEL = 0.3
+KEYWORDS = 10
+WEIGHT_DECIMALS = 9
 
 
-def core_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_distances(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """How sparse the data are around each training post: the distance to its fifth nearest point."""
-    cores = density.local_density(_train_points(spark, data_dir), MIN_SAMPLES, MIN_SAMPLES)
+    cores = density.local_density(_train_points(spark, data_dir, vector_size), MIN_SAMPLES, MIN_SAMPLES)
     return cores.select(F.col("id").alias("_unit_id"), F.col("core_id").alias("fifth_id"), "core_distance")
 
 
-def mutual_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+def mutual_reachability(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """The ten-neighbour graph with distances stretched to the core distances, so that sparse points move apart."""
-    return density.reachability_graph(_train_density(spark, data_dir))
+    return density.reachability_graph(_train_density(spark, data_dir, vector_size))
 
 
-def spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def spanning_forest(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """The minimum spanning forest of that graph, which holds its connectivity at every level."""
-    return minimum_spanning_forest(mutual_reachability(spark, data_dir), "reach")
+    return minimum_spanning_forest(mutual_reachability(spark, data_dir, vector_size), "reach")
 
 
 def density_components(
-    spark: SparkSession, data_dir: str, level: float = LEVEL, min_size: int = MIN_CLUSTER_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    level: float = LEVEL,
+    min_size: int = MIN_CLUSTER_SIZE,
+    vector_size: int = SENTENCE_VECTOR_SIZE,
 ) -> DataFrame:
     """The clusters at one density level; posts in no group of ``min_size`` are noise, -1."""
-    clusters = density.clusters_at_level(_train_density(spark, data_dir), level, min_size)
+    clusters = density.clusters_at_level(_train_density(spark, data_dir, vector_size), level, min_size)
     return clusters.select(F.col("id").alias("_unit_id"), "cluster_id", "cluster_size")
 
 
-def cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_hierarchy(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """The tree of clusters over all levels: where each is born and ends, and how stable it is in between."""
-    return with_depths(condense(spanning_forest(spark, data_dir), MIN_CLUSTER_SIZE).clusters).select(
+    return with_depths(condense(spanning_forest(spark, data_dir, vector_size), MIN_CLUSTER_SIZE).clusters).select(
         F.col("cluster.id").alias("min_id"),
         "depth",
         F.col("parent.id").alias("parent_min_id"),
@@ -59,21 +68,23 @@ def cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_clusters(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """The most stable clusters of any density, numbered from 0. Reposts count as one point; noise is -1."""
-    points = _train_points(spark, data_dir)
+    points = _train_points(spark, data_dir, vector_size)
     labels = density.clusters_over_all_levels(points, MIN_SAMPLES, MIN_CLUSTER_SIZE).select("vector", "cluster_id")
     labelled = lookup_join(points, labels, "vector")
     return labelled.select(F.col("id").alias("_unit_id"), F.col("cluster_id").alias("cluster_label"))
 
 
-def assign_live_clusters(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def assign_live_clusters(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, vector_size: int = SENTENCE_VECTOR_SIZE
+) -> DataFrame:
     """Save the clustered training points, and attach each untagged post to the one it reaches most easily."""
-    clusters = density.clusters_at_level(_train_density(spark, data_dir), LEVEL, MIN_CLUSTER_SIZE)
-    fitted = _train_points(spark, data_dir).join(clusters, "id").withColumn("max_reach", F.lit(LEVEL))
+    clusters = density.clusters_at_level(_train_density(spark, data_dir, vector_size), LEVEL, MIN_CLUSTER_SIZE)
+    fitted = _train_points(spark, data_dir, vector_size).join(clusters, "id").withColumn("max_reach", F.lit(LEVEL))
     saved = write_table(fitted.drop("cluster_size"), model_path or new_folder(spark, "clustered-points"))
 
-    live = _leading_elements(Inputs(spark, data_dir).live_points())
+    live = _leading_elements(Inputs(spark, data_dir, vector_size).live_points())
     return (
         FittedPoints(saved, NEIGHBORS, EUCLIDEAN)
         .with_neighbors(live, "vector", "neighbors")
@@ -83,11 +94,11 @@ def assign_live_clusters(spark: SparkSession, data_dir: str, model_path: str | N
     )
 
 
-def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_profiles(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """What each cluster is about: its size, its share of relevant posts and its commonest topic."""
     posts = Inputs(spark, data_dir).table("train_posts")
     per_topic = (
-        density_components(spark, data_dir)
+        density_components(spark, data_dir, vector_size=vector_size)
         .join(posts, "_unit_id", "left")
         .groupBy("cluster_id", "topic")
         .agg(
@@ -107,13 +118,42 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_keywords(
+    spark: SparkSession, data_dir: str, assignment: DataFrame | None = None, vector_size: int = SENTENCE_VECTOR_SIZE
+) -> DataFrame:
+    """Name each cluster of untagged posts by the ten words that most set it apart from all clusters together.
+
+    A word's ``weight`` is its term in the Kullback-Leibler divergence between the two. ``assignment`` gives
+    each ``source_id`` one ``cluster_id``; by default that of :func:`assign_live_clusters`, noise included.
+    """
+    inputs = Inputs(spark, data_dir)
+    assignment = assign_live_clusters(spark, data_dir, vector_size=vector_size) if assignment is None else assignment
+    posts = inputs.cleaned(inputs.latest_live_posts().join(assignment.select("source_id", "cluster_id"), "source_id"))
+    # The null token is in every post, and so counts the cluster's posts.
+    token = F.explode(F.array_append(tokens(F.col("message_norm")), None)).alias("token")
+    counts = materialize(posts.select("cluster_id", token).groupBy("cluster_id", "token").count(), "cluster-tokens")
+
+    is_word, count = F.col("token").isNotNull(), F.col("count")
+    per_cluster = counts.groupBy("cluster_id").agg(
+        F.sum(F.when(is_word, count)).alias("in_cluster"), F.sum(F.when(~is_word, count)).alias("cluster_posts")
+    )
+    per_token = counts.groupBy("token").agg(F.sum(count).alias("in_all_clusters"))
+    word_total = counts.where(is_word).agg(F.sum(count)).first()[0] or 1
+    own_share, common_share = count / F.col("in_cluster"), F.col("in_all_clusters") / word_total
+    weight = F.round(own_share * F.log(own_share / common_share), WEIGHT_DECIMALS)
+    words = lookup_join(lookup_join(counts.where(is_word), per_token, "token"), per_cluster, "cluster_id")
+    best = top_per_group(words.withColumn("weight", weight), "cluster_id", [F.desc("weight"), F.asc("token")], KEYWORDS)
+    return best.select("cluster_id", "place", "token", count.alias("occurrences"), "weight", "cluster_posts")
+
+
 def _leading_elements(points: DataFrame) -> DataFrame:
     return points.select("id", F.slice("vector", 1, AXES).alias("vector"))
 
 
-def _train_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _leading_elements(Inputs(spark, data_dir).train_points())
+def _train_points(spark: SparkSession, data_dir: str, vector_size: int) -> DataFrame:
+    return _leading_elements(Inputs(spark, data_dir, vector_size).train_points())
 
 
-def _train_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(density.local_density(_train_points(spark, data_dir), MIN_SAMPLES, NEIGHBORS), "density")
+def _train_density(spark: SparkSession, data_dir: str, vector_size: int) -> DataFrame:
+    points = _train_points(spark, data_dir, vector_size)
+    return materialize(density.local_density(points, MIN_SAMPLES, NEIGHBORS), "density")

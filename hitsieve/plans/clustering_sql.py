@@ -1,6 +1,6 @@
 """The exact results of :mod:`hitsieve.plans.clustering` in DuckDB's SQL, by brute force."""
 
-from hitsieve.plans.common_sql import usable
+from hitsieve.plans.common_sql import LATEST_POSTS, tokenized, usable
 
 _DISTANCE = "sqrt(" + " + ".join(f"pow(a.vector[{axis}] - b.vector[{axis}], 2)" for axis in range(1, 6)) + ")"
 
@@ -66,3 +66,20 @@ CLUSTER_PROFILES = f"""
     SELECT totals.*, relevant / nullif(relevant + irrelevant, 0) AS relevant_share, top_topic,
         coalesce(topic_posts, 0) AS top_topic_posts
     FROM totals LEFT JOIN commonest USING (cluster_id)"""
+
+CLUSTER_KEYWORDS = f"""
+    WITH assigned AS MATERIALIZED ({ASSIGN_LIVE_CLUSTERS}),
+    {tokenized(LATEST_POSTS)},
+    members AS (SELECT cluster_id, tokens FROM tokenized JOIN assigned USING (source_id)),
+    counts AS (
+        SELECT cluster_id, token, count(*) AS occurrences
+        FROM (SELECT cluster_id, unnest(tokens) AS token FROM members) GROUP BY 1, 2),
+    shares AS (
+        SELECT *, occurrences / sum(occurrences) OVER (PARTITION BY cluster_id) AS p,
+            sum(occurrences) OVER (PARTITION BY token) / sum(occurrences) OVER () AS q
+        FROM counts)
+    SELECT cluster_id, (row_number() OVER (PARTITION BY cluster_id ORDER BY weight DESC, token))::INT AS place,
+        token, occurrences, weight, cluster_posts
+    FROM (SELECT *, round(p * ln(p / q), 9) AS weight FROM shares)
+    JOIN (SELECT cluster_id, count(*) AS cluster_posts FROM members GROUP BY 1) USING (cluster_id)
+    QUALIFY place <= 10"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from hitsieve.operators.ranking import top_per_group
 from hitsieve.plans.inputs import Inputs
 from hitsieve.plans.training import fit_forest, saved_model
 from hitsieve.sources.scratch import materialize
+from hitsieve.stages import WordMeanEmbedder
 from hitsieve.stages.words import SCORE_DECIMALS
 
 CALIBRATION_BINS = 10
@@ -69,6 +71,51 @@ def suspect_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("_unit_id", LABEL, doubt.alias("doubt"), (doubt > SUSPECT_DOUBT).alias("is_suspect"))
 
 
+def explain_live_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """For each untagged post and known word in it, the forest's probability with and without that word.
+
+    The forest's features are linear in the word vectors, so a word's share is subtracted and no text is embedded again.
+    """
+    inputs = Inputs(spark, data_dir)
+    cleaner, embedder, reduction, forest = saved_model(inputs, fit_forest, model_path).stages
+    axes, counting = forest["featureCols"], WordMeanEmbedder(embedder.words, countCol="known")
+    scored = PipelineModel([cleaner, counting, reduction, forest]).transform(inputs.latest_live_posts())
+    whole = F.array(*axes).alias("whole"), F.col("probability").alias("with_all")
+    words = _token_counts(scored.select("source_id", "known", *whole, "message_norm"))
+    places = reduction.transform(embedder.words.table.toDF("token", "word_mean")).select("token", *axes)
+
+    left = F.col("known") - F.col("occurrences")
+    sums = {axis: F.col("known") * F.col("whole")[at] for at, axis in enumerate(axes)}
+    rests = {axis: total - F.col("occurrences") * F.col(axis) for axis, total in sums.items()}
+    without = {axis: F.when(left > 0, rest / left).otherwise(0.0) for axis, rest in rests.items()}
+    shortened = lookup_join(words, materialize(places, "word-places"), "token").withColumns(without)
+    return forest.transform(shortened).select(
+        "source_id",
+        "token",
+        "occurrences",
+        *axes,
+        F.col("with_all").alias("probability"),
+        F.col("probability").alias("probability_without"),
+        (F.col("with_all") - F.col("probability")).alias("effect"),
+    )
+
+
+def _token_counts(posts: DataFrame) -> DataFrame:
+    """A row per distinct ``token`` of ``message_norm`` with its ``occurrences``, counted without a shuffle."""
+    ordered, starts = F.col("_ordered"), F.col("_starts")
+
+    def run(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.array_size(ordered))
+        return F.struct(ordered[start].alias("token"), (end - start).alias("occurrences"))
+
+    changes = F.transform(ordered, lambda token, at: F.when(~token.eqNullSafe(F.get(ordered, at - 1)), at))
+    return (
+        posts.withColumn("_ordered", F.sort_array(tokens(F.col("message_norm"))))
+        .withColumn("_starts", F.array_compact(changes))
+        .select(*posts.drop("message_norm").columns, F.inline(F.transform(starts, run)))
+    )
+
+
 def probability_calibration(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Per tenth of the forest's probability, how many labelled test posts really are relevant.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitsieve.functions.text import tokens
+from hitsieve.functions.vectors import SENTENCE_VECTOR_SIZE
 from hitsieve.models import FOREST_FEATURES, fit_svd_features
 from hitsieve.operators.cooccurrence import learn_embeddings
 from hitsieve.operators.joins import lookup_join, usable_vectors
@@ -20,11 +21,13 @@ LEARNED_SIZE = 32
 MIN_OCCURRENCES = 5
 
 
-def attach_sentence_vectors(spark: SparkSession, data_dir: str, prefix: str = "vec", count: int = 5) -> DataFrame:
+def attach_sentence_vectors(
+    spark: SparkSession, data_dir: str, prefix: str = "vec", count: int = 5, vector_size: int = SENTENCE_VECTOR_SIZE
+) -> DataFrame:
     """The untagged posts that have a usable sentence vector, with its leading elements as feature columns."""
     inputs = Inputs(spark, data_dir)
     posts = inputs.table("live_posts").select("source_id", "topic", "message")
-    vectors = usable_vectors(inputs.table("live_vectors"), "source_id")
+    vectors = usable_vectors(inputs.table("live_vectors"), "source_id", vector_size)
     features = VectorColumns(prefix=prefix, count=count).transform(vectors).drop("embedding")
     return lookup_join(posts, features, "source_id", drop_repeats=True)
 

@@ -1,6 +1,6 @@
 """Neighbours, neighbour graphs and layouts of the posts' sentence vectors.
 
-Only usable vectors take part: those with 48 finite elements that are not all zero.
+Only usable vectors take part: those with ``vector_size`` finite elements that are not all zero.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from hitsieve.functions.membership import weighted_position
 from hitsieve.functions.vectors import SENTENCE_VECTOR_SIZE, element_columns, is_usable, unit_vector, vector_mean
+from hitsieve.operators.approximate import approximate_lists
 from hitsieve.operators.cells import COSINE
+from hitsieve.operators.fitted_points import FittedPoints
 from hitsieve.operators.fuzzy import directed_weights, fuzzy_union
 from hitsieve.operators.joins import attach_vectors
-from hitsieve.operators.neighbors import APPROXIMATE, FittedPoints, neighbor_lists, ranked_neighbors
+from hitsieve.operators.neighbors import neighbor_lists, ranked_neighbors
 from hitsieve.operators.spectral import spectral_embedding
 from hitsieve.plans.inputs import Inputs
 from hitsieve.sources.scratch import materialize
@@ -23,32 +25,32 @@ AXES = 5
 SIMILAR_TOPICS = 5
 
 
-def nearest_neighbors_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_neighbors_exact(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """Each training post's ten nearest posts by cosine distance, exactly: the yardstick for faster searches."""
-    lists = neighbor_lists(Inputs(spark, data_dir).train_points(), NEIGHBORS, COSINE)
+    lists = neighbor_lists(Inputs(spark, data_dir, vector_size).train_points(), NEIGHBORS, COSINE)
     return ranked_neighbors(lists).withColumnRenamed("id", "_unit_id")
 
 
-def nearest_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the ten nearest posts of every untagged post, at their true distances, visiting fewer cells."""
-    points = materialize(Inputs(spark, data_dir).live_points(), "live-points")
-    return ranked_neighbors(neighbor_lists(points, NEIGHBORS, COSINE, APPROXIMATE)).withColumnRenamed("id", "source_id")
+def nearest_neighbors_approx(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
+    """About the ten nearest posts of every untagged post, at their true distances, with work linear in the posts."""
+    lists, _ = approximate_lists(Inputs(spark, data_dir, vector_size).live_points(), NEIGHBORS)
+    return ranked_neighbors(lists).withColumnRenamed("id", "source_id")
 
 
-def neighbor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbor_weights(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """Each training post's neighbours, weighted on a scale of its own so that dense and sparse regions compare."""
-    lists = neighbor_lists(Inputs(spark, data_dir).train_points(), NEIGHBORS, COSINE, APPROXIMATE)
+    lists, _ = approximate_lists(Inputs(spark, data_dir, vector_size).train_points(), NEIGHBORS)
     return directed_weights(lists).withColumnRenamed("id", "_unit_id")
 
 
-def fuzzy_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_graph(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """The symmetric weighted graph of the training posts, which is what a layout tries to preserve."""
-    return fuzzy_union(neighbor_weights(spark, data_dir).withColumnRenamed("_unit_id", "id"))
+    return fuzzy_union(neighbor_weights(spark, data_dir, vector_size).withColumnRenamed("_unit_id", "id"))
 
 
-def spectral_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def spectral_layout(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """The training posts along the five leading eigenvectors of their graph; empty if all are neighbours of all."""
-    points = Inputs(spark, data_dir).train_points()
+    points = Inputs(spark, data_dir, vector_size).train_points()
     if points.limit(NEIGHBORS + 2).count() <= NEIGHBORS + 1:
         return _with_axes(points.where(F.lit(False)), "_unit_id", "vector")
     graph = materialize(fuzzy_union(directed_weights(neighbor_lists(points, NEIGHBORS, COSINE))), "graph")
@@ -56,31 +58,35 @@ def spectral_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_axes(spectral_embedding(graph, AXES, guess=directions), "_unit_id", "vector")
 
 
-def project_live_posts(spark: SparkSession, data_dir: str, layout: DataFrame | None = None) -> DataFrame:
+def project_live_posts(
+    spark: SparkSession, data_dir: str, layout: DataFrame | None = None, vector_size: int = SENTENCE_VECTOR_SIZE
+) -> DataFrame:
     """Place untagged posts at the weighted mean of their ten nearest training posts, without refitting.
 
     ``layout`` has the ``_unit_id`` and five-element ``position`` of training posts. By default a
-    post's position is the start of its vector.
+    post's position is the start of its vector. Without any placed training post there are no rows.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, vector_size)
     if layout is None:
         fitted = inputs.train_points().withColumn("position", F.slice("vector", 1, AXES))
     else:
         fitted = inputs.train_points().join(layout.select(F.col("_unit_id").alias("id"), "position"), "id")
-    placed = FittedPoints(fitted, NEIGHBORS, COSINE).with_neighbors(inputs.live_points(), "vector", "neighbors")
+    if fitted.isEmpty():
+        return _with_axes(fitted, "source_id", "position")
+    placed = FittedPoints.approximate(fitted, NEIGHBORS).with_neighbors(inputs.live_points(), "vector", "neighbors")
     return _with_axes(placed.withColumn("position", weighted_position(F.col("neighbors"))), "source_id", "position")
 
 
-def topic_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_similarity(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
     """For each topic, the five whose posts have the most similar mean vector."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, vector_size)
     hits = inputs.table("live_posts").select("source_id", "topic").dropna().distinct()
     centres = (
-        attach_vectors(hits, inputs.table("live_vectors"), "source_id", "inner")
+        attach_vectors(hits, inputs.table("live_vectors"), "source_id", "inner", vector_size)
         .groupBy(F.col("topic").alias("id"))
-        .agg(vector_mean("embedding", SENTENCE_VECTOR_SIZE).alias("vector"), F.count("*").alias("posts"))
+        .agg(vector_mean("embedding", vector_size).alias("vector"), F.count("*").alias("posts"))
     )
-    centres = materialize(centres, "topic-centres").where(is_usable(F.col("vector")))
+    centres = materialize(centres, "topic-centres").where(is_usable(F.col("vector"), vector_size))
     return (
         ranked_neighbors(neighbor_lists(centres, SIMILAR_TOPICS, COSINE).join(centres.select("id", "posts"), "id"))
         .withColumnsRenamed({"id": "topic", "neighbor_id": "other_topic"})

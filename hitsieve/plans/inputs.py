@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitsieve.functions.labels import RELEVANCE_CODES
+from hitsieve.functions.vectors import SENTENCE_VECTOR_SIZE
 from hitsieve.operators.joins import attach_vectors, usable_vectors
 from hitsieve.operators.versions import latest_versions
 from hitsieve.operators.word_model import WordModel
@@ -21,8 +22,8 @@ SPLITS = ("train", "test")
 class Inputs:
     """One job's view of a data folder. Lookup tables are read once, when first needed."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+    def __init__(self, spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE):
+        self.spark, self.data_dir, self.vector_size = spark, data_dir, vector_size
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
@@ -35,7 +36,7 @@ class Inputs:
     def posts_with_vectors(self, dataset: str) -> DataFrame:
         """The same with each post's ``embedding``, which is null unless it is usable."""
         key = "source_id" if dataset == "live" else "_unit_id"
-        return attach_vectors(self.posts(dataset), self.table(f"{dataset}_vectors"), key)
+        return attach_vectors(self.posts(dataset), self.table(f"{dataset}_vectors"), key, size=self.vector_size)
 
     def labelled_posts(self, split: str) -> DataFrame:
         """The train or test posts whose tag gives a label, with that label."""
@@ -47,11 +48,12 @@ class Inputs:
 
     def train_points(self) -> DataFrame:
         """``(id, vector)`` of the training posts that have a usable vector."""
-        return usable_vectors(self.table("train_vectors"), "_unit_id").toDF("id", "vector")
+        return usable_vectors(self.table("train_vectors"), "_unit_id", self.vector_size).toDF("id", "vector")
 
     def live_points(self) -> DataFrame:
         """``(id, vector)`` of the untagged posts that have a usable vector, once each."""
-        return usable_vectors(self.table("live_vectors"), "source_id").toDF("id", "vector").dropDuplicates(["id"])
+        points = usable_vectors(self.table("live_vectors"), "source_id", self.vector_size)
+        return points.toDF("id", "vector").dropDuplicates(["id"])
 
     @cached_property
     def folds(self) -> dict[str, str]:

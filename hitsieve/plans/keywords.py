@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitsieve.functions.fields import quoted_list_items, utc_week
+from hitsieve.functions.labels import MARKETS
 from hitsieve.functions.text import tokens
+from hitsieve.functions.vectors import affinities
 from hitsieve.operators.cooccurrence import pair_counts
 from hitsieve.operators.joins import lookup_join
-from hitsieve.operators.phrases import find_phrases
+from hitsieve.operators.phrases import distinct_phrases, find_phrases
+from hitsieve.operators.ranking import top_per_group
 from hitsieve.plans.inputs import Inputs
 from hitsieve.sources.scratch import materialize, new_folder
 from hitsieve.sources.tables import write_table
+from hitsieve.stages import WordMeanEmbedder
+from hitsieve.stages.words import NEUTRAL_SCORE
 
 CONTEXT_CHARACTERS = 30
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
+LONGEST_PHRASE = 3
+CORRELATION_DECIMALS = 9
 
 
 def gather_keyword_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,6 +44,43 @@ def gather_keyword_hits(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_table(by_market, output_dir or new_folder(spark, "keyword-hits"), ["market"]).drop("market")
 
 
+def suggest_query_words(
+    spark: SparkSession, data_dir: str, markets: Sequence[str] = MARKETS, count: int = 100
+) -> DataFrame:
+    """The words and short phrases that best mark each market's talk and that its keyword list lacks.
+
+    A post is on a market if its zero-shot score for the market's name is over one half. Phrases are ranked
+    by the ``correlation`` between holding the phrase and being on the market, which must be positive.
+    """
+    inputs = Inputs(spark, data_dir)
+    labels = inputs.words.vectors_of([market.lower() for market in markets])
+    scores = affinities(F.col("word_mean"), labels, inputs.words.centre)
+    posts = WordMeanEmbedder(inputs.words).transform(inputs.cleaned(inputs.latest_live_posts()))
+    posts = posts.select(scores.alias("scores"), tokens(F.col("message_norm")).alias("tokens"))
+    # The null phrase is in every post, and so counts the posts.
+    phrase = F.explode(F.array_append(distinct_phrases(F.col("tokens"), LONGEST_PHRASE), None)).alias("phrase")
+    on_market = F.array(*(F.count_if(F.col("scores")[at] > NEUTRAL_SCORE) for at in range(len(markets))))
+    by_phrase = posts.select("scores", phrase).groupBy("phrase")
+    counts = by_phrase.agg(F.count("*").alias("posts"), on_market.alias("on_market"))
+    counts = materialize(counts, "phrase-counts")
+    _, all_posts, market_totals = counts.where("phrase IS NULL").first() or (None, 0, [0] * len(markets))
+
+    def for_market(at: int) -> Column:
+        holding, both, total = F.col("posts").cast("decimal(19)"), F.col("on_market")[at], market_totals[at]
+        excess = (both.cast("decimal(19)") * all_posts - holding * total).cast("double")
+        spread = F.sqrt(holding.cast("double") * (all_posts - F.col("posts")) * total * (all_posts - total))
+        correlation = F.when(excess > 0, F.round(excess / spread, CORRELATION_DECIMALS))
+        category = F.lit(markets[at]).alias("category")
+        return F.struct(category, both.alias("market_posts"), correlation.alias("correlation"))
+
+    phrases = counts.select("phrase", "posts", F.inline(F.array(*map(for_market, range(len(markets))))))
+    listed = inputs.cleaner(inputCol="phrase").transform(inputs.table("query_words"))
+    listed = listed.select("category", F.array_join(tokens(F.col("message_norm")), " ").alias("phrase"))
+    unlisted = phrases.where("correlation IS NOT NULL").join(listed, ["category", "phrase"], "left_anti")
+    best = top_per_group(unlisted, "category", [F.desc("correlation"), F.asc("phrase")], count)
+    return best.select("category", "place", "phrase", "posts", "market_posts", "correlation")
+
+
 def mention_contexts(spark: SparkSession, data_dir: str, width: int = CONTEXT_CHARACTERS) -> DataFrame:
     """A row per topic mention with the text around it, where its offsets really lie inside the message."""
     start, end = F.col("mention.start_index"), F.col("mention.end_index")

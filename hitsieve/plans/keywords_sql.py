@@ -1,6 +1,6 @@
 """The exact results of :mod:`hitsieve.plans.keywords` in DuckDB's SQL."""
 
-from hitsieve.plans.common_sql import LATEST_POSTS, tokenized
+from hitsieve.plans.common_sql import LATEST_POSTS, affinity, embedded, mean_of, tokenized
 
 _ITEM = """(?:''[^'']*''|"[^"]*")"""
 
@@ -18,6 +18,34 @@ GATHER_KEYWORD_HITS = f"""
     FROM starts JOIN phrases ON token = wanted[1]
     WHERE ahead[1 : len(wanted)] = wanted GROUP BY ALL"""
 
+SUGGEST_QUERY_WORDS = f"""
+    WITH listed AS (
+        WITH {tokenized("(SELECT phrase AS message, category FROM query_words)")}
+        SELECT category, array_to_string(tokens, ' ') AS phrase FROM tokenized),
+    {embedded(LATEST_POSTS)},
+    sides AS (
+        SELECT source_id, market, {affinity("embedding::DOUBLE[]", "background")} > 0.5 AS is_on
+        FROM (
+            SELECT source_id, vector, unnest(['Snacking', 'Beverages']) AS market,
+                {mean_of("word_elements")} AS background FROM embedded)
+        LEFT JOIN word_vectors ON word = lower(market)),
+    held AS (
+        SELECT DISTINCT source_id, array_to_string(tokens[start : start + extra], ' ') AS phrase
+        FROM (SELECT source_id, tokens, generate_subscripts(tokens, 1) AS start FROM embedded), range(3) AS t(extra)
+        WHERE start + extra <= len(tokens)),
+    totals AS (SELECT market AS category, count(*) AS n, count(*) FILTER (is_on) AS m FROM sides GROUP BY 1),
+    counts AS (
+        SELECT market AS category, phrase, count(*) AS posts, count(*) FILTER (is_on) AS market_posts
+        FROM held JOIN sides USING (source_id) GROUP BY 1, 2),
+    rated AS (
+        SELECT *, round((n * market_posts - posts * m) / sqrt(posts::DOUBLE * (n - posts) * m * (n - m)), 9)
+            AS correlation
+        FROM counts JOIN totals USING (category) ANTI JOIN listed USING (category, phrase)
+        WHERE n * market_posts > posts * m)
+    SELECT category, (row_number() OVER (PARTITION BY category ORDER BY correlation DESC, phrase))::INT AS place,
+        phrase, posts, market_posts, correlation
+    FROM rated QUALIFY place <= 100"""
+
 MENTION_CONTEXTS = """
     WITH mentions AS (
         SELECT source_id, message, generate_subscripts(taxonomies, 1) AS number, unnest(taxonomies) AS m

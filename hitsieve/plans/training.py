@@ -14,24 +14,31 @@ from pyspark.sql import functions as F
 from hitsieve import models
 from hitsieve.concurrency import run_side_by_side
 from hitsieve.functions.labels import LABEL, PREDICTION
+from hitsieve.models import DEFAULTS, ModelSettings
 from hitsieve.operators.frames import stack
-from hitsieve.operators.joins import lookup_join
+from hitsieve.operators.joins import lookup_join, require_width
 from hitsieve.plans.inputs import SPLITS, Inputs
 from hitsieve.sources.scratch import materialize, new_folder
 from hitsieve.sources.tables import write_table
-from hitsieve.stages import DictionaryEncoder, ManifoldClusterer, load_model, save_model
+from hitsieve.stages import DictionaryEncoder, load_model, save_model
 
 _PREDICTED = ["_unit_id", LABEL, "probability", PREDICTION]
 
 
-def fit_boosted(inputs: Inputs) -> PipelineModel:
+def fit_boosted(inputs: Inputs, settings: ModelSettings = DEFAULTS) -> PipelineModel:
     """The boosted model, fitted on a data folder's training posts."""
-    return models.fit_model(_manifold_features(inputs), models.boosted_trees(), inputs.posts_with_vectors("train"))
+    return _with_boosted_trees(_manifold_features(inputs, settings), inputs, settings)
 
 
-def fit_forest(inputs: Inputs) -> PipelineModel:
+def fit_forest(inputs: Inputs, settings: ModelSettings = DEFAULTS) -> PipelineModel:
     """The forest model, fitted on a data folder's training posts."""
-    return models.fit_model(_svd_features(inputs), models.random_forest(), inputs.posts("train"))
+    return models.fit_model(_svd_features(inputs, settings), models.random_forest(settings), inputs.posts("train"))
+
+
+def predicted(model: PipelineModel, inputs: Inputs, dataset: str) -> DataFrame:
+    """The train, test or live posts with all that a model adds."""
+    key = "source_id" if dataset == "live" else "_unit_id"
+    return models.predict(model, inputs.posts(dataset), inputs.table(f"{dataset}_vectors"), key)
 
 
 def saved_model(inputs: Inputs, fit: Callable[[Inputs], PipelineModel], model_path: str | None = None) -> PipelineModel:
@@ -47,39 +54,50 @@ def both_saved_models(inputs: Inputs, model_dir: str | None = None) -> dict[str,
     return dict(zip(fits, run_side_by_side(inputs.spark, saved_model, jobs)))
 
 
-def fit_manifold_clusters(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def fit_manifold_clusters(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Fit and save the neighbour layout of the training vectors and its density clusters."""
     vectors = Inputs(spark, data_dir).table("train_vectors")
-    model = ManifoldClusterer().fit(vectors)
+    require_width(vectors, settings.vector_size)
+    model = settings.clusterer().fit(vectors)
     save_model(spark, model, model_path or new_folder(spark, "manifold-model"))
     return lookup_join(vectors, model.fitted_places(), "embedding").drop("embedding")
 
 
-def manifold_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def manifold_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Store the boosted model's features and the label for both splits, along with the stages that made them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings.vector_size)
     posts = _tagged(inputs.posts_with_vectors)
-    return _store_features(_manifold_features(inputs), models.BOOSTED_FEATURES, posts, output_dir)
+    return _store_features(_manifold_features(inputs, settings), settings.boosted_features, posts, output_dir)
 
 
-def svd_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def svd_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Store the forest's features and the label for both splits, along with the stages that made them."""
     inputs = Inputs(spark, data_dir)
-    return _store_features(_svd_features(inputs), models.FOREST_FEATURES, _tagged(inputs.posts), output_dir)
+    return _store_features(_svd_features(inputs, settings), settings.forest_features, _tagged(inputs.posts), output_dir)
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def train_boosted_trees(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Train and save the boosted model, and predict both splits; posts without a usable vector get nulls."""
-    inputs = Inputs(spark, data_dir)
-    model = fit_boosted(inputs)
+    inputs = Inputs(spark, data_dir, settings.vector_size)
+    model = fit_boosted(inputs, settings)
     save_model(spark, model, model_path or new_folder(spark, "boosted-model"))
     return model.transform(_tagged(inputs.posts_with_vectors)).select("split", *_PREDICTED)
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Train and save the forest model, and predict both splits."""
     inputs = Inputs(spark, data_dir)
-    model = fit_forest(inputs)
+    model = fit_forest(inputs, settings)
     save_model(spark, model, model_path or new_folder(spark, "forest-model"))
     return model.transform(_tagged(inputs.posts)).select("split", *_PREDICTED)
 
@@ -94,18 +112,20 @@ def train_context_model(spark: SparkSession, data_dir: str, model_path: str | No
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Areas under the ROC curve of both models as loaded from storage, on each split separately."""
-    inputs = Inputs(spark, data_dir)
-    splits = {split: inputs.posts_with_vectors(split) for split in SPLITS}
-    return models.evaluate_models(both_saved_models(inputs, model_dir), splits)
+    saved = both_saved_models(Inputs(spark, data_dir), model_dir)
+    inputs = Inputs(spark, data_dir, saved["boosted"].stages[0]["inputSize"])
+    return models.evaluate_models(saved, {split: inputs.posts_with_vectors(split) for split in SPLITS})
 
 
-def tune_boosted_depth(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def tune_boosted_depth(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Choose the boosted trees' depth by cross-validation, then refit on all folds and save that model."""
     inputs = Inputs(spark, data_dir)
-    features = _manifold_features(inputs)
-    examples = features.transform(DictionaryEncoder().transform(inputs.posts_with_vectors("train")))
-    examples = materialize(examples.select("_unit_id", LABEL, *models.BOOSTED_FEATURES), "examples").dropna()
-    learners = {depth: models.boosted_trees(depth) for depth in models.CANDIDATE_DEPTHS}
+    features = _manifold_features(inputs, settings)
+    examples = DictionaryEncoder().transform(predicted(features, inputs, "train"))
+    examples = materialize(examples.select("_unit_id", LABEL, *settings.boosted_features), "examples").dropna()
+    learners = {depth: models.boosted_trees(settings, depth) for depth in models.CANDIDATE_DEPTHS}
     scores = models.cross_validate(learners, examples, "_unit_id")
 
     best = learners[scores.where("chosen").first()["candidate"]].fit(examples)
@@ -113,31 +133,38 @@ def tune_boosted_depth(spark: SparkSession, data_dir: str, model_path: str | Non
     return scores.withColumnRenamed("candidate", "max_depth")
 
 
-def reload_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def reload_saved_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, settings: ModelSettings = DEFAULTS
+) -> DataFrame:
     """Replace a saved model by a new boosted one, and show that the stored copy predicts the test posts alike.
 
     Without a path, the model that is replaced is the feature stages, saved as soon as they are fitted.
     """
     inputs = Inputs(spark, data_dir)
-    features = _manifold_features(inputs)
+    features = _manifold_features(inputs, settings)
     model_path = model_path or save_model(spark, features, new_folder(spark, "boosted-model"))
-    fitted = models.fit_model(features, models.boosted_trees(), inputs.posts_with_vectors("train"))
+    fitted = _with_boosted_trees(features, inputs, settings)
     loaded = load_model(spark, save_model(spark, fitted, model_path))
 
     def predict(model: PipelineModel, name: str) -> DataFrame:
-        predicted = model.transform(inputs.posts_with_vectors("test")).select("_unit_id", "probability", PREDICTION)
-        return predicted.toDF("_unit_id", f"probability_{name}", name)
+        verdicts = predicted(model, inputs, "test").select("_unit_id", "probability", PREDICTION)
+        return verdicts.toDF("_unit_id", f"probability_{name}", name)
 
     both = predict(fitted, "fitted").join(predict(loaded, "loaded"), "_unit_id")
     return both.withColumn("same_prediction", F.col("fitted").eqNullSafe(F.col("loaded"))).drop("fitted", "loaded")
 
 
-def _manifold_features(inputs: Inputs) -> PipelineModel:
-    return models.fit_manifold_features(inputs.table("train_vectors"), inputs.cleaner(), inputs.words)
+def _manifold_features(inputs: Inputs, settings: ModelSettings) -> PipelineModel:
+    return models.fit_manifold_features(inputs.table("train_vectors"), inputs.cleaner(), inputs.words, settings)
+
+
+def _with_boosted_trees(features: PipelineModel, inputs: Inputs, settings: ModelSettings) -> PipelineModel:
+    examples = DictionaryEncoder().transform(predicted(features, inputs, "train"))
+    return PipelineModel([*features.stages, models.boosted_trees(settings).fit(examples)])
 
 
-def _svd_features(inputs: Inputs) -> PipelineModel:
-    return models.fit_svd_features(inputs.posts("train"), inputs.cleaner(), inputs.words)
+def _svd_features(inputs: Inputs, settings: ModelSettings) -> PipelineModel:
+    return models.fit_svd_features(inputs.posts("train"), inputs.cleaner(), inputs.words, settings)
 
 
 def _tagged(read_split: Callable[[str], DataFrame]) -> DataFrame:

@@ -13,20 +13,24 @@ from hitsieve.functions.fields import utc_day
 from hitsieve.sources import files
 from hitsieve.sources.tables import replace_partitions
 
-_LEDGER_SCHEMA = "fetch_day date, model_id string, attempt int"
+_LEDGER_SCHEMA = "fetch_day date, model_id string, attempt int, row_count long"
 
 
 class ModelChangedError(RuntimeError):
     """The days that are already finished were made by another model."""
 
 
+class LateRowsError(RuntimeError):
+    """A day has more rows than when it was finished, so its result is incomplete."""
+
+
 @dataclass(frozen=True)
 class DailyResults:
     """Rows partitioned by ``fetch_day`` under ``rows``, and a ledger of finished days under ``finished``.
 
     A day enters the ledger only after its rows are committed. Whatever a stopped run left of
     other days is never returned, and is overwritten by the next run. A finished day is never
-    reopened, so give it only days on which fetching has ended.
+    reopened, and a run fails if one has grown, so stop short of the days that are still being fetched.
     """
 
     spark: SparkSession
@@ -34,25 +38,33 @@ class DailyResults:
     days_per_commit: int = 64
 
     def ledger(self) -> DataFrame:
-        """Each finished ``fetch_day`` with the ``model_id`` and the ``attempt`` that made it."""
+        """Each finished ``fetch_day`` with the ``model_id`` and ``attempt`` that made it, and its ``row_count``."""
         if not files.exists(self.spark, f"{self.path}/finished"):
             return self.spark.createDataFrame([], _LEDGER_SCHEMA)
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.path}/finished")
 
     def fill(
-        self, posts: DataFrame, compute: Callable[[DataFrame], DataFrame], model_id: str, max_days: int | None = None
+        self,
+        posts: DataFrame,
+        compute: Callable[[DataFrame], DataFrame],
+        model_id: str,
+        max_days: int | None = None,
+        until: date | None = None,
     ) -> DataFrame:
         """Run ``compute`` on the posts of the unfinished days, oldest first, and return the rows of all finished days.
 
-        ``compute`` gets the posts with their ``fetch_day`` and must keep that column. ``max_days``
-        ends the run early and leaves the other days to a later one.
+        ``compute`` gets the posts with their ``fetch_day`` and must keep that column. The run ends after
+        ``max_days`` or with the day ``until``, and leaves the other days to a later one.
         """
         finished = self.ledger().collect()
         if other_models := {row["model_id"] for row in finished} - {model_id}:
             raise ModelChangedError(f"{self.path} was begun with {other_models.pop()}, not with {model_id}.")
         attempt = max((row["attempt"] for row in finished), default=0) + 1
         done = [row["fetch_day"] for row in finished]
-        pending = sorted(set(fetch_days(posts)) - set(done))[:max_days]
+        counts = rows_per_day(posts)
+        if grown := sorted(row["fetch_day"] for row in finished if counts.get(row["fetch_day"], 0) > row["row_count"]):
+            raise LateRowsError(f"{self.path} lacks rows that came after finishing {', '.join(map(str, grown))}.")
+        pending = sorted(day for day in set(counts) - set(done) if day <= (until or date.max))[:max_days]
 
         def results(chosen: DataFrame) -> DataFrame:
             # Rebalancing gives well-sized files, and splits a day that is larger than the others.
@@ -62,7 +74,7 @@ class DailyResults:
         for start in range(0, len(pending), self.days_per_commit):
             days = pending[start : start + self.days_per_commit]
             replace_partitions(results(_fetched_on(posts, days)), f"{self.path}/rows", ["fetch_day"])
-            self._record(days, model_id, attempt)
+            self._record({day: counts[day] for day in days}, model_id, attempt)
 
         nothing = results(posts.limit(0))
         if not done + pending:
@@ -70,15 +82,16 @@ class DailyResults:
         stored = self.spark.read.schema(nothing.schema).parquet(f"{self.path}/rows")
         return stored.where(F.col("fetch_day").isin(done + pending)).select(*nothing.columns)
 
-    def _record(self, days: list[date], model_id: str, attempt: int) -> None:
+    def _record(self, counts: dict[date, int], model_id: str, attempt: int) -> None:
         """One file, so that the days appear in the ledger all at once."""
-        entries = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(days)), F.lit(model_id), F.lit(attempt))
-        entries.toDF("fetch_day", "model_id", "attempt").write.mode("append").parquet(f"{self.path}/finished")
+        entries = [(day, model_id, attempt, count) for day, count in counts.items()]
+        table = self.spark.createDataFrame(entries, _LEDGER_SCHEMA).repartition(1)
+        table.write.mode("append").parquet(f"{self.path}/finished")
 
 
-def fetch_days(posts: DataFrame) -> list[date]:
-    """The UTC days on which posts were fetched; the calendar bounds their number."""
-    return [day for (day,) in posts.select(utc_day(F.col("fetched_at"))).distinct().collect()]
+def rows_per_day(posts: DataFrame) -> dict[date, int]:
+    """How many posts were fetched on each UTC day; the calendar bounds the number of days."""
+    return dict(posts.groupBy(utc_day(F.col("fetched_at"))).count().collect())
 
 
 def _fetched_on(posts: DataFrame, days: list[date]) -> DataFrame:

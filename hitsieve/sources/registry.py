@@ -1,0 +1,53 @@
+"""Saved versions of a model, and a record of which one is in service."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hitsieve.sources import files
+from hitsieve.sources.tables import write_table
+from hitsieve.stages import load_model, save_model
+
+
+@dataclass(frozen=True)
+class ModelRegistry:
+    """Versions lie under ``versions`` and never change. The table ``promotions`` only grows, by one file at a time.
+
+    A version is promoted after it is saved, so the model in service loads wherever a run stops. One writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def add(self, model: PipelineModel, figures: DataFrame) -> str:
+        """Save a model with a table of figures about it, and return its version."""
+        save_model(self.spark, model, f"{self.path}/versions/{model.uid}/model")
+        write_table(figures, f"{self.path}/versions/{model.uid}/figures")
+        return model.uid
+
+    def model(self, version: str) -> PipelineModel:
+        """A version as loaded from storage."""
+        return load_model(self.spark, f"{self.path}/versions/{version}/model")
+
+    def figures(self, version: str) -> DataFrame:
+        """What was saved with a version."""
+        return self.spark.read.parquet(f"{self.path}/versions/{version}/figures")
+
+    def serving(self) -> str | None:
+        """The version that was promoted last, if any was."""
+        return self._last_promotion()[1]
+
+    def promote(self, version: str) -> None:
+        """Put a saved version into service."""
+        entry = F.lit(self._last_promotion()[0] + 1).alias("number"), F.lit(version).alias("version")
+        self.spark.range(1, numPartitions=1).select(*entry).write.mode("append").parquet(f"{self.path}/promotions")
+
+    def _last_promotion(self) -> tuple[int, str | None]:
+        if not files.exists(self.spark, f"{self.path}/promotions"):
+            return 0, None
+        promotions = self.spark.read.schema("number int, version string").parquet(f"{self.path}/promotions")
+        return tuple(promotions.orderBy(F.desc("number")).first() or (0, None))

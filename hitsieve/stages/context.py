@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Transformer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,21 @@ from pyspark.sql import functions as F
 from hitsieve.functions.vectors import unit_vector
 from hitsieve.stages.base import Setting, Stage
 
+# A market sets several buckets, so that it can be told from others even if it shares one with them.
+BUCKETS_PER_MARKET = 3
+
 
 class ContextTerms(Stage, Transformer):
-    """Adds ``market_terms`` and ``context_terms`` as arrays of strings, and ``text_direction`` as an ML vector.
+    """Adds the ML vectors ``market``, ``context`` (keyword, mentions and their lenses) and ``text_direction``.
 
-    Case and padding are evened out, and a null field counts as an empty one.
+    Terms are hashed, so every one counts, however many there are, and no vocabulary is gathered. Case and
+    padding are evened out, and a null field counts as an empty one.
     """
 
     vectorCol = Setting("array that embeds the message", "word_mean")
     vectorSize = Setting("elements of that array")
+    marketBuckets = Setting("elements of the market's encoding", 256)
+    contextBuckets = Setting("elements of the encoding of keyword and mentions", 1 << 16)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         def term(kind: str, value: Column) -> Column:
@@ -28,14 +35,18 @@ class ContextTerms(Stage, Transformer):
             return F.array(term("mention", mention["topic"]), term("lens", mention["lens"]))
 
         mentions = F.coalesce(F.flatten(F.transform("taxonomies", mention_terms)), F.array())
-        terms = dataset.withColumns(
-            {
-                "market_terms": F.array(term("market", F.col("category"))),
-                "context_terms": F.array_prepend(mentions, term("topic", F.col("topic"))),
-                "text_direction": array_to_vector(unit_vector(F.col(self["vectorCol"]))),
-            }
-        )
-        # MLlib's Interaction only takes vectors whose elements are declared.
-        elements = [{"idx": index, "name": f"text{index}"} for index in range(self["vectorSize"])]
-        attributes = {"attrs": {"numeric": elements}, "num_attrs": len(elements)}
-        return terms.withMetadata("text_direction", {"ml_attr": attributes})
+        terms = {
+            "market": F.array(*(term(f"market{number}", F.col("category")) for number in range(BUCKETS_PER_MARKET))),
+            "context": F.array_prepend(mentions, term("topic", F.col("topic"))),
+        }
+        rows = dataset.withColumn("text_direction", array_to_vector(unit_vector(F.col(self["vectorCol"]))))
+        for name, column in terms.items():
+            hasher = HashingTF(numFeatures=self[f"{name}Buckets"], binary=True, inputCol="_terms", outputCol=name)
+            rows = hasher.transform(rows.withColumn("_terms", column)).drop("_terms")
+        return _declared(_declared(rows, "market", self["marketBuckets"]), "text_direction", self["vectorSize"])
+
+
+def _declared(rows: DataFrame, name: str, size: int) -> DataFrame:
+    """MLlib's Interaction only takes vectors whose elements are declared."""
+    elements = [{"idx": index, "name": str(index)} for index in range(size)]
+    return rows.withMetadata(name, {"ml_attr": {"attrs": {"numeric": elements}, "num_attrs": size}})

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitsieve.functions.membership import weighted_position
-from hitsieve.functions.vectors import SENTENCE_VECTOR_SIZE, element_columns, is_usable
+from hitsieve.functions.vectors import SENTENCE_VECTOR_SIZE, element_columns, element_names, is_usable
+from hitsieve.operators.approximate import PLACING_RECALL, approximate_lists
+from hitsieve.operators.cell_trees import CellTrees, Level
 from hitsieve.operators.cells import COSINE, EUCLIDEAN
 from hitsieve.operators.density import NOISE, best_anchor, clusters_over_all_levels
+from hitsieve.operators.fitted_points import FittedPoints, per_distinct_vector
 from hitsieve.operators.fuzzy import directed_weights, fuzzy_union
 from hitsieve.operators.layout import optimize_layout, principal_layout, spectral_layout
-from hitsieve.operators.neighbors import APPROXIMATE, EXACT, FittedPoints, neighbor_lists
 from hitsieve.sources.scratch import materialize
 from hitsieve.stages.base import Setting, Stage
 
@@ -29,6 +31,7 @@ class _ManifoldStage(Stage):
     minDist = Setting("spacing below which neighbours are not pulled together", 0.1)
     minSamples = Setting("rank of the neighbour that gives the core distance", 5)
     minClusterSize = Setting("fewest distinct vectors in a cluster", 5)
+    blockSize = Setting("most points that are moved together while the others stand still", 4096)
     seed = Setting("seed of the layout's sampling", 0)
 
 
@@ -36,17 +39,23 @@ class ManifoldModel(_ManifoldStage, Model):
     """Places vectors among the fitted ``points``; all new columns are null without a usable vector.
 
     A result depends on the row's vector alone, and a fitted vector gets its fitted place and cluster back.
+    The trees that the fit searched its neighbours in are kept, as the tables ``level0``, ``level1`` and so on.
     """
 
-    thoroughness = Setting("1 to find a vector's neighbours exactly; less is faster among very many points", EXACT)
+    treeCount = Setting("trees in which a vector's neighbours are looked up; 0 for an exact search", 0)
 
     def __init__(self, points: DataFrame, **settings: Any):
+        self.levels = {name: settings.pop(name) for name in list(settings) if name.startswith("level")}
         super().__init__(**settings)
         self.points = points
-        self._searches: dict[tuple, FittedPoints] = {}
+        self._kept_searches: dict[tuple[int, int], tuple[FittedPoints, FittedPoints]] = {}
 
     def parts(self) -> dict:
-        return {"points": self.points}
+        return {"points": self.points, **self.levels}
+
+    def output_columns(self) -> list[str]:
+        """The names of the coordinates and of the cluster."""
+        return [*element_names(self["prefix"], self["count"]), self["clusterCol"]]
 
     def fitted_places(self) -> DataFrame:
         """Each distinct vector that the model was fitted on, with its coordinates and cluster."""
@@ -54,29 +63,44 @@ class ManifoldModel(_ManifoldStage, Model):
         places = self.points.withColumns(coordinates).select("vector", *coordinates, "cluster_id")
         return places.withColumnsRenamed({"vector": self["inputCol"], "cluster_id": self["clusterCol"]})
 
-    def _search(self, columns: list[Column | str], *how: Any) -> FittedPoints:
-        """Kept between calls, so that the points are measured and broadcast only once."""
-        return self._searches.setdefault(how, FittedPoints(self.points.select("id", *columns), *how))
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        by_vector = self._search(["vector", "position"], self["neighbors"], COSINE, self["thoroughness"])
-        cluster_columns = [F.col("position").alias("vector"), "core_distance", "cluster_id", "max_reach"]
-        by_position = self._search(cluster_columns, 2 * self["minSamples"], EUCLIDEAN)
-
-        vector = F.col(self["inputCol"])
-        rows = dataset.withColumn("_vector", F.when(is_usable(vector, self["inputSize"]), vector))
-        rows = by_vector.with_neighbors(rows, "_vector", "_similar")
+        by_vector, by_position = self._searches()
+        vector = F.when(is_usable(F.col(self["inputCol"]), self["inputSize"]), F.col(self["inputCol"]))
+        if not (by_vector.is_shipped and by_position.is_shipped):
+            return per_distinct_vector(dataset.drop(*self.output_columns()), vector, self._place_by_joins)
+        rows = by_vector.with_neighbors(dataset.withColumn("_vector", vector), "_vector", "_similar")
         rows = rows.withColumn("_position", weighted_position(F.col("_similar"), snap=True)).drop("_vector", "_similar")
         rows = by_position.with_neighbors(rows, "_position", "_near")
+        return rows.withColumns(self._outputs(F.col("_position"), F.col("_near"))).drop("_position", "_near")
+
+    def _place_by_joins(self, vectors: DataFrame) -> DataFrame:
+        by_vector, by_position = self._searches()
+        position = weighted_position(F.col("neighbors"), snap=True).alias("vector")
+        positions = materialize(by_vector.search(vectors).select("id", position), "positions")
+        placed = positions.join(by_position.search(positions), "id")
+        return placed.withColumns(self._outputs(F.col("vector"), F.col("neighbors"))).drop("vector", "neighbors")
 
-        nearest = F.get("_near", 0)
+    def _outputs(self, position: Column, near: Column) -> dict[str, Column]:
+        nearest = F.get(near, 0)
         cluster = F.coalesce(
             F.when(nearest["distance"] == 0, nearest["cluster_id"]),
-            best_anchor(F.col("_near"), self["minSamples"])["cluster_id"],
-            F.when(F.col("_position").isNotNull(), NOISE),
+            best_anchor(near, self["minSamples"])["cluster_id"],
+            F.when(position.isNotNull(), NOISE),
         )
-        coordinates = element_columns(F.col("_position"), self["prefix"], self["count"])
-        return rows.withColumns({**coordinates, self["clusterCol"]: cluster}).drop("_position", "_near")
+        return {**element_columns(position, self["prefix"], self["count"]), self["clusterCol"]: cluster}
+
+    def _searches(self) -> tuple[FittedPoints, FittedPoints]:
+        """By vector and by position. They are kept, so that the points are measured and broadcast only once."""
+        counts = self["neighbors"], 2 * self["minSamples"]
+        if counts not in self._kept_searches:
+            levels = [Level(self.levels[f"level{depth}"], COSINE) for depth in range(len(self.levels))]
+            trees = CellTrees(range(self["treeCount"]), levels) if self["treeCount"] else None
+            anchors = self.points.drop("vector").withColumnRenamed("position", "vector")
+            self._kept_searches[counts] = (
+                FittedPoints(self.points.select("id", "vector", "position"), counts[0], COSINE, trees),
+                FittedPoints(anchors.select("id", *anchors.drop("id").columns), counts[1], EUCLIDEAN),
+            )
+        return self._kept_searches[counts]
 
 
 class ManifoldClusterer(_ManifoldStage, Estimator):
@@ -90,13 +114,15 @@ class ManifoldClusterer(_ManifoldStage, Estimator):
         copies = dataset.where(is_usable(vector, self["inputSize"])).groupBy(vector.alias("vector"))
         points = materialize(copies.agg(F.min(self["keyCol"]).cast("long").alias("id")), "points")
 
-        lists = neighbor_lists(points, self["neighbors"], COSINE, APPROXIMATE, are_distinct=True)
+        lists, trees = approximate_lists(points, self["neighbors"], PLACING_RECALL)
         graph = fuzzy_union(directed_weights(lists))
         start = principal_layout(points, self["inputSize"], self["count"])
         if self["spectralStart"]:
             graph = materialize(graph, "graph")
             start = spectral_layout(graph, self["count"], guess=start)
-        layout = optimize_layout(graph, start, self["minDist"], self["seed"])
+        layout = optimize_layout(graph, start, self["minDist"], self["blockSize"], self["seed"])
         clusters = clusters_over_all_levels(layout, self["minSamples"], self["minClusterSize"])
         placed = layout.join(clusters.drop("id"), "vector").withColumnRenamed("vector", "position")
-        return self._copyValues(ManifoldModel(materialize(points.join(placed, "id"), "fitted-points")))
+        fitted, trees = materialize(points.join(placed, "id"), "fitted-points"), trees or CellTrees(range(0), [])
+        levels = {f"level{depth}": level.table for depth, level in enumerate(trees.levels)}
+        return self._copyValues(ManifoldModel(fitted, treeCount=len(trees.roots), **levels))

@@ -1,7 +1,8 @@
 """Streaming jobs. Each keeps its result and its checkpoint in one folder, and restarts exactly where it stopped.
 
 Posts are fetched days late and refetched later still, and none may be lost, so no job has a
-watermark. What the jobs remember is therefore kept narrow, and on disk in RocksDB.
+watermark. What the jobs remember is therefore kept narrow, and on disk in RocksDB. Models are
+applied to each batch as a batch job would apply them, so they may be of any size.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hitsieve.functions.fields import post_day, utc_hour
-from hitsieve.sources import scratch
-from hitsieve.sources.json_lines import bad_lines, good_posts, parse_lines
+from hitsieve.sources import files, scratch
+from hitsieve.sources.json_lines import bad_lines, good_posts, parse_once
 from hitsieve.sources.keyed_table import KeyedTable
 from hitsieve.sources.tables import write_table
 from hitsieve.stages.words import NEUTRAL_SCORE, TOPIC_SCORE
@@ -32,9 +33,26 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder, self.table_path = spark, folder, f"{folder}/table"
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Look for new files at an interval such as "1 minute"; without one, stop once all are processed."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return [self._launch(self._writer(stream), "checkpoint", every)]
+
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Start, and wait until the job has ended. If one of its queries fails, all are stopped."""
+        queries = self.start(stream, every)
+        try:
+            while not all([query.awaitTermination(1) for query in queries]):
+                continue
+        finally:
+            for query in queries:
+                query.stop()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process all files that have arrived, and stop."""
+        self.run(stream)
+
+    def _launch(self, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.folder}/{checkpoint}")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         if self.spark.conf.get(_STATE_STORE, None):
             return writer.start()
@@ -44,10 +62,6 @@ class StreamJob(ABC):
         finally:
             self.spark.conf.unset(_STATE_STORE)
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all files that have arrived, and stop."""
-        self.start(stream).awaitTermination()
-
     def result(self) -> DataFrame:
         """What has been committed so far."""
         return self.spark.read.parquet(self.table_path)
@@ -74,8 +88,7 @@ class CleanPosts(StreamJob):
 class ScorePosts(StreamJob):
     """Appends the chosen columns of every row as a saved model scores it. It keeps no state.
 
-    Each batch is scored as a batch job would score it, so the model may be of any size, and goes
-    to a folder of its own, which a replay overwrites.
+    Each batch goes to a folder of its own, which a replay overwrites.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Transformer, columns: list[str]):
@@ -94,70 +107,94 @@ class ScorePosts(StreamJob):
         return stream.writeStream.foreachBatch(self._score_batch)
 
 
-class _RunningTotals(StreamJob):
-    """Publishes the groups that each batch changed. Counts only grow, so a group's greatest row is its newest.
+class TopicTrends(StreamJob):
+    """Exact distinct posts per topic and day written, and those of them that ``scorer`` finds likely on topic.
 
-    ``scorer`` adds the cleaned text and topic score. If its word vectors are too large to broadcast,
-    let :class:`ScorePosts` apply it, and stream that job's table here with an empty chain as scorer.
+    One query scores each batch and appends its sightings of posts to a folder. A second one reads that
+    folder, remembers what it has seen, and publishes the changed counts. A replay only repeats sightings.
     """
 
-    keys: dict[str, str]
-    totals: dict[str, str]
+    _GROUP = ["topic", "post_day"]
+    _SIGHTINGS = "topic string, post_day date, source_id long, as_likely boolean"
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Transformer):
         super().__init__(spark, folder)
-        self.scorer = scorer
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in {**self.keys, **self.totals}.items())
+        self.scorer, self.sightings_path = scorer, f"{folder}/sightings"
+        schema = "topic string, post_day date, posts long, likely_posts long"
         self.table = KeyedTable(spark, self.table_path, schema, self._newest)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct(*self.totals)).alias("newest")
-        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        files.touch(self.spark, f"{self.sightings_path}/_STARTED")
+        (scoring,) = super().start(stream, every)
+        if not every:
+            scoring.awaitTermination()
+        return [scoring, self._launch(self._counter(), "counting-checkpoint", every)]
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        updates = self._aggregate(stream).writeStream.outputMode("update")
+        return stream.select("source_id", "topic", "date", *_scorer_inputs(stream)).writeStream.foreachBatch(self._note)
+
+    def _note(self, posts: DataFrame, _: int) -> None:
+        dated = posts.withColumn("post_day", post_day(F.col("date"))).dropna(subset=self._GROUP)
+        # A post is counted when first seen, and as likely when first seen with a high score, which may be later.
+        claims = F.explode(F.array(F.lit(False), F.col(TOPIC_SCORE) > NEUTRAL_SCORE)).alias("as_likely")
+        with scratch.scope(self.spark):
+            sightings = self.scorer.transform(dated).select(*self._GROUP, "source_id", claims).distinct()
+            sightings.write.mode("append").parquet(self.sightings_path)
+
+    def _counter(self) -> DataStreamWriter:
+        firsts = self.spark.readStream.schema(self._SIGHTINGS).parquet(self.sightings_path).dropDuplicates()
+        counts = F.count_if(~F.col("as_likely")).alias("posts"), F.count_if("as_likely").alias("likely_posts")
+        updates = firsts.groupBy(*self._GROUP).agg(*counts).writeStream.outputMode("update")
         return updates.foreachBatch(lambda changed, _: self.table.upsert(changed))
 
-    @abstractmethod
-    def _aggregate(self, stream: DataFrame) -> DataFrame: ...
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Counts only grow, so a group's greatest row is its newest."""
+        newest = F.max(F.struct("posts", "likely_posts")).alias("newest")
+        return rows.groupBy(*self._GROUP).agg(newest).select(*self._GROUP, "newest.*")
 
 
-class TopicTrends(_RunningTotals):
-    """Exact distinct posts per topic and day written, and those of them that ``scorer`` finds likely on topic."""
+class ScoreMonitor(StreamJob):
+    """Volume, empty texts and topic scores per hour of fetching, to notice when the feed breaks or shifts.
 
-    keys = {"topic": "string", "post_day": "date"}
-    totals = {"posts": "long", "likely_posts": "long"}
+    It keeps no state: each batch's sums are added to a table, once, under the batch's number.
+    """
 
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
-        dated = stream.withColumn("post_day", post_day(F.col("date"))).dropna(subset=list(self.keys))
-        # A post is counted when first seen, and as likely when first seen with a high score, which may be later.
-        claims = F.when(F.col(TOPIC_SCORE) > NEUTRAL_SCORE, F.lit(list(self.totals))).otherwise(F.lit(["posts"]))
-        sightings = self.scorer.transform(dated).select(*self.keys, "source_id", F.explode(claims).alias("counts_as"))
-        return (
-            _without_nearby_repeats(sightings)
-            .dropDuplicates()
-            .groupBy(*self.keys)
-            .agg(*[F.count_if(F.col("counts_as") == name).alias(name) for name in self.totals])
-        )
+    _COUNTS = ["row_count", "empty_rows", "likely_rows"]
 
+    def __init__(self, spark: SparkSession, folder: str, scorer: Transformer):
+        super().__init__(spark, folder)
+        self.scorer = scorer
+        schema = "hour_start timestamp, row_count long, empty_rows long, likely_rows long, score_sum double"
+        self.table = KeyedTable(spark, self.table_path, schema, self._add_up)
 
-class ScoreMonitor(_RunningTotals):
-    """Volume, empty texts and topic scores per hour of fetching, to notice when the feed breaks or shifts."""
+    def result(self) -> DataFrame:
+        mean_score = (F.col("score_sum") / F.col("row_count")).alias("mean_score")
+        return self.table.read().select("hour_start", *self._COUNTS, mean_score)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.select("fetched_at", *_scorer_inputs(stream)).writeStream.foreachBatch(self._count_batch)
 
-    keys = {"hour_start": "timestamp"}
-    totals = {"row_count": "long", "empty_rows": "long", "likely_rows": "long", "mean_score": "double"}
+    def _count_batch(self, posts: DataFrame, batch_id: int) -> None:
+        with scratch.scope(self.spark):
+            rows = self.scorer.transform(posts).select(
+                utc_hour(F.col("fetched_at")).alias("hour_start"),
+                F.lit(1).alias("row_count"),
+                (F.coalesce("message_norm", F.lit("")) == "").cast("int").alias("empty_rows"),
+                (F.col(TOPIC_SCORE) > NEUTRAL_SCORE).cast("int").alias("likely_rows"),
+                F.col(TOPIC_SCORE).alias("score_sum"),
+            )
+            self.table.upsert(rows, batch_id)
 
-    def _aggregate(self, stream: DataFrame) -> DataFrame:
-        hours = self.scorer.transform(stream).groupBy(utc_hour(F.col("fetched_at")).alias("hour_start"))
-        return hours.agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.coalesce("message_norm", F.lit("")) == "").alias("empty_rows"),
-            F.count_if(F.col(TOPIC_SCORE) > NEUTRAL_SCORE).alias("likely_rows"),
-            F.avg(TOPIC_SCORE).alias("mean_score"),
-        )
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in [*self._COUNTS, "score_sum"]))
+
+
+def _scorer_inputs(stream: DataFrame) -> list[str]:
+    """The raw message, or its cleaned text and score if they are there already. Other columns need not be read."""
+    return [name for name in ("message", "message_norm", TOPIC_SCORE) if name in stream.columns]
 
 
 class CurrentTags(StreamJob):
@@ -177,12 +214,12 @@ class CurrentTags(StreamJob):
 
     def _merge_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Both writes are tied to the batch's number, so that a replayed batch counts nothing twice."""
-        parsed = parse_lines(lines)
-        write_table(bad_lines(parsed), f"{self.folder}/quarantine/batch={batch_id}")
-        tags = good_posts(parsed, "line_id").select(
-            "_unit_id", F.col("line_id").alias("last_line_id"), "topic", "is_relevant", F.lit(1).alias("deliveries")
-        )
-        self.table.upsert(tags, batch_id)
+        line_id, one = F.col("line_id").alias("last_line_id"), F.lit(1).alias("deliveries")
+        with scratch.scope(self.spark):
+            parsed = parse_once(lines)
+            write_table(bad_lines(parsed), f"{self.folder}/quarantine/batch={batch_id}")
+            tags = good_posts(parsed, "line_id").select("_unit_id", line_id, "topic", "is_relevant", one)
+            self.table.upsert(tags, batch_id)
 
     @staticmethod
     def _last_tags(rows: DataFrame) -> DataFrame:

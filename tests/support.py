@@ -2,6 +2,7 @@
 
 import glob
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -14,7 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from hitsieve import limits
-from hitsieve.operators import cells
+from hitsieve.operators import cell_trees
+from hitsieve.sources import scratch
 
 
 @contextmanager
@@ -38,7 +40,7 @@ def tiny_limits(spark):
         limits.BLOCK_POINTS: 40,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
-    with settings(spark, small), patch.object(cells, "MAX_REGIONS", 4):
+    with settings(spark, small), patch.object(cell_trees, "MAX_CHILDREN", 16):
         yield
 
 
@@ -107,6 +109,20 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stored_schemas():
+    """The name and columns of every intermediate table that this thread writes meanwhile."""
+    written, write, own_thread = [], scratch.write_table, threading.get_ident()
+
+    def record(frame, path):
+        if threading.get_ident() == own_thread:
+            written.append((os.path.basename(path).rsplit("-", 1)[0], frame.columns))
+        return write(frame, path)
+
+    with patch.object(scratch, "write_table", record):
+        yield written
+
+
 def file_stamps(folder):
     """Every file below a folder with the time it was written."""
     paths = [os.path.join(parent, name) for parent, _, names in os.walk(folder) for name in names]

@@ -2,13 +2,16 @@
 
 import json
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from hitsieve import cli
+from hitsieve.plans import scoring, training
 from hitsieve.plans.study import run_study
 from hitsieve.sources.schemas import SchemaError
-from tests.support import copy_tables, read_rows
+from hitsieve.stages import load_model
+from tests.support import assert_same_rows, copy_tables, read_rows
 
 
 @pytest.fixture(autouse=True)
@@ -16,10 +19,11 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
-def study_input(source_dir, folder, without=None):
+def study_input(source_dir, folder, without=None, lacking=("train", "test")):
     copy_tables(source_dir, folder)
     for split in ("train", "test"):
-        lines = [json.dumps({**post, without: None}) for post in read_rows(source_dir, f"{split}_posts")]
+        blanked = {without: None} if split in lacking else {}
+        lines = [json.dumps(post | blanked) for post in read_rows(source_dir, f"{split}_posts")]
         (folder / f"{split}_posts.json").mkdir()
         (folder / f"{split}_posts.json" / "part.json").write_text("\n".join([*lines, "not json"]))
     return str(folder)
@@ -47,9 +51,38 @@ def test_study_and_then_further_scoring_with_its_forest(spark, tiny_dir, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/stream/table").count() == live_rows
 
 
-def test_study_checks_its_input_before_training(spark, tiny_dir, tmp_path):
-    folder = study_input(tiny_dir, tmp_path / "input", without="is_relevant")
-    with pytest.raises(SchemaError, match="is_relevant"):
+def test_a_study_takes_another_encoder_topic_and_layout(spark, tiny_dir, tmp_path):
+    def widened(name):
+        rows = [row for row in read_rows(tiny_dir, name) if row["embedding"] and None not in row["embedding"]]
+        return [row | {"embedding": np.repeat(row["embedding"], 8).tolist()} for row in rows]
+
+    tables = {name: widened(name) for name in ("train_vectors", "test_vectors", "live_vectors")}
+    folder = study_input(copy_tables(tiny_dir, tmp_path / "wide", **tables), tmp_path / "input")
+    chosen = ["vector_size=384", "topic=beverages", "dimensions=3", "neighbors=6", "min_cluster_size=4", "components=7"]
+    outputs = ["--models", f"{tmp_path}/models", "--output", f"{tmp_path}/output"]
+    cli.main(["study", "--input", folder, *outputs, *(f"--set={each}" for each in chosen)])
+
+    layout, _, scorer, _ = load_model(spark, f"{tmp_path}/models/boosted").stages
+    assert (layout["inputSize"], layout["neighbors"], layout["minClusterSize"]) == (384, 6, 4)
+    assert scorer["label"] == "beverages"
+    scores = scoring.score_live_boosted(spark, folder, model_path=f"{tmp_path}/models/boosted")
+    assert scores.columns[3:7] == ["umap01", "umap02", "umap03", "cluster_label"]
+    assert scores.where("probability IS NOT NULL").count() > 0.9 * scores.count()
+    assert_same_rows(scores, spark.read.parquet(f"{tmp_path}/output/scores/boosted"))
+    assert "svd07" in spark.read.parquet(f"{tmp_path}/output/scores/forest").columns
+
+    with pytest.raises(SchemaError, match="have 48 elements.*vector_size is 384"):
+        scoring.score_live_boosted(spark, tiny_dir, model_path=f"{tmp_path}/models/boosted")
+    with pytest.raises(SchemaError, match="have 384 elements.*vector_size is 48"):
+        training.train_boosted_trees(spark, folder)
+
+
+@pytest.mark.parametrize(
+    ("field", "split"), [("is_relevant", "train"), ("is_relevant", "test"), ("message", "test"), ("_unit_id", "test")]
+)
+def test_study_checks_its_input_before_training(spark, tiny_dir, tmp_path, field, split):
+    folder = study_input(tiny_dir, tmp_path / "input", without=field, lacking=[split])
+    with pytest.raises(SchemaError, match=f"{split}_posts.*{field}"):
         run_study(spark, folder, f"{tmp_path}/models", f"{tmp_path}/output")
     assert not (tmp_path / "models").exists()
 
@@ -79,7 +112,16 @@ def test_an_unknown_argument_is_named(tiny_dir, capsys):
     assert "colour" in capsys.readouterr().err
 
 
+def test_a_job_that_saves_something_needs_a_lasting_path(spark, tiny_dir, tmp_path, capsys):
+    command = ["run", "svd_training_table", "--input", tiny_dir, "--set", "components=2"]
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "output_dir" in capsys.readouterr().err
+    cli.main([*command, "--set", f"output_dir={tmp_path}"])
+    assert len(load_model(spark, f"{tmp_path}/model").stages[-1]["components"]) == 2
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert "density_components(level, min_size)" in lines and len(lines) == 2 * len(cli.find_jobs())
+    assert "density_components(level, min_size, vector_size)" in lines and len(lines) == 2 * len(cli.find_jobs())

@@ -5,12 +5,14 @@ import random
 import numpy as np
 import pytest
 
+from hitsieve import limits
 from hitsieve.operators.components import connected_components, minimum_spanning_forest
 from hitsieve.operators.density import clusters_over_all_levels
 from hitsieve.operators.hierarchy import choose_by_excess_of_mass, condense, with_depths
+from hitsieve.operators.trees import best_totals_below
 from hitsieve.plans import clustering
 from tests import brute_force
-from tests.support import copy_tables
+from tests.support import copy_tables, settings, stored_schemas
 
 EDGES = "reach double, low_id long, high_id long"
 
@@ -113,3 +115,18 @@ def test_too_few_points_are_all_noise(spark, tiny_dir, tmp_path, count):
     assert not clustering.cluster_hierarchy(spark, data_dir).collect()
     assert sorted(clustering.density_clusters(spark, data_dir).collect()) == [(key, -1) for key in range(count)]
     assert {row[1:] for row in clustering.assign_live_clusters(spark, data_dir).collect()} == {(None, None, -1)}
+
+
+def test_a_deep_tree_is_settled_in_a_logarithmic_number_of_passes(spark):
+    draw, rows, expected, best = random.Random(3), [], {}, 0.0
+    for depth in range(2, 514):
+        node, leaf, leaf_value = (depth, 0), (1, depth), draw.random()
+        value, expected[leaf], expected[node] = draw.uniform(0, 0.6 * depth), 0.0, best + leaf_value
+        rows += [(node, (depth + 1, 0) if depth < 513 else None, value), (leaf, node, leaf_value)]
+        best = max(value, expected[node])
+    piece = "struct<size long, id long>"
+    nodes = spark.createDataFrame(rows, f"node {piece}, parent {piece}, value double")
+    with settings(spark, {limits.TASK_ROWS: 8}), stored_schemas() as written:
+        found = {tuple(row["node"]): row["below"] for row in best_totals_below(nodes).collect()}
+    assert found == pytest.approx(expected)
+    assert sum(name == "sums" for name, _ in written) <= 12

@@ -1,5 +1,6 @@
 """Training, saving and scoring, judged by held-out accuracy and by what must hold for any model."""
 
+import re
 from functools import partial
 
 import numpy as np
@@ -10,11 +11,13 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from hitsieve import limits, models
-from hitsieve.plans import diagnostics, scoring, training
+from hitsieve.plans import diagnostics, markets, refresh, scoring, training
 from hitsieve.plans.inputs import Inputs
 from hitsieve.plans.topics_sql import TOPIC_PROBABILITY
 from hitsieve.sources.daily_results import ModelChangedError
-from hitsieve.stages import ManifoldClusterer, RelevanceClassifier, load_model
+from hitsieve.sources.registry import ModelRegistry
+from hitsieve.sources.schemas import SchemaError
+from hitsieve.stages import ManifoldClusterer, RelevanceClassifier, WordMeanEmbedder, load_model
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -25,6 +28,7 @@ from tests.support import (
     read_rows,
     run_sql,
     settings,
+    stored_schemas,
     utc,
 )
 
@@ -44,13 +48,16 @@ def trained(spark, data_dir, tiny_dir, odd_dir, model_dir):
         return ManifoldClusterer(spectralStart=True).fit(vectors).fitted_places()
 
     fits = {
-        "tuned": (training.tune_boosted_depth, tiny_dir),
+        "tuned": (training.tune_boosted_depth, data_dir),
+        "markets": (markets.train_market_models, data_dir),
         "layout": (training.fit_manifold_clusters, data_dir),
         "spectral": (fit_from_spectral_start, data_dir),
         "features": (training.manifold_training_table, odd_dir),
         "boosted": (training.train_boosted_trees, data_dir),
         "forest": (training.train_random_forest, data_dir),
         "context": (training.train_context_model, data_dir),
+        "replaced": (training.reload_saved_model, data_dir),
+        "refreshed": (partial(refresh.refresh_relevance_model, output_dir=f"{model_dir}/refresh-output"), data_dir),
         "reloaded": (lambda session, folder, _: training.reload_saved_model(session, folder), odd_dir),
     }
 
@@ -205,11 +212,92 @@ def test_stopped_scoring_resumes_without_touching_finished_days(spark, odd_dir,
     assert file_stamps(tmp_path) == complete
 
 
-def test_scoring_in_two_runs_gives_each_day_to_one_of_them(spark, tiny_dir, model_dir, forest):
-    rows = scoring.resume_live_scoring(spark, tiny_dir, model_path=f"{model_dir}/forest").toPandas()
-    fetched = [(post["source_id"], post["fetched_at"].date()) for post in read_rows(tiny_dir, "live_posts")]
-    assert sorted(zip(rows["_unit_id"], rows["fetch_day"])) == sorted(fetched)
-    assert set(rows["attempt"]) == {1, 2} and rows.groupby("fetch_day")["attempt"].nunique().max() == 1
+def test_scores_follow_the_topic_and_the_models_mostly_agree(spark, data_dir, model_dir, boosted, forest):
+    first = scoring.score_live_boosted(spark, data_dir, model_path=f"{model_dir}/boosted")
+    second = scoring.score_live_forest(spark, data_dir, model_path=f"{model_dir}/forest")
+    first, second = (rows.orderBy("_unit_id", "message").toPandas() for rows in (first, second))
+    is_on_topic = (first["mnli_proba"] > 0.5).astype(int)
+    assert brute_force.area_under_roc(is_on_topic, first["probability"]) >= 0.7
+    assert brute_force.area_under_roc(is_on_topic, second["probability"]) >= 0.75
+
+    counts = scoring.compare_live_predictions(spark, data_dir, model_dir).toPandas().drop(columns="category").sum()
+    agreed = counts[["both_relevant", "neither_relevant"]] / counts["compared"]
+    assert agreed.sum() >= 0.75 and agreed.min() >= 0.15
+    months = scoring.monthly_market_databases(spark, data_dir, model_path=f"{model_dir}/forest").toPandas()
+    assert 0.3 <= months["kept"].sum() / months["hits"].sum() <= 0.8
+
+
+def test_without_broadcasts_only_narrow_tables_are_stored_and_scores_stay(spark, odd_dir, model_dir, boosted):
+    score = partial(scoring.score_live_boosted, spark, odd_dir, model_path=f"{model_dir}/boosted")
+    with settings(spark, {limits.BROADCAST_BYTES: 0}), stored_schemas() as written:
+        joined = score()
+    assert_same_rows(joined, score())
+    post_columns = set(Inputs(spark, odd_dir).table("live_posts").columns) - {"source_id"}
+    assert {"distinct-vectors", "texts"} <= {name for name, _ in written}
+    assert not [name for name, columns in written if post_columns & set(columns)]
+
+
+def test_a_word_is_explained_by_scoring_the_message_without_it(spark, data_dir, model_dir, forest):
+    found = diagnostics.explain_live_scores(spark, data_dir, f"{model_dir}/forest").toPandas()
+    inputs, known = Inputs(spark, data_dir), {row["word"] for row in read_rows(data_dir, "word_vectors")}
+    shortened = []
+    for source_id, text in inputs.cleaned(inputs.latest_live_posts()).select("source_id", "message_norm").collect():
+        words = [word for word in re.findall("[a-z0-9]+", (text or "").lower()) if word in known]
+        shortened += [(source_id, w, words.count(w), " ".join(x for x in words if x != w)) for w in set(words)]
+    texts = spark.createDataFrame(shortened, "source_id long, token string, occurrences int, message_norm string")
+    expected = PipelineModel(load_model(spark, f"{model_dir}/forest").stages[1:]).transform(texts).toPandas()
+
+    found, expected = (rows.set_index(["source_id", "token"]).sort_index() for rows in (found, expected))
+    assert found.index.equals(expected.index)
+    shared = ["occurrences", *models.FOREST_FEATURES]
+    np.testing.assert_allclose(found[[*shared, "probability_without"]], expected[[*shared, "probability"]], atol=1e-9)
+    assert found.query("token in ('snack', 'snacks', 'crunchy')")["effect"].mean() > 0
+
+
+def test_each_market_is_scored_by_its_own_model(spark, data_dir, model_dir, trained):
+    rows = trained("markets")
+    for dataset in ("test", "live"):
+        assert (rows["dataset"] == dataset).sum() == len(read_rows(data_dir, f"{dataset}_posts"))
+    assert_sound_predictions(rows)
+    assert rows[~rows["category"].isin(["Snacking", "Beverages"])].iloc[:, 3:].isna().all(axis=None)
+    scored = rows.dropna(subset="probability")
+    assert (scored["umap04"].isna() == (scored["category"] == "Beverages")).all()
+    posts = Inputs(spark, data_dir).labelled_posts("test")
+    test = scored[scored["dataset"] == "test"].merge(posts.select("_unit_id", "is_relevant_label").toPandas())
+    assert brute_force.area_under_roc(test["is_relevant_label"], test["probability"]) >= 0.8
+    for _, own in test.groupby("category"):
+        assert brute_force.area_under_roc(own["is_relevant_label"], own["probability"]) >= 0.7
+
+    model = load_model(spark, f"{model_dir}/markets/Beverages")
+    assert (model.stages[1]["label"], model.stages[2]["neighbors"]) == ("beverages", 15)
+    narrow = spark.createDataFrame([("tea", [1.0, 0.0])], "word string, embedding array<float>")
+    with pytest.raises(SchemaError, match="gives 2 elements.*trained on 32"):
+        markets.score_market(model, WordMeanEmbedder(narrow, outputCol="embedding"), posts)
+
+
+def test_a_market_without_both_tags_gets_only_its_topic_score(spark, tiny_dir, tmp_path):
+    posts = [post | {"is_relevant": "relevant"} for post in read_rows(tiny_dir, "train_posts")]
+    rows = markets.train_market_models(spark, copy_tables(tiny_dir, tmp_path, train_posts=posts)).toPandas()
+    assert (rows["mnli_proba"].notna() == rows["category"].isin(["Snacking", "Beverages"])).all()
+    assert rows.iloc[:, 4:].isna().all(axis=None)
+
+
+def test_only_a_better_candidate_goes_into_service(spark, data_dir, model_dir, trained, forest):
+    report, test = trained("refreshed").set_index("model"), forest[forest["split"] == "test"]
+    current, candidate = report.loc["current"], report.loc["candidate"]
+    area = brute_force.area_under_roc(test["is_relevant_label"], test["is_relevant_pred"])
+    assert current["test_auc"] == pytest.approx(area)
+    assert candidate["serving"] == (candidate["test_auc"] > current["test_auc"]) != current["serving"]
+    assert candidate["train_rows"] > current["train_rows"] and 1 > candidate["energy_share"] > current["energy_share"]
+    assert current["live_changed"] == 0 < candidate["live_changed"] <= 0.15 * candidate["live_rows"]
+    assert (report["test_auc"] >= 0.75).all()
+    assert (report["live_relevant"] / report["live_rows"]).between(0.3, 0.8).all()
+
+    registry, winner = ModelRegistry(spark, f"{model_dir}/refreshed"), report[report["serving"]].iloc[0]
+    assert len(registry.model(registry.serving()).stages[-1]["featureCols"]) == winner["components"]
+    assert registry.figures(registry.serving()).first()["test_auc"] == winner["test_auc"]
+    scores = spark.read.parquet(f"{model_dir}/refresh-output/scores")
+    assert scores.where("is_relevant_pred = 1").count() == winner["live_relevant"]
 
 
 def test_rerunning_a_month_replaces_only_that_month(spark, tiny_dir, model_dir, forest, tmp_path):
@@ -239,6 +327,19 @@ def test_context_model_is_accurate_and_takes_any_post(spark, odd_dir, model_dir,
     assert odd.notna().all(axis=None)
 
 
+def test_context_model_uses_every_one_of_many_markets_and_topics(spark, tiny_dir):
+    inputs, number = Inputs(spark, tiny_dir), F.col("id")
+    # The last markets are the rarest, and nothing but the market tells the tag.
+    market = F.when(number < 68_000, number % 32).otherwise(32 + number % 8)
+    tag = F.when(market % 2 == 0, "relevant").otherwise("irrelevant")
+    posts = spark.range(70_000).select(number, F.concat(F.lit("m"), market), F.concat(F.lit("t"), number), tag)
+    posts = posts.toDF("_unit_id", "category", "topic", "is_relevant")
+    posts = posts.unionByName(inputs.table("train_posts").limit(0), allowMissingColumns=True)
+    scored = models.fit_context_model(posts, inputs.cleaner(), inputs.words).transform(posts)
+    assert scored.where(F.col("is_relevant_pred") != (F.col("is_relevant") == "relevant").cast("int")).isEmpty()
+    assert scored.where(F.array_size(F.unwrap_udt("context")["indices"]) != 1).isEmpty()
+
+
 def test_flipped_tags_are_the_most_doubted(spark, data_dir, tmp_path):
     posts, opposite = read_rows(data_dir, "train_posts"), {"relevant": "irrelevant", "irrelevant": "relevant"}
     for post in posts[:40]:
@@ -271,6 +372,7 @@ def test_cross_validation_prefers_the_better_and_then_the_smaller_candidate(spar
 def test_tuning_saves_the_chosen_depth(spark, model_dir, trained):
     report = trained("tuned")
     assert sorted(zip(report["max_depth"], report["fold"])) == [(depth, fold) for depth in (6, 10) for fold in range(3)]
+    assert report["mean_auc"].between(0.72, 0.98).all()
     trees = load_model(spark, f"{model_dir}/tuned").stages[-1].classifier
     assert {trees.getMaxDepth()} == set(report.loc[report["chosen"], "max_depth"]) and trees.getNumTrees == 100
 
@@ -279,3 +381,9 @@ def test_a_reloaded_model_predicts_the_same(odd_dir, trained):
     rows = trained("reloaded")
     assert len(rows) == len(read_rows(odd_dir, "test_posts")) and rows["same_prediction"].all()
     np.testing.assert_array_equal(rows["probability_fitted"], rows["probability_loaded"])
+
+
+def test_a_reloaded_model_is_accurate(spark, data_dir, trained):
+    labels = Inputs(spark, data_dir).labelled_posts("test").select("_unit_id", "is_relevant_label").toPandas()
+    rows = trained("replaced").merge(labels)
+    assert brute_force.area_under_roc(rows["is_relevant_label"], rows["probability_loaded"]) >= 0.8

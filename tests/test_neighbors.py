@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hitsieve.functions.matrices import from_matrix
 from hitsieve.functions.membership import membership
 from hitsieve.operators.cells import COSINE, EUCLIDEAN, embed
-from hitsieve.operators.neighbors import FittedPoints, neighbor_lists
+from hitsieve.operators.fitted_points import FittedPoints
+from hitsieve.operators.neighbors import neighbor_lists
 from hitsieve.operators.point_block import PointBlock
 from hitsieve.operators.spectral import spectral_embedding
 from hitsieve.plans import geometry
@@ -178,3 +179,9 @@ def test_live_posts_land_on_the_weighted_mean_of_their_neighbors(spark, odd_dir,
     found = geometry.project_live_posts(spark, odd_dir, layout).toPandas().set_index("source_id").sort_index()
     assert found.index.tolist() == live_ids.tolist()
     np.testing.assert_allclose(found, expected, atol=1e-7)
+
+
+def test_no_post_is_placed_without_a_usable_training_vector(spark, tiny_dir, tmp_path):
+    unusable = [{"_unit_id": 1, "embedding": [0.0] * 48}, {"_unit_id": 2, "embedding": None}]
+    placed = geometry.project_live_posts(spark, copy_tables(tiny_dir, tmp_path, train_vectors=unusable))
+    assert placed.dtypes == geometry.project_live_posts(spark, tiny_dir).dtypes and placed.isEmpty()

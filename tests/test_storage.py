@@ -1,5 +1,6 @@
 """Reading, checking and writing tables, also when jobs are repeated or stopped."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,12 +11,13 @@ from hitsieve.concurrency import run_side_by_side
 from hitsieve.plans import intake, scoring, scoring_sql
 from hitsieve.plans.inputs import Inputs
 from hitsieve.sources import scratch
+from hitsieve.sources.daily_results import DailyResults, LateRowsError
 from hitsieve.sources.json_lines import ingest_json_lines
 from hitsieve.sources.keyed_table import KeyedTable
 from hitsieve.sources.schemas import TAGGED_POSTS, SchemaError
 from hitsieve.sources.tables import read_live_posts, read_table
 from tests.odd_tables import LINES
-from tests.support import assert_same_rows, copy_tables, read_rows, run_sql
+from tests.support import assert_same_rows, copy_tables, read_rows, run_sql, utc
 
 
 def test_json_lines_are_sorted_into_table_and_quarantine_and_a_rerun_replaces_both(spark, tmp_path):
@@ -72,6 +74,17 @@ def test_upserts_do_not_depend_on_order_or_repeats(spark, odd_dir, tmp_path):
     assert_same_rows(table.read(), run_sql(scoring_sql.UPSERT_LIVE_SCORES, odd_dir))
 
 
+def test_open_days_wait_and_a_finished_day_that_grows_is_reported(spark, tmp_path):
+    def fill(days, until=None):
+        posts = spark.createDataFrame([(utc(2024, 3, day, 23),) for day in days], "fetched_at timestamp")
+        return DailyResults(spark, str(tmp_path)).fill(posts, lambda rows: rows, "model", until=until).count()
+
+    assert fill([1, 2], until=date(2024, 3, 1)) == 1
+    assert fill([1, 2, 2, 3]) == 4
+    with pytest.raises(LateRowsError, match="2024-03-02"):
+        fill([1, 2, 2, 2, 3])
+
+
 @pytest.fixture
 def counters(spark, tmp_path):
     def add_up(rows):

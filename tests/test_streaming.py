@@ -64,7 +64,8 @@ def test_every_row_is_scored_as_in_a_batch(spark, scorer, tmp_path, either_scale
     assert found == sorted(map(tuple, in_one_go.collect()), key=str) and len(found) == 8
 
 
-def test_a_post_counts_once_and_may_become_likely_later(spark, scorer, tmp_path):
+def test_a_post_counts_once_and_may_become_likely_later(spark, scorer, tmp_path, either_scale):
+    scorer = PipelineModel([scorer.stages[0], TopicScorer(scorer.stages[1].words.table)])
     assert deliver(TopicTrends(spark, f"{tmp_path}/job", scorer), tmp_path / "inbox") == [
         ("chips", date(2019, 1, 1), 1, 0),
         ("chips", date(2024, 3, 5), 2, 2),
@@ -80,7 +81,22 @@ def test_totals_can_follow_the_table_of_a_scoring_job(spark, scorer, tmp_path):
     assert sorted(trends.result().select("posts", "likely_posts").collect()) == [(1, 0), (2, 2)]
 
 
-def test_late_rows_count_in_their_own_hour(spark, scorer, tmp_path):
+def test_trends_keep_up_while_both_of_their_queries_run(spark, scorer, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = TopicTrends(spark, f"{tmp_path}/job", scorer)
+    queries = job.start(post_stream(spark, f"{tmp_path}/inbox"), every="100 milliseconds")
+    try:
+        spark.createDataFrame(BATCHES[0], LIVE_POSTS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+        for query in queries * 2:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert job.result().collect() == [("chips", date(2024, 3, 5), 2, 1)]
+
+
+def test_late_rows_count_in_their_own_hour(spark, scorer, tmp_path, either_scale):
+    scorer = PipelineModel([scorer.stages[0], TopicScorer(scorer.stages[1].words.table)])
     assert deliver(ScoreMonitor(spark, f"{tmp_path}/job", scorer), tmp_path / "inbox") == [
         (utc(2019, 1, 1, 0), 1, 1, 0, 0.5),
         (NOON, 7, 2, 3, pytest.approx(4 / 7, abs=1e-4)),
