@@ -54,6 +54,31 @@ def in_background(calls):
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def losing_executors(spark):
+    """Forget all shuffle output and cached partitions again and again, as the loss of an executor would.
+
+    The pauses grow, so that even on a slow machine every stage gets to finish in the end.
+    """
+    environment, is_over = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        pause = 0.1
+        while not is_over.wait(pause):
+            pause *= 1.05
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark.sparkContext._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, False)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        is_over.set()
+        thread.join()
+
+
 def utc(*fields):
     return datetime(*fields, tzinfo=timezone.utc)
 
