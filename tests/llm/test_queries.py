@@ -13,8 +13,7 @@ from hitsieve.llm import queries, queries_sql, steps
 from hitsieve.sources.scratch import materialize
 from tests.llm.samples import ODD_ROWS, bag, words_of
 from tests.llm.test_pii import base_spans
-from tests.support import assert_same_rows, copy_tables, in_background, read_rows, run_sql
-from tests.test_lost_executors import losing_executors
+from tests.support import assert_same_rows, copy_tables, in_background, losing_executors, read_rows, run_sql
 
 COLUMNS = {
     queries.personal_data_spans: "doc_id long, n_email long, n_ip long, n_card long, n_phone long, "
