@@ -93,8 +93,9 @@ class Automaton:
                 prior = smoothing.prior_weights(counts)
                 failures.append((first_states[depth] + level.suffixes, np.log10(prior / (counts + prior))))
             targets = first_states[depth + 1] + seen if is_state else first_states[depth] + level.suffixes[seen]
+            targets = np.where(level.words[seen] == END, start, targets).astype(np.int32)
             labels = (first_states[depth] + level.contexts[seen]) * self.word_count + level.words[seen]
-            arcs.append((labels, np.where(level.words[seen] == END, start, targets), np.log10(probabilities[seen])))
+            arcs.append((labels, targets, np.log10(probabilities[seen])))
         self.arc_labels, self.arc_targets, self.arc_weights = map(np.concatenate, zip(*arcs))
         self.failure_targets, self.failure_weights = map(np.concatenate, zip(*failures))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hitsieve.llm.expressions import text_or_empty
-from hitsieve.llm.words import concatenated_ranges, in_blocks
+from hitsieve.llm.words import concatenated_ranges, distinct_values, in_blocks
 
 BLOCK_BYTES = 8 * 1024 * 1024
 WORDS_PER_CALL = 256
@@ -77,15 +77,10 @@ class BlockEncoder:
         """The ids of all texts, one after the other, and how many each text has."""
         if self.token_bytes is None:
             return self._encode_each(texts.to_pylist())
-        data, text_edges = _bytes_and_edges(texts)
-        is_edge = _safe_cuts(data)
-        is_edge[text_edges] = True
-        word_edges = np.flatnonzero(is_edge)
-        words = _sliced(data, word_edges).dictionary_encode()
-        ids, id_edges = self._encode_words(words.dictionary)
-        occurrences = words.indices.to_numpy()
+        words, occurrences, words_before = _cut_into_words(texts)
+        ids, id_edges = self._encode_words(words)
         counts = np.diff(id_edges)[occurrences]
-        ids_before = np.append(0, np.cumsum(counts))[np.searchsorted(word_edges, text_edges)]
+        ids_before = np.append(0, np.cumsum(counts))[words_before]
         return ids[concatenated_ranges(id_edges[occurrences], counts)], np.diff(ids_before)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +88,7 @@ class BlockEncoder:
         data, edges = _bytes_and_edges(words)
         breaks = edges[~_safe_cuts(data)[edges] | (np.arange(len(edges)) % WORDS_PER_CALL == 0)]
         ids, _ = self._encode_each([data[start:stop].tobytes().decode() for start, stop in pairwise(breaks)])
-        return ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), edges, side="right")
+        return ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), edges, side="right").astype(np.int32)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         calls = (texts[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
@@ -117,6 +112,15 @@ def _token_bytes(settings: dict) -> np.ndarray:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words with the white space before them, their occurrences, and each text's first occurrence."""
+    data, text_edges = _bytes_and_edges(texts)
+    is_edge = _safe_cuts(data)
+    is_edge[text_edges] = True
+    word_edges = np.flatnonzero(is_edge).astype(np.int32)
+    return *distinct_values(_sliced(data, word_edges)), np.searchsorted(word_edges, text_edges)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each place in UTF-8 bytes and for their end: whether a space or line feed follows a visible character."""
     spaces = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1

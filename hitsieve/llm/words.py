@@ -29,6 +29,15 @@ def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int, column: str =
                 waiting, room = [], block_bytes
     if waiting:
         yield pa.concat_batches(waiting)
+    pa.default_memory_pool().release_unused()
+
+
+def distinct_values(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, and which of them each value is."""
+    encoded = values.dictionary_encode()
+    # Arrow would keep the memory of its hash table, where numpy cannot use it.
+    pa.default_memory_pool().release_unused()
+    return encoded.dictionary, encoded.indices.to_numpy()
 
 
 @dataclass(frozen=True)
@@ -44,10 +53,9 @@ def split_words(texts: pa.Array) -> Words:
     """Lower-case A-Z and split at ASCII white space. A null text has no words."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    encoded = pc.list_flatten(lists).dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return Words(encoded.indices.to_numpy(), hashes, pc.list_value_length(lists).fill_null(0).to_numpy())
+    distinct, ids = distinct_values(pc.list_flatten(lists).cast(pa.binary()))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)
+    return Words(ids, hashes, pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
 def extend_hashes(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -81,6 +89,6 @@ def _sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and length, one range after the other."""
-    places = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    places += np.arange(len(places))
+    places = np.repeat((starts - (np.cumsum(lengths) - lengths)).astype(np.int32), lengths)
+    places += np.arange(len(places), dtype=np.int32)
     return places
