@@ -15,6 +15,8 @@ from hitsieve.llm.wrappers import ARTICLE, FURNITURE, GROUP, MAIN, PLAIN, PROSE,
 HINTED_SHARE, DOMINANT_SHARE = 0.2, 0.7
 # An element with this share in paragraphs of its own is an article already, not a frame around one.
 OWN_PROSE_SHARE = 0.1
+# Repeated records with a structure of their own are more often comments or teasers, so their prose counts less.
+RECORD_WEIGHT = 0.1
 
 
 class Part(NamedTuple):
@@ -60,20 +62,25 @@ def _varies(term: Term) -> bool:
     return not is_aside and any(map(_varies, term.children))
 
 
-def _parts_of(term: Term, has_template: bool) -> list[Part]:
+def _is_record(member: Term) -> bool:
+    return member.label.tag in ("div", "li", "article") and any(child.label != TEXT for child in member.children)
+
+
+def _parts_of(term: Term, has_template: bool, scale: float = 1.0) -> list[Part]:
     parts = []
     for child in term.children:
+        own_scale = RECORD_WEIGHT if term.label == GROUP and _is_record(child) else scale
         if child.blocks:
-            weight = 0.0 if has_template and _is_fixed(child) or _is_links(child) else child.chars / child.pages
-            parts.append(Part(child, (), weight, False, False))
-        elif inner := _parts_of(child, has_template):
+            is_boilerplate = (has_template and _is_fixed(child)) or _is_links(child)
+            parts.append(Part(child, (), 0.0 if is_boilerplate else scale * child.chars / child.pages, False, False))
+        elif inner := _parts_of(child, has_template, own_scale):
             parts += inner if child.label == GROUP else [_part(child, inner)]
     return parts
 
 
 def _part(term: Term, parts: list[Part]) -> Part:
     weight, role = sum([part.weight for part in parts]), term.label.role
-    has_title = role == TITLE and weight > 0 or any([part.has_title for part in parts])
+    has_title = (role == TITLE and weight > 0) or any([part.has_title for part in parts])
     return Part(term, tuple(parts), weight, has_title, role == MAIN or any([part.has_main for part in parts]))
 
 
@@ -115,12 +122,12 @@ def _narrowed(region: Part) -> Part:
 
 
 def _blocks(whole: Part, is_marked: bool) -> Iterator[int]:
-    """The blocks that are neither fixed nor links. In a marked article, paragraphs and cells count regardless."""
+    """The blocks that are neither fixed nor links. In a marked article all prose counts, except lists of links."""
     label = whole.term.label
     holds_prose = label.role != PLAIN or label.tag in ("td", "th")
     is_trusted = (label.role == TITLE and whole.weight > 0) or (is_marked and holds_prose)
     for part in whole.parts:
         if part.term.label != TEXT:
             yield from _blocks(part, is_marked)
-        elif part.weight or is_trusted:
+        elif part.weight or (is_trusted and not (label.tag == "li" and _is_links(part.term))):
             yield from part.term.blocks

@@ -2,8 +2,9 @@
 
 Spark brings the texts that could be similar together in cells (:mod:`~hitsieve.llm.prefix_cells`) and cuts
 large cells into tiles. Each tile is indexed and joined by a :class:`~hitsieve.llm.count_tree.CountTree`. Tiles
-of one cell then meet each other, but only for texts that are not connected yet, so a huge group of near
-copies costs linear work. Nothing is capped. Shingles are compared as 64-bit hashes.
+of one cell then meet each other, but only for the strays outside its largest component. So a huge group of
+near copies costs linear work, and each stray one pass over it. Nothing is capped. Shingles are compared as
+64-bit hashes.
 
 A-Z is lower-cased and words end at ASCII white space. A text with fewer words than a shingle has them all as
 its one shingle. A null text, or one without words, is linked with nothing, not even with its copies. Rows

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import groupby
 from typing import NamedTuple
@@ -18,8 +18,8 @@ from typing import NamedTuple
 PLAIN, PROSE, TITLE, ARTICLE, MAIN, FURNITURE = range(6)
 
 LONGEST_SQUARE = 4
-# More siblings than this are a list whatever the other page has.
-LONGEST_SEQUENCE = 40
+# So many siblings, or so many that look alike and hold elements, are a list whatever the other page has.
+SIBLINGS_OF_A_LIST, RECORDS_OF_A_LIST = 40, 6
 # Wrappers beyond this size forget their rarest branches. A page's own branches are always aligned in again.
 MAX_TERMS = 2000
 
@@ -71,17 +71,19 @@ class Term(NamedTuple):
 def element(label: Label, children: Sequence[Term]) -> Term:
     """An element of one page. Paragraphs and list items that recur are a repeated group from the start."""
     if len(children) > 1:
-        counts = Counter(map(_look, children))
-        is_list = len(children) > LONGEST_SEQUENCE
-        children = _fold(children, {look for look, n in counts.items() if n > 1 and (is_list or look[0].role == PROSE)})
+        counts, is_list = Counter(map(_look, children)), len(children) >= SIBLINGS_OF_A_LIST
+        repeating = {look for look, count in counts.items() if count > 1 and (is_list or look[0].role == PROSE)}
+        repeating |= {look for look, count in counts.items() if count >= RECORDS_OF_A_LIST and look[1] != TEXT}
+        children = _fold(children, repeating)
     return Term(label, tuple(children))
 
 
 def align(first: Term, second: Term, same_pages: bool = False) -> Term:
     """The term that matches what either does. With ``same_pages`` they are two occurrences in the same pages."""
+    align_children = _align_members if first.label == GROUP else _align_sequences
     return Term(
         first.label,
-        _align_sequences(first.children, second.children, same_pages) if first.label != TEXT else (),
+        align_children(first.children, second.children, same_pages) if first.label != TEXT else (),
         max(first.pages, second.pages) if same_pages else first.pages + second.pages,
         first.chars + second.chars,
         first.link_chars + second.link_chars,
@@ -96,7 +98,20 @@ def _align_sequences(first: Sequence[Term], second: Sequence[Term], same_pages:
         return tuple([align(one, other, same_pages) for one, other in zip(first, second)])
     repeating = _repeating(first, second)
     pairs = _pairs(_fold(first, repeating), _fold(second, repeating), [_look, lambda term: term.label])
-    return tuple(align(a, b, same_pages) if a and b else (a or b)._replace(optional=True) for a, b in pairs)
+    return _aligned_or_optional(pairs, same_pages)
+
+
+def _align_members(first: Sequence[Term], second: Sequence[Term], same_pages: bool) -> tuple[Term, ...]:
+    """A group repeats, so its members match in any order."""
+    partners = {_look(term): at for at, term in enumerate(second)}
+    taken = [partners.pop(_look(term), None) for term in first]
+    pairs = [(term, None if at is None else second[at]) for term, at in zip(first, taken)]
+    unmatched = sorted(set(range(len(second))) - set(taken))
+    return _aligned_or_optional(pairs + [(None, second[at]) for at in unmatched], same_pages)
+
+
+def _aligned_or_optional(pairs: Iterable[tuple[Term | None, Term | None]], same_pages: bool) -> tuple[Term, ...]:
+    return tuple([align(a, b, same_pages) if a and b else (a or b)._replace(optional=True) for a, b in pairs])
 
 
 def _look(term: Term) -> tuple[Label, Label | None]:

@@ -20,7 +20,7 @@ LAYOUTS = {
     "semantic": """<!DOCTYPE html><html><head><title>{title}</title><style>p{{}}</style><script>a="</p>"</script></head>
         <body><header><h1>The Site</h1></header><nav><ul>{menu}</ul></nav><div class="cookie-notice">{noise}</div>
         <main><article><header><h1>{title}</h1><p>{noise}</p></header>{body}<div class="ad">{noise}</div>
-        <div>Tell a friend</div><section id="comments">{comments}</section></article></main>
+        <div>Tell a friend</div><ol>{menu}</ol><section id="comments">{comments}</section></article></main>
         <aside><article><p>{noise}</p></article></aside><footer>&copy; {noise}</footer>""",
     "named": """<body class="has-sidebar"><form id="page"><div id="top">{menu}</div><div class="layout with-sidebar">
         <div class="post post-{number}"><h1>{title}</h1><div class="text">{body}</div></div>
@@ -28,6 +28,8 @@ LAYOUTS = {
     "unnamed": """<div><ul>{menu}</ul></div>{notice}<div><h1>{title}</h1>{body}</div>
         <div><h3>Readers</h3>{comments}</div>
         <div>All rights are kept by the owners of this made-up site</div>""",
+    "untitled": """<div class=q>{menu}</div><div class=w><h4>{title}</h4>{body}</div>
+        <div class=z>{comments}{comments}{comments}<div><p>{noise}</p></div><div><p>{noise}</p></div></div>""",
     "tabled": """<TABLE><TR><TD colspan=2>Welcome to the site<TR><TD>{menu}<TD><H1>{title}</H1>{body}
         <TR><TD colspan=2>{noise}</TABLE>""",
 }
