@@ -13,7 +13,7 @@ from hitsieve.operators.frames import stack
 from hitsieve.operators.metrics import confusion
 from hitsieve.plans.inputs import Inputs
 from hitsieve.plans.intake import merge_tagged_deliveries
-from hitsieve.sources.registry import ModelRegistry
+from hitsieve.registry import ModelRegistry
 from hitsieve.sources.scratch import new_folder
 from hitsieve.sources.tables import write_table
 from hitsieve.stages import DictionaryEncoder

@@ -14,8 +14,8 @@ from hitsieve import limits, models
 from hitsieve.plans import diagnostics, markets, refresh, scoring, training
 from hitsieve.plans.inputs import Inputs
 from hitsieve.plans.topics_sql import TOPIC_PROBABILITY
+from hitsieve.registry import ModelRegistry
 from hitsieve.sources.daily_results import ModelChangedError
-from hitsieve.sources.registry import ModelRegistry
 from hitsieve.sources.schemas import SchemaError
 from hitsieve.stages import ManifoldClusterer, RelevanceClassifier, WordMeanEmbedder, load_model
 from tests import brute_force
