@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,6 +16,8 @@ from hitsieve.sources import files
 
 _REQUIRED = object()
 _COMPLETE = "metadata/_COMPLETE"
+# Spark reads the stages of a pipeline with whichever session was used last, whose limits may be others.
+_LOADING_SESSION: ContextVar[SparkSession | None] = ContextVar("loading_session", default=None)
 
 
 class Setting(Param):
@@ -73,7 +76,7 @@ class _StageReader(MLReader):
         self.stage_class = stage_class
 
     def load(self, path: str) -> Stage:
-        spark = self.sparkSession
+        spark = _LOADING_SESSION.get() or self.sparkSession
         metadata = DefaultParamsReader.loadMetadata(path, spark)
         parts = {name: load_model(spark, f"{path}/inner/{name}") for name in files.list_names(spark, f"{path}/inner")}
         for name in files.list_names(spark, f"{path}/tables"):
@@ -115,7 +118,11 @@ def save_model(spark: SparkSession, model: MLWritable, path: str) -> str:
 def load_model(spark: SparkSession, path: str) -> Any:
     """Load whichever stage or pipeline was last saved in full at a path."""
     was_stopped = files.exists(spark, f"{_beside(path)}/{_COMPLETE}")
-    return DefaultParamsReader.loadParamsInstance(_beside(path) if was_stopped else path, spark)
+    outer = _LOADING_SESSION.set(spark)
+    try:
+        return DefaultParamsReader.loadParamsInstance(_beside(path) if was_stopped else path, spark)
+    finally:
+        _LOADING_SESSION.reset(outer)
 
 
 def _beside(path: str) -> str:

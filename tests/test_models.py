@@ -336,8 +336,9 @@ def test_context_model_uses_every_one_of_many_markets_and_topics(spark, tiny_dir
     posts = posts.toDF("_unit_id", "category", "topic", "is_relevant")
     posts = posts.unionByName(inputs.table("train_posts").limit(0), allowMissingColumns=True)
     scored = models.fit_context_model(posts, inputs.cleaner(), inputs.words).transform(posts)
-    assert scored.where(F.col("is_relevant_pred") != (F.col("is_relevant") == "relevant").cast("int")).isEmpty()
-    assert scored.where(F.array_size(F.unwrap_udt("context")["indices"]) != 1).isEmpty()
+    is_right = F.col("is_relevant_pred") == (F.col("is_relevant") == "relevant").cast("int")
+    has_topic = F.array_size(F.unwrap_udt("context")["indices"]) == 1
+    assert scored.agg(F.count_if(is_right & has_topic)).first()[0] == 70_000
 
 
 def test_flipped_tags_are_the_most_doubted(spark, data_dir, tmp_path):

@@ -137,6 +137,11 @@ def test_a_stopped_save_leaves_a_model_that_loads(spark, words, tmp_path, stoppe
     assert [each.name for each in tmp_path.iterdir()] == ["model"]
 
 
+def test_a_loaded_model_belongs_to_the_session_that_loaded_it(spark, words, tmp_path):
+    path, other = save_model(spark, PipelineModel([TopicScorer(words)]), f"{tmp_path}/model"), spark.newSession()
+    assert load_model(other, path).stages[0].words.table.sparkSession is other
+
+
 def test_saving_refuses_to_destroy_other_files_or_the_model_itself(spark, words, tmp_path):
     loaded = load_model(spark, save_model(spark, PipelineModel([TopicScorer(words)]), f"{tmp_path}/model"))
     with pytest.raises(FileExistsError, match="over itself"):
