@@ -7,9 +7,10 @@ NEAR_DUPLICATE_COMPONENTS = f"""
     WITH RECURSIVE texts AS MATERIALIZED (
         SELECT row_number() OVER () AS id, doc_id, {_WORDS.format(_LOWER)} AS words FROM documents),
     shingles AS MATERIALIZED (
-        SELECT id, unnest(list_distinct(list_transform(
-            range(greatest(len(words) - 4, 1)), lambda i: array_to_string(words[i + 1 : i + 5], ' ')))) AS shingle
-        FROM texts WHERE len(words) > 0),
+        SELECT DISTINCT id, string_agg(word, ' ') OVER (PARTITION BY id ORDER BY start
+            ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        FROM (SELECT id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
+        QUALIFY start <= greatest(total - 4, 1)),
     sizes AS (SELECT id, count(*) AS size FROM shingles GROUP BY id),
     overlapping AS (
         SELECT a.id, b.id AS other, count(*) AS shared FROM shingles AS a JOIN shingles AS b USING (shingle)
