@@ -2,8 +2,8 @@
 
 Each of a few cell trees divides the points into leaves of bounded size, so the work is the number of points
 times the number of trees. That number is the least that brings the wanted share of a sample's true
-neighbours together. Clustered data need a handful at any size; a structureless cloud needs more as it
-grows, and once the trees would cost as much as the exact search, that is used.
+neighbours together. Clustered data need a handful; a structureless cloud needs many, and more as it
+grows. Once the trees would cost as much as the exact search, that is used.
 
 Vectors that point the same way tie whatever their lengths, so only the first few of them are searched.
 """

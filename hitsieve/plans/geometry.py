@@ -32,7 +32,7 @@ def nearest_neighbors_exact(spark: SparkSession, data_dir: str, vector_size: int
 
 
 def nearest_neighbors_approx(spark: SparkSession, data_dir: str, vector_size: int = SENTENCE_VECTOR_SIZE) -> DataFrame:
-    """About the ten nearest posts of every untagged post, at their true distances, with work linear in the posts."""
+    """About the ten nearest posts of every untagged post, at their true distances, each sought in a few leaves."""
     lists, _ = approximate_lists(Inputs(spark, data_dir, vector_size).live_points(), NEIGHBORS)
     return ranked_neighbors(lists).withColumnRenamed("id", "source_id")
 
