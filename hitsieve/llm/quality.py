@@ -63,7 +63,7 @@ POLICIES = (BASE, STANDARD, STRICT)
 
 def build_ledger(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, the fields of :func:`measure`, and ``failure_bits``."""
-    measured = docs.select("doc_id", F.explode(F.array(measure(text_or_empty()))).alias("measured"))
+    measured = docs.select("doc_id", _measured_once())
     return measured.select("doc_id", "measured.*", failure_bits(F.col("measured")).alias("failure_bits"))
 
 
@@ -74,7 +74,13 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def keep_accepted(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The rows that a policy keeps, with all their columns, in one pass and without a shuffle."""
-    return docs.where(policy.accepts(let(measure(text_or_empty()), failure_bits)))
+    measured = docs.select(F.struct("*").alias("row"), _measured_once())
+    return measured.where(policy.accepts(failure_bits(F.col("measured")))).select("row.*")
+
+
+def _measured_once() -> Column:
+    """As a generator, so that Spark neither repeats it for each use nor moves it before a repartitioning."""
+    return F.explode(F.array(measure(text_or_empty()))).alias("measured")
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
