@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 from hitsieve.llm.expressions import text_or_empty
 from hitsieve.llm.words import concatenated_ranges, distinct_values, in_blocks
 
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
+REMEMBERED_WORDS = 350_000
 WORDS_PER_CALL = 256
 TEXTS_PER_CALL = 128
 
@@ -31,13 +32,14 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separat
     which is all that a null or empty text has. Only documents longer than ``capacity`` are cut, and only
     their first piece may be shorter. Every row is a document, whether its id is null or repeated.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A Python worker keeps a broadcast's value between tasks, and so the encoder with the words that it has met.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for block in in_blocks(batches, BLOCK_BYTES):
-            encoder = encoder or BlockEncoder(definition.value)
-            ids, counts = encoder.encode(block["text"])
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = BlockEncoder(shared.value["definition"])
+            ids, counts = shared.value["encoder"].encode(block["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), separator_id), counts + 1
             piece_counts = -(-counts // capacity)
             rows = np.repeat(np.arange(len(block)), piece_counts)
@@ -59,7 +61,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separat
 
 
 class BlockEncoder:
-    """Gives the ids that the tokenizer gives for whole texts, but encodes each distinct word of a block once.
+    """Gives the ids that the tokenizer gives for whole texts, but encodes only words that it has not met lately.
 
     A byte-level tokenizer never merges across the start of a run of white space, so texts can be cut there.
     Any other kind of tokenizer is given the whole texts.
@@ -72,16 +74,23 @@ class BlockEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.token_bytes = _token_bytes(settings) if _splits_at_white_space(settings) else None
+        self.words, self.ids, self.id_edges = pa.array([], pa.binary()), np.empty(0, np.uint32), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
         if self.token_bytes is None:
             return self._encode_each(texts.to_pylist())
-        words, occurrences, words_before = _cut_into_words(texts)
-        ids, id_edges = self._encode_words(words)
-        counts = np.diff(id_edges)[occurrences]
+        words, words_before = _cut_into_words(texts)
+        # Words are listed as they first occur, so those at the start are the frequent ones.
+        known = min(len(self.words), REMEMBERED_WORDS)
+        self.words, occurrences = distinct_values(pa.concat_arrays([self.words[:known], words]))
+        new_ids, new_edges = self._encode_words(self.words[known:])
+        self.ids = np.append(self.ids[: self.id_edges[known]], new_ids)
+        self.id_edges = np.append(self.id_edges[:known], self.id_edges[known] + new_edges)
+
+        starts, counts = self.id_edges[occurrences[known:]], np.diff(self.id_edges)[occurrences[known:]]
         ids_before = np.append(0, np.cumsum(counts))[words_before]
-        return ids[concatenated_ranges(id_edges[occurrences], counts)], np.diff(ids_before)
+        return self.ids[concatenated_ranges(starts, counts)], np.diff(ids_before)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Calls are costly, so words are glued together where a cut is safe, and told apart by their tokens' sizes."""
@@ -112,13 +121,13 @@ def _token_bytes(settings: dict) -> np.ndarray:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words with the white space before them, their occurrences, and each text's first occurrence."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words with the white space before them, and how many come before each text and before the end."""
     data, text_edges = _bytes_and_edges(texts)
     is_edge = _safe_cuts(data)
     is_edge[text_edges] = True
     word_edges = np.flatnonzero(is_edge).astype(np.int32)
-    return *distinct_values(_sliced(data, word_edges)), np.searchsorted(word_edges, text_edges)
+    return _sliced(data, word_edges), np.searchsorted(word_edges, text_edges)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:

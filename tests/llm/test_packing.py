@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hitsieve.llm import tokenizing
 from hitsieve.llm.genetic import Island
 from hitsieve.llm.packing import Packer, assemble_sequences
 from hitsieve.llm.tokenizing import BlockEncoder, tokenize_pieces
@@ -41,6 +42,13 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name, texts):
     assert [each.tolist() for each in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
+    encoder, tokenizer = encoder_and_tokenizer("byte_bpe_50k.json")
+    for text in (prose(seed, 300, vocabulary=200) for seed in range(5)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_give_every_document_back(spark):
     rows = [(key, prose(key, key % 90)) for key in range(400)] + [(400, " a" * 255), (401, " a" * 256)] + ODD_ROWS
     pieces = tokenize_pieces(documents(spark, rows), tokenizer_path(), capacity=256, separator_id=0)
