@@ -6,9 +6,10 @@ mostly links, and where the bulk of the varying prose lies. Roles from the marku
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+from hitsieve.llm.markup import SUBHEADING_TAGS
 from hitsieve.llm.wrappers import ARTICLE, FURNITURE, GROUP, MAIN, PLAIN, PROSE, TEXT, TITLE, Term
 
 # Shares of the varying prose from which a part is taken for the article: if the markup points to it, and if not.
@@ -27,13 +28,14 @@ class Part(NamedTuple):
     weight: float
     has_title: bool
     has_main: bool
+    is_record: bool = False
 
 
 def main_blocks(wrapper: Term) -> list[int]:
     """The numbers of the article's blocks, in page order, from a wrapper that the page was aligned into last."""
     # Where nothing varies, as when a host has only copies of one page, a fixed text is no sign of a template.
-    parts = _parts_of(wrapper, has_template=_varies(wrapper))
-    page = _without_furniture(_part(wrapper, parts), sum(part.weight for part in parts), in_article=False)
+    page = _part(wrapper, _parts_of(wrapper, has_template=_varies(wrapper)))
+    page = _without_furniture(page, page, in_article=False)
     main = max(_outermost(page, MAIN), key=lambda part: part.weight, default=page)
     article = max(_outermost(main, ARTICLE), key=lambda part: (part.has_title, part.weight), default=None)
     if article and (article.has_title or article.weight >= HINTED_SHARE * main.weight):
@@ -69,32 +71,50 @@ def _is_record(member: Term) -> bool:
 def _parts_of(term: Term, has_template: bool, scale: float = 1.0) -> list[Part]:
     parts = []
     for child in term.children:
-        own_scale = RECORD_WEIGHT if term.label == GROUP and _is_record(child) else scale
+        is_record = term.label == GROUP and _is_record(child)
         if child.blocks:
             is_boilerplate = (has_template and _is_fixed(child)) or _is_links(child)
             parts.append(Part(child, (), 0.0 if is_boilerplate else scale * child.chars / child.pages, False, False))
-        elif inner := _parts_of(child, has_template, own_scale):
-            parts += inner if child.label == GROUP else [_part(child, inner)]
+        elif inner := _parts_of(child, has_template, RECORD_WEIGHT if is_record else scale):
+            parts += inner if child.label == GROUP else [_part(child, inner, is_record)]
     return parts
 
 
-def _part(term: Term, parts: list[Part]) -> Part:
+def _part(term: Term, parts: list[Part], is_record: bool = False) -> Part:
     weight, role = sum([part.weight for part in parts]), term.label.role
     has_title = (role == TITLE and weight > 0) or any([part.has_title for part in parts])
-    return Part(term, tuple(parts), weight, has_title, role == MAIN or any([part.has_main for part in parts]))
+    has_main = role == MAIN or any([part.has_main for part in parts])
+    return Part(term, tuple(parts), weight, has_title, has_main, is_record)
 
 
-def _without_furniture(whole: Part, page_weight: float, in_article: bool) -> Part:
+def _without_furniture(whole: Part, page: Part, in_article: bool) -> Part:
     """Drop what the markup calls furniture, unless it is a frame around the content. An article keeps its title."""
     kept, in_article = [], in_article or whole.term.label.role in (ARTICLE, MAIN)
     for part in whole.parts:
         if part.term.label == TEXT:
             kept.append(part)
-        elif part.term.label.role != FURNITURE or part.has_main or _frames_article(part, page_weight):
-            kept.append(_without_furniture(part, page_weight, in_article))
+        elif part.term.label.role != FURNITURE or _is_frame(part, page):
+            kept.append(_without_furniture(part, page, in_article))
         elif in_article or part.has_title:
-            kept += _outermost(part, TITLE)
-    return _part(whole.term, kept)
+            kept += list(_outermost(part, TITLE)) or _headings_of_header(part)
+    return _part(whole.term, kept, whole.is_record)
+
+
+def _headings_of_header(furniture: Part) -> list[Part]:
+    is_header = furniture.term.label.tag == "header" or furniture.term.label.name.lower().endswith("header")
+    return [part for part in furniture.parts if is_header and part.weight and _is_subheading(part)]
+
+
+def _is_subheading(part: Part) -> bool:
+    return part.term.label.tag in SUBHEADING_TAGS
+
+
+def _is_frame(furniture: Part, page: Part) -> bool:
+    """Whether an element is only named after the furniture that it holds beside the content."""
+    if furniture.has_main or page.has_title or furniture.term.label.tag not in ("div", "form"):
+        return furniture.has_main or _frames_article(furniture, page.weight)
+    content = [part for part in furniture.parts if part.term.label.role != FURNITURE]
+    return len(content) < len(furniture.parts) and sum(part.weight for part in content) > DOMINANT_SHARE * page.weight
 
 
 def _frames_article(part: Part, page_weight: float) -> bool:
@@ -114,20 +134,55 @@ def _narrowed(region: Part) -> Part:
         titled = [part for part in containers if _frames_article(part, 2 * HINTED_SHARE * region.weight)]
         dominant = [part for part in containers if part.weight >= DOMINANT_SHARE * region.weight]
         has_own_title = any(part.term.label.role == TITLE and part.weight for part in region.parts)
-        is_sectioned = has_own_title and any(part.term.label.tag == "section" for part in dominant)
+        is_sectioned = any(_is_section(part, containers, has_own_title) for part in dominant)
         if not titled and (own_prose >= OWN_PROSE_SHARE * region.weight or is_sectioned or not dominant):
             break
         region = (titled or dominant)[0]
     return region
 
 
+def _is_section(part: Part, siblings: Sequence[Part], under_title: bool) -> bool:
+    """Whether a container holds just one stretch of the article: its tag says so, or another has the same name."""
+    label = part.term.label
+    is_repeated = bool(label.name) and sum(sibling.term.label == label for sibling in siblings) > 1
+    return is_repeated or (under_title and label.tag == "section")
+
+
 def _blocks(whole: Part, is_marked: bool) -> Iterator[int]:
     """The blocks that are neither fixed nor links. In a marked article all prose counts, except lists of links."""
-    label = whole.term.label
+    label, after_prose = whole.term.label, False
     holds_prose = label.role != PLAIN or label.tag in ("td", "th")
     is_trusted = (label.role == TITLE and whole.weight > 0) or (is_marked and holds_prose)
-    for part in whole.parts:
-        if part.term.label != TEXT:
+    last_prose = max((at for at, part in enumerate(whole.parts) if not _has_only_records(part)), default=-1)
+    for at, part in enumerate(whole.parts):
+        if part.term.label == TEXT:
+            if part.weight or (is_trusted and not (label.tag == "li" and _is_links(part.term))):
+                yield from part.term.blocks
+        elif part.term.label.role == PROSE or part.term.label.tag == "table":
+            # Articles share headings such as "Conclusion", and a rare slot is fixed if only one story's copies have it.
+            heads_prose = at < last_prose and _is_subheading(part) and _is_content(whole.parts[at + 1], whole)
+            yield from _blocks(part, is_marked or heads_prose or (after_prose and _is_rare(part, whole)))
+        elif not (after_prose and _is_appendage(part, whole, is_trailing=at > last_prose)):
             yield from _blocks(part, is_marked)
-        elif part.weight or (is_trusted and not (label.tag == "li" and _is_links(part.term))):
-            yield from part.term.blocks
+        after_prose |= part.weight > 0 and part.term.label.role != TITLE
+
+
+def _is_rare(part: Part, parent: Part) -> bool:
+    """Whether at most half of the parent's pages have the part, not counting the page at hand twice."""
+    return 2 * (part.term.pages - 1) <= parent.term.pages - 1
+
+
+def _is_content(part: Part, parent: Part) -> bool:
+    return part.weight > 0 or _is_rare(part, parent)
+
+
+def _has_only_records(part: Part) -> bool:
+    return not part.weight or part.is_record or (bool(part.parts) and all(map(_has_only_records, part.parts)))
+
+
+def _is_appendage(part: Part, parent: Part, is_trailing: bool) -> bool:
+    """Whether a container in an article is a box of the template, or ends it with records under a fixed heading."""
+    if part.term.label.tag not in ("div", "section") or not part.parts:
+        return False
+    is_discussion = is_trailing and part.weight > 0 and _is_subheading(part.parts[0]) and not part.parts[0].weight
+    return is_discussion or not _is_content(part, parent)

@@ -12,7 +12,8 @@ from hitsieve.llm.wrappers import ARTICLE, FURNITURE, MAIN, PLAIN, PROSE, TEXT,
 # Tags that are nested deeper still end a block of text, but add no structure.
 MAX_DEPTH = 48
 
-_PROSE_TAGS = frozenset("p h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption".split())
+SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
+_PROSE_TAGS = SUBHEADING_TAGS | set("p ul ol li dl dt dd blockquote pre figure figcaption caption".split())
 _FURNITURE_TAGS = frozenset("nav aside header footer form dialog menu button label".split())
 _CONTAINER_TAGS = frozenset("div section table tbody thead tfoot tr td th center address details summary".split())
 _BLOCK_TAGS = _PROSE_TAGS | _CONTAINER_TAGS | {"h1", "article", "main"} | (_FURNITURE_TAGS - {"button", "label"})
@@ -143,6 +144,9 @@ def _decoded(text: str) -> str:
 
 def _label(tag: str, attributes: str) -> Label:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    # A heading's id is an anchor made of its own words, such as "share-prices".
+    if tag in SUBHEADING_TAGS and not _FURNITURE_WORDS.issuperset(_NAME_WORD.findall(values.get("id", "").lower())):
+        del values["id"]
     names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
     own_names = [name for name in names.split() if not _DESCRIPTIVE_CLASS.match(name)]
     words = {word.lower() for name in own_names for word in _NAME_WORD.findall(name)}
