@@ -1,13 +1,14 @@
 """Toxicity by compression distance: does a window shrink more with a toxic or an ordinary Zstandard dictionary?
 
 A toxic document is mostly ordinary text, so dictionaries trained on whole documents hardly differ. The toxic
-one is therefore trained on each toxic document's most telling windows, and the other on the windows of
+one is therefore trained on each toxic document's most telling windows, and the other on the words of
 ordinary documents. Every window of every text is compressed with both. The saving from which a window
 counts as a hit, and the logistic curve from a text's hits to its score, are calibrated on all labelled rows.
 
-A window is a word in lower case, or a piece of a very long one. A null or empty text has no hits, and a
-text's score never depends on its id or on other columns. Null labels are ignored, and an id with several
-labels is toxic if any says so. Without toxic examples no text is predicted toxic.
+The windows of a word are the word in lower case and its stems, so that forms which no labelled text has are
+found too. A word is a hit if any of them is, and a very long word counts as several. A null or empty text
+has no hits, and a text's score never depends on its id or on other columns. Null labels are ignored, and an
+id with several labels is toxic if any says so. Without toxic examples no text is predicted toxic.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ from hitsieve.functions.matrices import from_matrix
 from hitsieve.llm.corpus import bounded_sample
 from hitsieve.llm.expressions import let, text_or_empty
 from hitsieve.llm.logistic import fit_logistic
-from hitsieve.llm.words import in_blocks
+from hitsieve.llm.words import distinct_values, in_blocks
 from hitsieve.operators.joins import lookup_join
 from hitsieve.operators.ranking import top_per_group
 from hitsieve.sources.scratch import materialize
 
-WINDOW_PATTERN = r"[\p{L}\p{M}\p{N}]{1,24}"
+WORD_PATTERN = r"[\p{L}\p{M}\p{N}]{1,24}"
 # A much larger ordinary dictionary can spell any word from pieces, and then tells nothing apart.
 DICTIONARY_BYTES = 8 * 1024
 DICTIONARY_WINDOWS = 20_000
@@ -39,12 +40,13 @@ BLOCK_BYTES = 8 * 1024 * 1024
 # The shares of its ordinary length that a window may save, among which calibration picks the threshold.
 SAVINGS = np.arange(1, 20) / 20
 
-# A window is as telling as the most telling of itself and its first letters, so that rare forms of a word count.
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (4, 5, 6, 7)
 TELLING_PER_DOCUMENT = 4
-LEAST_EVIDENCE_NATS = 7.0
+LEAST_EVIDENCE_NATS = 5.0
+# A text with more distinct words than this holds rare ones by chance, so its vote on a window counts less.
+FULL_VOTE_WORDS = 300
 # A much stronger window explains the label, and leaves a weak one in the same document to chance.
-LEAST_SHARE_OF_BEST = 0.2
+LEAST_SHARE_OF_BEST = 0.5
 
 # Marks make even a short word long enough to match, and Zstandard seeks no match in an input's last bytes.
 _OPEN, _CLOSE, _PADDING = b"<<<", b">", bytes(24)
@@ -60,26 +62,24 @@ class Dictionaries:
     ordinary: bytes
 
     def measure(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_windows``, and as ``hits`` how many windows reach each of :data:`SAVINGS`."""
+        """Per row: ``doc_id``, ``n_words``, and as ``hits`` how many words reach each of :data:`SAVINGS`."""
         contents = self.toxic, self.ordinary
 
         def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             compressors = [_compressor(content) for content in contents]
             for block in in_blocks(batches, BLOCK_BYTES):
                 lists = pc.split_pattern(block["text"], " ")
-                windows = pc.list_flatten(lists).cast(pa.binary()).dictionary_encode()
-                distinct = windows.dictionary.to_numpy(zero_copy_only=False)
-                toxic, ordinary = (_compressed_lengths(distinct, compressor) for compressor in compressors)
-                reached = np.searchsorted(SAVINGS, 1 - toxic / ordinary, side="right")[windows.indices.to_numpy()]
+                words, occurrences = distinct_values(pc.list_flatten(lists).cast(pa.string()))
+                reached = np.searchsorted(SAVINGS, _best_savings(words, *compressors), side="right")[occurrences]
                 cells = pc.list_parent_indices(lists).to_numpy() * (len(SAVINGS) + 1) + reached
                 counts = np.bincount(cells, minlength=len(block) * (len(SAVINGS) + 1)).reshape(len(block), -1)
                 at_least = np.cumsum(counts[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
-                columns = {"doc_id": block["doc_id"], "n_windows": at_least[:, 0], "hits": from_matrix(at_least[:, 1:])}
+                columns = {"doc_id": block["doc_id"], "n_words": at_least[:, 0], "hits": from_matrix(at_least[:, 1:])}
                 yield pa.record_batch(columns)
 
-        spaced = let(F.concat_ws(" ", _windows()), lambda text: F.when(text != "", text))
+        spaced = let(F.concat_ws(" ", _words()), lambda text: F.when(text != "", text))
         texts = docs.select(F.col("doc_id").cast("long"), spaced.alias("text"))
-        return texts.mapInArrow(compress, "doc_id long, n_windows int, hits array<int>")
+        return texts.mapInArrow(compress, "doc_id long, n_words int, hits array<int>")
 
 
 @dataclass(frozen=True)
@@ -113,16 +113,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_0
 def train_dictionaries(examples: DataFrame) -> Dictionaries:
     """From rows of ``text`` and ``is_toxic``. Copies of a text count once."""
     distinct = examples.select("text", "is_toxic").distinct()
-    windows = F.array_distinct(_windows()).alias("windows")
-    texts = materialize(distinct.select(F.xxhash64("text").alias("example"), "is_toxic", windows), "examples")
-    occurrences = texts.select("example", "is_toxic", F.explode("windows").alias("window"))
+    words = F.array_distinct(_words()).alias("words")
+    texts = materialize(distinct.select(F.xxhash64("text").alias("example"), "is_toxic", words), "examples")
+    occurrences = texts.select("example", "is_toxic", F.explode("words").alias("word"))
 
-    marked = occurrences.where("is_toxic").withColumn("mark", F.explode(_marks(F.col("window"))))
-    graded = marked.join(_evidence(texts), "mark").groupBy("example", "window").agg(F.max("nats").alias("nats"))
+    windows = occurrences.where("is_toxic").withColumn("window", F.explode(_windows(F.col("word"))))
+    by_word = windows.join(_evidence(texts), "window").groupBy("example", "word")
+    graded = by_word.agg(F.max(F.struct("nats", "window")).alias("best")).select("example", "best.*")
     best = top_per_group(graded, "example", [F.desc("nats"), F.col("window")], TELLING_PER_DOCUMENT)
     share_of_best = F.col("nats") / F.max("nats").over(Window.partitionBy("example"))
     telling = best.withColumn("share", share_of_best).where(F.col("share") >= LEAST_SHARE_OF_BEST)
-    return Dictionaries(_train(telling), _train(occurrences.where("NOT is_toxic")))
+    ordinary = occurrences.where("NOT is_toxic").select(_whole(F.col("word")).alias("window"))
+    return Dictionaries(_train(telling), _train(ordinary))
 
 
 def calibrate(labelled: DataFrame) -> Calibration:
@@ -130,7 +132,7 @@ def calibrate(labelled: DataFrame) -> Calibration:
 
     Features are logarithms in tenths, so the table of their counts is bounded however many rows there are.
     """
-    by_level = labelled.select("is_toxic", "n_windows", F.posexplode("hits").alias("level", "n_hits"))
+    by_level = labelled.select("is_toxic", "n_words", F.posexplode("hits").alias("level", "n_hits"))
     features = _features(F.col("n_hits"))
     grouped = by_level.groupBy("level", *(each.alias(f"feature{at}") for at, each in enumerate(features)))
     counts = sorted(grouped.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).collect())
@@ -144,32 +146,40 @@ def calibrate(labelled: DataFrame) -> Calibration:
 
 
 def _features(hits: Column) -> list[Column]:
-    per_hundred = 100.0 * hits / (F.col("n_windows") + 50)
+    per_hundred = 100.0 * hits / (F.col("n_words") + 50)
     return [F.lit(1.0), F.round(F.log1p(hits), 1), F.round(F.log1p(per_hundred), 1), F.least(hits, F.lit(2))]
 
 
-def _windows() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WINDOW_PATTERN), 0)
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD_PATTERN), 0)
 
 
-def _marks(window: Column) -> Column:
-    closed = F.concat(window, F.lit(" "))
-    return F.array(closed, *(F.substring(closed, 1, length) for length in STEM_LENGTHS))
+def _whole(word: Column) -> Column:
+    """A space sets a whole word apart from a stem with the same letters."""
+    return F.concat(word, F.lit(" "))
+
+
+def _windows(word: Column) -> Column:
+    return F.array(_whole(word), *(F.substring(_whole(word), 1, length) for length in STEM_LENGTHS))
 
 
 def _evidence(texts: DataFrame) -> DataFrame:
-    """The marks found mostly in toxic texts, with the log-likelihood ratio, ``nats``, against that being chance."""
+    """The windows found mostly in toxic texts, with the log-likelihood ratio, ``nats``, against that being chance."""
     toxic_count, count = texts.agg(F.count_if("is_toxic"), F.count("*")).first()
     share, toxic, ordinary = (toxic_count + 1) / (count + 2), F.col("toxic"), F.col("ordinary")
-    mark = F.explode(F.array_distinct(F.flatten(F.transform("windows", _marks)))).alias("mark")
+    window = F.explode(F.array_distinct(F.flatten(F.transform("words", _windows)))).alias("window")
+    # Whole thousandths, whose sum does not depend on the order of addition.
+    weight = F.ceil(1000 * FULL_VOTE_WORDS / F.greatest(F.array_size("words"), F.lit(FULL_VOTE_WORDS)))
+    voting = texts.withColumn("vote", F.when(F.col("is_toxic"), weight).otherwise(-weight))
     by_label = F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("ordinary")
-    counts = texts.select("is_toxic", mark).groupBy("mark").agg(*by_label)
+    counts = voting.select("is_toxic", "vote", window).groupBy("window").agg(*by_label, F.sum("vote").alias("votes"))
 
     def surprise(seen: Column, expected_share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (toxic + ordinary) / expected_share)).otherwise(0.0)
 
     nats = surprise(toxic, share) + surprise(ordinary, 1 - share)
-    return counts.where((toxic > ordinary) & (nats >= LEAST_EVIDENCE_NATS)).select("mark", nats.alias("nats"))
+    leans_toxic = (F.col("votes") > 0) & (toxic > share * (toxic + ordinary))
+    return counts.where(leans_toxic & (nats >= LEAST_EVIDENCE_NATS)).select("window", nats.alias("nats"))
 
 
 def _train(occurrences: DataFrame) -> bytes:
@@ -182,6 +192,20 @@ def _train(occurrences: DataFrame) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8, split_point=1.0).as_bytes()
 
 
+def _best_savings(words: pa.Array, toxic: zstandard.ZstdCompressor, ordinary: zstandard.ZstdCompressor) -> np.ndarray:
+    """Per word, the largest share of its ordinary length that one of its windows saves by the toxic dictionary."""
+    whole, best = pc.binary_join_element_wise(words, "", " "), np.zeros(len(words))
+    for length in (None, *STEM_LENGTHS):
+        distinct, of_word = distinct_values(pc.utf8_slice_codeunits(whole, 0, length).cast(pa.binary()))
+        windows, savings = distinct.to_numpy(zero_copy_only=False), np.zeros(len(distinct))
+        lengths = _compressed_lengths(windows, toxic)
+        # Most windows have no match in the toxic dictionary, and save nothing whatever the other one holds.
+        matched = lengths <= pc.binary_length(distinct).to_numpy() + len(_OPEN)
+        savings[matched] = 1 - lengths[matched] / _compressed_lengths(windows[matched], ordinary)
+        np.maximum(best, savings[of_word], out=best)
+    return best
+
+
 def _compressed_lengths(windows: Iterable[bytes], compressor: zstandard.ZstdCompressor) -> np.ndarray:
     """Lengths beyond what every frame takes. A window that is in the dictionary whole takes about one byte."""
     lengths = np.array([len(compressor.compress(_OPEN + window + _CLOSE + _PADDING)) for window in windows], np.int64)

@@ -34,6 +34,16 @@ def test_held_out_texts_are_told_apart_by_their_text_alone(spark, either_scale):
     assert len({row["score"] for row in found if row["doc_id"] in (1, 1001)}) == 1
 
 
+def test_a_few_labels_teach_forms_that_no_labelled_text_has(spark):
+    def inflected(key):
+        return f"{prose(key, 80)} " + " ".join(f"zork{prose(f'{key} {at}', 1, 10**6)}" for at in range(3))
+
+    rows = [(key, prose(key, 83) if key % 10 else inflected(key)) for key in range(300)]
+    labels = labels_of(spark, [(key, int(key % 10 == 0)) for key in range(60)])
+    found = score_toxicity(documents(spark, rows), labels).where("predicted = 1").collect()
+    assert sorted(row["doc_id"] for row in found) == list(range(0, 300, 10))
+
+
 @pytest.mark.parametrize(("rows", "labels"), [([], []), (ODD_ROWS, []), (ODD_ROWS, [(-7, 0), (-2, 0), (-1, 0)])])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows, labels):
     found = score_toxicity(documents(spark, rows), labels_of(spark, labels)).collect()
