@@ -48,7 +48,8 @@ def shard_of(key: Column, shard_count: int) -> Column:
 def assign_shards(rows: DataFrame, shard_count: int, key: str = "doc_id") -> DataFrame:
     """The rows with their ``shard`` and their ``slot`` in it, gapless from 0, by key and then by content."""
     sharded = rows.withColumn("shard", shard_of(F.col(key), shard_count))
-    return with_position(sharded, "slot", [key, F.xxhash64("*")], group="shard")
+    # Hashed as JSON, since Spark refuses to hash maps.
+    return with_position(sharded, "slot", [key, F.xxhash64(F.to_json(F.struct("*")))], group="shard")
 
 
 def write_shards(rows: DataFrame, path: str, shard_count: int, key: str = "doc_id") -> DataFrame:

@@ -56,3 +56,8 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     written = sharding.write_shards(documents(spark, ODD_ROWS), f"{tmp_path}/shards", 3)
     assert bag(written.select("doc_id", "text").collect()) == bag(ODD_ROWS)
     assert sorted(path.name for path in (tmp_path / "shards").glob("shard=*")) == ["shard=0", "shard=1", "shard=2"]
+
+
+def test_rows_may_have_columns_that_cannot_be_ordered(spark):
+    rows = spark.createDataFrame([(1, {"a": 1}), (1, {"a": 2}), (1, None)], "doc_id long, meta map<string, int>")
+    assert sorted(row["slot"] for row in sharding.assign_shards(rows, 4).collect()) == [0, 1, 2]
