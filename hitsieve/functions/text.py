@@ -108,9 +108,15 @@ def count_unfoldable(text: Column, folds: Mapping[str, str], emoji: Mapping[str,
 
 
 def _emoji_pattern(emoji: Mapping[str, str]) -> str:
-    """Matches the longest listed sequence, else one character. Emoji hold no ASCII, so none needs escaping."""
-    sequences = sorted((sequence for sequence in emoji if len(sequence) > 1), key=lambda text: (-len(text), text))
-    return f"(?={NON_ASCII})(?:{'|'.join([*sequences, NON_ASCII])})"
+    """Matches the longest listed sequence, else one character. Emoji hold no ASCII, so none needs escaping.
+
+    Alternatives are tried one by one, so they are grouped by first character and skipped for a lone character.
+    """
+    endings: dict[str, list[str]] = {}
+    for sequence in sorted((each for each in emoji if len(each) > 1), key=lambda text: (-len(text), text)):
+        endings.setdefault(sequence[0], []).append(sequence[1:])
+    groups = [f"{first}(?:{'|'.join(rest)})" for first, rest in endings.items()]
+    return f"(?={NON_ASCII}{{2}})(?:{'|'.join(groups)})|{NON_ASCII}" if groups else NON_ASCII
 
 
 def name_emoji(text: Column, emoji: Mapping[str, str]) -> Column:

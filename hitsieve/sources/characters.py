@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hitsieve.sources.tables import read_table
 
-# Unicode assigns about 160,000 characters and lists about 5,000 emoji, so no real list is longer.
-MAX_ENTRIES = 200_000
+# A transliteration list has each code point at most once, so none is longer. Unicode lists about 5,000 emoji.
+MAX_ENTRIES = sys.maxunicode + 1
 
 
 def read_folds(spark: SparkSession, data_dir: str) -> dict[str, str]:
@@ -23,5 +25,5 @@ def read_emoji(spark: SparkSession, data_dir: str) -> dict[str, str]:
 def _as_dictionary(pairs: DataFrame) -> dict[str, str]:
     entries = pairs.take(MAX_ENTRIES + 1)
     if len(entries) > MAX_ENTRIES:
-        raise ValueError(f"The list of {pairs.columns[0]} values has more entries than Unicode has characters.")
+        raise ValueError(f"The list of {pairs.columns[0]} values has more entries than Unicode has code points.")
     return dict(sorted(entries))

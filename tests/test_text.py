@@ -79,6 +79,15 @@ def test_empty_lists_delete_all_that_is_not_ascii(spark):
     assert apply(spark, lambda column: text.normalize(column, {}, {}), ["caf\xe9 \U0001f600!"]) == ["caf !"]
 
 
+def test_long_lists_are_used_whole(spark, tiny_dir, tmp_path):
+    symbols, pictures = range(0x20000, 0x54000), range(0x1F400, 0x1F440)
+    folds = [{"symbol": chr(point), "ascii_text": f"{point:x}"} for point in symbols]
+    emoji = [{"emoji": f"{chr(a)}\u200d{chr(b)}", "emoji_name": f"_{a:x}_{b:x}"} for a in pictures for b in pictures]
+    posts = [{"_unit_id": 1, "message": "\U00020000 \U00053fff \U0001f43f\u200d\U0001f400\U0001f401 \U00054000."}]
+    folder = copy_tables(tiny_dir, tmp_path, ascii_folds=folds, emoji_names=emoji, train_posts=posts)
+    assert normalize_messages(spark, folder).collect()[0]["message_norm"] == "20000 53fff _1f43f_1f400 ."
+
+
 def test_repair_agrees_with_the_codecs_on_random_bytes(spark):
     def one_byte_as_cp1252(error):
         return error.object[error.start : error.start + 1].decode("cp1252", "replace"), error.start + 1
