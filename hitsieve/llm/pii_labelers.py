@@ -56,6 +56,11 @@ def context(name: str, is_for: bool, cues: str, words_between: int = 2) -> Label
     return Labeler(name, is_for, lambda match: match["before"].rlike(pattern))
 
 
+def unless(name: str, other: Labeler) -> Labeler:
+    """Votes for the opposite side wherever another labeler abstains."""
+    return Labeler(name, not other.is_for, lambda match: ~other.fires(match))
+
+
 def checked(check: Callable[[Column], Column]) -> tuple[Labeler, Labeler]:
     """A labeler for the matches that pass a check, and one against the others."""
     return Labeler("passes_check", FOR, check), Labeler("fails_check", AGAINST, lambda match: ~check(match))
@@ -92,6 +97,27 @@ def _is_iban(match: Column) -> Column:
 _PHONE_CUE = context("phone_cue", FOR, "phone tel telephone mobile cell fax call telefon téléphone teléfono")
 _NUMBERING_CUE = context("numbering_cue", AGAINST, "order invoice isbn serial tracking sku part ref version section", 1)
 _PLACEHOLDER = regex("placeholder", AGAINST, r"(?i)example|changeme|redacted|your[_-]|x{5}|\*{3}|^[$<{\[%]")
+_MAIL_CUE = context("mail_cue", FOR, "email mail mailto contact write courriel correo")
+_ROLE_ACCOUNT = gazetteer("role_account", AGAINST, "admin info noreply postmaster sales support webmaster")
+_NETWORK_CUE = context("network_cue", FOR, "ip host server client address")
+_FUNCTION_WORD = gazetteer("function_word", AGAINST, "the of and to in is for der die das und le les et el los que")
+_FAMILY_NAME = gazetteer(
+    "family_name",
+    FOR,
+    "bernard brown davis doe dubois fischer garcia garcía johnson jones lópez martin martínez miller "
+    "moreau müller rodriguez schmidt schneider smith taylor weber williams wilson",
+)
+_BIRTH_CUE = context("birth_cue", FOR, "born birth birthday dob geboren né née naissance nacido nacida", 1)
+
+_CAPITALISED = r"(?:\x20\p{Lu}\p{Ll}++)"
+_PARTICLES = r"(?:\x20(?:del|des|de|du|la)\b){0,2}"
+# House number and street as English, French, Spanish and German write them.
+_STREET_FORMS = (
+    rf"(?<![\w.-])[0-9]{{1,5}}{_CAPITALISED}{{2,4}}",
+    rf"(?<![\w.-])[0-9]{{1,4}},?\x20(?:rue|avenue|boulevard|chemin){_PARTICLES}{_CAPITALISED}{{1,3}}",
+    rf"(?:Calle|Avenida|Plaza|Paseo){_PARTICLES}{_CAPITALISED}{{1,3}},?\x20[0-9]{{1,4}}\b",
+    r"\p{Lu}\p{Ll}++(?<=straße|strasse|gasse|allee|platz|weg)\x20[0-9]{1,3}[a-z]?\b",
+)
 
 # In the order in which spans with the same start are listed. The gazetteers are short lists of common
 # mail providers, role accounts, names, function words and street types.
@@ -103,8 +129,8 @@ KINDS = (
         (
             regex("lettered_domain", FOR, r"\.[A-Za-z]{2,}$"),
             gazetteer("mail_provider", FOR, "gmail gmx hotmail icloud mail outlook proton yahoo"),
-            context("mail_cue", FOR, "email mail mailto contact write courriel correo"),
-            gazetteer("role_account", AGAINST, "admin info noreply postmaster sales support webmaster"),
+            _MAIL_CUE,
+            _ROLE_ACCOUNT,
         ),
         check=lambda match: F.lit(True),
     ),
@@ -114,7 +140,7 @@ KINDS = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         (
             *checked(_is_ip),
-            context("network_cue", FOR, "ip host server client address"),
+            _NETWORK_CUE,
             regex("private_range", AGAINST, r"^(?:0|10|127|192\.168|255)\."),
             _NUMBERING_CUE,
         ),
@@ -162,13 +188,24 @@ KINDS = (
     Kind(
         "address",
         "[0-9]",
-        r"(?<![\w.-])[0-9]{1,5}(?:\x20\p{Lu}\p{Ll}++){2,4}",
+        "|".join(_STREET_FORMS),
         (
-            gazetteer("street_type", FOR, "street avenue road boulevard lane drive court terrace square"),
-            context("address_cue", FOR, "address lives live living resides ship deliver"),
+            gazetteer(
+                "street_type",
+                FOR,
+                "street avenue road boulevard lane drive court terrace square rue chemin calle avenida plaza paseo "
+                r"\p{L}+(?:straße|strasse|gasse|allee|platz|weg)",
+            ),
+            context("address_cue", FOR, "address lives live living resides ship deliver adresse wohnt habite vive"),
             gazetteer("month", AGAINST, "january february march april june july august september october november"),
         ),
     ),
+    Kind(
+        "birth_date",
+        "[0-9]",
+        r"(?<![\w./-])(?:[12][0-9]{3}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][0-3]?[0-9][./][12][0-9]{3})\b",
+        (_BIRTH_CUE, unless("other_date", _BIRTH_CUE)),
+    ),
     Kind(
         "secret",
         "[0-9_]|[A-Z]{8}",
@@ -194,10 +231,27 @@ KINDS = (
             _PLACEHOLDER,
         ),
     ),
+    Kind(
+        "device_address",
+        "[=:]",
+        r"(?<![\w:])(?:\p{XDigit}{1,4}+::?){2,7}\p{XDigit}{1,4}+(?!\w|:\p{XDigit})",
+        (
+            regex("ipv6_or_hardware", FOR, r"^[23fF]\w{3}(?=:).*::|^(?:\w++:){7}\w++$|^(?:\w\w:){5}\w\w$"),
+            _NETWORK_CUE,
+            regex("clock_time", AGAINST, "^[0-9]++(?::[0-9]++){2,3}$"),
+        ),
+    ),
+    Kind(
+        "spelled_email",
+        r"[\[(]at[\])]",
+        r"(?<![\w.+-])[\w.+-]++\x20?[\[(]at[\])]\x20?[\w-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]++)++",
+        (regex("lettered_domain", FOR, r"\W[A-Za-z]{2,}$"), _MAIL_CUE, _ROLE_ACCOUNT),
+    ),
     Kind(
         "person",
         "",
-        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!\b(?:Dear|Hi|Hello|Call|Contact|Mr|Mrs|Ms|Dr))(?:\x20\p{Lu}\p{Ll}++){1,2}",
+        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!\b(?:Dear|Hi|Hello|Call|Contact|Mrs?|Ms|Dr|Prof|Mme|Herr|Frau|Señora?))"
+        rf"{_CAPITALISED}{{1,2}}",
         (
             gazetteer(
                 "given_name",
@@ -205,17 +259,18 @@ KINDS = (
                 "alice anna bob carlos carmen david elizabeth emma hans james jane jean jennifer john josé juan "
                 "laura linda maria marie mary michael paul peter pierre robert sarah sophie thomas william",
             ),
-            gazetteer(
-                "family_name",
-                FOR,
-                "bernard brown davis doe dubois fischer garcia garcía johnson jones lópez martin martínez miller "
-                "moreau müller rodriguez schmidt schneider smith taylor weber williams wilson",
-            ),
+            _FAMILY_NAME,
             context("title", FOR, "mr mrs ms dr prof dear herr frau mme señor señora name signed", 0),
             gazetteer("institution", AGAINST, "license university company inc street avenue city bank park school"),
-            gazetteer("function_word", AGAINST, "the of and to in is for der die das und le les et el los que"),
+            _FUNCTION_WORD,
         ),
     ),
+    Kind(
+        "titled_name",
+        "",
+        rf"\p{{Lu}}(?<=\b(?:(?:Mrs?|Ms|Dr|Prof|Mme)\.?|Herr|Frau|Señora?)\x20.)\p{{Ll}}++{_CAPITALISED}{{0,2}}",
+        (_FAMILY_NAME, _FUNCTION_WORD, unless("other_word", _FUNCTION_WORD)),
+    ),
 )
 
 # What the span classifier sees of a match besides the votes: patterns on its value or on the text before it.
