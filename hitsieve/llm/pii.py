@@ -15,6 +15,7 @@ is treated on its own, whatever its id, and whole. Fitted to an empty table, the
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,9 @@ from hitsieve.llm.logistic import fit_logistic
 from hitsieve.llm.pii_labelers import KINDS, SHAPES, Kind
 
 CONTEXT_CHARS = 48
+# Every pattern of votes is assumed this often in each shape. Otherwise the shapes of a corpus's frequent kinds
+# would decide on its rare ones, whatever their labelers say.
+ASSUMED_CANDIDATES = 0.25
 
 _VOTE_BITS = max(len(kind.labelers) for kind in KINDS)
 _FEATURE_BITS = _VOTE_BITS + len(SHAPES)
@@ -73,8 +77,9 @@ class SpanClassifier:
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from the votes on every candidate of the corpus. No span needs a label from a person."""
     found = docs.select(F.inline(candidates(text_or_empty())))
-    histogram = sorted(found.groupBy("kind", "features").count().collect())
-    kinds, features, counts = np.array(histogram, np.int64).reshape(-1, 3).T
+    seen = {(kind, features): count for kind, features, count in found.groupBy("kind", "features").count().collect()}
+    cases = sorted({*seen, *_assumed_cases()})
+    kinds, features, counts = np.array([(*case, seen.get(case, 0)) for case in cases], np.int64).T
     bits = (features[:, None] >> np.arange(_FEATURE_BITS) & 1).astype(bool)
 
     label_models, soft_labels = {}, np.zeros(len(counts))
@@ -87,11 +92,20 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     biased_votes = np.column_stack([np.ones(len(counts)), bits[:, :_VOTE_BITS]])
     by_kind = [biased_votes * (kinds == index)[:, None] for index in range(len(KINDS))]
     design = np.column_stack([*by_kind, bits[:, _VOTE_BITS:]])
-    fitted, _ = fit_logistic(design, counts * soft_labels, counts * (1 - soft_labels))
+    smoothed = counts + ASSUMED_CANDIDATES if seen else counts
+    fitted, _ = fit_logistic(design, smoothed * soft_labels, smoothed * (1 - soft_labels))
     own_weights, shared = fitted[: -len(SHAPES)].reshape(len(KINDS), -1).tolist(), fitted[-len(SHAPES) :].tolist()
     return SpanClassifier(label_models, [own[0] for own in own_weights], [own[1:] + shared for own in own_weights])
 
 
+def _assumed_cases() -> Iterator[tuple[int, int]]:
+    """Each kind's number with the features of every pattern of votes: with no shape, with each one, and with all."""
+    shape_sets = [0, *(1 << bit for bit in range(len(SHAPES))), 2 ** len(SHAPES) - 1]
+    for index, kind in enumerate(KINDS):
+        for votes, shapes in itertools.product(range(2 ** len(kind.labelers)), shape_sets):
+            yield index, votes + (shapes << _VOTE_BITS)
+
+
 def find_spans(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans``."""
     return docs.select("doc_id", F.explode(F.array(classifier.spans(text_or_empty()))).alias("spans"))
