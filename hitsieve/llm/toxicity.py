@@ -50,6 +50,7 @@ LEAST_SHARE_OF_BEST = 0.5
 
 # Marks make even a short word long enough to match, and Zstandard seeks no match in an input's last bytes.
 _OPEN, _CLOSE, _PADDING = b"<<<", b">", bytes(24)
+_MIN_MATCH = 6
 # The dictionary trainer refuses less than this, and so little text needs no choosing from.
 _LEAST_TRAINING_WINDOWS = 100
 
@@ -66,11 +67,10 @@ class Dictionaries:
         contents = self.toxic, self.ordinary
 
         def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            compressors = [_compressor(content) for content in contents]
             for block in in_blocks(batches, BLOCK_BYTES):
                 lists = pc.split_pattern(block["text"], " ")
                 words, occurrences = distinct_values(pc.list_flatten(lists).cast(pa.string()))
-                reached = np.searchsorted(SAVINGS, _best_savings(words, *compressors), side="right")[occurrences]
+                reached = np.searchsorted(SAVINGS, _best_savings(words, *contents), side="right")[occurrences]
                 cells = pc.list_parent_indices(lists).to_numpy() * (len(SAVINGS) + 1) + reached
                 counts = np.bincount(cells, minlength=len(block) * (len(SAVINGS) + 1)).reshape(len(block), -1)
                 at_least = np.cumsum(counts[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
@@ -192,20 +192,34 @@ def _train(occurrences: DataFrame) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8, split_point=1.0).as_bytes()
 
 
-def _best_savings(words: pa.Array, toxic: zstandard.ZstdCompressor, ordinary: zstandard.ZstdCompressor) -> np.ndarray:
+def _best_savings(words: pa.Array, toxic: bytes, ordinary: bytes) -> np.ndarray:
     """Per word, the largest share of its ordinary length that one of its windows saves by the toxic dictionary."""
     whole, best = pc.binary_join_element_wise(words, "", " "), np.zeros(len(words))
+    compressors = _compressor(toxic), _compressor(ordinary)
     for length in (None, *STEM_LENGTHS):
         distinct, of_word = distinct_values(pc.utf8_slice_codeunits(whole, 0, length).cast(pa.binary()))
         windows, savings = distinct.to_numpy(zero_copy_only=False), np.zeros(len(distinct))
-        lengths = _compressed_lengths(windows, toxic)
         # Most windows have no match in the toxic dictionary, and save nothing whatever the other one holds.
-        matched = lengths <= pc.binary_length(distinct).to_numpy() + len(_OPEN)
-        savings[matched] = 1 - lengths[matched] / _compressed_lengths(windows[matched], ordinary)
+        matched = _share_a_run(windows, pc.binary_length(distinct).to_numpy(), toxic)
+        as_toxic, as_ordinary = (_compressed_lengths(windows[matched], compressor) for compressor in compressors)
+        savings[matched] = 1 - as_toxic / as_ordinary
         np.maximum(best, savings[of_word], out=best)
     return best
 
 
+def _share_a_run(windows: np.ndarray, sizes: np.ndarray, content: bytes) -> np.ndarray:
+    """Which framed windows have a run of bytes in common with a dictionary that is long enough to be a match."""
+
+    def runs(data: bytes) -> pa.Array:
+        return pa.array(np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,)) & np.uint64(256**_MIN_MATCH - 1))
+
+    # No UTF-8 text has this byte, so no run that spans two windows is found.
+    joint = _CLOSE + b"\xff" + _OPEN
+    found = pc.is_in(runs(_OPEN + joint.join(windows) + _CLOSE), runs(content)).to_numpy(zero_copy_only=False)
+    strides = sizes + len(joint)
+    return np.logical_or.reduceat(found, np.cumsum(strides) - strides)
+
+
 def _compressed_lengths(windows: Iterable[bytes], compressor: zstandard.ZstdCompressor) -> np.ndarray:
     """Lengths beyond what every frame takes. A window that is in the dictionary whole takes about one byte."""
     lengths = np.array([len(compressor.compress(_OPEN + window + _CLOSE + _PADDING)) for window in windows], np.int64)
@@ -221,7 +235,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         hash_log=17,
         chain_log=16,
         search_log=4,
-        min_match=6,
+        min_match=_MIN_MATCH,
         write_content_size=False,
     )
     filled = content.rjust(DICTIONARY_BYTES) + _CLOSE + 2 * _PADDING
