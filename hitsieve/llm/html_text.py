@@ -4,7 +4,8 @@ The first pass aligns all pages of a host into one union-free regular expression
 (:mod:`~hitsieve.llm.wrappers`). Tasks combine pages of equal shape before the shuffle, and shapes are then
 aligned in a tree of groups, so a host with a third of the pages is spread over many tasks. The order of
 alignment follows from the shapes alone. The second pass aligns each page with its host's wrapper and keeps
-the slots of the article (:mod:`~hitsieve.llm.main_region`).
+the slots of the article (:mod:`~hitsieve.llm.main_region`). A wrapper keeps every slot of its host with its
+counts, so its size grows with the variety of the host's markup.
 
 Null or empty HTML gives the empty text. A page whose URL names no host is judged by its own markup. Every
 row gives one row, whether its id is null or repeated, and pages are read whole. Only ``page_id``, ``url`` and
@@ -24,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitsieve.llm.expressions import text_or_empty
-from hitsieve.llm.main_region import main_blocks
+from hitsieve.llm.main_region import main_blocks, varies
 from hitsieve.llm.markup import read_page
 from hitsieve.llm.words import in_blocks
-from hitsieve.llm.wrappers import Term, align, bounded, from_json, shape_of, to_json
+from hitsieve.llm.wrappers import Term, WrapperIndex, align, from_json, shape_of, to_json
 from hitsieve.operators.components import iterate_rows
 from hitsieve.operators.joins import lookup_join
 from hitsieve.sources.scratch import materialize
@@ -35,9 +36,13 @@ from hitsieve.sources.scratch import materialize
 BLOCK_BYTES = 16 * 1024 * 1024
 # Into how many groups a host's shapes are aligned at each level of the tree.
 GROUPS_PER_HOST = (1024, 32, 1)
+# A wrapper up to this size is sent along with each page. A larger one is sent once for each share of its host's pages.
+ATTACHED_BYTES = 16 * 1024
+PAGES_PER_SHARE = 500
 
 _PARTIAL = pa.schema({"host": pa.string(), "part": pa.int64(), "wrapper": pa.string()})
 _PARTIAL_COLUMNS = "host string, part long, wrapper string"
+_TEXT_COLUMNS = "page_id long, url string, text string"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def align_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def aligned(rows: Iterable[tuple]) -> Term:
             parts = (reduce(align, (from_json(row[3]) for row in same)) for _, same in groupby(rows, itemgetter(2)))
-            return reduce(lambda wrapper, part: bounded(align(wrapper, part)), map(bounded, parts))
+            return reduce(align, parts)
 
         groups = ((*key, aligned(rows)) for key, rows in groupby(iterate_rows(batches), itemgetter(0, 1)))
         yield from in_blocks((_partials([group]) for group in groups), BLOCK_BYTES, "wrapper")
@@ -83,7 +88,39 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
             yield block.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.select(F.col("page_id").cast("long"), "url", _host(), text_or_empty("html").alias("html"))
-    return lookup_join(rows, wrappers, "host", "left").mapInArrow(extract, "page_id long, url string, text string")
+    is_large = F.octet_length("wrapper") > ATTACHED_BYTES
+    if wrappers.where(is_large).isEmpty():
+        return lookup_join(rows, wrappers, "host", "left").mapInArrow(extract, _TEXT_COLUMNS)
+
+    attached = wrappers.select("host", F.when(~is_large, F.col("wrapper")).alias("wrapper"), is_large.alias("is_large"))
+    joined = lookup_join(rows, materialize(attached, "wrappers"), "host", "left")
+    texts = joined.where("is_large IS NOT TRUE").mapInArrow(extract, _TEXT_COLUMNS)
+    return texts.union(_extract_in_shares(joined.where("is_large").select(*rows.columns), wrappers.where(is_large)))
+
+
+def _extract_in_shares(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal each host's pages into shares, each of which is led by one row that has the wrapper and no page."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for source, encoded in zip(batch["html"], batch["wrapper"]):
+                if encoded.is_valid:
+                    index = WrapperIndex(from_json(encoded.as_py()))
+                    host_varies = varies(index.term)
+                else:
+                    page, blocks = read_page(source.as_py())
+                    chosen = main_blocks(align(index.for_page(page), page), host_varies)
+                    texts.append("\n".join([blocks[number] for number in chosen]))
+            names = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+            yield names.append_column("text", pa.array(texts, pa.string()))
+
+    counts = materialize(rows.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_SHARE).alias("shares")), "shares")
+    share = F.pmod(F.xxhash64("page_id", "url", "html"), "shares")
+    dealt = lookup_join(rows, counts, "host").withColumn("share", share)
+    leaders = wrappers.join(counts, "host").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    shares = dealt.unionByName(leaders, allowMissingColumns=True).repartition("host", "share")
+    return shares.sortWithinPartitions("host", "share", F.isnull("wrapper")).mapInArrow(extract, _TEXT_COLUMNS)
 
 
 def _host() -> Column:

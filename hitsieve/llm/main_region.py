@@ -31,10 +31,13 @@ class Part(NamedTuple):
     is_record: bool = False
 
 
-def main_blocks(wrapper: Term) -> list[int]:
-    """The numbers of the article's blocks, in page order, from a wrapper that the page was aligned into last."""
+def main_blocks(wrapper: Term, host_varies: bool = False) -> list[int]:
+    """The numbers of the article's blocks, in page order, from a wrapper that the page was aligned into last.
+
+    If that has only the branches within the page's reach, ``host_varies`` says whether the whole one :func:`varies`.
+    """
     # Where nothing varies, as when a host has only copies of one page, a fixed text is no sign of a template.
-    page = _part(wrapper, _parts_of(wrapper, has_template=_varies(wrapper)))
+    page = _part(wrapper, _parts_of(wrapper, has_template=host_varies or varies(wrapper)))
     page = _without_furniture(page, page, in_article=False)
     main = max(_outermost(page, MAIN), key=lambda part: part.weight, default=page)
     article = max(_outermost(main, ARTICLE), key=lambda part: (part.has_title, part.weight), default=None)
@@ -57,11 +60,12 @@ def _is_links(slot: Term) -> bool:
     return 2 * slot.link_chars > slot.chars
 
 
-def _varies(term: Term) -> bool:
+def varies(term: Term) -> bool:
+    """Whether any slot outside the furniture has had different texts."""
     if term.label == TEXT:
         return term.checksum is None
     is_aside = term.label.role == FURNITURE and all(each.label.role != TITLE for each in term.terms())
-    return not is_aside and any(map(_varies, term.children))
+    return not is_aside and any(map(varies, term.children))
 
 
 def _is_record(member: Term) -> bool:

@@ -20,8 +20,6 @@ PLAIN, PROSE, TITLE, ARTICLE, MAIN, FURNITURE = range(6)
 LONGEST_SQUARE = 4
 # So many siblings, or so many that look alike and hold elements, are a list whatever the other page has.
 SIBLINGS_OF_A_LIST, RECORDS_OF_A_LIST = 40, 6
-# Wrappers beyond this size forget their rarest branches. A page's own branches are always aligned in again.
-MAX_TERMS = 2000
 
 
 class Label(NamedTuple):
@@ -98,7 +96,7 @@ def _align_sequences(first: Sequence[Term], second: Sequence[Term], same_pages:
         return tuple([align(one, other, same_pages) for one, other in zip(first, second)])
     repeating = _repeating(first, second)
     pairs = _pairs(_fold(first, repeating), _fold(second, repeating), [_look, lambda term: term.label])
-    return _aligned_or_optional(pairs, same_pages)
+    return _aligned_or_optional(_rejoined(pairs), same_pages)
 
 
 def _align_members(first: Sequence[Term], second: Sequence[Term], same_pages: bool) -> tuple[Term, ...]:
@@ -176,14 +174,57 @@ def _pairs(
         yield from zip(ours, theirs) if change == "equal" else _pairs(ours, theirs, keys[1:])
 
 
-def bounded(wrapper: Term) -> Term:
-    """The wrapper without the branches that fewest pages have, if it takes that to stay within ``MAX_TERMS``."""
-    supports = sorted((term.pages for term in wrapper.terms()), reverse=True)
+def _rejoined(pairs: Iterable[tuple[Term | None, Term | None]]) -> list[tuple[Term | None, Term | None]]:
+    """Also pair the branches that both sides have, but in another order, between two terms that all pages have.
 
-    def pruned(term: Term) -> Term:
-        return term._replace(children=tuple(pruned(each) for each in term.children if each.pages > supports[MAX_TERMS]))
-
-    return wrapper if len(supports) <= MAX_TERMS else pruned(wrapper)
+    Layouts that exclude each other stand in the order in which they were met. Unpaired, their counts would be split.
+    """
+    joined: list[tuple[Term | None, Term | None]] = []
+    waiting: dict[Hashable, list[int]] = {}
+    for ours, theirs in pairs:
+        if ours and theirs:
+            if not (ours.optional or theirs.optional):
+                waiting.clear()
+        elif mark := _mark(ours or theirs):
+            if places := waiting.get((mark, not ours)):
+                at = places.pop(0)
+                joined[at] = ours or joined[at][0], theirs or joined[at][1]
+                continue
+            waiting.setdefault((mark, not theirs), []).append(len(joined))
+        joined.append((ours, theirs))
+    return joined
+
+
+def _mark(term: Term) -> Hashable | None:
+    """What a branch is known by out of its place. Bare texts and paragraphs have only their place."""
+    if term.label.name:
+        return term.label
+    label, inner = _look(term)
+    return (label, inner) if inner not in (None, TEXT) and (label != GROUP or inner.name) else None
+
+
+class WrapperIndex:
+    """A wrapper whose named branches are looked up, so that a page does not walk through those of all other pages."""
+
+    def __init__(self, term: Term) -> None:
+        self.term = term
+        self.places: dict[Label | None, list[int]] = {}
+        self.below: dict[int, WrapperIndex] = {}
+        for at, child in enumerate(term.children):
+            self.places.setdefault(child.label if child.label.name else None, []).append(at)
+
+    def for_page(self, page: Term) -> Term:
+        """The wrapper with one empty element for each run of branches whose names the page lacks, and cannot match."""
+        return self._reached({None, *(term.label for term in page.terms())})
+
+    def _reached(self, labels: set[Label | None]) -> Term:
+        reached, children = {at for label in self.places.keys() & labels for at in self.places[label]}, []
+        for at in sorted({0, *reached, *(at + 1 for at in reached)} - {len(self.term.children)}):
+            child = self.term.children[at]
+            if at in reached and at not in self.below:
+                self.below[at] = WrapperIndex(child)
+            children.append(self.below[at]._reached(labels) if at in reached else child._replace(children=()))
+        return self.term._replace(children=tuple(children))
 
 
 def shape_of(term: Term) -> tuple:

@@ -9,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hitsieve.llm import wrappers
+from hitsieve.llm import html_text
 from hitsieve.llm.html_text import extract_text, infer_wrappers
-from hitsieve.llm.main_region import main_blocks
+from hitsieve.llm.main_region import main_blocks, varies
 from hitsieve.llm.markup import read_page
-from hitsieve.llm.wrappers import align, bounded, from_json, to_json
+from hitsieve.llm.wrappers import WrapperIndex, align, from_json, to_json
 from tests.llm.samples import bag, prose
 
 LAYOUTS = {
@@ -109,11 +109,59 @@ def test_any_page_fits_any_wrapper_with_each_block_in_one_slot(soups):
     assert len(set(main_blocks(aligned))) == len(main_blocks(aligned))
 
 
-def test_a_wrapper_stays_bounded_and_loses_no_text(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_TERMS", 20)
-    sources = [f'<article><div class="{prose(number, 1)}">text {number}</div></article>' for number in range(100)]
-    wrapper = bounded(wrapper_of(sources))
-    assert len(list(wrapper.terms())) <= 20 and main_blocks(align(wrapper, read_page(sources[7])[0])) == [0]
+def name_of(number):
+    return "".join("bcdfghjklm"[int(digit)] for digit in str(number))
+
+
+def boxed_page(layout, number, boxes):
+    """The HTML and its article. Only another page of the layout shows that its boxes and last line are fixed."""
+    title, body = prose(f"title{layout} {number}", 5), prose(f"body{layout} {number}", 40)
+    fixed = "".join(f"<div class={name_of(box)}>Box {box} of {layout}</div>" for box in range(boxes))
+    own_shape = f"<nav class={name_of(number)}>menu</nav>"
+    inner = f"<h1>{title}</h1><p>{body}</p>{fixed}<div>Tell a friend</div>{own_shape}"
+    return f"<div class={name_of(layout)}>{inner}</div>", f"{title}\n{body}"
+
+
+def test_a_wrapper_keeps_every_slot_and_loses_no_text():
+    sources = [f'<article><div class="{name_of(number)}">text {number}</div></article>' for number in range(100)]
+    wrapper = wrapper_of(sources * 2)
+    assert [term.pages for term in wrapper.terms() if term.checksum is not None] == [2] * 100
+    assert main_blocks(align(wrapper, read_page(sources[7])[0])) == [0]
+
+
+def test_counts_add_up_in_whichever_order_layouts_are_met():
+    first, second = ([boxed_page(layout, number, 2)[0] for layout in range(5)] for number in range(2))
+    assert [term.pages for term in align(wrapper_of(first), wrapper_of(second[::-1])).children] == [2] * 5
+
+
+def test_a_page_meets_only_its_own_branches_and_gives_the_same_blocks():
+    sources = [boxed_page(layout, number, 3)[0] for layout in range(100) for number in range(2)]
+    sources += [page(layout, number)[0] for layout in LAYOUTS for number in range(5)]
+    wrapper = wrapper_of(sources)
+    index = WrapperIndex(wrapper)
+    for own, _ in map(read_page, sources[-40:]):
+        reached = index.for_page(own)
+        assert 5 * len(list(reached.terms())) < len(list(wrapper.terms()))
+        assert main_blocks(align(reached, own), varies(wrapper)) == main_blocks(align(wrapper, own))
+
+
+@pytest.mark.parametrize(("counts", "boxes"), [([4], 1200), ([30] + [2] * 60, 25)], ids=["large pages", "many layouts"])
+def test_boilerplate_goes_on_a_host_with_thousands_of_terms(spark, either_scale, counts, boxes):
+    made = [boxed_page(layout, number, boxes) for layout, count in enumerate(counts) for number in range(count)]
+    made = [(key, "https://wide.example/", *each) for key, each in enumerate(made)]
+    made += [(None, "https://small.example/", *page("semantic", key)) for key in range(3)] + [(None, None, None, "")]
+    pages = spark.createDataFrame([row[:3] for row in made], "page_id long, url string, html string")
+    found = extract_text(pages, infer_wrappers(pages)).collect()
+    assert bag(found) == bag((key, url, text) for key, url, _, text in made)
+
+
+def test_each_share_of_a_host_gets_its_wrapper(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "ATTACHED_BYTES", 0)
+    monkeypatch.setattr(html_text, "PAGES_PER_SHARE", 2)
+    made = [(key, f"https://{layout}.example/{key}", *page(layout, key)) for layout in LAYOUTS for key in range(25)]
+    pages = spark.createDataFrame([row[:3] for row in made], "page_id long, url string, html string")
+    found = extract_text(pages, infer_wrappers(pages)).collect()
+    assert bag(found) == bag((key, url, text) for key, url, _, text in made)
 
 
 def test_every_row_is_extracted_by_its_hosts_wrapper(spark, either_scale):
