@@ -29,6 +29,7 @@ class Part(NamedTuple):
     has_title: bool
     has_main: bool
     is_record: bool = False
+    holds_only_records: bool = False
 
 
 def main_blocks(wrapper: Term, host_varies: bool = False) -> list[int]:
@@ -42,9 +43,9 @@ def main_blocks(wrapper: Term, host_varies: bool = False) -> list[int]:
     main = max(_outermost(page, MAIN), key=lambda part: part.weight, default=page)
     article = max(_outermost(main, ARTICLE), key=lambda part: (part.has_title, part.weight), default=None)
     if article and (article.has_title or article.weight >= HINTED_SHARE * main.weight):
-        blocks = list(_blocks(article, is_marked=True))
+        blocks = _blocks(article, is_marked=True)
     else:
-        blocks = list(_blocks(_narrowed(main), is_marked=False))
+        blocks = _blocks(_narrowed(main), is_marked=False)
     titles = [block for part in _outermost(main, TITLE) if part.weight for block in _blocks(part, is_marked=True)]
     if blocks and titles and max(titles) < min(blocks):
         blocks.append(max(titles))
@@ -62,10 +63,15 @@ def _is_links(slot: Term) -> bool:
 
 def varies(term: Term) -> bool:
     """Whether any slot outside the furniture has had different texts."""
-    if term.label == TEXT:
-        return term.checksum is None
-    is_aside = term.label.role == FURNITURE and all(each.label.role != TITLE for each in term.terms())
-    return not is_aside and any(map(varies, term.children))
+    return _varies_and_has_title(term)[0]
+
+
+def _varies_and_has_title(term: Term) -> tuple[bool, bool]:
+    is_varying, has_title = term.label == TEXT and term.checksum is None, term.label.role == TITLE
+    for child in term.children:
+        child_varies, child_has_title = _varies_and_has_title(child)
+        is_varying, has_title = is_varying or child_varies, has_title or child_has_title
+    return is_varying and (has_title or term.label.role != FURNITURE), has_title
 
 
 def _is_record(member: Term) -> bool:
@@ -88,7 +94,8 @@ def _part(term: Term, parts: list[Part], is_record: bool = False) -> Part:
     weight, role = sum([part.weight for part in parts]), term.label.role
     has_title = (role == TITLE and weight > 0) or any([part.has_title for part in parts])
     has_main = role == MAIN or any([part.has_main for part in parts])
-    return Part(term, tuple(parts), weight, has_title, has_main, is_record)
+    holds_only_records = bool(parts) and all(map(_has_only_records, parts))
+    return Part(term, tuple(parts), weight, has_title, has_main, is_record, holds_only_records)
 
 
 def _without_furniture(whole: Part, page: Part, in_article: bool) -> Part:
@@ -126,8 +133,13 @@ def _frames_article(part: Part, page_weight: float) -> bool:
 
 
 def _outermost(whole: Part, role: int) -> Iterator[Part]:
-    for part in whole.parts:
-        yield from [part] if part.term.label.role == role else _outermost(part, role)
+    waiting = list(whole.parts[::-1])
+    while waiting:
+        part = waiting.pop()
+        if part.term.label.role == role:
+            yield part
+        else:
+            waiting += part.parts[::-1]
 
 
 def _narrowed(region: Part) -> Part:
@@ -152,23 +164,24 @@ def _is_section(part: Part, siblings: Sequence[Part], under_title: bool) -> bool
     return is_repeated or (under_title and label.tag == "section")
 
 
-def _blocks(whole: Part, is_marked: bool) -> Iterator[int]:
+def _blocks(whole: Part, is_marked: bool) -> list[int]:
     """The blocks that are neither fixed nor links. In a marked article all prose counts, except lists of links."""
-    label, after_prose = whole.term.label, False
+    blocks, label, after_prose = [], whole.term.label, False
     holds_prose = label.role != PLAIN or label.tag in ("td", "th")
     is_trusted = (label.role == TITLE and whole.weight > 0) or (is_marked and holds_prose)
     last_prose = max((at for at, part in enumerate(whole.parts) if not _has_only_records(part)), default=-1)
     for at, part in enumerate(whole.parts):
         if part.term.label == TEXT:
             if part.weight or (is_trusted and not (label.tag == "li" and _is_links(part.term))):
-                yield from part.term.blocks
+                blocks += part.term.blocks
         elif part.term.label.role == PROSE or part.term.label.tag == "table":
             # Articles share headings such as "Conclusion", and a rare slot is fixed if only one story's copies have it.
             heads_prose = at < last_prose and _is_subheading(part) and _is_content(whole.parts[at + 1], whole)
-            yield from _blocks(part, is_marked or heads_prose or (after_prose and _is_rare(part, whole)))
+            blocks += _blocks(part, is_marked or heads_prose or (after_prose and _is_rare(part, whole)))
         elif not (after_prose and _is_appendage(part, whole, is_trailing=at > last_prose)):
-            yield from _blocks(part, is_marked)
+            blocks += _blocks(part, is_marked)
         after_prose |= part.weight > 0 and part.term.label.role != TITLE
+    return blocks
 
 
 def _is_rare(part: Part, parent: Part) -> bool:
@@ -181,7 +194,7 @@ def _is_content(part: Part, parent: Part) -> bool:
 
 
 def _has_only_records(part: Part) -> bool:
-    return not part.weight or part.is_record or (bool(part.parts) and all(map(_has_only_records, part.parts)))
+    return not part.weight or part.is_record or part.holds_only_records
 
 
 def _is_appendage(part: Part, parent: Part, is_trailing: bool) -> bool:

@@ -5,12 +5,10 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Iterable
 
-from hitsieve.llm.wrappers import ARTICLE, FURNITURE, MAIN, PLAIN, PROSE, TEXT, TITLE, Label, Term, element
-
-# Tags that are nested deeper still end a block of text, but add no structure.
-MAX_DEPTH = 48
+from hitsieve.llm.wrappers import ARTICLE, FURNITURE, MAIN, PLAIN, PROSE, TEXT, TITLE, Label, Term, allow_depth, element
 
 SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = SUBHEADING_TAGS | set("p ul ol li dl dt dd blockquote pre figure figcaption caption".split())
@@ -68,6 +66,8 @@ class _Reader:
     def __init__(self) -> None:
         self.blocks: list[str] = []
         self.labels, self.children = [Label("body", "", PLAIN)], [[]]
+        # Per tag, the depths at which it is open.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.pieces: list[str] = []
         self.link_chars, self.in_link, self.muted_tags = 0, False, []
 
@@ -83,9 +83,10 @@ class _Reader:
                 self._close()
             if tag in _IMPLIED_ENDS:
                 self._close_innermost(*_IMPLIED_ENDS[tag])
-            if len(self.labels) < MAX_DEPTH:
-                self.labels.append(_label(tag, attributes))
-                self.children.append([])
+            self.depths[tag].append(len(self.labels))
+            self.labels.append(_label(tag, attributes))
+            self.children.append([])
+            allow_depth(len(self.labels))
         elif tag in _BREAK_TAGS:
             self._end_block()
         elif tag not in _VOID_TAGS:
@@ -119,18 +120,19 @@ class _Reader:
             self.blocks.append(text)
         self.pieces, self.link_chars, self.muted_tags = [], 0, []
 
-    def _close_innermost(self, tags: Container[str], shields: Container[str] = ()) -> None:
+    def _close_innermost(self, tags: Iterable[str], shields: Iterable[str] = ()) -> None:
         """Close the innermost open element with one of the tags, and with it all that were left open inside."""
-        for depth in range(len(self.labels) - 1, 0, -1):
-            if self.labels[depth].tag in shields:
-                return
-            if self.labels[depth].tag in tags:
-                while len(self.labels) > depth:
-                    self._close()
-                return
+        depth = self._innermost(tags)
+        if depth > self._innermost(shields):
+            while len(self.labels) > depth:
+                self._close()
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([self.depths[tag][-1] for tag in tags if self.depths[tag]], default=0)
 
     def _close(self) -> None:
         label, children = self.labels.pop(), self.children.pop()
+        self.depths[label.tag].pop()
         if children:
             self.children[-1].append(element(label, children))
 

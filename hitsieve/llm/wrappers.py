@@ -3,11 +3,15 @@
 A wrapper starts as one page and is generalised by aligning it with the next. Where texts differ it gets a
 slot that varies. Where tags differ it first looks for a square, the same run of elements twice in a row, and
 makes that a repeated group; what still has no partner becomes optional.
+
+Terms nest to any depth. Functions that recurse over them call each other directly, never through ``map``, a
+generator or ``json``, which would use up the C stack; :func:`allow_depth` gives them the Python frames.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
@@ -20,6 +24,8 @@ PLAIN, PROSE, TITLE, ARTICLE, MAIN, FURNITURE = range(6)
 LONGEST_SQUARE = 4
 # So many siblings, or so many that look alike and hold elements, are a list whatever the other page has.
 SIBLINGS_OF_A_LIST, RECORDS_OF_A_LIST = 40, 6
+# Frames for the callers, and for each level of nesting, where folding a list takes one per halving of its length.
+_BASE_FRAMES, _FRAMES_PER_LEVEL = 500, 48
 
 
 class Label(NamedTuple):
@@ -51,7 +57,7 @@ class Term(NamedTuple):
 
     def pattern(self) -> str:
         """The expression in the usual notation, with ``TEXT`` for a slot that varies and ``FIXED`` for any other."""
-        inner, mark = "".join(child.pattern() for child in self.children), "?" * self.optional
+        inner, mark = "".join([child.pattern() for child in self.children]), "?" * self.optional
         if self.label == GROUP:
             return f"({inner}){'*' if self.optional else '+'}"
         if self.label == TEXT:
@@ -61,9 +67,16 @@ class Term(NamedTuple):
 
     def terms(self) -> Iterator[Term]:
         """This term and all below it."""
-        yield self
-        for child in self.children:
-            yield from child.terms()
+        waiting = [self]
+        while waiting:
+            yield (term := waiting.pop())
+            waiting += term.children[::-1]
+
+
+def allow_depth(depth: int) -> None:
+    """Raise Python's recursion limit if terms that are nested so deeply need it."""
+    if (frames := _BASE_FRAMES + _FRAMES_PER_LEVEL * depth) > sys.getrecursionlimit():
+        sys.setrecursionlimit(frames)
 
 
 def element(label: Label, children: Sequence[Term]) -> Term:
@@ -229,22 +242,20 @@ class WrapperIndex:
 
 def shape_of(term: Term) -> tuple:
     """The structure without any counts or texts. Aligning terms of one shape only adds those up."""
-    return term.label, term.optional, *map(shape_of, term.children)
+    return tuple([(each.label, each.optional, len(each.children)) for each in term.terms()])
 
 
 def to_json(term: Term) -> str:
-    """A wrapper as text, without the blocks of any page."""
-
-    def fields(each: Term) -> list:
-        return [each.label, list(map(fields, each.children)), *each[2:6], (), each.optional]
-
-    return json.dumps(fields(term), separators=(",", ":"))
+    """A wrapper as text, without the blocks of any page: a flat list of terms, each with its number of children."""
+    fields = [[each.label, len(each.children), *each[2:6], each.optional] for each in term.terms()]
+    return json.dumps(fields, separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:
     """The reverse of :func:`to_json`."""
-
-    def term(fields: list) -> Term:
-        return Term(Label(*fields[0]), tuple(map(term, fields[1])), *fields[2:6], (), fields[7])
-
-    return term(json.loads(text))
+    terms, depths = [], []
+    for label, count, *totals, optional in reversed(json.loads(text)):
+        terms.append(Term(Label(*label), tuple([terms.pop() for _ in range(count)]), *totals, (), optional))
+        depths.append(1 + max([depths.pop() for _ in range(count)], default=0))
+    allow_depth(depths[0])
+    return terms[0]

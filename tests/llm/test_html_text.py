@@ -95,6 +95,27 @@ def test_awkward_markup(source, text):
     assert extracted(source) == extracted(source, [source] * 3) == text
 
 
+@pytest.mark.parametrize("depth", [47, 60, 3000])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_at_any_depth(layout, depth):
+    sources, articles = zip(*(page(layout, number) for number in range(3)))
+    sources = ["<div>" * depth + source + "</div>" * depth for source in sources]
+    assert extracted(sources[0], sources[1:]) == articles[0]
+
+
+def test_deep_end_tags_close_their_own_elements():
+    comments = "<div class=comments>" + "<div>" * 60 + "first" + "</div>" * 60 + "<p>second</p></div>"
+    assert extracted(f"<article><p>before</p>{comments}<p>after</p></article>") == "before\nafter"
+
+
+def test_deep_pages_are_extracted_by_executors(spark):
+    made = [(key, "https://deep.example/", *page("semantic", key)) for key in range(3)]
+    rows = [(key, url, "<div>" * 20_000 + source) for key, url, source, _ in made]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = extract_text(pages, infer_wrappers(pages)).collect()
+    assert bag(found) == bag((key, url, text) for key, url, _, text in made)
+
+
 TAGS = "div p li ul td tr table h1 article main nav header a br".split()
 TOKENS = ["x", "y", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))]
 
