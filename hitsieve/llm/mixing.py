@@ -28,8 +28,9 @@ from hitsieve.sources.scratch import materialize
 GAP_TOLERANCE = 1e-3
 REST_TOLERANCE = 1e-5
 STEPS_PER_TABLE = 8
-# The default budget leaves the scarcest domain this much room under ``max_rate``.
-HEADROOM = 0.95
+# Domains may overlap so much that no budget meets the weights. The default budget never shrinks below this share of
+# what the scarcest domain allows: the weights are then approached, rather than the corpus given up for them.
+LEAST_BUDGET_SHARE = 0.95
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,9 @@ def fit_mixture(
 ) -> Mixture:
     """Rates from 0 to ``max_rate`` that split ``token_budget`` between the domains in proportion to ``weights``.
 
-    The budget defaults to the size of the corpus, or less if a domain is too scarce for that. Targets that
-    cannot be met are approached in the least-squares sense.
+    The budget defaults to the size of the corpus, or to the largest within reach if a domain is too scarce for that,
+    so a corpus that has the weights already stays whole. Targets that cannot be met are approached in the
+    least-squares sense.
     """
     if min(weights.values(), default=0) < 0 or max_rate <= 0:
         raise ValueError("Weights must not be negative, and max_rate must be positive.")
@@ -83,11 +85,11 @@ def fit_mixture(
         return Mixture(texts.withColumn("rate", F.lit(1.0)), unchanged, unchanged)
 
     shares = [share / sum(shares) for share in shares]
+    least_budget = token_budget
     if token_budget is None:
-        affordable = [HEADROOM * max_rate * supply / share for supply, share in zip(supplies, shares) if share]
-        token_budget = min(sum(supplies), *affordable)
-    targets = [share * token_budget for share in shares]
-    rates, expected = _descend(texts, supplies, targets, max_rate)
+        affordable = min(max_rate * supply / share for supply, share in zip(supplies, shares) if share)
+        token_budget, least_budget = min(sum(supplies), affordable), min(sum(supplies), LEAST_BUDGET_SHARE * affordable)
+    rates, targets, expected = _descend(texts, supplies, shares, max_rate, token_budget, least_budget)
     return Mixture(rates, dict(zip(classifier.domains, targets)), dict(zip(classifier.domains, expected)))
 
 
@@ -96,13 +98,21 @@ def _totals(rate: Column, domain_count: int) -> list[Column]:
 
 
 def _descend(
-    texts: DataFrame, supplies: Sequence[float], targets: Sequence[float], max_rate: float
-) -> tuple[DataFrame, list[float]]:
+    texts: DataFrame,
+    supplies: Sequence[float],
+    shares: Sequence[float],
+    max_rate: float,
+    budget: float,
+    least_budget: float,
+) -> tuple[DataFrame, list[float], list[float]]:
     """Accelerated projected gradient descent on the sum of ``(total - target) ** 2 / supply``.
 
     With that weighting, and rates measured by their tokens, the curvature is at most 1, so a unit step is safe.
+    The budget shrinks towards ``least_budget`` only if the rates rest short of it, or a step proves it out of reach:
+    at any prices for the domains' tokens, the targets cannot be worth more than all texts of positive worth, taken at
+    ``max_rate``. Returns the rates, the final targets and the totals.
     """
-    budget = sum(targets)
+    targets = [share * budget for share in shares]
     even_rate = min(max_rate, budget / sum(supplies))
     state = texts.withColumns({"rate": F.lit(even_rate), "last_rate": F.lit(even_rate)})
     totals = last_totals = [even_rate * supply for supply in supplies]
@@ -110,16 +120,27 @@ def _descend(
     while _distance(totals, targets) > GAP_TOLERANCE * budget and moved > REST_TOLERANCE * budget:
         momentum, steps = steps / (steps + 3), steps + 1
         stepped = F.col("rate") + momentum * (F.col("rate") - F.col("last_rate"))
+        text_worth, share_worth = F.lit(0.0), 0.0
         for at, supply in enumerate(supplies):
             gap = totals[at] + momentum * (totals[at] - last_totals[at]) - targets[at]
             stepped -= F.col("posterior")[at] * (gap / supply if supply else 0.0)
+            if supply and budget > least_budget:
+                text_worth -= F.col("posterior")[at] * (gap / supply)
+                share_worth -= shares[at] * gap / supply
         projected = F.greatest(F.lit(0.0), F.least(F.lit(max_rate), stepped))
         state = state.withColumns({"last_rate": F.col("rate"), "rate": projected})
         if steps % STEPS_PER_TABLE == 0:
             state = materialize(state, "rates")
         movement = F.sum(F.abs(F.col("rate") - F.col("last_rate")) * F.col("rows") * F.col("n_tokens"))
-        last_totals, (moved, *totals) = totals, state.agg(movement, *_totals(F.col("rate"), len(targets))).first()
-    return materialize(state.drop("last_rate"), "rates"), totals
+        worth = F.sum(max_rate * F.greatest(F.lit(0.0), text_worth) * F.col("rows") * F.col("n_tokens"))
+        last_totals = totals
+        moved, most_worth, *totals = state.agg(movement, worth, *_totals(F.col("rate"), len(targets))).first()
+        reach = most_worth / share_worth if most_worth < budget * share_worth else budget
+        is_stuck = moved <= REST_TOLERANCE * budget and _distance(totals, targets) > GAP_TOLERANCE * budget
+        if budget > least_budget and (reach < budget or is_stuck):
+            budget = max(least_budget, (1 - GAP_TOLERANCE) * reach)
+            targets, moved = [share * budget for share in shares], budget
+    return materialize(state.drop("last_rate"), "rates"), targets, totals
 
 
 def _distance(totals: Sequence[float], targets: Sequence[float]) -> float:

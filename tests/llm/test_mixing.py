@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,28 @@ def test_the_default_budget_respects_the_highest_rate(docs, classifier, as_if_la
     assert mixture.plan(docs).agg(F.max("copies")).first()[0] == 1
 
 
+def test_a_corpus_that_has_the_weights_keeps_every_row(docs):
+    known = docs.where("domain != 'spam'")
+    classifier = fit_domain_classifier(known, "domain", list(WEIGHTS))
+    supplies = fit_mixture(known, classifier, {}).expected
+    assert fit_mixture(known, classifier, supplies, max_rate=1.0).draw(known).count() == known.count()
+
+
+def test_a_corpus_of_one_domain_keeps_every_row(docs):
+    web = docs.where("domain = 'web'")
+    mixture = fit_mixture(web, fit_domain_classifier(web, "domain", list(WEIGHTS)), WEIGHTS, max_rate=1.0)
+    assert mixture.draw(web).count() == web.count()
+
+
+def test_the_default_budget_is_the_largest_that_meets_the_weights(spark):
+    rows = [(0, 1, 1000, [0.99, 0.01]), (1, 1, 4000, [0.01, 0.99])]
+    texts = spark.createDataFrame(rows, "key long, rows long, n_tokens long, posterior array<double>")
+    classifier = SimpleNamespace(domains=("law", "web"), memberships=lambda _: texts)
+    mixture = fit_mixture(texts, classifier, {"law": 1, "web": 1}, max_rate=1.0)
+    # All of the first text and a quarter of the second.
+    assert mixture.expected == pytest.approx({"law": 1000, "web": 1000}, abs=3)
+
+
 def test_targets_out_of_reach_are_approached(docs, classifier):
     mixture = fit_mixture(docs, classifier, {"law": 1}, max_rate=1.0, token_budget=1e6)
     assert mixture.plan(docs).where("domain = 'law' AND n_tokens > 0").agg(F.min("rate")).first()[0] == 1.0
