@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 
 from hitsieve import limits
-from hitsieve.functions.matrices import from_matrix
+from hitsieve.functions.matrices import from_matrix, packed, to_matrix
 from hitsieve.operators import approximate
 from hitsieve.operators.cell_trees import grow_trees
 from hitsieve.operators.cells import COSINE
@@ -69,6 +69,25 @@ def test_comparisons_per_point_do_not_follow_the_number_of_points(spark):
     assert comparisons(12_000) < 1.6 * comparisons(3_000)
 
 
+def test_a_dense_cloud_reaches_its_recall_with_each_point_stored_once(spark):
+    vectors = np.random.default_rng(0).normal(size=(2000, 24)).astype(np.float32)
+    points = as_points(spark, vectors)
+    lists, trees = approximate.approximate_lists(points, 10)
+    assert trees is not None and trees.assign(points).count() == len(vectors) and trees.reach < 0.5
+    last = np.sort(brute_force.cosine_distances(*[vectors.astype(float)] * 2), axis=1)[:, 10:11]
+    assert (neighbor_array(lists)[:, :, 0] <= last).mean() > 0.96
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_packed_vectors_lose_nothing(precision):
+    vectors = np.random.default_rng(0).normal(size=(9, 3)).astype(precision)
+    whole = packed(from_matrix(vectors))
+    np.testing.assert_array_equal(to_matrix(packed(whole)[2:]), vectors[2:])
+    np.testing.assert_array_equal(to_matrix(pa.chunked_array([whole[1:4], whole[4:]])), vectors[1:])
+    with pytest.raises(ValueError, match="same number of elements"):
+        to_matrix(pa.concat_arrays([whole, packed(from_matrix(vectors[:, :2]))]))
+
+
 def test_leaves_are_bounded_unless_they_hold_a_crowd_of_copies(spark):
     vectors = np.vstack([clustered(2000), np.ones((1000, 6))])
     points = as_points(spark, vectors)
