@@ -16,6 +16,8 @@ from hitsieve.sources.scratch import materialize
 from hitsieve.stages.base import Setting, Stage
 
 DECISION_THRESHOLD = 0.5
+# Up to this depth, launching a task costs more than handing on its histograms.
+SHALLOW_DEPTH = 5
 
 
 class _ClassifierStage(Stage):
@@ -62,10 +64,18 @@ class RelevanceClassifier(_ClassifierStage, Estimator):
         examples = materialize(dataset.select(key.alias("_key"), *columns), "examples").dropna(subset=columns)
         if not (count := examples.count()):
             raise ValueError("No row has both a label and all features.")
-        # Tree learners run a job per level, so a partition costs a task launch hundreds of times over.
-        # They also track rows by position, so a partition that is lost must come back in the same order.
-        arranged = examples.repartition(math.ceil(math.sqrt(count) / 32), "_key").sortWithinPartitions("_key")
+        # Tree learners track rows by position, so a partition that is lost must come back in the same order.
+        arranged = examples.repartition(self.partition_count(count), "_key").sortWithinPartitions("_key")
         classifier = self.classifier.copy().setFeaturesCol("_features").setLabelCol(self["labelCol"])
         fitted = classifier.fit(self._assemble(arranged, missing="error"))
         fitted.setProbabilityCol("_classes").setRawPredictionCol("").setPredictionCol("")
         return self._copyValues(RelevanceModel(fitted))
+
+    def partition_count(self, rows: int) -> int:
+        """How many tasks share the fit.
+
+        Tree learners run a job per level, so hundreds of times over a partition costs a task launch and a
+        histogram for each node. The square root balances that against its share of the rows.
+        """
+        depth = self.classifier.getOrDefault("maxDepth") if self.classifier.hasParam("maxDepth") else 0
+        return math.ceil(math.sqrt(rows / (32 * 2 ** max(depth, SHALLOW_DEPTH))))
