@@ -14,7 +14,7 @@ from hitsieve.operators.metrics import confusion
 from hitsieve.plans.inputs import Inputs
 from hitsieve.plans.intake import merge_tagged_deliveries
 from hitsieve.registry import ModelRegistry
-from hitsieve.sources.scratch import new_folder
+from hitsieve.sources.scratch import materialize, new_folder
 from hitsieve.sources.tables import write_table
 from hitsieve.stages import DictionaryEncoder
 
@@ -84,4 +84,6 @@ def _test_auc(model: PipelineModel, inputs: Inputs) -> float | None:
 def _score_with_both(winner: PipelineModel, rival: PipelineModel, inputs: Inputs, path: str) -> DataFrame:
     posts = inputs.posts("live").select(F.col("source_id").alias("_unit_id"), "message")
     judged = rival.transform(posts).select(*posts.columns, F.col(PREDICTION).alias("rival_pred"))
+    # In a single pass, every task would keep the Python processes of both models alive at once.
+    judged = materialize(judged, "rival-verdicts")
     return write_table(winner.transform(judged).select(*models.scored_columns(winner), "rival_pred"), path)
