@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitsieve.functions.fields import quoted_list_items, utc_week
@@ -26,6 +28,8 @@ CONTEXT_CHARACTERS = 30
 SKETCH_BITS = 14
 LONGEST_PHRASE = 3
 CORRELATION_DECIMALS = 9
+# Counting a text's phrases takes some twenty times its size, which Spark cannot know when it sizes the tasks.
+TEXT_BYTES_PER_TASK = 6 * 1024 * 1024
 
 
 def gather_keyword_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,31 +60,47 @@ def suggest_query_words(
     labels = inputs.words.vectors_of([market.lower() for market in markets])
     scores = affinities(F.col("word_mean"), labels, inputs.words.centre)
     posts = WordMeanEmbedder(inputs.words).transform(inputs.cleaned(inputs.latest_live_posts()))
-    posts = posts.select(scores.alias("scores"), tokens(F.col("message_norm")).alias("tokens"))
-    # The null phrase is in every post, and so counts the posts.
-    phrase = F.explode(F.array_append(distinct_phrases(F.col("tokens"), LONGEST_PHRASE), None)).alias("phrase")
-    on_market = F.array(*(F.count_if(F.col("scores")[at] > NEUTRAL_SCORE) for at in range(len(markets))))
-    by_phrase = posts.select("scores", phrase).groupBy("phrase")
-    counts = by_phrase.agg(F.count("*").alias("posts"), on_market.alias("on_market"))
-    counts = materialize(counts, "phrase-counts")
+    text_bytes = inputs.table("live_posts").agg(F.sum(F.octet_length("message"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / TEXT_BYTES_PER_TASK))
+    counts = materialize(_count_phrases(posts.withColumn("scores", scores), len(markets), tasks), "phrase-counts")
     _, all_posts, market_totals = counts.where("phrase IS NULL").first() or (None, 0, [0] * len(markets))
 
-    def for_market(at: int) -> Column:
+    order = [F.desc("correlation"), F.asc("phrase")]
+    listed = inputs.cleaner(inputCol="phrase").transform(inputs.table("query_words"))
+    listed = listed.select("category", F.array_join(tokens(F.col("message_norm")), " ").alias("phrase"))
+
+    def best_for_market(at: int) -> DataFrame:
         holding, both, total = F.col("posts").cast("decimal(19)"), F.col("on_market")[at], market_totals[at]
         excess = (both.cast("decimal(19)") * all_posts - holding * total).cast("double")
         spread = F.sqrt(holding.cast("double") * (all_posts - F.col("posts")) * total * (all_posts - total))
-        correlation = F.when(excess > 0, F.round(excess / spread, CORRELATION_DECIMALS))
+        correlation = F.when(excess > 0, F.round(excess / spread, CORRELATION_DECIMALS)).alias("correlation")
         category = F.lit(markets[at]).alias("category")
-        return F.struct(category, both.alias("market_posts"), correlation.alias("correlation"))
+        phrases = counts.select(category, "phrase", "posts", both.alias("market_posts"), correlation)
+        unlisted = phrases.where("correlation IS NOT NULL").join(listed, ["category", "phrase"], "left_anti")
+        # With a limit a task keeps just its best rows, where a window would sort them all.
+        return unlisted.orderBy(*order).limit(count)
 
-    phrases = counts.select("phrase", "posts", F.inline(F.array(*map(for_market, range(len(markets))))))
-    listed = inputs.cleaner(inputCol="phrase").transform(inputs.table("query_words"))
-    listed = listed.select("category", F.array_join(tokens(F.col("message_norm")), " ").alias("phrase"))
-    unlisted = phrases.where("correlation IS NOT NULL").join(listed, ["category", "phrase"], "left_anti")
-    best = top_per_group(unlisted, "category", [F.desc("correlation"), F.asc("phrase")], count)
+    best = top_per_group(reduce(DataFrame.union, map(best_for_market, range(len(markets)))), "category", order, count)
     return best.select("category", "place", "phrase", "posts", "market_posts", "correlation")
 
 
+def _count_phrases(posts: DataFrame, market_count: int, tasks: int) -> DataFrame:
+    """Per ``phrase``, the ``posts`` that hold it and, as ``on_market``, how many of them are on each market.
+
+    Each task counts its own share of the posts, and then adds up its own share of the phrases.
+    """
+    share = F.pmod(F.xxhash64("source_id"), F.lit(tasks)).cast("int").alias("share")
+    shares = posts.select(share, "scores", "message_norm").repartitionById(tasks, "share")
+    shares = shares.withColumn("tokens", tokens(F.col("message_norm")))
+    # The null phrase is in every post, and so counts the posts.
+    phrase = F.explode(F.array_append(distinct_phrases(F.col("tokens"), LONGEST_PHRASE), None)).alias("phrase")
+    markets = {f"market{at}": F.col("scores")[at] > NEUTRAL_SCORE for at in range(market_count)}
+    by_share = shares.withColumns(markets).select("share", *markets, phrase).groupBy("share", "phrase")
+    partial = by_share.agg(F.count("*").alias("posts"), *(F.count_if(name).alias(name) for name in markets))
+    by_phrase = partial.drop("share").repartition(tasks, "phrase").groupBy("phrase")
+    return by_phrase.agg(F.sum("posts").alias("posts"), F.array(*map(F.sum, markets)).alias("on_market"))
+
+
 def mention_contexts(spark: SparkSession, data_dir: str, width: int = CONTEXT_CHARACTERS) -> DataFrame:
     """A row per topic mention with the text around it, where its offsets really lie inside the message."""
     start, end = F.col("mention.start_index"), F.col("mention.end_index")
