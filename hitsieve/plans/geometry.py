@@ -73,7 +73,7 @@ def project_live_posts(
         fitted = inputs.train_points().join(layout.select(F.col("_unit_id").alias("id"), "position"), "id")
     if fitted.isEmpty():
         return _with_axes(fitted, "source_id", "position")
-    placed = FittedPoints.approximate(fitted, NEIGHBORS).with_neighbors(inputs.live_points(), "vector", "neighbors")
+    placed = FittedPoints.approximate(fitted, NEIGHBORS).search(inputs.live_points())
     return _with_axes(placed.withColumn("position", weighted_position(F.col("neighbors"))), "source_id", "position")
 
 
