@@ -18,6 +18,8 @@ from hitsieve.stages.base import Setting, Stage
 DECISION_THRESHOLD = 0.5
 # Up to this depth, launching a task costs more than handing on its histograms.
 SHALLOW_DEPTH = 5
+# Beyond the first few tasks, a further one pays for its launch only if it takes over this many rows.
+FIRST_TASKS, ROWS_PER_FURTHER_TASK = 8, 150_000
 
 
 class _ClassifierStage(Stage):
@@ -78,4 +80,5 @@ class RelevanceClassifier(_ClassifierStage, Estimator):
         histogram for each node. The square root balances that against its share of the rows.
         """
         depth = self.classifier.getOrDefault("maxDepth") if self.classifier.hasParam("maxDepth") else 0
-        return math.ceil(math.sqrt(rows / (32 * 2 ** max(depth, SHALLOW_DEPTH))))
+        balanced = math.sqrt(rows / (32 * 2 ** max(depth, SHALLOW_DEPTH)))
+        return math.ceil(min(balanced, max(FIRST_TASKS, rows / ROWS_PER_FURTHER_TASK)))
